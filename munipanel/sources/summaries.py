@@ -1,0 +1,28 @@
+"""Moving small summaries between Spark and Python."""
+
+from collections.abc import Iterable, Mapping
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+SUMMARY_ROWS = 100_000
+
+
+class TooManyRowsError(ValueError):
+    """A result that has to be small is not."""
+
+
+def collect_summary(summary: DataFrame, max_rows: int = SUMMARY_ROWS) -> list[Row]:
+    """All rows of an aggregated result. A larger one than expected is refused, never cut short."""
+    rows = summary.take(max_rows + 1)
+    if len(rows) > max_rows:
+        raise TooManyRowsError(f"expected at most {max_rows} rows of {summary.columns}")
+    return rows
+
+
+def summary_table(spark: SparkSession, records: Iterable[Mapping], schema: str) -> DataFrame:
+    """A DataFrame of a few computed records. Fields outside the schema are left out, and absent ones are null."""
+    fields = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(fields)), fields)
