@@ -4,6 +4,8 @@ Text that does not spell a value of the type reads as null, never as an error. T
 a cast, which would also take `NaN`, `1e3` or `12d`. Spaces around a number or code are ignored.
 """
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,8 +23,8 @@ _DIGITS_IN_BIGINT = 18
 def whole_number(column: str, dtype: str = "int") -> Column:
     """An optional sign and digits, within the range of `dtype`."""
     text = quoted(column)
-    readable = f"{_digits(text, 1, _DIGITS_IN_BIGINT)} OR {text} RLIKE {_WHOLE}"
-    return F.expr(f"CASE WHEN {readable} THEN try_cast({text} AS {dtype}) END")
+    readable = f"{_digits(text, _DIGITS_IN_BIGINT)} OR {text} RLIKE {_WHOLE}"
+    return F.expr(f"try_cast(if({readable}, {text}, NULL) AS {dtype})")
 
 
 def decimal_number(column: str) -> Column:
@@ -38,7 +40,7 @@ def percent_fraction(column: str) -> Column:
 def padded_code(column: str, width: int) -> Column:
     """Up to `width` digits, padded with zeros. Longer codes are null: cut short, they would name another place."""
     text = f"trim({quoted(column)})"
-    return F.expr(f"CASE WHEN {_digits(text, 1, width)} THEN lpad({text}, {width}, '0') END")
+    return F.expr(f"if({_digits(text, width)}, lpad({text}, {width}, '0'), NULL)")
 
 
 def municipality_code(column: str) -> Column:
@@ -54,16 +56,26 @@ def department_code(column: str) -> Column:
 def period_year(column: str) -> Column:
     """The year that opens a period code such as `20194`."""
     text = f"substring({quoted(column)}, 1, 4)"
-    return F.expr(f"CASE WHEN {_digits(text, 4, 4)} THEN CAST({text} AS INT) END")
+    return F.expr(f"if({_digits(text, 4, shortest=4)}, int({text}), NULL)")
+
+
+def parse_each(columns: Iterable[str], parse: Callable[[str], Column]) -> dict[str, Column]:
+    """One parser over many columns, for `withColumns`.
+
+    Spark inlines a projection into one JVM method, and the JVM only interprets methods above 8,000 bytes,
+    which a dozen parsers reach. A value that is used twice is computed once in a method of its own, so
+    `greatest(value, value)` keeps a wide projection compiled and several times faster.
+    """
+    values = {column: parse(column) for column in columns}
+    return {column: F.greatest(value, value) for column, value in values.items()}
 
 
-def _digits(text: str, shortest: int, longest: int) -> str:
+def _digits(text: str, longest: int, shortest: int = 1) -> str:
     """Nearly all values are bare digits, and this test is several times cheaper than a regular expression."""
-    return f"(octet_length({text}) BETWEEN {shortest} AND {longest} AND trim(LEADING '0123456789' FROM {text}) = '')"
+    size = f"octet_length({text})"
+    return f"({size} >= {shortest} AND {size} <= {longest} AND trim(LEADING '0123456789' FROM {text}) = '')"
 
 
 def _decimal(text: str) -> str:
-    return (
-        f"CASE WHEN {_digits(text, 1, _DIGITS_IN_BIGINT)} THEN double(bigint({text})) "
-        f"WHEN {text} RLIKE {_DECIMAL} THEN double(replace({text}, ',', '.')) END"
-    )
+    spelled_out = f"if({text} RLIKE {_DECIMAL}, double(replace({text}, ',', '.')), NULL)"
+    return f"if({_digits(text, _DIGITS_IN_BIGINT)}, double(bigint({text})), {spelled_out})"

@@ -25,6 +25,6 @@ def slug(column: str) -> Column:
 
     @F.pandas_udf("string")
     def slugify_batch(headers: pd.Series) -> pd.Series:
-        return headers.map({header: slugify(header) for header in headers.dropna().unique()})
+        return headers.map({header: slugify(header) for header in headers.dropna().unique()}).astype(object)
 
     return slugify_batch(column)

@@ -14,7 +14,9 @@ from munipanel.ml import LABEL, SEED
 
 def fit_tree_classifier(train: DataFrame, max_depth: int) -> DecisionTreeClassificationModel:
     """A decision tree, whose probabilities are the class shares in its leaves."""
-    return DecisionTreeClassifier(maxDepth=max_depth, seed=SEED).fit(_two_classes(train))
+    # With both classes declared, the tree has two probabilities even if it meets only one class.
+    declared = train.withMetadata(LABEL, {"ml_attr": {"type": "nominal", "num_vals": 2}})
+    return DecisionTreeClassifier(maxDepth=max_depth, seed=SEED).fit(declared)
 
 
 def fit_logistic(
@@ -22,7 +24,7 @@ def fit_logistic(
 ) -> LogisticRegressionModel:
     """A logistic regression with an intercept."""
     estimator = LogisticRegression(maxIter=max_iterations, regParam=reg_param, family="binomial")
-    model = (estimator.setWeightCol(weight) if weight else estimator).fit(_two_classes(train))
+    model = (estimator.setWeightCol(weight) if weight else estimator).fit(train)
     # The training summary holds the session, which Spark 4.1 cannot send to tasks once it has observed metrics.
     model._java_obj.setSummary(train.sparkSession._jvm.scala.Option.empty())
     return model
@@ -31,8 +33,3 @@ def fit_logistic(
 def class_probability(label: int) -> Column:
     """The probability that a classifier gave to one label."""
     return vector_to_array("probability")[label]
-
-
-def _two_classes(train: DataFrame) -> DataFrame:
-    """Declare both classes, so that a model has two probabilities even if it met only one class."""
-    return train.withMetadata(LABEL, {"ml_attr": {"type": "nominal", "num_vals": 2}})

@@ -54,7 +54,7 @@ def fit_network(
 
     def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
         total = blocks.treeAggregate(
-            np.zeros(2 + weights.size), lambda sums, block: sums + _block_sums(block, weights, layers), np.add, depth
+            np.zeros(2 + weights.size), lambda sums, block: sums + block_sums(block, weights, layers), np.add, depth
         )
         n_rows = max(total[0], 1.0)
         return total[1] / n_rows, total[2:] / n_rows
@@ -127,7 +127,7 @@ def _to_blocks(rows: Iterable[Row], n_inputs: int) -> Iterator[Block]:
         yield positions, cells[positions], np.array([counts for _, counts in batch], dtype=float)
 
 
-def _block_sums(block: Block, weights: np.ndarray, layers: Sequence[int]) -> np.ndarray:
+def block_sums(block: Block, weights: np.ndarray, layers: Sequence[int]) -> np.ndarray:
     """The rows a block stands for, their summed cross-entropy, and its gradient, as one vector."""
     positions, values, counts = block
     # Spark ML keeps each layer as one row of weights per input, followed by a row of biases.

@@ -36,11 +36,11 @@ def check_files(files: DataFrame) -> DataFrame:
 
 def preview_datasets(files: DataFrame, n_records: int = 3) -> dict[str, list[list[str]]]:
     """For each known dataset, the header and first records of one of its files. The scan stops at that file."""
-    opening = F.transform(F.slice(split_records(F.col("content")), 1, n_records + 1), split_fields)
-    openings = files.select("dataset", opening.alias("records")).where("size(records) > 1")
 
     def first_opening(dataset: str) -> list[list[str]]:
-        found = openings.where(F.col("dataset") == dataset).first()
+        opening = F.transform(F.slice(split_records(F.col("content")), 1, n_records + 1), split_fields)
+        openings = files.where(F.col("dataset") == dataset).select(opening.alias("records"))
+        found = openings.where("size(records) > 1").first()
         return found.records if found else []
 
     return dict(zip(DATASET_COLUMNS, map_concurrently(files.sparkSession, first_opening, DATASET_COLUMNS)))

@@ -120,3 +120,9 @@ def speed_quartile_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def yearly_connectivity_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the urban-rural gaps in connectivity and scores are closing."""
     return zone_gaps_by_year(load_panel(spark, data_dir))
+
+
+def deprivation_score_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points of a chart of score against deprivation, each with its size and its rural share."""
+    columns = [DEPRIVATION, SCORE, "n_estudiantes", "pct_rural_survey"]
+    return require(load_panel(spark, data_dir), columns).select(MUNICIPALITY, YEAR, *columns)

@@ -73,16 +73,16 @@ class Imputed:
 def impute(rows: DataFrame, features: Sequence[str]) -> Imputed:
     """Find the medians of the features of checkpointed rows, and check that they leave no usable feature a null."""
     rows = as_doubles(rows, features)
-    medians, (n_rows, *nulls) = run_concurrently(
+    medians = fit_medians(rows, features)
+    (n_rows, *nulls), (_, *nulls_left) = run_concurrently(
         rows.sparkSession,
-        lambda: fit_medians(rows, features),
-        lambda: rows.agg(F.count("*"), *null_counts(features)).first(),
+        rows.agg(F.count("*"), *null_counts(features)).first,
+        rows.fillna(medians).agg(F.count("*"), *null_counts(list(medians))).first,
     )
+    if any(nulls_left):
+        raise VerificationError(f"nulls remain after filling: {dict(zip(medians, nulls_left))}")
     imputed = Imputed(rows, medians, dict(zip(features, nulls)), n_rows)
     logger.info("nulls and medians: %s", imputed.summary())
-    unfilled = [name for name, n in imputed.nulls.items() if n < n_rows and name not in medians]
-    if unfilled:
-        raise VerificationError(f"nulls would remain in {', '.join(unfilled)}")
     return imputed
 
 
@@ -122,15 +122,16 @@ class ModelFrame:
         return PipelineModel([*self.preparation.stages, model])
 
 
-def prepare_panel(panel: DataFrame) -> ModelFrame:
+def prepare_panel(panel: DataFrame, split: Column | None = None) -> ModelFrame:
     """Fill gaps, drop unusable and collinear predictors, split the rows and standardise."""
+    split = panel_split() if split is None else split
     imputed = modelling_rows(panel)
     _, weaker = find_collinear(imputed)
     kept = [name for name in imputed.medians if name not in weaker.values()]
-    standardiser = Standardiser.fit(imputed.rows.where(panel_split() == TRAIN), kept)
+    standardiser = Standardiser.fit(imputed.rows.where(split == TRAIN), kept)
     preparation = standardiser.preparation(imputed.medians)
     rows = preparation.transform(imputed.unfilled).select(
-        *PANEL_KEY, panel_split().alias(SPLIT), LABEL, *map(scaled_name, kept), FEATURES
+        *PANEL_KEY, split.alias(SPLIT), LABEL, *map(scaled_name, kept), FEATURES
     )
     rows = stable_layout(rows, PANEL_KEY, imputed.n_rows)
     return ModelFrame(rows, imputed, preparation, kept, standardiser.informative(), standardiser.n_rows)

@@ -24,7 +24,7 @@ DEPTHS = (5, 10, 15)
 GROVE_SEEDS = [SEED + grove * 10**8 for grove in range(GROVES)]
 
 FOREST_MODEL = "score_forest"
-FOREST_PREDICTIONS = Table("gold", "forest_predictions")
+FOREST_PREDICTIONS = Table("predictions", "forest_fit")
 
 
 def sweep_forests(frame: ModelFrame) -> list[dict]:

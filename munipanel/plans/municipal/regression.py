@@ -9,9 +9,12 @@ from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from munipanel.ml import LABEL, SPLIT
+from munipanel.functions.hashing import TEST, TRAIN, hash_split, key_digest
+from munipanel.ml import LABEL, SEED, SPLIT
+from munipanel.ml.metrics import regression_scores
 from munipanel.ml.regression import by_feature, fit_linear, fit_tree, predict, predict_each, score_predictions
 from munipanel.ml.selection import find_trial, grid, mark_best, without_models
+from munipanel.operators.ranking import top_k
 from munipanel.plans.catalog import PANEL_KEY
 from munipanel.plans.gold.panel import SCORE, has_enough_students, load_panel
 from munipanel.plans.municipal.features import PREDICTORS, ModelFrame, load_frame, panel_split, prepare_panel
@@ -25,6 +28,7 @@ LINEAR_DEFAULT = {"reg_param": 0.1, "elastic_net": 0.0}
 TREE_DEFAULT = {"max_depth": 10, "min_leaf": 5}
 LINEAR_GRID = grid(reg_param=(0.0, 0.01, 0.1, 0.5), elastic_net=(0.0, 0.5, 1.0))
 TREE_GRID = grid(max_depth=(3, 5, 8, 10, 15), min_leaf=(1, 5, 10))
+VALIDATION_TRAIN_PERCENT = 75
 
 LINEAR_MODEL = "score_linear"
 TREE_MODEL = "score_tree"
@@ -109,8 +113,7 @@ def tune_score_models(lake: Lake, panel: DataFrame) -> DataFrame:
     map_concurrently(lake.spark, lambda name: lake.save_model(name, frame.pipeline(best[name])), fitted)
 
     def line(name: str, trial: Mapping, parameters: Mapping) -> dict:
-        setting = ", ".join(f"{parameter}={trial[parameter]}" for parameter in parameters)
-        return {**trial, "model": name, "setting": setting, "n_features": len(frame.kept)}
+        return {**trial, "model": name, "setting": _setting(trial, parameters), "n_features": len(frame.kept)}
 
     comparison = [
         line("linear_default", find_trial(linear, **LINEAR_DEFAULT), LINEAR_DEFAULT),
@@ -125,6 +128,53 @@ def tune_score_models(lake: Lake, panel: DataFrame) -> DataFrame:
     return lake.write(MODEL_COMPARISON, summary_table(lake.spark, comparison, schema))
 
 
+def validate_score_models(panel: DataFrame) -> DataFrame:
+    """How the tuned models do on rows that played no part in preparing or choosing them.
+
+    The best test R² of a sweep flatters its winner. Here the test rows are set aside first, and medians,
+    features and settings all come from the remaining rows, split once more for validation.
+    """
+    rows = checkpointed(panel.where(has_enough_students()).select(*PANEL_KEY, SCORE, *PREDICTORS))
+    frame = prepare_panel(rows.where(panel_split() == TRAIN), hash_split(PANEL_KEY, VALIDATION_TRAIN_PERCENT, SEED))
+    held_out = rows.where(panel_split() == TEST)
+    sweeps = {"linear": (sweep_linear, LINEAR_DEFAULT), "tree": (sweep_trees, TREE_DEFAULT)}
+
+    def validate(name: str) -> dict:
+        sweep, parameters = sweeps[name]
+        best = find_trial(sweep(frame), is_best=True)
+        pipeline = best["model"] and frame.pipeline(best["model"])
+        scores = regression_scores(predict(held_out, pipeline), SCORE, "prediction").first()
+        return {
+            "model": name,
+            "setting": _setting(best, parameters),
+            "n_train": best["n_train"],
+            "n_validation": best["n_test"],
+            "n_test": scores.n,
+            "validation_r2": best.get("test_r2"),
+            "test_r2": scores.r2,
+            "test_rmse": scores.rmse,
+        }
+
+    schema = (
+        "model string, setting string, n_train bigint, n_validation bigint, n_test bigint, "
+        "validation_r2 double, test_r2 double, test_rmse double"
+    )
+    return summary_table(panel.sparkSession, map_concurrently(panel.sparkSession, validate, sweeps), schema)
+
+
+def sample_predictions(panel: DataFrame, n_rows: int = 15) -> DataFrame:
+    """A repeatable random handful of the best tree's held-out predictions, to check by eye."""
+    rows = checkpointed(panel.select(*PANEL_KEY, "departamento", SCORE, *PREDICTORS))
+    frame = prepare_panel(rows)
+    errors = prediction_errors(frame, find_trial(sweep_trees(frame), is_best=True)["model"])
+    named = rows.select(*PANEL_KEY, "departamento").join(errors.where(F.col(SPLIT) == TEST), list(PANEL_KEY))
+    return top_k(named.drop(SPLIT), [key_digest(PANEL_KEY, SEED)], n_rows)
+
+
+def _setting(trial: Mapping, parameters: Mapping) -> str:
+    return ", ".join(f"{parameter}={trial[parameter]}" for parameter in parameters)
+
+
 def linear_score_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of the default ridge regression."""
     frame = load_frame(spark, data_dir)
@@ -173,3 +223,13 @@ def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.scratch(spark)
     lake.save_model(LINEAR_MODEL, frame.pipeline(model))
     return score_panel(panel, lake.load_model(LINEAR_MODEL))
+
+
+def validated_score_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unbiased test figures for the tuned linear and tree models."""
+    return validate_score_models(load_panel(spark, data_dir))
+
+
+def prediction_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fifteen held-out predictions of the best tree."""
+    return sample_predictions(load_panel(spark, data_dir))

@@ -7,6 +7,7 @@ from munipanel.functions.parsing import (
     decimal_number,
     department_code,
     municipality_code,
+    parse_each,
     percent_fraction,
     whole_number,
 )
@@ -39,7 +40,7 @@ def type_education(raw: DataFrame) -> DataFrame:
             "poblacion_5_16": whole_number("poblacion_5_16", "bigint"),
             "sedes_conectadas_a_internet": whole_number("sedes_conectadas_a_internet", "bigint"),
             "tamano_promedio_de_grupo": decimal_number("tamano_promedio_de_grupo"),
-            **{name: percent_fraction(name) for name in columns_with_prefix(raw, PERCENT_PREFIXES)},
+            **parse_each(columns_with_prefix(raw, PERCENT_PREFIXES), percent_fraction),
         }
     )
     return typed.withColumnsRenamed({"codigo_municipio": "cod_mpio", "codigo_departamento": "cod_depto"})

@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from munipanel.functions.numeric import band
-from munipanel.functions.parsing import decimal_number, department_code, municipality_code, period_year, whole_number
+from munipanel.functions.parsing import (
+    decimal_number,
+    department_code,
+    municipality_code,
+    parse_each,
+    period_year,
+    whole_number,
+)
 from munipanel.functions.text import answer, fold, yes_flag
 from munipanel.operators.filters import Rules, keep_valid
 from munipanel.plans.catalog import SILVER_EXAMS
@@ -56,7 +63,7 @@ def type_exams(raw: DataFrame) -> DataFrame:
             "tiene_internet_bin": yes_flag("fami_tieneinternet"),
             "tiene_computador_bin": yes_flag("fami_tienecomputador"),
             "punt_global": whole_number("punt_global"),
-            **{subject: decimal_number(subject) for subject in SUBJECTS},
+            **parse_each(SUBJECTS, decimal_number),
         }
     )
     return typed.withColumn("rango_punt_global", band("punt_global", BAND_EDGES, BANDS)).select(*COLUMNS)

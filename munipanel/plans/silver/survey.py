@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from munipanel.functions.aggregates import distinct_keys, means, share
 from munipanel.functions.numeric import sum_index
-from munipanel.functions.parsing import decimal_number, municipality_code, whole_number
+from munipanel.functions.parsing import decimal_number, municipality_code, parse_each, whole_number
 from munipanel.operators.filters import Rules, keep_valid, removed_counts
 from munipanel.plans.catalog import MUNICIPALITY, SILVER_SURVEY
 from munipanel.sources.lake import Lake
@@ -32,7 +32,7 @@ def type_persons(raw: DataFrame) -> DataFrame:
             "cod_mpio": municipality_code("cod_mpio"),
             "grupo": F.upper("grupo"),
             "fex": decimal_number("fex"),
-            **{name: whole_number(name) for name in ("zona", *INDICATORS)},
+            **parse_each(["zona", *INDICATORS], whole_number),
         }
     )
 

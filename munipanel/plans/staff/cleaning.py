@@ -4,14 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from munipanel.functions.numeric import finite_or_null
 from munipanel.ml.numeric_features import fit_medians, fit_mode
+from munipanel.operators.correlation import correlation_matrix
 from munipanel.operators.duplicates import count_copies, summarise_copies
 from munipanel.operators.filters import drop_high_outliers, require
-from munipanel.operators.profiling import null_counts
+from munipanel.operators.profiling import describe, null_counts
 from munipanel.session import run_concurrently
 from munipanel.sources.lake import Lake
 from munipanel.sources.raw import read_raw
 from munipanel.sources.scratch import staged
 
+NUMBERS = ("edad", "salario", "antiguedad", "satisfaccion", "abandono")
+
+
+def with_finite_numbers(employees: DataFrame) -> DataFrame:
+    """The staff table with NaN and infinite values read as missing."""
+    return employees.withColumns({name: finite_or_null(name) for name in ("salario", "satisfaccion")})
+
 
 def clean_staff(lake: Lake, employees: DataFrame) -> DataFrame:
     """One complete row per employee, with reports on repeats and on nulls before and after.
@@ -20,8 +28,7 @@ def clean_staff(lake: Lake, employees: DataFrame) -> DataFrame:
     the unit its mode; rows with other gaps, or without a 0/1 label, are dropped.
     """
     columns = employees.columns
-    finite = employees.withColumns({name: finite_or_null(name) for name in ("salario", "satisfaccion")})
-    copies = staged(count_copies(finite))
+    copies = staged(count_copies(with_finite_numbers(employees)))
     usual = drop_high_outliers(copies.select(*columns), "salario")
     medians, mode, *_ = run_concurrently(
         lake.spark,
@@ -38,3 +45,13 @@ def clean_staff(lake: Lake, employees: DataFrame) -> DataFrame:
 def employee_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned staff table of an input folder."""
     return clean_staff(Lake.scratch(spark), read_raw(spark, data_dir, "employees"))
+
+
+def employee_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Descriptive statistics of the staff table before cleaning, which show its gaps and outliers."""
+    return describe(with_finite_numbers(read_raw(spark, data_dir, "employees")), NUMBERS)
+
+
+def employee_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How age, salary, service, satisfaction and leaving go together in the cleaned staff table."""
+    return correlation_matrix(employee_cleaning(spark, data_dir), NUMBERS)

@@ -10,7 +10,7 @@ from munipanel.ml import LABEL, SPLIT
 from munipanel.ml.clustering import CLUSTER, overall_scores
 from munipanel.ml.metrics import classification_report, ranking_areas, regression_scores
 from munipanel.operators.comparisons import OVERALL
-from munipanel.plans.staff.features import SCALED_TRAITS, PreparedStaff, prepare_staff
+from munipanel.plans.staff.features import SCALED_TRAITS, PreparedStaff, load_staff, prepare_staff
 from munipanel.plans.staff.models import CLASSIFIERS, assign_segments, predict_attrition, predict_salaries
 from munipanel.session import run_concurrently
 from munipanel.sources.lake import Lake, Table
@@ -48,11 +48,14 @@ def _held_out(rows: DataFrame) -> DataFrame:
     return rows.where(F.col(SPLIT) == TEST)
 
 
+def _confusion(predictions: DataFrame) -> DataFrame:
+    return classification_report(predictions, LABEL, "prediction", [0, 1], by=["model"])
+
+
 def _classifier_scores(lake: Lake, staff: PreparedStaff) -> Mapping[str, dict]:
     predictions = _held_out(predict_attrition(staff)).withColumn("has_left", F.col(LABEL) == 1)
-    confusion = classification_report(predictions, LABEL, "prediction", [0, 1], by=["model"])
     scores = {name: {} for name in CLASSIFIERS}
-    for line in lake.report("attrition_confusion", confusion):
+    for line in lake.report("attrition_confusion", _confusion(predictions)):
         if line["class"] == OVERALL:
             scores[line["model"]].update(line, accuracy=line["recall"])
     for areas in collect_summary(ranking_areas(predictions, "has_left", "probability", by=["model"])):
@@ -63,3 +66,8 @@ def _classifier_scores(lake: Lake, staff: PreparedStaff) -> Mapping[str, dict]:
 def employee_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole staff walk-through on an input folder."""
     return compare_staff_models(Lake.scratch(spark), read_raw(spark, data_dir, "employees"))
+
+
+def attrition_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each classifier, how many held-out stayers and leavers it got right and wrong."""
+    return _confusion(_held_out(predict_attrition(load_staff(spark, data_dir))))

@@ -70,6 +70,11 @@ def prepare_staff(lake: Lake, employees: DataFrame) -> PreparedStaff:
     return PreparedStaff(stable_layout(stored.rows, ["id"], stored.n_train), stored.standardiser)
 
 
+def load_staff(spark: SparkSession, data_dir: str) -> PreparedStaff:
+    """The prepared staff table of an input folder."""
+    return prepare_staff(Lake.scratch(spark), read_raw(spark, data_dir, "employees"))
+
+
 def employee_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each employee's split, label, unit number, satisfaction group and standardised traits."""
     staff = store_prepared_staff(Lake.scratch(spark), read_raw(spark, data_dir, "employees"))

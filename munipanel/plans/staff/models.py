@@ -12,10 +12,10 @@ from munipanel.ml.clustering import CLUSTER, fit_kmeans, sweep_k, with_cluster_f
 from munipanel.ml.regression import by_feature, fit_linear, predict
 from munipanel.ml.selection import find_trial, without_models
 from munipanel.operators.joins import stack_tables
-from munipanel.plans.staff.features import SCALED_TRAITS, TRAITS, PreparedStaff, prepare_staff, training_rows
+from munipanel.plans.staff.features import SCALED_TRAITS, TRAITS, PreparedStaff, load_staff, training_rows
 from munipanel.session import map_concurrently
 from munipanel.sources.lake import Lake
-from munipanel.sources.raw import read_raw
+from munipanel.sources.summaries import summary_table
 
 CLASSIFIERS = {"tree": partial(fit_tree_classifier, max_depth=3), "logistic": partial(fit_logistic, max_iterations=20)}
 SALARY_TRAITS = tuple(trait for trait in TRAITS if trait != "salario")
@@ -85,16 +85,25 @@ def segment_staff(lake: Lake, staff: PreparedStaff) -> DataFrame:
 
 def attrition_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """A shallow tree and a logistic regression on who leaves."""
-    return predict_attrition(prepare_staff(Lake.scratch(spark), read_raw(spark, data_dir, "employees")))
+    return predict_attrition(load_staff(spark, data_dir))
 
 
 def salary_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Salaries as predicted from age, service, satisfaction and unit."""
-    lake = Lake.scratch(spark)
-    return predict_salaries(lake, prepare_staff(lake, read_raw(spark, data_dir, "employees")))
+    return predict_salaries(Lake.scratch(spark), load_staff(spark, data_dir))
 
 
 def employee_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three segments of employees, found without the attrition label."""
-    lake = Lake.scratch(spark)
-    return segment_staff(lake, prepare_staff(lake, read_raw(spark, data_dir, "employees")))
+    return segment_staff(Lake.scratch(spark), load_staff(spark, data_dir))
+
+
+def employee_segment_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether another number of segments would suit the employees better."""
+    trials = sweep_segment_counts(load_staff(spark, data_dir))
+    return summary_table(spark, trials, "k int, n bigint, wcss double, silhouette double")
+
+
+def employee_segment_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the employees of each segment are like, and how many of them leave."""
+    return describe_segments(assign_segments(load_staff(spark, data_dir)))

@@ -15,6 +15,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The jobs share their cleaning steps, so compiled stages are worth keeping.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column makes wide projections slow to build.

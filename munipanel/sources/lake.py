@@ -4,7 +4,7 @@ import json
 import logging
 import uuid
 from collections.abc import Callable, Iterable, Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -32,6 +32,10 @@ class Table:
         return f"{self.layer}_{self.name}"
 
 
+def _new_version() -> str:
+    return uuid.uuid4().hex
+
+
 @dataclass(frozen=True)
 class Manifest:
     """The file written last into a table's folder. A table without one is unfinished.
@@ -41,9 +45,12 @@ class Manifest:
     """
 
     schema: dict
-    version: str
+    version: str = field(default_factory=_new_version)
     replaces: str | None = None
 
+    def as_json(self) -> str:
+        return json.dumps(asdict(self))
+
 
 class UnfinishedTableError(RuntimeError):
     """A table is missing, or the job that wrote it did not finish."""
@@ -85,14 +92,14 @@ class Lake:
     def write(self, table: Table, rows: DataFrame) -> DataFrame:
         """Store the rows as Snappy Parquet in place of the table's earlier content, and return them as stored."""
         self._overwrite(table, rows)
-        self._record(table, Manifest(rows.schema.jsonValue(), uuid.uuid4().hex))
+        self.storage.write_text(self._manifest_file(table), Manifest(rows.schema.jsonValue()).as_json())
         return self.read(table)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a finished table."""
         schema = self._finished(table).schema
         self._writer(table, rows).mode("append").save()
-        self._record(table, Manifest(schema, uuid.uuid4().hex))
+        self.storage.replace_text(self._manifest_file(table), Manifest(schema).as_json())
 
     def replace_partitions(
         self, table: Table, rebuild: Callable[[DataFrame], DataFrame], version: str | None = None
@@ -109,7 +116,8 @@ class Lake:
             return
         pending = self._pending(table)
         self._overwrite(pending, rebuild(self.read(table)))
-        self._record(pending, Manifest(current.schema, version or uuid.uuid4().hex, replaces=current.version))
+        change = Manifest(current.schema, version or _new_version(), replaces=current.version)
+        self.storage.write_text(self._manifest_file(pending), change.as_json())
         self.finish_replacement(table)
 
     def finish_replacement(self, table: Table) -> None:
@@ -118,7 +126,7 @@ class Lake:
         change = self.manifest(pending)
         if change is not None and change.replaces == self._finished(table).version:
             self._overwrite(table, self.read(pending), partitions="dynamic")
-            self._record(table, change)
+            self.storage.replace_text(self._manifest_file(table), change.as_json())
 
     def report(self, name: str, summary: DataFrame | Iterable[Mapping]) -> list[dict]:
         """Log a small summary, keep it as JSON lines under `reports/`, and return its records."""
@@ -156,9 +164,6 @@ class Lake:
             raise UnfinishedTableError(f"{table.full_name} is missing or half-written at {self.folder(table)}")
         return manifest
 
-    def _record(self, table: Table, manifest: Manifest) -> None:
-        self.storage.write_text(self._manifest_file(table), json.dumps(asdict(manifest)))
-
     def _manifest_file(self, table: Table) -> str:
         return f"{self.folder(table)}/_manifest.json"
 

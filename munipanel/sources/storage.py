@@ -8,6 +8,7 @@ class Storage:
 
     def __init__(self, spark: SparkSession):
         self._jvm = spark._jvm
+        self._gateway = spark.sparkContext._gateway
         self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
 
@@ -36,6 +37,16 @@ class Storage:
         finally:
             stream.close()
 
+    def replace_text(self, location: str, text: str) -> None:
+        """Give a small file new content by a rename, so that a crash leaves the old or the new and not a torn one."""
+        file_system, path = self._resolve(location)
+        self.write_text(f"{location}.new", text)
+        hadoop = self._jvm.org.apache.hadoop.fs
+        options = self._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(file_system.getUri(), self._settings)
+        context.rename(path.suffix(".new"), path, options)
+
     def _resolve(self, location: str):
         path = self._path_class(location)
         return path.getFileSystem(self._settings), path

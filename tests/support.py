@@ -1,8 +1,10 @@
 """Building inputs and comparing results."""
 
+import io
 import math
 import os
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -83,6 +85,18 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     assert_rows(result, rows_of(expected))
 
 
+def physical_plan(result: DataFrame) -> str:
+    """The plan that Spark would run, as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue()
+
+
+def data_files(folder: str) -> dict[str, int]:
+    """The size of every Parquet file under a folder, by path."""
+    return {str(path): path.stat().st_size for path in Path(folder).rglob("*.parquet")}
+
+
 def _sort_key(row: Sequence) -> list[tuple]:
     return [(0,) if value is None else (1, round(value, 6) if isinstance(value, float) else value) for value in row]
 
