@@ -30,10 +30,11 @@ def best_departments(exams: DataFrame, k: int = 20, min_exams: int = 1000) -> Da
 
 def scores_by_internet_and_zone(exams: DataFrame) -> DataFrame:
     """Mean score by the answer on internet at home, for urban and rural schools side by side."""
+    internet, answers = "fami_tieneinternet", [YES, "NO", NO_ANSWER]
     zones = {"urbano": "URBANO", "rural": "RURAL"}
-    table = crosstab(exams, "fami_tieneinternet", "cole_area_ubicacion", zones, "punt_global")
-    answers = with_every_key(table, "fami_tieneinternet", [YES, "NO", NO_ANSWER], ["n_urbano", "n_rural"])
-    return answers.select("fami_tieneinternet", "n_urbano", "avg_urbano", "n_rural", "avg_rural")
+    table = crosstab(exams.where(F.col(internet).isin(answers)), internet, "cole_area_ubicacion", zones, "punt_global")
+    complete = with_every_key(table, internet, answers, ["n_urbano", "n_rural"])
+    return complete.select(internet, "n_urbano", "avg_urbano", "n_rural", "avg_rural")
 
 
 def category_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:

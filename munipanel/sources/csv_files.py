@@ -5,13 +5,18 @@ cannot know whether it is inside quotes. That is fine for small files. Larger on
 lines instead, and the number of quotes before a line tells whether it starts a record or continues one.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from munipanel.operators.joins import lookup_join
 from munipanel.sources.csv_text import fields_to_columns, split_fields
 from munipanel.sources.raw import text_schema
+from munipanel.sources.scratch import checkpointed
 
 SINGLE_TASK_BYTES = 512 * 1024 * 1024
 
@@ -62,39 +67,54 @@ def _largest_file(spark: SparkSession, path: str) -> int:
 def _numbered_lines(text: DataFrame) -> DataFrame:
     """Lines with their position, whether they open or close a quote (`toggle`), and the toggles before them."""
     lines = text.selectExpr(
-        "_metadata.file_path AS file",
+        "_metadata.file_path AS path",
+        "xxhash64(_metadata.file_path) AS file",
         "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS line_id",
         "value AS line",
         """(octet_length(value) - octet_length(replace(value, '"', ''))) % 2 AS toggle""",
     )
-    in_file = Window.partitionBy("file")
-    blocks = (
-        lines.groupBy("file", "block")
-        .agg(F.sum("toggle").alias("toggles"))
-        .select(
-            "file",
-            "block",
-            (F.sum("toggles").over(in_file.orderBy("block")) - F.col("toggles")).alias("before_block"),
-            (F.sum("toggles").over(in_file) % 2 == 0).alias("quotes_pair_up"),
-        )
-    )
-    so_far = Window.partitionBy("file", "block").orderBy("line_id").rowsBetween(Window.unboundedPreceding, 0)
-    counted = lines.withColumns(
-        {"line_no": F.row_number().over(so_far), "before_line": F.sum("toggle").over(so_far) - F.col("toggle")}
-    )
-    toggles_before = F.when(F.col("quotes_pair_up"), F.col("before_block") + F.col("before_line")).otherwise(
-        F.raise_error(F.concat(F.lit("cannot split a file whose quotes do not pair up: "), "file"))
-    )
-    return counted.join(blocks, ["file", "block"], "left").select(
-        "file", "block", "line_no", "line", "toggle", toggles_before.alias("toggles_before")
+    numbered = lookup_join(_number_within_blocks(lines.drop("path")), _toggles_before_blocks(lines), ["file", "block"])
+    return numbered.withColumn(
+        "toggles_before",
+        F.expr("before_line + coalesce(before_block, raise_error('a file was split differently on its second read'))"),
     )
 
 
+def _toggles_before_blocks(lines: DataFrame) -> DataFrame:
+    """One row per block of a file, with the toggles in the blocks before it."""
+    blocks = checkpointed(lines.groupBy("path", "file", "block").agg(F.sum("toggle").alias("toggles")))
+    broken = blocks.groupBy("path").agg(F.sum("toggles").alias("toggles")).where("toggles % 2 = 1").first()
+    if broken:
+        raise ValueError(f"cannot split a file whose quotes do not pair up: {broken.path}")
+    so_far = F.sum("toggles").over(Window.partitionBy("file").orderBy("block"))
+    return blocks.select("file", "block", (so_far - F.col("toggles")).alias("before_block"))
+
+
+def _number_within_blocks(lines: DataFrame) -> DataFrame:
+    """Add `line_no` and the toggles `before_line`, both counted from the start of the line's block.
+
+    A task meets the lines of a block in order, so this needs no window and the text is never shuffled.
+    """
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = {}
+        for batch in batches:
+            files, blocks, toggles = (batch[name].to_numpy() for name in ("file", "block", "toggle"))
+            changes = np.flatnonzero((files[1:] != files[:-1]) | (blocks[1:] != blocks[:-1])) + 1
+            for start, end in pairwise([0, *changes, batch.num_rows]):
+                block, own = (files[start], blocks[start]), toggles[start:end].astype(np.int64)
+                n_lines, n_toggles = seen.get(block, (0, 0))
+                seen[block] = n_lines + own.size, n_toggles + own.sum()
+                rows = batch[start:end].append_column("line_no", pa.array(n_lines + np.arange(own.size)))
+                yield rows.append_column("before_line", pa.array(n_toggles + own.cumsum() - own))
+
+    return lines.mapInArrow(number, f"{lines.schema.toDDL()}, line_no bigint, before_line bigint")
+
+
 def _stitch_records(lines: DataFrame) -> DataFrame:
     """The text of every record but the headers. Only the lines of multi-line records are grouped."""
     is_whole = F.expr("toggle = 0 AND toggles_before % 2 = 0")
-    opens_file = F.expr("block = 0 AND line_no = 1")
+    opens_file = F.expr("block = 0 AND line_no = 0")
     pieces = F.array_sort(F.collect_list(F.struct("block", "line_no", "line")))
     stitched = (
         lines.where(~is_whole)

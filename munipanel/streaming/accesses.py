@@ -10,7 +10,7 @@ from munipanel.plans.catalog import PANEL_KEY, YEAR
 from munipanel.plans.silver.accesses import RESIDENTIAL, clean_accesses
 from munipanel.sources.lake import Lake, Table
 from munipanel.sources.raw import ACCESS_COLUMNS
-from munipanel.streaming.sinks import ensure_table, merge_batch, start, state_on_disk
+from munipanel.streaming.sinks import ensure_table, merge_batch, start, state_stores
 
 QUARTER = (*PANEL_KEY, "trimestre")
 AMOUNTS = ("n_lines", "total_accesos", "accesos_residenciales")
@@ -18,12 +18,15 @@ ACCESS_TOTALS = Table("live", "access_totals", partition_by=(YEAR,), key=QUARTER
 _SCHEMA = "cod_mpio string, ano int, trimestre int, n_lines bigint, total_accesos bigint, accesos_residenciales bigint"
 
 
-def start_access_totals(lake: Lake, raw: DataFrame, interval: str | None = None) -> StreamingQuery:
+def start_access_totals(
+    lake: Lake, raw: DataFrame, interval: str | None = None, n_state_stores: int | None = None
+) -> StreamingQuery:
     """Add each report line to its quarter the first time it is seen.
 
     A line may be re-sent at any time, so there is no watermark: the state keeps a fingerprint of every line,
     with the first and last batch that held it. Unlike `dropDuplicates`, that aggregation merges copies before
-    the shuffle, so a line re-sent millions of times does not pile up in one task.
+    the shuffle, so a line re-sent millions of times does not pile up in one task. The first start fixes the
+    number of state stores for good; by default it is the session's number of shuffle partitions.
     """
     lines = require(clean_accesses(raw.withColumn("line", fingerprint(ACCESS_COLUMNS))), QUARTER).selectExpr(
         "line",
@@ -40,7 +43,7 @@ def start_access_totals(lake: Lake, raw: DataFrame, interval: str | None = None)
         merge_batch(lake, ACCESS_TOTALS, _sum_by_quarter(batch.where("is_new")), batch_id, _sum_by_quarter)
 
     ensure_table(lake, ACCESS_TOTALS, _SCHEMA)
-    with state_on_disk(lake.spark):
+    with state_stores(lake.spark, n_state_stores):
         writer = sightings.writeStream.outputMode("update").foreachBatch(add_new_lines)
         return start(writer, lake, ACCESS_TOTALS, interval)
 

@@ -25,16 +25,22 @@ def start(writer: DataStreamWriter, lake: Lake, table: Table, interval: str | No
 
 
 @contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams started inside keep their state in RocksDB and not on the heap, unless the session says otherwise."""
-    unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_ON_DISK[key])
+def state_stores(spark: SparkSession, count: int | None) -> Iterator[None]:
+    """A stream first started inside gets `count` state stores, in RocksDB unless the session names another kind."""
+    wanted = {key: spark.conf.get(key, value) for key, value in _STATE_ON_DISK.items()}
+    if count is not None:
+        wanted["spark.sql.shuffle.partitions"] = str(count)
+    earlier = {key: spark.conf.get(key, None) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def ensure_table(lake: Lake, table: Table, schema: str) -> None:
@@ -49,18 +55,15 @@ def merge_batch(
 ) -> None:
     """Rewrite the partitions that `changes` touch as `combine(their stored rows and the changes)`.
 
-    The table remembers the last batch it took in, so a batch that is replayed after a stop is not applied twice.
+    The changes are stored first, so the batch is computed once. The table remembers the last batch it took in,
+    so one that is replayed after a stop is not applied twice.
     """
     (partition,) = table.partition_by
-    changes.persist()
-    try:
-        # Counting reads the whole batch, which a stateful stream needs in order to commit its state.
-        if changes.count():
-            touched = F.col(partition).isin([row[0] for row in collect_summary(changes.select(partition).distinct())])
-            lake.replace_partitions(
-                table,
-                lambda stored: combine(stored.where(touched).unionByName(changes)).hint("rebalance", partition),
-                version=f"batch-{batch_id}",
-            )
-    finally:
-        changes.unpersist()
+    changes = lake.write(Table("pending", f"{table.full_name}_batch"), changes)
+    touched = [row[partition] for row in collect_summary(changes.select(partition).distinct())]
+
+    def rebuild(stored: DataFrame) -> DataFrame:
+        return combine(stored.where(F.col(partition).isin(touched)).unionByName(changes)).hint("rebalance", partition)
+
+    if touched:
+        lake.replace_partitions(table, rebuild, version=f"batch-{batch_id}")

@@ -76,14 +76,16 @@ def test_large_files_are_split_without_splitting_records(spark, tmp_path, settin
         header = ["a", "b", "two\nlines"] if name == "large" else COLUMNS
         (tmp_path / f"{name}.csv").write_bytes(as_csv([header, *records], line_end).encode())
     setting("spark.sql.files.maxPartitionBytes", "1000")
+    setting("spark.sql.files.openCostInBytes", "0")
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "25")
     found = read_csv(spark, str(tmp_path), COLUMNS, single_task_bytes=1000)
     assert_rows(found, as_stored(record for records in files.values() for record in records))
 
 
 def test_a_large_file_with_an_unpaired_quote_is_refused(spark, tmp_path):
     (tmp_path / "broken.csv").write_text('a,b,c\n5" pipe,2,3\n' + "1,2,3\n" * 100)
-    with pytest.raises(Exception, match="quotes do not pair up"):
-        read_csv(spark, str(tmp_path), COLUMNS, single_task_bytes=10).collect()
+    with pytest.raises(ValueError, match="quotes do not pair up.*broken.csv"):
+        read_csv(spark, str(tmp_path), COLUMNS, single_task_bytes=10)
 
 
 def test_single_line_files_need_no_stitching(spark, tmp_path, setting):

@@ -60,3 +60,14 @@ def test_replayed_batches_and_resent_files_change_nothing(lake, landing, messy_d
         land_and_drain(start, DyingLake(lake.spark, lake.root), landing, name, second)
     land_and_drain(start, lake, landing, name, third, first)
     assert_matches_sql(read(lake), definition(expected), messy_dir)
+
+
+def test_access_state_is_kept_on_disk_without_changing_the_session(spark, lake, landing, messy_dir):
+    pq.write_table(shuffled_thirds(messy_dir, "internet_accesses")[0], landing / "reports.parquet")
+    settings = spark.conf.getAll
+    query = start_access_totals(lake, stream_raw(spark, str(landing), "internet_accesses"), n_state_stores=3)
+    query.awaitTermination()
+    (state,) = query.lastProgress["stateOperators"]
+    assert state["numShufflePartitions"] == 3
+    assert any(metric.startswith("rocksdb") for metric in state["customMetrics"])
+    assert spark.conf.getAll == settings
