@@ -15,8 +15,8 @@ from munipanel.ml import FEATURES
 from munipanel.operators.joins import lookup_join, row_bytes
 from munipanel.operators.profiling import count_categories
 from munipanel.operators.ranking import with_place
-from munipanel.sources.scratch import checkpointed
-from munipanel.sources.summaries import collect_summary
+from munipanel.scratch import checkpointed
+from munipanel.summaries import collect_summary
 
 # A model has weights for every slot, so one with more categories than this is refused.
 MAX_MODEL_CATEGORIES = 100_000

@@ -10,7 +10,7 @@ from munipanel.functions.aggregates import steady_mean, steady_variance
 from munipanel.functions.expressions import double_literal, quoted
 from munipanel.ml import SEED
 from munipanel.session import map_concurrently
-from munipanel.sources.summaries import collect_summary
+from munipanel.summaries import collect_summary
 
 CLUSTER = "cluster"
 MAX_CLUSTERS = 1000

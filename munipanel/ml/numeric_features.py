@@ -13,7 +13,7 @@ from munipanel.functions.aggregates import steady_variance
 from munipanel.functions.expressions import double_literal, quoted
 from munipanel.ml import FEATURES
 from munipanel.operators.quantiles import exact_quantiles, group_mode
-from munipanel.sources.scratch import checkpointed
+from munipanel.scratch import checkpointed
 
 _SMALL_PARTITION_ROWS = 12_000
 _MAX_SMALL_PARTITIONS = 16

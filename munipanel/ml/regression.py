@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from munipanel.ml import LABEL, SEED, SPLIT
 from munipanel.ml.metrics import regression_scores
-from munipanel.sources.summaries import collect_summary
+from munipanel.summaries import collect_summary
 
 LINEAR_ITERATIONS = 50
 

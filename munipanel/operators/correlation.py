@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from munipanel.functions.aggregates import pearson
-from munipanel.functions.expressions import double_literal, quoted
+from munipanel.functions.expressions import quoted
 from munipanel.operators.columns import to_long
 from munipanel.operators.joins import with_every_key
 from munipanel.operators.ranking import top_k
-from munipanel.sources.summaries import collect_summary, summary_table
+from munipanel.summaries import collect_summary, summary_table
 
 # Correlations that agree to this many decimals are tied; the rest is summation noise.
 TIE_DECIMALS = 12
@@ -32,49 +32,52 @@ class Correlation(NamedTuple):
 Correlations = dict[tuple[str, str], Correlation]
 
 
+class _Moments:
+    """Count, extremes, sums and sums of products of some columns, per pattern of missing values.
+
+    Within a pattern every pair of columns is either complete or absent, so one scan serves all pairs, and
+    there are at most 2^columns patterns however many rows there are.
+    """
+
+    def __init__(self, rows: DataFrame, columns: Sequence[str]):
+        values = {name: f"double({quoted(name)})" for name in columns}
+        figures = {(kind, name): f"{kind}({values[name]})" for kind in ("min", "max", "sum") for name in columns}
+        for a, b in combinations_with_replacement(columns, 2):
+            figures["product", a, b] = f"sum({values[a]} * {values[b]})"
+        pattern = " + ".join(f"if({value} IS NULL, {1 << bit}L, 0L)" for bit, value in enumerate(values.values()))
+        summary = rows.groupBy(F.expr(pattern)).agg(F.count("*"), F.expr(f"array({', '.join(figures.values())})"))
+        patterns = collect_summary(summary)
+        self._counts = np.array([n for _, n, _ in patterns], dtype=np.int64)
+        table = np.array([found for _, _, found in patterns], dtype=float).reshape(len(patterns), len(figures))
+        self._figures = dict(zip(figures, table.T))
+
+    def correlation(self, a: str, b: str) -> Correlation:
+        """The correlation of two columns, given in their listed order. It is NaN if the sums are too imprecise."""
+        both = ~np.isnan(self._figures["min", a]) & ~np.isnan(self._figures["min", b])
+        n = int(self._counts[both].sum())
+
+        def figure(*key: str) -> np.ndarray:
+            return self._figures[key][both]
+
+        def centred(x: str, y: str) -> float:
+            return figure("product", x, y).sum() - figure("sum", x).sum() * figure("sum", y).sum() / n
+
+        if n < 2 or any(figure("min", x).min() == figure("max", x).max() for x in (a, b)):
+            return Correlation(n, None)
+        if not all(centred(x, x) > _WELL_CENTRED * figure("product", x, x).sum() for x in (a, b)):
+            return Correlation(n, math.nan)
+        return Correlation(n, float(np.clip(centred(a, b) / math.sqrt(centred(a, a) * centred(b, b)), -1, 1)))
+
+
 def correlate(rows: DataFrame, columns: Sequence[str]) -> Correlations:
-    """The correlation of every ordered pair of columns, from one scan.
+    """The correlation of every ordered pair of columns, from one scan of plain sums.
 
-    Rows are grouped by which columns they lack. Within a group every pair is either complete or absent, so
-    plain sums of values and products are enough, and there are at most 2^columns groups. Only pairs whose
-    spread is tiny beside their mean, where such sums cancel, take a second scan with running moments.
+    Only pairs whose spread is tiny beside their mean, where such sums cancel, take a second scan with
+    running moments.
     """
-    pairs = list(combinations_with_replacement(range(len(columns)), 2))
-    values = [f"double({quoted(name)})" for name in columns]
-    figures = {
-        "low": [f"min({value})" for value in values],
-        "high": [f"max({value})" for value in values],
-        "total": [f"sum({value})" for value in values],
-        "product": [f"sum({values[a]} * {values[b]})" for a, b in pairs],
-    }
-    missing = " + ".join(f"if({value} IS NULL, {1 << bit}L, 0L)" for bit, value in enumerate(values))
-    groups = collect_summary(
-        rows.groupBy(F.expr(f"{missing} AS missing")).agg(
-            F.count("*").alias("n"), *(F.expr(f"array({', '.join(parts)}) AS {name}") for name, parts in figures.items())
-        )
-    )
-    counts = np.array([group.n for group in groups], dtype=np.int64)
-    low, high, total, product = (
-        np.array([group[name] for group in groups], dtype=float).reshape(len(groups), len(parts)).T
-        for name, parts in figures.items()
-    )
-    product = dict(zip(pairs, product))
-
-    found, imprecise = {}, []
-    for a, b in pairs:
-        pair, both = (columns[a], columns[b]), ~np.isnan(low[a]) & ~np.isnan(low[b])
-        n = int(counts[both].sum())
-        found[pair] = Correlation(n, None)
-        if n < 2 or any(low[side][both].min() == high[side][both].max() for side in (a, b)):
-            continue
-        squares_a, squares_b, cross = (
-            product[x, y][both].sum() - total[x][both].sum() * total[y][both].sum() / n
-            for x, y in ((a, a), (b, b), (a, b))
-        )
-        if min(squares_a / product[a, a][both].sum(), squares_b / product[b, b][both].sum()) > _WELL_CENTRED:
-            found[pair] = Correlation(n, float(np.clip(cross / math.sqrt(squares_a * squares_b), -1.0, 1.0)))
-        else:
-            imprecise.append(pair)
+    moments = _Moments(rows, columns)
+    found = {pair: moments.correlation(*pair) for pair in combinations_with_replacement(columns, 2)}
+    imprecise = [pair for pair, (_, r) in found.items() if r is not None and math.isnan(r)]
     if imprecise:
         for pair, r in zip(imprecise, rows.agg(*(pearson(*pair) for pair in imprecise)).first()):
             found[pair] = found[pair]._replace(r=r)
@@ -121,6 +124,7 @@ def rank_correlates(
     )
     order = [F.round(F.abs("r"), TIE_DECIMALS).desc(), F.array_position(F.lit(list(candidates)), F.col("variable"))]
     ranked = top_k(with_every_key(found, "variable", candidates, ["n"]), order, len(candidates))
+    # The window spans one row per candidate.
     lead = F.abs("r") - F.max(F.when(F.col("variable") == yardstick, F.abs("r"))).over(Window.partitionBy())
     versus = F.when(lead > tolerance, "up").when(lead < -tolerance, "down").when(lead.isNotNull(), "same")
     return ranked.select("variable", "n", "r", "r_zero_filled", "place", versus.alias("versus"))

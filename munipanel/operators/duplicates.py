@@ -39,7 +39,7 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], recency: Sequence[str])
 
 
 def agreed_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row for each key whose rows all agree. Keys with conflicting rows are left out, since neither can be trusted."""
+    """One row for each key whose rows all agree. Keys with conflicting rows cannot be trusted and are left out."""
     values = F.struct(*(name for name in rows.columns if name not in keys))
     extremes = rows.groupBy(*keys).agg(F.min(values).alias("least"), F.max(values).alias("greatest"))
     return extremes.where("least = greatest").select(*keys, "least.*")

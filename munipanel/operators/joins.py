@@ -1,6 +1,6 @@
 """Left joins that neither lose nor multiply rows, and a measure of how well they match."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DataType, StringType, StructType
 
 from munipanel.functions.expressions import quoted
-from munipanel.sources.scratch import checkpointed
+from munipanel.scratch import checkpointed
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 HOT_KEYS = 10_000
@@ -16,14 +16,10 @@ HOT_KEYS = 10_000
 _WORD = 8
 
 
-def union_all(tables: Iterable[DataFrame]) -> DataFrame:
-    """The rows of all tables, matched by column name."""
-    return reduce(lambda rows, more: rows.unionByName(more), tables)
-
-
-def stack_tables(tables: dict[str, DataFrame], name: str) -> DataFrame:
+def stack_tables(tables: Mapping[str | int, DataFrame], name: str) -> DataFrame:
     """The rows of all tables, each led by its table's key in a column called `name`."""
-    return union_all(rows.select(F.lit(key).alias(name), "*") for key, rows in tables.items())
+    labelled = (rows.select(F.lit(key).alias(name), "*") for key, rows in tables.items())
+    return reduce(lambda rows, more: rows.unionByName(more), labelled)
 
 
 def with_every_key(summary: DataFrame, key: str, values: Sequence, counts: Sequence[str]) -> DataFrame:
@@ -38,7 +34,9 @@ def assemble_panel(spine: DataFrame, sources: Iterable[tuple[DataFrame, Sequence
     All sides are aggregated to their keys, so no key is hot, and Spark picks each join's strategy from the
     sizes it measures.
     """
-    return reduce(lambda panel, source: panel.join(source[0], list(source[1]), "left"), sources, spine)
+    for source, keys in sources:
+        spine = spine.join(source, list(keys), "left")
+    return spine
 
 
 def row_bytes(rows: DataFrame) -> Column:

@@ -10,16 +10,16 @@ from munipanel.functions.expressions import quoted
 from munipanel.functions.numeric import percentage
 from munipanel.operators.joins import with_every_key
 from munipanel.operators.ranking import with_place
-from munipanel.sources.scratch import checkpointed
-from munipanel.sources.summaries import summary_table
+from munipanel.scratch import checkpointed
+from munipanel.summaries import summary_table
 
 
 def preview(rows: DataFrame, n_rows: int = 3) -> DataFrame:
     """The schema of a table with the first values of each column. It stays readable however wide the table is."""
-    head = rows.take(n_rows)
+    head = [[None if value is None else str(value) for value in row] for row in rows.take(n_rows)]
     columns = (
-        {"column_name": name, "type": dtype, "first_values": [None if row[at] is None else str(row[at]) for row in head]}
-        for at, (name, dtype) in enumerate(rows.dtypes)
+        {"column_name": name, "type": dtype, "first_values": [row[position] for row in head]}
+        for position, (name, dtype) in enumerate(rows.dtypes)
     )
     return summary_table(rows.sparkSession, columns, "column_name string, type string, first_values array<string>")
 

@@ -67,7 +67,7 @@ def _narrow(bins: Sequence[tuple[_Span, int]], rank: int) -> tuple[_Span, int]:
 
 
 def _count_bins(rows: DataFrame, spans: Iterable[_Span]) -> dict[_Span, list[tuple[_Span, int]]]:
-    """For each span its non-empty bins in ascending order, each with its count."""
+    """For each span its non-empty bins in ascending order, each with its count. Their number is bounded."""
     spans = sorted(set(spans))
     if not spans:
         return {}

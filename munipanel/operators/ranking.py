@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from munipanel.functions.expressions import named
-from munipanel.sources.scratch import checkpointed
+from munipanel.scratch import checkpointed
 
 Order = Sequence[Column | str]
 

@@ -13,11 +13,11 @@ from munipanel.functions.slugs import slugify
 from munipanel.operators.columns import slugify_columns
 from munipanel.session import map_concurrently
 from munipanel.sources.csv_files import read_csv
-from munipanel.sources.csv_text import explode_records, fields_to_columns, header_fields
+from munipanel.sources.csv_text import explode_records, header_fields, parse_records
 from munipanel.sources.lake import Lake, Table
 from munipanel.sources.raw import ACCESS_COLUMNS, DATASET_COLUMNS, read_raw
-from munipanel.sources.summaries import collect_summary, summary_table
 from munipanel.sources.verification import publish, verified_rows
+from munipanel.summaries import collect_summary, summary_table
 
 REPORT_SCHEMA = (
     "dataset string, n_files bigint, n_columns int, n_rows bigint, "
@@ -61,9 +61,11 @@ def list_deliveries(files: DataFrame) -> dict[str, Delivery]:
 
 
 def ingest_delivery(lake: Lake, files: DataFrame, delivery: Delivery) -> dict:
-    """Store the records of one dataset's files, and return the ingest report."""
-    records = explode_records(files.where(F.col("dataset") == delivery.dataset), clip_to_header=True)
-    return _ingest(lake, fields_to_columns(records, delivery.columns), delivery)
+    """Store the records of one dataset, without fields beyond their own file's header, and return the report."""
+    own = files.where(F.col("dataset") == delivery.dataset).withColumn("width", F.size(header_fields(F.col("content"))))
+    records = parse_records(explode_records(own, keep=["width"]), delivery.columns)
+    clipped = (f"if(width > {position}, {name}, NULL) AS {name}" for position, name in enumerate(delivery.columns))
+    return _ingest(lake, records.selectExpr(*clipped), delivery)
 
 
 def ingest_files(lake: Lake, files: DataFrame) -> DataFrame:
@@ -113,4 +115,4 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_access_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the landed provider reports, field for field, each with the id of its file."""
     files = read_raw(spark, data_dir, "csv_files").where("dataset = 'accesses'")
-    return fields_to_columns(explode_records(files, keep=["file_id"]), ACCESS_COLUMNS)
+    return parse_records(explode_records(files, keep=["file_id"]), ACCESS_COLUMNS)

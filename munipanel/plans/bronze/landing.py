@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from munipanel.functions.slugs import slug
 from munipanel.operators.joins import lookup_join
+from munipanel.scratch import checkpointed
 from munipanel.session import map_concurrently
 from munipanel.sources.csv_text import header_fields, split_fields, split_records
 from munipanel.sources.raw import DATASET_COLUMNS, read_raw
-from munipanel.sources.scratch import checkpointed
 
 logger = logging.getLogger(__name__)
 

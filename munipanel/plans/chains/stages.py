@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from munipanel.sources.lake import Lake, Table
-from munipanel.sources.summaries import summary_table
+from munipanel.summaries import summary_table
 
 OUTCOME_SCHEMA = "stage_no int, stage string, status string, n_rows bigint, seconds double"
 

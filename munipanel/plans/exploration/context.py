@@ -17,7 +17,7 @@ from munipanel.plans.silver.accesses import load_accesses, yearly_measures
 from munipanel.plans.silver.education import load_education
 from munipanel.plans.silver.exams import load_exams
 from munipanel.plans.silver.survey import GROUP_SHARES, load_persons
-from munipanel.sources.scratch import checkpointed
+from munipanel.scratch import checkpointed
 
 # The cuts that the business questions use: quartiles, and the outer fifths.
 QUANTILE_PERCENTS = (20, 25, 50, 75, 80)

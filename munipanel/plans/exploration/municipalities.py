@@ -20,7 +20,7 @@ from munipanel.plans.gold.panel import (
     load_panel,
     zone,
 )
-from munipanel.sources.scratch import checkpointed
+from munipanel.scratch import checkpointed
 
 KEY_VARIABLES = (
     "n_estudiantes",

@@ -13,10 +13,10 @@ from munipanel.plans.silver.accesses import clean_accesses, store_accesses
 from munipanel.plans.silver.education import clean_education, store_education
 from munipanel.plans.silver.exams import clean_exams, store_exams
 from munipanel.plans.silver.survey import GROUP_SHARES, clean_persons, roll_up_persons, store_survey
+from munipanel.scratch import checkpointed
 from munipanel.session import run_concurrently
 from munipanel.sources.lake import Lake
 from munipanel.sources.raw import Sources, read_sources
-from munipanel.sources.scratch import checkpointed
 from munipanel.sources.verification import publish
 
 SCORE = "avg_punt_global"

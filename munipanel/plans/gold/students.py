@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from munipanel.operators.joins import lookup_join
 from munipanel.plans.catalog import PANEL_KEY
 from munipanel.plans.gold.panel import build_panel, clean_sources
+from munipanel.scratch import checkpointed
 from munipanel.sources.lake import Lake, Table
 from munipanel.sources.raw import read_sources
-from munipanel.sources.scratch import checkpointed
 from munipanel.sources.verification import publish
 
 STUDENT_PANEL = Table("gold", "students")

@@ -21,10 +21,10 @@ from munipanel.operators.correlation import Correlations, collinear_pairs, corre
 from munipanel.operators.profiling import null_counts
 from munipanel.plans.catalog import PANEL_KEY
 from munipanel.plans.gold.panel import DEPRIVATION, INTERNET, SCORE, has_enough_students, load_panel
+from munipanel.scratch import checkpointed
 from munipanel.session import run_concurrently
-from munipanel.sources.scratch import checkpointed
-from munipanel.sources.summaries import summary_table
 from munipanel.sources.verification import VerificationError
+from munipanel.summaries import summary_table
 
 logger = logging.getLogger(__name__)
 

@@ -13,7 +13,7 @@ from munipanel.plans.municipal.features import ModelFrame, load_frame, prepare_p
 from munipanel.plans.municipal.regression import importances, prediction_errors
 from munipanel.session import map_concurrently
 from munipanel.sources.lake import Lake, Table
-from munipanel.sources.summaries import summary_table
+from munipanel.summaries import summary_table
 
 FOREST_DEFAULT = {"num_trees": 80, "max_depth": 10}
 # Tuning tries forests of one, two and three groves at each depth.

@@ -18,10 +18,10 @@ from munipanel.operators.ranking import top_k
 from munipanel.plans.catalog import PANEL_KEY
 from munipanel.plans.gold.panel import SCORE, has_enough_students, load_panel
 from munipanel.plans.municipal.features import PREDICTORS, ModelFrame, load_frame, panel_split, prepare_panel
+from munipanel.scratch import checkpointed
 from munipanel.session import map_concurrently, run_concurrently
 from munipanel.sources.lake import Lake, Table
-from munipanel.sources.scratch import checkpointed
-from munipanel.sources.summaries import summary_table
+from munipanel.summaries import summary_table
 
 # The settings used when nothing is tuned, and those that tuning tries.
 LINEAR_DEFAULT = {"reg_param": 0.1, "elastic_net": 0.0}

@@ -15,7 +15,7 @@ from munipanel.plans.catalog import MUNICIPALITY, PANEL_KEY, YEAR
 from munipanel.plans.gold.panel import DEPRIVATION, INTERNET, SCORE, has_enough_students, latest_year, load_panel
 from munipanel.plans.municipal.features import impute
 from munipanel.sources.lake import Lake, Table
-from munipanel.sources.summaries import summary_table
+from munipanel.summaries import summary_table
 
 TRAITS = (INTERNET, "accesos_per_capita_5_16", DEPRIVATION, "pct_grupo_a", SCORE, "cobertura_neta")
 TYPE_COUNTS = range(2, 9)

@@ -9,17 +9,17 @@ from munipanel.operators.filters import require
 from munipanel.operators.joins import match_rates, stack_tables
 from munipanel.plans.catalog import GOLD_PANEL, MUNICIPALITY, PANEL_KEY, SILVER_TABLES, YEAR
 from munipanel.plans.gold.panel import clean_sources, store_layers
+from munipanel.scratch import checkpointed
 from munipanel.session import map_concurrently
 from munipanel.sources.lake import Lake, Table
 from munipanel.sources.raw import Sources, read_sources
-from munipanel.sources.scratch import checkpointed
 from munipanel.sources.verification import file_inventory
 
 NO_YEAR = "none"
 
 
 def source_match_rates(silver: Sources) -> DataFrame:
-    """Per source and exam year: panel rows that find a match, keys nobody uses, and keys a plain join would multiply."""
+    """Per source and exam year: matched panel rows, unused keys, and keys that a plain join would multiply."""
     keys = {
         "exams": require(silver.exams, PANEL_KEY).select(*PANEL_KEY).distinct(),
         "accesses": require(silver.accesses, PANEL_KEY).select(*PANEL_KEY).distinct(),

@@ -15,8 +15,8 @@ from munipanel.operators.comparisons import (
 from munipanel.operators.correlation import rank_correlates
 from munipanel.plans.gold.panel import DEPRIVATION, INTERNET, SCORE, load_panel, zone
 from munipanel.plans.silver.exams import load_exams
+from munipanel.scratch import checkpointed
 from munipanel.sources.raw import SUBJECTS
-from munipanel.sources.scratch import checkpointed
 
 QUARTILES = (1, 2, 3, 4)
 QUARTILE_LABELS = ["Q1 (bajo)", "Q2", "Q3", "Q4 (alto)"]
@@ -93,7 +93,7 @@ def rank_score_correlates(panel: DataFrame) -> DataFrame:
 
 
 def internet_by_coverage(panel: DataFrame) -> DataFrame:
-    """Internet at home and scores in each quartile of school coverage, and how coverage and enrolment go with internet."""
+    """Internet and scores in each quartile of school coverage, and how coverage and enrolment go with internet."""
     rows = checkpointed(panel.select(INTERNET, SCORE, "cobertura_neta", "tasa_matriculacion_5_16"))
     outcomes = {"avg_pct_internet": INTERNET, "avg_punt": SCORE}
     return quantile_profile(rows, "cobertura_neta", len(QUARTILES), "quartile", outcomes).select(

@@ -12,7 +12,7 @@ from munipanel.plans.questions import anomalies, connectivity
 from munipanel.session import map_concurrently
 from munipanel.sources.lake import Lake, Table
 from munipanel.sources.raw import read_sources
-from munipanel.sources.summaries import summary_table
+from munipanel.summaries import summary_table
 
 HEADLINES = Table("answers", "headlines")
 

@@ -21,7 +21,8 @@ from munipanel.sources.verification import publish
 
 # The overall score is banded low, middle and high at these points.
 BAND_EDGES = (200, 300)
-LOW, MIDDLE, HIGH = BANDS = ("BAJO", "MEDIO", "ALTO")
+LOW, MIDDLE, HIGH = "BAJO", "MEDIO", "ALTO"
+BANDS = (LOW, MIDDLE, HIGH)
 HOME_FLAGS = ("tiene_internet_bin", "tiene_computador_bin")
 
 COLUMNS = (

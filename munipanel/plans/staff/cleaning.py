@@ -8,10 +8,10 @@ from munipanel.operators.correlation import correlation_matrix
 from munipanel.operators.duplicates import count_copies, summarise_copies
 from munipanel.operators.filters import drop_high_outliers, require
 from munipanel.operators.profiling import describe, null_counts
+from munipanel.scratch import staged
 from munipanel.session import run_concurrently
 from munipanel.sources.lake import Lake
 from munipanel.sources.raw import read_raw
-from munipanel.sources.scratch import staged
 
 NUMBERS = ("edad", "salario", "antiguedad", "satisfaccion", "abandono")
 

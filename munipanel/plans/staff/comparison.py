@@ -15,7 +15,7 @@ from munipanel.plans.staff.models import CLASSIFIERS, assign_segments, predict_a
 from munipanel.session import run_concurrently
 from munipanel.sources.lake import Lake, Table
 from munipanel.sources.raw import read_raw
-from munipanel.sources.summaries import collect_summary, summary_table
+from munipanel.summaries import collect_summary, summary_table
 
 METRICS = {
     **dict.fromkeys(CLASSIFIERS, ("accuracy", "precision", "recall", "f1", "auc_roc", "auc_pr")),

@@ -15,7 +15,7 @@ from munipanel.operators.joins import stack_tables
 from munipanel.plans.staff.features import SCALED_TRAITS, TRAITS, PreparedStaff, load_staff, training_rows
 from munipanel.session import map_concurrently
 from munipanel.sources.lake import Lake
-from munipanel.sources.summaries import summary_table
+from munipanel.summaries import summary_table
 
 CLASSIFIERS = {"tree": partial(fit_tree_classifier, max_depth=3), "logistic": partial(fit_logistic, max_iterations=20)}
 SALARY_TRAITS = tuple(trait for trait in TRAITS if trait != "salario")

@@ -31,7 +31,7 @@ from munipanel.plans.students.features import (
 from munipanel.session import map_concurrently, run_concurrently
 from munipanel.sources.lake import Lake
 from munipanel.sources.raw import read_raw
-from munipanel.sources.summaries import summary_table
+from munipanel.summaries import summary_table
 
 HIDDEN_LAYERS = ((32,), (64,), (64, 32))
 SWEEP_ITERATIONS = 40

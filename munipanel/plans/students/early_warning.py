@@ -19,7 +19,7 @@ from munipanel.plans.students.features import (
     student_split,
     with_profile_scores,
 )
-from munipanel.sources.scratch import checkpointed
+from munipanel.scratch import checkpointed
 
 EVEN_ODDS = 0.5
 ITERATIONS = 30

@@ -18,7 +18,7 @@ from munipanel.ml.network import CLASS_COUNTS
 from munipanel.ml.numeric_features import stable_layout
 from munipanel.operators.joins import lookup_join
 from munipanel.plans.silver.exams import BANDS, HOME_FLAGS, load_exams
-from munipanel.sources.scratch import checkpointed
+from munipanel.scratch import checkpointed
 
 STUDENT = "estu_consecutivo"
 BAND = "rango_punt_global"

@@ -14,25 +14,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from munipanel.operators.joins import lookup_join
-from munipanel.sources.csv_text import fields_to_columns, split_fields
+from munipanel.scratch import checkpointed
+from munipanel.sources.csv_text import DIALECT, parse_records
 from munipanel.sources.raw import text_schema
-from munipanel.sources.scratch import checkpointed
 
 SINGLE_TASK_BYTES = 512 * 1024 * 1024
 
-_DIALECT = {
-    "header": True,
-    "encoding": "UTF-8",
-    "quote": '"',
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+_FILE_OPTIONS = {**DIALECT, "header": "true", "encoding": "UTF-8"}
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Export rows to a new folder in the dialect that `read_csv` reads."""
-    rows.write.options(**_DIALECT).csv(path)
+    rows.write.options(**_FILE_OPTIONS).csv(path)
 
 
 def read_csv(
@@ -49,15 +42,14 @@ def read_csv(
     when no field holds a line break; Spark then splits the files itself. Otherwise files above
     `single_task_bytes` are split here, which needs every quote in them to be part of a quoted field.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=multiline)
+    reader = spark.read.options(**_FILE_OPTIONS, multiLine=multiline)
     columns = columns or reader.csv(path).columns
     rows = reader.schema(text_schema(columns)).csv(path)
     if not multiline or _largest_file(spark, path) <= single_task_bytes:
         return rows
     is_large = F.col("_metadata.file_size") > single_task_bytes
     records = _stitch_records(_numbered_lines(spark.read.text(path, lineSep="\n").where(is_large)))
-    large = fields_to_columns(records.select(split_fields(F.col("record")).alias("fields")), columns)
-    return rows.where(~is_large).unionByName(large)
+    return rows.where(~is_large).unionByName(parse_records(records, columns))
 
 
 def _largest_file(spark: SparkSession, path: str) -> int:

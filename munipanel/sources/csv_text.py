@@ -1,8 +1,8 @@
-"""CSV held in a text column, taken apart with built-in string functions.
+"""CSV held in a text column, cut into records by pattern and parsed by Spark.
 
 Commas separate fields, and LF or CRLF ends a record. Double quotes at the start of a field protect commas,
-line breaks and doubled quotes. Empty lines are not records. A stray or unclosed quote is read as an
-ordinary character, so a broken file never stops a job.
+line breaks and doubled quotes. Empty lines are not records. A stray or unclosed quote may garble its
+record, but it never stops a job.
 """
 
 from collections.abc import Sequence
@@ -11,6 +11,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from munipanel.functions.expressions import quoted
+from munipanel.sources.raw import text_schema
+
+DIALECT = {
+    "quote": '"',
+    "escape": '"',
+    # Left at its default, this swallows NUL characters inside quotes.
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 # Possessive quantifiers keep matching linear and off the call stack, however long a field is.
 _FIELD = r'(?:"[^"]*+")*+(?:[^,\r\n]++|\r(?!\n))*+'
@@ -35,26 +45,21 @@ def header_fields(content: Column) -> Column:
     return F.flatten(F.transform(header, split_fields))
 
 
-def explode_records(files: DataFrame, keep: Sequence[str] = (), *, clip_to_header: bool = False) -> DataFrame:
-    """One row per record after the header of each `content`, with its `fields` and the columns in `keep`.
-
-    `clip_to_header` drops the fields that lie beyond the header of their own file.
-    """
-    content = F.col("content")
-    records = files.withColumn("header_width", F.size(header_fields(content))).select(
-        *keep, "header_width", F.posexplode(split_records(content)).alias("record_no", "record")
-    )
-    fields = split_fields(F.col("record"))
-    if clip_to_header:
-        fields = F.slice(fields, 1, F.col("header_width"))
-    return records.where("record_no > 0").select(*keep, fields.alias("fields"))
+def explode_records(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per `record` after the header of each file's `content`, beside the columns in `keep`."""
+    records = files.select(*keep, F.posexplode(split_records(F.col("content"))).alias("record_no", "record"))
+    return records.where("record_no > 0").drop("record_no")
 
 
-def fields_to_columns(records: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Spread `fields` over named text columns by position. Empty and missing fields are null."""
-    others = [quoted(name) for name in records.columns if name != "fields"]
-    spread = [f"nullif(get(fields, {position}), '') AS {quoted(name)}" for position, name in enumerate(columns)]
-    return records.selectExpr(*others, *spread)
+def parse_records(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace `record` by text columns, by position. Empty and missing fields are null, and surplus ones go."""
+    record = F.col("record")
+    # Outside quotes, `from_csv` would take the noncharacter U+FFFF for the end of the record.
+    escaped = F.transform(split_fields(record), lambda field: F.replace(field, F.lit('"'), F.lit('""')))
+    all_quoted = F.concat(F.lit('"'), F.array_join(escaped, '","'), F.lit('"'))
+    parsed = F.from_csv(F.when(record.contains("\uffff"), all_quoted).otherwise(record), text_schema(columns), DIALECT)
+    others = [quoted(name) for name in records.columns if name != "record"]
+    return records.withColumn("record", parsed).select(*others, "record.*")
 
 
 def _unquote(field: Column) -> Column:

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from munipanel.functions.expressions import quoted
-from munipanel.sources.scratch import scratch_folder
+from munipanel.scratch import scratch_folder
 from munipanel.sources.storage import Storage
-from munipanel.sources.summaries import collect_summary
+from munipanel.summaries import collect_summary
 
 logger = logging.getLogger(__name__)
 

@@ -40,8 +40,12 @@ class Storage:
     def replace_text(self, location: str, text: str) -> None:
         """Give a small file new content by a rename, so that a crash leaves the old or the new and not a torn one."""
         file_system, path = self._resolve(location)
-        self.write_text(f"{location}.new", text)
         hadoop = self._jvm.org.apache.hadoop.fs
+        if self._settings.get(f"fs.AbstractFileSystem.{file_system.getUri().getScheme()}.impl") is None:
+            # Object stores may offer no rename over a file, but they publish a written one all at once.
+            self.write_text(location, text)
+            return
+        self.write_text(f"{location}.new", text)
         options = self._gateway.new_array(hadoop.Options.Rename, 1)
         options[0] = hadoop.Options.Rename.OVERWRITE
         context = hadoop.FileContext.getFileContext(file_system.getUri(), self._settings)

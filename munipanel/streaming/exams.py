@@ -7,8 +7,8 @@ from munipanel.plans.catalog import YEAR
 from munipanel.plans.silver.exams import clean_exams
 from munipanel.sources.lake import Lake, Table
 from munipanel.sources.raw import SCHEMAS
-from munipanel.sources.summaries import summary_table
 from munipanel.streaming.sinks import start
+from munipanel.summaries import summary_table
 
 LIVE_EXAMS = Table("live", "exams", partition_by=(YEAR,))
 

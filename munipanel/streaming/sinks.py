@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from munipanel.sources.lake import Lake, Table
-from munipanel.sources.summaries import collect_summary, summary_table
+from munipanel.summaries import collect_summary, summary_table
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (

@@ -5,8 +5,8 @@ import pytest
 
 from munipanel import Lake
 from munipanel.plans.gold.panel import load_panel
+from munipanel.scratch import checkpointed
 from munipanel.sources.raw import SCHEMAS
-from munipanel.sources.scratch import checkpointed
 from tests.odd_rows import ODD_ROWS
 from tests.support import sample_dir, start_session, write_inputs
 

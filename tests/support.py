@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from munipanel import build_session
 from munipanel.sources.raw import SCHEMAS
-from munipanel.sources.summaries import summary_table
+from munipanel.summaries import summary_table
 
 
 def start_session() -> SparkSession:

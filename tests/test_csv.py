@@ -13,11 +13,11 @@ from munipanel.definitions import definition
 from munipanel.plans.bronze.ingest import bronze_table, ingest_export, ingest_files
 from munipanel.plans.bronze.landing import check_files, preview_datasets
 from munipanel.sources.csv_files import read_csv, write_csv
-from munipanel.sources.csv_text import header_fields, split_fields, split_records
+from munipanel.sources.csv_text import explode_records, header_fields, parse_records, split_fields, split_records
 from munipanel.sources.raw import ACCESS_COLUMNS, read_raw
 from tests.support import assert_rows, raw_table, run_sql, table
 
-CHARACTERS = 'ab ,"\n\\#ñ😀'
+CHARACTERS = 'ab ,"\n\t\0\\#ñ😀'
 COLUMNS = ["a", "b", "c"]
 
 
@@ -49,10 +49,22 @@ def test_splitting_undoes_writing(spark, files):
     assert_rows(found, [(number, records, records[0] if records else []) for number, records in enumerate(files)])
 
 
+def test_parsed_records_keep_every_character(spark):
+    chance = random.Random(7)
+    characters = CHARACTERS + "\r\ufeff\uffff\u2028"
+    records = [
+        ["".join(chance.choices(characters, k=chance.randrange(4))) for _ in range(chance.randint(1, 5))]
+        for _ in range(3000)
+    ]
+    files = table(spark, "content string", [(as_csv([COLUMNS, *records]),)])
+    assert_rows(parse_records(explode_records(files), COLUMNS), as_stored([*record, "", ""][:3] for record in records))
+
+
 def test_long_fields_and_broken_quoting_do_not_stop_the_check(spark):
     contents = ["a,b\n" + as_csv([['"\n,' * 300_000, "x\r" * 300_000]]), 'a,b\n"open,1\n2,3', 'a,b\n5" x,1\n6" y,2']
     files = raw_table(spark, "csv_files", [{"file_id": n, "content": text} for n, text in enumerate(contents)])
     assert_rows(check_files(files).select("n_records", "n_short", "n_long"), [(1, 0, 0), (2, 0, 0), (2, 0, 0)])
+    assert len(parse_records(explode_records(files), COLUMNS).collect()) == 5
 
 
 def test_preview_skips_files_without_records(spark):

@@ -6,10 +6,10 @@ from types import SimpleNamespace
 import pytest
 
 from munipanel import Lake, Table
+from munipanel.scratch import shared_folder
 from munipanel.sources.lake import UnfinishedTableError
-from munipanel.sources.scratch import shared_folder
-from munipanel.sources.summaries import TooManyRowsError, collect_summary
 from munipanel.sources.verification import VerificationError, publish, verify
+from munipanel.summaries import TooManyRowsError, collect_summary
 from tests.support import assert_rows, data_files, table
 
 BY_CODE = Table("test", "by_code", partition_by=("code",), key=("code", "x"))
@@ -92,7 +92,8 @@ def test_a_large_result_is_refused_and_not_cut(spark):
 
 def test_a_cluster_must_name_its_shared_folder():
     def cluster_session(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert shared_folder(cluster_session({"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

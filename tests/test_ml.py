@@ -117,7 +117,7 @@ def test_counted_examples_have_the_loss_and_gradient_of_their_rows(spark):
     weights = network.initial_weights(layers)
     n_rows, loss, *gradient = network.block_sums(block, weights, layers)
 
-    single = [(x.tolist(), label) for x, row in zip(features, counts) for label in (0, 1) for _ in range(int(row[label]))]
+    single = [(features[row].tolist(), label) for (row, label), n in np.ndenumerate(counts) for _ in range(int(n))]
     rows = table(spark, "x array<double>, label double", single).withColumn("features", array_to_vector("x"))
     stock = MultilayerPerceptronClassifier(layers=layers, maxIter=0, initialWeights=Vectors.dense(weights))
     assert loss / n_rows == pytest.approx(stock.fit(rows.coalesce(1)).summary().objectiveHistory[0])

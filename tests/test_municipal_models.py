@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from munipanel.plans.municipal import forests, regression, typologies
-from munipanel.plans.municipal.features import prepare_panel
+from munipanel.plans.municipal.features import panel_split, prepare_panel
 from tests import brute_force
 from tests.support import assert_rows, data_files, rows_of
 
@@ -33,9 +33,14 @@ def r2_by_split(predictions):
     return [brute_force.r_squared(part.label, part.prediction) for part in parts]
 
 
+def ridge_terms(frame):
+    lines = regression.coefficients(frame, regression.linear_model(frame))
+    return {line["term"]: line["coefficient"] for line in lines}
+
+
 def test_ridge_coefficients_are_the_exact_minimiser(frame, splits):
     weights, intercept = brute_force.elastic_net(*splits[0], 0.1)
-    found = {line["term"]: line["coefficient"] for line in regression.coefficients(frame, regression.linear_model(frame))}
+    found = ridge_terms(frame)
     assert found == pytest.approx({**dict(zip(frame.inputs, weights)), "intercept": intercept}, abs=1e-6)
 
 
@@ -88,7 +93,7 @@ def test_the_tuning_job_saves_models_that_reproduce_its_figures(lake, panel):
 
 
 def test_validation_never_looks_at_the_test_rows(panel):
-    is_test = regression.panel_split() == "test"
+    is_test = panel_split() == "test"
     spoiled = panel.withColumns(
         {name: F.when(is_test, F.col("ano") * 1.0).otherwise(F.col(name)) for name in ("avg_punt_global", "desercion")}
     )
@@ -99,7 +104,7 @@ def test_validation_never_looks_at_the_test_rows(panel):
 
 def test_sampled_predictions_are_held_out_rows(panel):
     sample = regression.sample_predictions(panel.where("ano >= 2021"))
-    assert sample.where(regression.panel_split() == "test").where("abs_error = abs(label - prediction)").count() == 15
+    assert sample.where(panel_split() == "test").where("abs_error = abs(label - prediction)").count() == 15
 
 
 def test_the_forest_beats_a_line_and_reloads(lake, panel, splits):
@@ -123,19 +128,16 @@ def test_forests_do_not_depend_on_the_layout_of_the_rows(panel):
 
 
 def test_constant_unusable_and_collinear_predictors(panel):
-    odd = panel.withColumns(
-        {"desercion": F.lit(0.1), "aprobacion": F.lit(None).cast("double"), "poblacion_5_16": F.col("n_estudiantes") * 3}
-    )
-    frame = prepare_panel(odd)
-    terms = {line["term"]: line["coefficient"] for line in regression.coefficients(frame, regression.linear_model(frame))}
+    odd = {"desercion": F.lit(0.1), "aprobacion": F.expr("double(NULL)"), "poblacion_5_16": F.expr("3 * n_estudiantes")}
+    terms = ridge_terms(prepare_panel(panel.withColumns(odd)))
     assert terms["desercion"] == 0
     assert terms["n_estudiantes"] != 0
     assert not {"aprobacion", "poblacion_5_16"} & set(terms)
 
 
 def test_one_training_row_gives_a_tree_but_no_line(panel):
-    one = panel.where("n_estudiantes >= 30").where(regression.panel_split() == "train").orderBy("cod_mpio", "ano").limit(1)
-    frame = prepare_panel(one)
+    train = panel.where("n_estudiantes >= 30").where(panel_split() == "train")
+    frame = prepare_panel(train.orderBy("cod_mpio", "ano").limit(1))
     assert regression.linear_model(frame) is None
     assert regression.prediction_errors(frame, regression.tree_model(frame)).first().abs_error == 0
 

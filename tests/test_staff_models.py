@@ -24,7 +24,11 @@ def traits(staff):
 @pytest.fixture(scope="module")
 def compared(spark, messy_dir, tmp_path_factory):
     lake = Lake(spark, str(tmp_path_factory.mktemp("staff")))
-    lines = comparison.compare_staff_models(lake, read_raw(spark, messy_dir, "employees")).collect()
+    return scores_of(lake, read_raw(spark, messy_dir, "employees"))
+
+
+def scores_of(lake, employees):
+    lines = comparison.compare_staff_models(lake, employees).collect()
     assert len(lines) == 18
     return {(line.model, line.metric): line.score for line in lines}
 
@@ -76,8 +80,7 @@ def test_segments_are_close_to_the_best_clustering(lake, staff, traits, compared
 def test_the_comparison_survives_identical_or_no_employees(spark, lake, n_employees):
     alike = {"edad": 30, "salario": 1000.1, "antiguedad": 2, "dept": "A", "satisfaccion": 3.3, "abandono": 0}
     employees = raw_table(spark, "employees", [{"id": number, **alike} for number in range(n_employees)])
-    scores = {(line.model, line.metric): line.score for line in comparison.compare_staff_models(lake, employees).collect()}
-    assert len(scores) == 18
+    scores = scores_of(lake, employees)
     assert [scores[key] for key in (("tree", "auc_roc"), ("salary", "r2"), ("segments", "silhouette"))] == [None] * 3
     assert scores["logistic", "accuracy"] == (1 if n_employees else None)
     assert scores["salary", "mae"] == (pytest.approx(0, abs=1e-9) if n_employees else None)
