@@ -10,7 +10,7 @@ Spark ML as an ordinary model that saves, loads and scores like any other.
 import sys
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import islice, pairwise
+from itertools import chain, islice, pairwise
 
 import numpy as np
 from pyspark import StorageLevel, cloudpickle
@@ -24,10 +24,10 @@ from munipanel.ml import FEATURES, LABEL, SEED
 
 CLASS_COUNTS = "class_counts"
 
-_BLOCK_CELLS = 50_000
+_BLOCK_CELLS = 100_000
 _CURVATURE_MEMORY = 10
 _SUFFICIENT_DECREASE = 1e-4
-_TOLERANCE = 1e-9
+_TOLERANCE = 1e-8
 # Merging gradients in a tree costs a shuffle, which only pays above this many partitions.
 _FLAT_MERGE_PARTITIONS = 64
 
@@ -48,8 +48,10 @@ def fit_network(
     examples: DataFrame, layers: Sequence[int], max_iterations: int
 ) -> MultilayerPerceptronClassificationModel:
     """Fit sigmoid hidden layers and a softmax output to rows of `features` and `class_counts`, by L-BFGS."""
-    blocks = examples.select(FEATURES, CLASS_COUNTS).rdd.mapPartitions(lambda rows: _to_blocks(rows, layers[0]))
-    blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    vector = F.unwrap_udt(FEATURES)
+    slots = F.coalesce(vector["indices"], F.sequence(F.lit(0), F.lit(layers[0] - 1)))
+    arrays = examples.select(slots, vector["values"], CLASS_COUNTS)
+    blocks = arrays.rdd.mapPartitions(lambda rows: _to_blocks(rows, layers[0])).persist(StorageLevel.MEMORY_AND_DISK)
     depth = 1 if blocks.getNumPartitions() <= _FLAT_MERGE_PARTITIONS else 2
 
     def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
@@ -122,26 +124,31 @@ def _newton_step(gradient: np.ndarray, history: Sequence[tuple[np.ndarray, np.nd
 def _to_blocks(rows: Iterable[Row], n_inputs: int) -> Iterator[Block]:
     rows = iter(rows)
     while batch := list(islice(rows, max(1, _BLOCK_CELLS // n_inputs))):
-        cells = np.concatenate([features.toArray() for features, _ in batch])
-        positions = np.flatnonzero(cells).astype(np.int32)
-        yield positions, cells[positions], np.array([counts for _, counts in batch], dtype=float)
+        slots, values, counts = zip(*batch)
+        row_starts = np.repeat(np.arange(len(batch)) * n_inputs, list(map(len, slots)))
+        positions = (row_starts + np.fromiter(chain(*slots), int)).astype(np.int32)
+        yield positions, np.fromiter(chain(*values), np.float32), np.array(counts, dtype=float)
 
 
 def block_sums(block: Block, weights: np.ndarray, layers: Sequence[int]) -> np.ndarray:
-    """The rows a block stands for, their summed cross-entropy, and its gradient, as one vector."""
+    """The rows a block stands for, their summed cross-entropy, and its gradient, as one vector.
+
+    The wide layers run in the precision of the block's values; the loss and all sums across blocks are doubles.
+    """
     positions, values, counts = block
+    weights = weights.astype(values.dtype)
     # Spark ML keeps each layer as one row of weights per input, followed by a row of biases.
     ends = np.cumsum([parameter_count(pair) for pair in pairwise(layers)])
     matrices = [part.reshape(-1, outputs) for part, outputs in zip(np.split(weights, ends), layers[1:])]
 
-    activations = [np.zeros((len(counts), layers[0]))]
+    activations = [np.zeros((len(counts), layers[0]), values.dtype)]
     activations[0].put(positions, values)
     for matrix in matrices[:-1]:
         activations.append(0.5 + 0.5 * np.tanh(0.5 * (activations[-1] @ matrix[:-1] + matrix[-1])))
-    logits = activations[-1] @ matrices[-1][:-1] + matrices[-1][-1]
+    logits = (activations[-1] @ matrices[-1][:-1] + matrices[-1][-1]).astype(float)
     log_probabilities = logits - np.logaddexp.reduce(logits, axis=1, keepdims=True)
 
-    error = np.exp(log_probabilities) * counts.sum(axis=1, keepdims=True) - counts
+    error = (np.exp(log_probabilities) * counts.sum(axis=1, keepdims=True) - counts).astype(values.dtype)
     gradient = []
     for layer in reversed(range(len(matrices))):
         inputs = activations[layer]

@@ -6,11 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from munipanel.functions.expressions import named
+from munipanel.operators.filters import require
+from munipanel.operators.joins import lookup_join
 from munipanel.scratch import checkpointed
 
 Order = Sequence[Column | str]
 
 _SLICE = "_slice"
+_MERIT = "_merit"
 
 
 def top_k(rows: DataFrame, order: Order, k: int) -> DataFrame:
@@ -33,12 +36,24 @@ def extremes(rows: DataFrame, column: str, tie_break: str, k: int) -> DataFrame:
 
 
 def with_place(rows: DataFrame, order: Order, by: Sequence[str] = ()) -> DataFrame:
-    """Add `place`: 1 plus the number of rows of the group that come strictly earlier. Groups may be of any size."""
+    """Number the rows of each group from 1 as `place`, in an order without ties. Groups may be of any size."""
     sliced = _ordered_slices(rows, order, by, {"place": F.count("*")})
-    place = F.col("place") + F.rank().over(Window.partitionBy(_SLICE).orderBy(*order))
+    place = F.col("place") + F.row_number().over(Window.partitionBy(_SLICE).orderBy(*order))
     return sliced.withColumn("place", place.cast("int")).drop(_SLICE)
 
 
+def with_shared_place(rows: DataFrame, merit: Column, name: str = "place") -> DataFrame:
+    """Add 1 plus the number of rows with a higher merit, so that ties share a place; null without a merit.
+
+    Places are worked out on the distinct merits, so a huge tie is one row there and not one huge slice.
+    """
+    rows = checkpointed(rows.withColumn(_MERIT, merit))
+    ties = require(rows, [_MERIT]).groupBy(_MERIT).count()
+    counted = with_running_totals(ties, [F.desc(_MERIT)], {"at_least_as_good": "count"})
+    places = counted.select(_MERIT, F.expr("int(at_least_as_good - count + 1)").alias(name))
+    return lookup_join(rows, checkpointed(places), [_MERIT]).drop(_MERIT)
+
+
 def with_running_totals(rows: DataFrame, order: Order, amounts: Mapping[str, str], by: Sequence[str] = ()) -> DataFrame:
     """Add, under each name in `amounts`, the sum of its column up to the row, ties included."""
     sliced = _ordered_slices(rows, order, by, {name: F.sum(column) for name, column in amounts.items()})

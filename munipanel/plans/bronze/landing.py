@@ -9,7 +9,7 @@ from munipanel.functions.slugs import slug
 from munipanel.operators.joins import lookup_join
 from munipanel.scratch import checkpointed
 from munipanel.session import map_concurrently
-from munipanel.sources.csv_text import header_fields, split_fields, split_records
+from munipanel.sources.csv_text import count_fields, header_fields, split_fields, split_records
 from munipanel.sources.raw import DATASET_COLUMNS, read_raw
 
 logger = logging.getLogger(__name__)
@@ -17,7 +17,7 @@ logger = logging.getLogger(__name__)
 
 def check_files(files: DataFrame) -> DataFrame:
     """Per file: its size, header width and records, and how many records are narrower or wider than the header."""
-    widths = F.transform(split_records(F.col("content")), lambda record: F.size(split_fields(record)))
+    widths = F.transform(split_records(F.col("content")), count_fields)
     expected = ", ".join(f"'{dataset}', {len(columns)}" for dataset, columns in DATASET_COLUMNS.items())
     measured = files.select(
         "file_id", "dataset", F.octet_length("content").cast("bigint").alias("n_bytes"), widths.alias("widths")

@@ -8,7 +8,7 @@ from munipanel.functions.numeric import STABLE_DECIMALS
 from munipanel.operators.comparisons import quantile_profile
 from munipanel.operators.filters import require
 from munipanel.operators.profiling import describe
-from munipanel.operators.ranking import extremes, top_k, with_place
+from munipanel.operators.ranking import extremes, top_k, with_shared_place
 from munipanel.plans.catalog import MUNICIPALITY, YEAR
 from munipanel.plans.gold.panel import (
     DEPRIVATION,
@@ -54,7 +54,7 @@ def rank_departments(panel: DataFrame) -> DataFrame:
         F.sum("n_estudiantes").alias("n_estudiantes"),
         *means({"avg_punt": SCORE, "avg_pct_internet": INTERNET}),
     )
-    return with_place(departments, [F.round("avg_punt", STABLE_DECIMALS).desc()])
+    return with_shared_place(departments, F.round("avg_punt", STABLE_DECIMALS))
 
 
 def scores_by_deprivation(panel: DataFrame) -> DataFrame:

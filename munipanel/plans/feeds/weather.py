@@ -7,7 +7,7 @@ from munipanel.functions.aggregates import means
 from munipanel.functions.numeric import STABLE_DECIMALS
 from munipanel.operators.duplicates import latest_per_key
 from munipanel.operators.filters import require
-from munipanel.operators.ranking import with_place
+from munipanel.operators.ranking import with_shared_place
 from munipanel.sources.json_bodies import flatten, parse_bodies
 from munipanel.sources.raw import read_raw
 
@@ -55,8 +55,7 @@ def summarise_cities(newest: DataFrame) -> DataFrame:
         *_temperatures(),
         *means({"avg_humidity": "humidity", "avg_wind": "wind_speed", "avg_rain_chance": "rain_chance"}),
     )
-    placed = with_place(cities, [F.round("avg_rain_chance", STABLE_DECIMALS).desc_nulls_last()])
-    return placed.withColumn("rain_place", F.expr("if(avg_rain_chance IS NULL, NULL, place)")).drop("place")
+    return with_shared_place(cities, F.round("avg_rain_chance", STABLE_DECIMALS), "rain_place")
 
 
 def summarise_days(newest: DataFrame) -> DataFrame:

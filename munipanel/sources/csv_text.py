@@ -35,8 +35,13 @@ def split_records(content: Column) -> Column:
 
 def split_fields(record: Column) -> Column:
     """The fields of one record, without enclosing quotes and with doubled quotes made single."""
-    quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    return F.when(record.contains('"'), F.transform(quoted_fields, _unquote)).otherwise(F.split(record, ","))
+    return F.transform(_fields_as_written(record), _unquote)
+
+
+def count_fields(record: Column) -> Column:
+    """The number of fields in one record. Without quotes, counting commas is enough."""
+    commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
+    return F.when(record.contains('"'), F.size(_fields_as_written(record))).otherwise(commas + 1)
 
 
 def header_fields(content: Column) -> Column:
@@ -62,6 +67,10 @@ def parse_records(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     return records.withColumn("record", parsed).select(*others, "record.*")
 
 
+def _fields_as_written(record: Column) -> Column:
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+
+
 def _unquote(field: Column) -> Column:
     is_enclosed = field.startswith('"') & field.endswith('"') & (field != '"')
     inner = F.substring(field, 2, F.length(field) - 2)

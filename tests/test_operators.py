@@ -18,7 +18,7 @@ from munipanel.operators.duplicates import agreed_per_key, latest_per_key
 from munipanel.operators.filters import audit_filters, drop_high_outliers, keep_rejected, keep_valid
 from munipanel.operators.profiling import histogram, preview
 from munipanel.operators.quantiles import exact_quantiles, group_median, group_mode
-from munipanel.operators.ranking import top_k_per_group, with_place, with_running_totals
+from munipanel.operators.ranking import top_k_per_group, with_place, with_running_totals, with_shared_place
 from tests.support import assert_rows, physical_plan, table
 
 
@@ -54,9 +54,11 @@ def test_places_and_running_totals_across_many_slices(spark, setting):
     chance = random.Random(2)
     values = [(chance.choice(["hot", "hot", "cold", None]), chance.randrange(60), n) for n in range(500)]
     rows = table(spark, "g string, x int, amount int", values)
-    places = [(g, x, n, 1 + sum(h == g and y > x for h, y, _ in values)) for g, x, n in values]
+    places = [(g, x, n, 1 + sum(h == g and (-y, m) < (-x, n) for h, y, m in values)) for g, x, n in values]
+    shared = [(g, x, n, 1 + sum(y > x for _, y, _ in values) if x else None) for g, x, n in values]
     totals = [(g, x, n, sum(m for _, y, m in values if y <= x)) for g, x, n in values]
-    assert_rows(with_place(rows, [F.desc("x")], by=["g"]), places)
+    assert_rows(with_place(rows, [F.desc("x"), "amount"], by=["g"]), places)
+    assert_rows(with_shared_place(rows, F.expr("nullif(x, 0)")), shared)
     assert_rows(with_running_totals(rows, ["x"], {"so_far": "amount"}), totals)
 
 
