@@ -30,6 +30,21 @@ def by_position(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.selectExpr(*(f"{value} AS {quoted(name)}" for value, name in zip(values, columns)))
 
 
+def lead_with(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Put the expected columns first, matched by name in any case, and keep the others behind them.
+
+    A table that names them differently is matched by position, but only if it is exactly as wide.
+    """
+    present = {name.lower(): quoted(name) for name in rows.columns}
+    missing = [name for name in columns if name.lower() not in present]
+    if not missing:
+        leading = [f"{present.pop(name.lower())} AS {quoted(name)}" for name in columns]
+        return rows.selectExpr(*leading, *present.values())
+    if len(present) != len(columns):
+        raise ValueError(f"no column is named {', '.join(missing)}")
+    return rows.toDF(*columns)
+
+
 def as_doubles(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Cast numeric columns to double."""
     return rows.withColumns({name: F.expr(f"double({quoted(name)})") for name in columns})

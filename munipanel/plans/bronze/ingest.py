@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from munipanel.functions.slugs import slugify
-from munipanel.operators.columns import slugify_columns
+from munipanel.operators.columns import lead_with, slugify_columns
 from munipanel.session import map_concurrently
-from munipanel.sources.csv_files import read_csv
+from munipanel.sources.csv_files import measure_files, read_csv
 from munipanel.sources.csv_text import explode_records, header_fields, parse_records
 from munipanel.sources.lake import Lake, Table
 from munipanel.sources.raw import ACCESS_COLUMNS, DATASET_COLUMNS, read_raw
@@ -76,11 +76,14 @@ def ingest_files(lake: Lake, files: DataFrame) -> DataFrame:
 
 
 def ingest_export(lake: Lake, path: str, dataset: str, *, multiline: bool = True) -> DataFrame:
-    """Store a CSV file or folder of any size as the raw table of a dataset, and return that table."""
-    columns = DATASET_COLUMNS.get(dataset)
-    rows = read_csv(lake.spark, path, columns, multiline=multiline)
-    delivery = Delivery(dataset, len(rows.inputFiles()), lake.storage.size(path), rows.columns)
-    _ingest(lake, rows if columns else slugify_columns(rows), delivery)
+    """Store a CSV file, or a folder of files with one header, as the raw table of a dataset, and return that table.
+
+    The columns of a known dataset are found by name, so the export may have more of them and in any order.
+    """
+    rows = slugify_columns(read_csv(lake.spark, path, multiline=multiline))
+    files = measure_files(lake.spark, path)
+    delivery = Delivery(dataset, files.n_files, files.n_bytes, rows.columns)
+    _ingest(lake, lead_with(rows, DATASET_COLUMNS.get(dataset, ())), delivery)
     return lake.read(bronze_table(dataset))
 
 

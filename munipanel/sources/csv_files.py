@@ -10,7 +10,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from munipanel.operators.joins import lookup_join
@@ -45,15 +45,19 @@ def read_csv(
     reader = spark.read.options(**_FILE_OPTIONS, multiLine=multiline)
     columns = columns or reader.csv(path).columns
     rows = reader.schema(text_schema(columns)).csv(path)
-    if not multiline or _largest_file(spark, path) <= single_task_bytes:
+    if not multiline or measure_files(spark, path).largest <= single_task_bytes:
         return rows
     is_large = F.col("_metadata.file_size") > single_task_bytes
     records = _stitch_records(_numbered_lines(spark.read.text(path, lineSep="\n").where(is_large)))
     return rows.where(~is_large).unionByName(parse_records(records, columns))
 
 
-def _largest_file(spark: SparkSession, path: str) -> int:
-    return spark.read.format("binaryFile").load(path).agg(F.max("length")).first()[0] or 0
+def measure_files(spark: SparkSession, path: str) -> Row:
+    """`n_files`, `n_bytes` and the size of the `largest` of the data files at a path, without opening them."""
+    sizes = spark.read.format("binaryFile").load(path)
+    return sizes.selectExpr(
+        "count(*) AS n_files", "coalesce(sum(length), 0) AS n_bytes", "coalesce(max(length), 0) AS largest"
+    ).first()
 
 
 def _numbered_lines(text: DataFrame) -> DataFrame:

@@ -116,6 +116,20 @@ def test_an_unknown_export_is_named_after_its_header(lake, tmp_path):
     assert_rows(stored, [("05001", "12")])
 
 
+def test_a_known_export_is_matched_by_name_or_else_by_position(lake, tmp_path):
+    def ingest(name, header, record):
+        (tmp_path / name).write_text(as_csv([header, record]), encoding="utf-8-sig")
+        return ingest_export(lake, str(tmp_path / name), "accesses").first().asDict()
+
+    values = {name: f"the {name}" for name in ACCESS_COLUMNS}
+    header = ["Otra", "No DE ACCESOS", *reversed(ACCESS_COLUMNS[1:-1]), "AÑO"]
+    found = ingest("wider.csv", header, ["more", *reversed(values.values())])
+    assert list(found.items()) == [*values.items(), ("OTRA", "more")]
+    assert ingest("renamed.csv", list("abcdefghijkl"), values.values()) == values
+    with pytest.raises(ValueError, match="no_de_accesos"):
+        ingest("narrow.csv", ACCESS_COLUMNS[:-1], values.values())
+
+
 def test_ingest_counts_every_record_and_can_be_repeated(spark, lake, messy_dir):
     expected = run_sql(
         "SELECT dataset, count(*), max(n_columns), sum(n_records)::BIGINT, sum(n_bytes)::BIGINT "
