@@ -10,7 +10,7 @@ from pyspark.ml.feature import ElementwiseProduct, OneHotEncoder, SQLTransformer
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from munipanel.functions.expressions import quoted, text_literal
+from munipanel.functions.expressions import double_literal, quoted, text_literal
 from munipanel.ml import FEATURES
 from munipanel.operators.joins import lookup_join, row_bytes
 from munipanel.operators.profiling import count_categories
@@ -48,13 +48,17 @@ class CategoryIndex:
         found = {total.column_name: total for total in collect_summary(summary)}
         return cls(entries.where("category IS NOT NULL"), {name: found.get(name, _NO_VALUES) for name in columns})
 
-    def attach(self, rows: DataFrame, column: str) -> DataFrame:
-        """Add `<column>_idx` and `<column>_n`, the value's count. Null and unseen values share the next number."""
-        total, index, count = self.totals[column], f"{column}_idx", f"{column}_n"
+    def look_up(self, rows: DataFrame, column: str, figures: Mapping[str, str]) -> DataFrame:
+        """Add named figures, given as SQL of a value's `place` and count `n`; null for null and unseen values."""
         lookup = self.entries.where(F.col("column_name") == column).selectExpr(
-            f"category AS {quoted(column)}", f"place - 1 AS {quoted(index)}", f"n AS {quoted(count)}"
+            f"category AS {quoted(column)}", *(f"{sql} AS {quoted(name)}" for name, sql in figures.items())
         )
-        return lookup_join(rows, lookup, [column], total.n_bytes).fillna({index: total.size, count: total.n_null})
+        return lookup_join(rows, lookup, [column], self.totals[column].n_bytes)
+
+    def attach(self, rows: DataFrame, column: str) -> DataFrame:
+        """Add the number of each value as `<column>_idx`. Null and unseen values share the next number."""
+        index = f"{column}_idx"
+        return self.look_up(rows, column, {index: "place - 1"}).fillna({index: self.totals[column].size})
 
 
 @dataclass(frozen=True)
@@ -85,12 +89,14 @@ class SlotEncoder:
         *firsts, first_flag = self._first_slots()
         slots, scales, indexed = [], [], rows
         for column, first in zip(self.categories, firsts):
-            indexed = self.index.attach(indexed, column)
-            slots.append(f"array({first} + {quoted(column + '_idx')})")
-            scales.append(f"array({self._scale_sql(quoted(column + '_n'))})")
+            total, slot, scale = self.index.totals[column], f"{column}_slot", f"{column}_scale"
+            indexed = self.index.look_up(indexed, column, {slot: f"{first} + place - 1", scale: self._scale_sql()})
+            slots.append(f"coalesce({quoted(slot)}, {first + total.size})")
+            scales.append(f"coalesce({quoted(scale)}, {double_literal(self._scale(total.n_null))})")
+        slots, scales = [f"array({', '.join(slots)})"], [f"array({', '.join(scales)})"]
         for slot, flag in enumerate(self.flags, start=first_flag):
             slots.append(f"array_repeat({slot}, {quoted(flag)})")
-            scales.append(f"array_repeat({self._scale_sql(str(self._times_set(flag)))}, {quoted(flag)})")
+            scales.append(f"array_repeat({double_literal(self._scale(self._times_set(flag)))}, {quoted(flag)})")
         return indexed.selectExpr(
             *map(quoted, rows.columns),
             f"concat({', '.join(slots)}) AS slots",
@@ -133,10 +139,12 @@ class SlotEncoder:
     def _times_set(self, flag: str) -> int:
         return self._n_rows - self.index.totals[flag].n_null
 
-    def _scale(self, count: int) -> float:
-        n = self._n_rows
-        return math.sqrt(n * (n - 1) / (count * (n - count))) if 0 < count < n else 0.0
+    def _scale(self, n: int) -> float:
+        """1 over the sample deviation of a slot that is set in `n` rows."""
+        rows = self._n_rows
+        return math.sqrt(rows * (rows - 1) / (n * (rows - n))) if 0 < n < rows else 0.0
 
-    def _scale_sql(self, count: str) -> str:
-        n = f"{self._n_rows}D"
-        return f"coalesce(sqrt(try_divide({n} * ({n} - 1), {count} * ({n} - {count}))), 0D)"
+    def _scale_sql(self) -> str:
+        """`_scale` of a column `n`."""
+        rows = double_literal(self._n_rows)
+        return f"if(n < {rows}, sqrt({rows} * ({rows} - 1) / (n * ({rows} - n))), 0D)"

@@ -66,7 +66,7 @@ def type_accesses(raw: DataFrame) -> DataFrame:
 
 def clean_accesses(raw: DataFrame) -> DataFrame:
     """The typed lines that are possible. Works row by row, so it applies to a stream too."""
-    return keep_valid(type_accesses(raw), access_rules())
+    return keep_valid(type_accesses(require(raw, ["no_de_accesos", "velocidad_bajada"])), access_rules())
 
 
 def store_accesses(lake: Lake, raw: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from munipanel.functions.parsing import (
     whole_number,
 )
 from munipanel.functions.text import answer, fold, yes_flag
-from munipanel.operators.filters import Rules, keep_valid
+from munipanel.operators.filters import Rules, keep_valid, require
 from munipanel.plans.catalog import SILVER_EXAMS
 from munipanel.sources.lake import Lake
 from munipanel.sources.raw import EXAM_CATEGORIES, SUBJECTS, read_raw
@@ -72,7 +72,8 @@ def type_exams(raw: DataFrame) -> DataFrame:
 
 def clean_exams(raw: DataFrame) -> DataFrame:
     """The typed rows of valid exams. Works row by row, so it applies to a stream too."""
-    return keep_valid(type_exams(raw), exam_rules())
+    # A test on the raw column reaches the Parquet reader, which then skips the early years that have no scores.
+    return keep_valid(type_exams(require(raw, ["punt_global"])), exam_rules())
 
 
 def store_exams(lake: Lake, raw: DataFrame) -> DataFrame:

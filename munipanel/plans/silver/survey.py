@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from munipanel.functions.aggregates import distinct_keys, means, share
 from munipanel.functions.numeric import sum_index
 from munipanel.functions.parsing import decimal_number, municipality_code, parse_each, whole_number
-from munipanel.operators.filters import Rules, keep_valid, removed_counts
+from munipanel.operators.filters import Rules, keep_valid, removed_counts, require
 from munipanel.plans.catalog import MUNICIPALITY, SILVER_SURVEY
 from munipanel.sources.lake import Lake
 from munipanel.sources.raw import INDICATORS, read_raw
@@ -39,7 +39,7 @@ def type_persons(raw: DataFrame) -> DataFrame:
 
 def clean_persons(raw: DataFrame) -> DataFrame:
     """The typed rows of usable persons."""
-    return keep_valid(type_persons(raw), person_rules())
+    return keep_valid(type_persons(require(raw, ["cod_mpio", "grupo"])), person_rules())
 
 
 def roll_up_persons(persons: DataFrame) -> DataFrame:

@@ -58,7 +58,7 @@ def store_prepared_staff(lake: Lake, employees: DataFrame) -> PreparedStaff:
             "satisf_grupo": F.when(F.col("satisfaccion").between(*SATISFACTION_SCALE), satisfaction_group),
         }
     )
-    indexed = CategoryIndex.fit(training_rows(rows), ["dept"]).attach(rows, "dept").drop("dept_n")
+    indexed = CategoryIndex.fit(training_rows(rows), ["dept"]).attach(rows, "dept")
     standardiser = Standardiser.fit(training_rows(indexed), TRAITS)
     scaled = indexed.withColumns({scaled_name(trait): standardiser.scaled(trait) for trait in TRAITS})
     return PreparedStaff(lake.write(PREPARED_STAFF, scaled), standardiser)

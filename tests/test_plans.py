@@ -24,6 +24,7 @@ def test_a_narrow_question_reads_four_columns_of_one_source(spark):
     plan = physical_plan(load_panel(spark, sample_dir("sf0.001")).select("pct_internet", "avg_punt_global"))
     (columns,) = re.findall(r"FileScan parquet \[(.*?)\]", plan)
     assert re.sub(r"#\d+", "", columns) == "periodo,cole_cod_mcpio_ubicacion,fami_tieneinternet,punt_global"
+    assert "PushedFilters: [IsNotNull(punt_global)]" in plan
     assert plan.count("Exchange") == 1
 
 
@@ -47,7 +48,7 @@ def test_a_body_is_parsed_once(spark, query):
     assert physical_plan(query(spark, sample_dir("sf0.001"))).count("from_json") == 1
 
 
-@pytest.mark.parametrize("query", [load_exams, load_accesses, load_panel])
+@pytest.mark.parametrize("query", [load_exams, load_accesses, load_panel, student_feature_vectors])
 def test_generated_code_for_the_large_tables_gets_compiled(spark, setting, capsys, query):
     setting("spark.sql.adaptive.enabled", "false")
     query(spark, sample_dir("sf0.001")).explain("codegen")
