@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from munipanel import Lake
 from munipanel.plans.silver.exams import clean_exams, load_exams
 from munipanel.plans.students import band_network, early_warning, separation
-from munipanel.plans.students.features import student_split
+from munipanel.plans.students.features import count_profiles, student_split
 from munipanel.sources.raw import SUBJECTS, read_raw
 from tests import brute_force
 from tests.support import assert_rows, raw_table, rows_of, sample_dir
@@ -54,6 +54,12 @@ def test_the_sweep_chooses_its_best_shape(trained):
     assert round(chosen["f1"], 4) == max(round(trial["f1"], 4) for trial in trials)
 
 
+def test_training_again_from_another_layout_gives_the_same_network(lake, raw, trained):
+    again = band_network.train_band_network(lake, count_profiles(clean_exams(raw).repartition(5)))
+    saved = trained[0].load_model(band_network.NETWORK_MODEL)
+    assert again.stages[-1].weights == saved.stages[-1].weights
+
+
 def test_the_saved_network_gives_the_same_band_once_scores_are_withheld(raw, trained):
     lake, predictions = trained
     pending = band_network.predict_pending(lake, raw.withColumn("punt_global", F.lit("N/A"))).toPandas()
