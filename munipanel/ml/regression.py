@@ -19,6 +19,8 @@ from munipanel.ml.metrics import regression_scores
 from munipanel.summaries import collect_summary
 
 LINEAR_ITERATIONS = 50
+# Among equal labels, rounding alone shows gains up to about this size, and a tree would split on them.
+NOISE_GAIN = 1e-7
 
 
 def fit_linear(train: DataFrame, reg_param: float, elastic_net: float) -> LinearRegressionModel:
@@ -30,7 +32,8 @@ def fit_linear(train: DataFrame, reg_param: float, elastic_net: float) -> Linear
 
 def fit_tree(train: DataFrame, max_depth: int, min_leaf: int) -> DecisionTreeRegressionModel:
     """A regression tree for squared error."""
-    return DecisionTreeRegressor(maxDepth=max_depth, minInstancesPerNode=min_leaf, seed=SEED).fit(train)
+    tree = DecisionTreeRegressor(maxDepth=max_depth, minInstancesPerNode=min_leaf, minInfoGain=NOISE_GAIN, seed=SEED)
+    return tree.fit(train)
 
 
 def fit_forest(train: DataFrame, num_trees: int, max_depth: int, seed: int = SEED) -> RandomForestRegressionModel:

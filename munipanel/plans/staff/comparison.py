@@ -56,7 +56,7 @@ def _classifier_scores(lake: Lake, staff: PreparedStaff) -> Mapping[str, dict]:
     predictions = _held_out(predict_attrition(staff)).withColumn("has_left", F.col(LABEL) == 1)
     scores = {name: {} for name in CLASSIFIERS}
     for line in lake.report("attrition_confusion", _confusion(predictions)):
-        if line["class"] == OVERALL:
+        if line["class"] == OVERALL and line["n"]:
             scores[line["model"]].update(line, accuracy=line["recall"])
     for areas in collect_summary(ranking_areas(predictions, "has_left", "probability", by=["model"])):
         scores[areas.model].update(areas.asDict())

@@ -135,6 +135,12 @@ def test_constant_unusable_and_collinear_predictors(panel):
     assert not {"aprobacion", "poblacion_5_16"} & set(terms)
 
 
+def test_nothing_explains_a_constant_label(panel):
+    frame = prepare_panel(panel.withColumn("avg_punt_global", F.lit(250.37)))
+    assert ridge_terms(frame) == pytest.approx({**dict.fromkeys(frame.kept, 0), "intercept": 250.37}, abs=1e-9)
+    assert {line["importance"] for line in regression.importances(frame, regression.tree_model(frame))} == {0}
+
+
 def test_one_training_row_gives_a_tree_but_no_line(panel):
     train = panel.where("n_estudiantes >= 30").where(panel_split() == "train")
     frame = prepare_panel(train.orderBy("cod_mpio", "ano").limit(1))

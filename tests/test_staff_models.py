@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from munipanel import Lake
+from munipanel.functions.hashing import hash_split
 from munipanel.plans.staff import comparison, models
 from munipanel.plans.staff.features import SCALED_TRAITS, load_staff
 from munipanel.sources.raw import read_raw
@@ -76,6 +77,12 @@ def test_segments_are_close_to_the_best_clustering(lake, staff, traits, compared
         assert segment["centre"] == pytest.approx(points[rows.cluster == segment["cluster"]].mean(axis=0))
 
 
+def test_untrained_models_have_no_scores(spark, lake, messy_dir):
+    only_test = read_raw(spark, messy_dir, "employees").where(hash_split(["id"], 75) == "test")
+    scores = scores_of(lake, only_test)
+    assert {score for (model, _), score in scores.items() if model != "segments"} == {None}
+
+
 @pytest.mark.parametrize("n_employees", [0, 12])
 def test_the_comparison_survives_identical_or_no_employees(spark, lake, n_employees):
     alike = {"edad": 30, "salario": 1000.1, "antiguedad": 2, "dept": "A", "satisfaccion": 3.3, "abandono": 0}
