@@ -12,6 +12,16 @@ class Storage:
         self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
 
+    def uri(self, location: str) -> str:
+        """The location with its file system and in full, so that it means the same on every machine."""
+        file_system, path = self._resolve(location)
+        return file_system.makeQualified(path).toString()
+
+    def exists(self, location: str) -> bool:
+        """Whether there is a file or folder at the location."""
+        file_system, path = self._resolve(location)
+        return file_system.exists(path)
+
     def size(self, location: str) -> int:
         """The bytes of a file, or of all files under a folder."""
         file_system, path = self._resolve(location)
@@ -30,10 +40,14 @@ class Storage:
 
     def write_text(self, location: str, text: str) -> None:
         """Write a small UTF-8 file in one piece."""
+        self.write_bytes(location, text.encode("utf-8"))
+
+    def write_bytes(self, location: str, content: bytes) -> None:
+        """Write a small file in one piece."""
         file_system, path = self._resolve(location)
         stream = file_system.create(path, True)
         try:
-            stream.write(text.encode("utf-8"))
+            stream.write(content)
         finally:
             stream.close()
 
