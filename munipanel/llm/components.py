@@ -8,7 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from munipanel.llm.tasks import pooled, ship_library
+from munipanel.executors import ship_library
+from munipanel.llm.tasks import pooled
 from munipanel.operators.joins import lookup_join
 from munipanel.scratch import staged
 

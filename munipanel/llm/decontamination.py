@@ -18,10 +18,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from munipanel.executors import create_file, open_file, ship_library
 from munipanel.llm.arrays import expand, offsets_of
 from munipanel.llm.bm25 import BlockMaxIndex, Postings
 from munipanel.llm.tables import read_table, text_of
-from munipanel.llm.tasks import create_file, open_file, ship_library, slices, text_function
+from munipanel.llm.tasks import slices, text_function
 from munipanel.llm.words import Words, gram_hashes, split_terms
 from munipanel.scratch import scratch_folder
 from munipanel.sources.storage import Storage

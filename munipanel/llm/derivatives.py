@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from munipanel.executors import ship_library
 from munipanel.llm.markup import parse_attributes, parse_page
-from munipanel.llm.tasks import ship_library
 from munipanel.llm.warc import (
     RECORDS,
     Record,

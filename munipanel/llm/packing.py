@@ -18,9 +18,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from munipanel.executors import ship_library
 from munipanel.llm.arrays import expand, lists, offsets_of, structs
 from munipanel.llm.tables import read_table, text_of
-from munipanel.llm.tasks import pooled, ship_library
+from munipanel.llm.tasks import pooled
 from munipanel.llm.tokenizing import Encoded, as_id_bytes, encoded_pools, tokenizer_file
 from munipanel.operators.ranking import with_running_totals
 from munipanel.scratch import staged

@@ -1,46 +1,21 @@
-"""Running array code in Spark tasks: on bounded slices of text, and with access to shared files."""
+"""Running array code in Spark tasks, on slices of text of bounded size."""
 
-import io
-import weakref
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from pathlib import Path
 from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import fs
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from munipanel.scratch import scratch_folder
-from munipanel.sources.storage import Storage
+from munipanel.executors import ship_library
 
 Part = TypeVar("Part")
 
 SLICE_BYTES = 1 << 20
 SLICE_ROWS = 1 << 12
 
-_PACKAGE = Path(__file__).parents[1]
-_supplied = weakref.WeakSet()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable on the executors, unless it was already submitted as an archive."""
-    context = spark.sparkContext
-    if context in _supplied or not _PACKAGE.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in sorted(_PACKAGE.rglob("*.py")):
-            archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
-    storage = Storage(spark)
-    location = storage.uri(f"{scratch_folder(spark)}.zip")
-    storage.write_bytes(location, content.getvalue())
-    context.addPyFile(location)
-    _supplied.add(context)
-
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive runs of at most `SLICE_ROWS` texts and `max_bytes` bytes. A longer text is a run of its own."""
@@ -76,23 +51,3 @@ def text_function(spark: SparkSession, compute: Callable[..., pa.Array], returns
     over_slices.__name__ = getattr(compute, "func", compute).__name__
     # The flag only keeps Spark from computing the function a second time for a filter on its result.
     return F.arrow_udf(over_slices, returns).asNondeterministic()
-
-
-def create_file(uri: str) -> pa.NativeFile:
-    """Open a new file in shared storage from inside a task."""
-    system, path = _resolve(uri)
-    system.create_dir(path.rpartition("/")[0])
-    return system.open_output_stream(path, compression=None)
-
-
-def open_file(uri: str) -> pa.NativeFile:
-    """Open a file in shared storage from inside a task. A mounted one is mapped, so only what is used is read."""
-    system, path = _resolve(uri)
-    return pa.memory_map(path) if isinstance(system, fs.LocalFileSystem) else system.open_input_file(path)
-
-
-def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
-    scheme, _, rest = uri.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
-    return fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else uri)

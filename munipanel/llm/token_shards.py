@@ -22,9 +22,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from munipanel.executors import create_file, open_file, ship_library
 from munipanel.llm.arrays import offsets_of
 from munipanel.llm.tables import read_table, text_of
-from munipanel.llm.tasks import create_file, open_file, ship_library
 from munipanel.llm.tokenizing import as_id_bytes, encoded_pools, tokenizer_file
 from munipanel.llm.wavelet import BitPlane, WaveletMatrix
 from munipanel.operators.ranking import with_running_totals

@@ -24,7 +24,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from munipanel.llm.tasks import create_file, open_file, pooled, ship_library
+from munipanel.executors import create_file, open_file, ship_library
+from munipanel.llm.tasks import pooled
 from munipanel.sources.storage import Storage
 
 VERSION = "WARC/1.1"
