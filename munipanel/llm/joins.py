@@ -9,7 +9,6 @@ from munipanel.functions.expressions import named
 from munipanel.llm.tables import text_digest
 from munipanel.scratch import staged
 
-BROADCAST_KEYS = 200_000
 HOT_KEYS = 10_000
 HOT_KEY_ROWS = 500
 BROADCAST_DIGESTS = 1_000_000
@@ -28,12 +27,12 @@ def with_group_figures(rows: DataFrame, keys: Sequence[str], figures: Mapping[st
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join to a stored summary of fixed width that has one row per key, with the key's `n_rows`.
 
-    A summary of at most `BROADCAST_KEYS` rows is broadcast. Of a larger one only the largest groups are,
-    `HOT_KEYS` at most, so their rows stay where they are. The other rows are shuffled, and no key among them has
-    more than `HOT_KEY_ROWS` rows or one in `HOT_KEYS`.
+    At most `HOT_KEYS` summaries are broadcast: all if there are no more, else those of the largest groups, whose
+    rows then stay where they are. The other rows are shuffled, and no key among them has more than
+    `HOT_KEY_ROWS` rows or one in `HOT_KEYS`.
     """
     keys = list(keys)
-    if summary.count() <= BROADCAST_KEYS:
+    if summary.count() <= HOT_KEYS:
         return rows.join(F.broadcast(summary), keys)
     hot = F.broadcast(summary.where(F.col("n_rows") > HOT_KEY_ROWS).orderBy(F.desc("n_rows"), *keys).limit(HOT_KEYS))
     return rows.join(hot, keys).unionByName(rows.join(hot, keys, "left_anti").join(summary, keys))

@@ -51,7 +51,8 @@ def window_anchors(words: np.ndarray, window: int) -> np.ndarray:
     """For the window that starts at each word, its best interior symbol. Equal windows have equal anchors.
 
     Best is the highest symbol, up to `TELLING_WORDS`, and then the one with the least context, which stays
-    interior longest: so many consecutive windows share their anchor. A window without an interior symbol, as
+    interior longest: so many consecutive windows share their anchor. The words of the context are part of the
+    anchor, so that a short stock phrase does not pass for a repeat. A window without an interior symbol, as
     within a long run, is anchored on its first word.
     """
     if len(words) < window:
@@ -62,7 +63,8 @@ def window_anchors(words: np.ndarray, window: int) -> np.ndarray:
     formed, first, last = formed.take(interior), first[interior], last[interior]
     shortfall = np.maximum(TELLING_WORDS - (formed.end - formed.start), 0).astype(np.uint64)
     context = np.minimum(formed.high - formed.low, 63).astype(np.uint64)
-    merit = shortfall << 60 | context << 54 | formed.name >> 10
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words)])
+    merit = shortfall << 60 | context << 54 | combine(formed.name, sums[formed.high] - sums[formed.low]) >> 10
     return np.minimum(_least_covering(first, last, merit, len(words)), words | _NO_SYMBOL)
 
 
