@@ -70,7 +70,7 @@ def fingerprint_texts(documents: DataFrame, lexicon: DataFrame, keys: Sequence[s
     )
     ordered = gathered.withColumn("terms", F.sort_array(F.array_distinct("terms")))
     hashes = F.concat(_broad_hashes(F.col("terms"), F.col("text_hash")), _narrow_hashes(F.col("terms")))
-    return ordered.select("row.*", F.lower(F.array_join(hashes, "")).alias("fingerprint"))
+    return ordered.withColumn("fingerprint", F.lower(F.array_join(hashes, ""))).select("row.*", "fingerprint")
 
 
 def match_keys(fingerprint: Column) -> Column:
