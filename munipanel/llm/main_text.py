@@ -27,7 +27,8 @@ Weights = Mapping[Token, float]
 INSIDE, OUTSIDE, UNDECLARED = "inside", "outside", "undeclared"
 MAX_LABELLED_PAGES = 2000
 PRIOR_TOKENS = 20
-LEAST_WEIGHT, GREATEST_WEIGHT = 0.01, 8.0
+# The words of a block are not independent evidence, so each may count for less than a tag.
+LEAST_WEIGHT, GREATEST_WORD_WEIGHT, GREATEST_TAG_WEIGHT = 0.01, 1.0, 8.0
 BLOCK_SEPARATOR = "\n\n"
 
 # The kinds of block tag. All others are containers.
@@ -62,8 +63,8 @@ PRIOR_WEIGHTS = {
     for kind, prior in PRIORS.items()
     for zone, weight in (
         (UNDECLARED, prior),
-        (INSIDE, 1.0 if prior > 0 else -LEAST_WEIGHT),
-        (OUTSIDE, LEAST_WEIGHT if prior > 0 else -GREATEST_WEIGHT),
+        (INSIDE, GREATEST_WORD_WEIGHT if prior > 0 else -LEAST_WEIGHT),
+        (OUTSIDE, LEAST_WEIGHT if prior > 0 else -GREATEST_TAG_WEIGHT),
     )
 }
 
@@ -126,8 +127,8 @@ def learn_weights(labelled: DataFrame) -> Weights:
     for token, prior in PRIOR_WEIGHTS.items():
         ratio, seen = (content[token] + odds) / (other[token] + 1) / odds, content[token] + other[token]
         estimate = (seen * math.log(ratio) + PRIOR_TOKENS * prior) / (seen + PRIOR_TOKENS)
-        sign = math.copysign(1, prior)
-        weights[token] = sign * min(max(sign * estimate, LEAST_WEIGHT), GREATEST_WEIGHT)
+        low, high = (LEAST_WEIGHT, GREATEST_WORD_WEIGHT) if prior > 0 else (-GREATEST_TAG_WEIGHT, -LEAST_WEIGHT)
+        weights[token] = min(max(estimate, low), high)
     return weights
 
 
@@ -156,11 +157,11 @@ def _tokens(
     for place, (block, is_furniture) in enumerate(zip(page.blocks, furniture)):
         zone = UNDECLARED if article is None else INSIDE if place in article else OUTSIDE
         between = zone if zone == previous else OUTSIDE
-        if is_furniture and place and furniture[place - 1]:
-            approach = [(between, "furniture tag")]
-        else:
-            approach = [(between, TAG_KINDS.get(tag, "container")) for tag in block.tags_before]
-        yield approach, [((zone, kind), n) for kind, n in _own_tokens(block, is_furniture)]
+        kinds = [TAG_KINDS.get(tag, "container") for tag in block.tags_before]
+        if is_furniture or (place and furniture[place - 1]):
+            # The lists and tables that hold a menu say nothing about those of an article.
+            kinds = ["container"] * kinds.count("container") + ["furniture tag"] * is_furniture
+        yield [(between, kind) for kind in kinds], [((zone, kind), n) for kind, n in _own_tokens(block, is_furniture)]
         previous = zone
 
 
