@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from munipanel.functions.slugs import slugify
 from munipanel.operators.columns import lead_with, slugify_columns
 from munipanel.session import map_concurrently
-from munipanel.sources.csv_files import measure_files, read_csv
+from munipanel.sources.csv_files import measure_files, open_csv
 from munipanel.sources.csv_text import explode_records, header_fields, parse_records
 from munipanel.sources.lake import Lake, Table
 from munipanel.sources.raw import ACCESS_COLUMNS, DATASET_COLUMNS, read_raw
-from munipanel.sources.verification import publish, verified_rows
-from munipanel.summaries import collect_summary, summary_table
+from munipanel.sources.verification import VerificationError, publish, verify
+from munipanel.summaries import summary_table
 
 REPORT_SCHEMA = (
     "dataset string, n_files bigint, n_columns int, n_rows bigint, "
@@ -50,14 +50,14 @@ def bronze_table(dataset: str) -> Table:
 
 
 def list_deliveries(files: DataFrame) -> dict[str, Delivery]:
-    """What has landed, by dataset."""
+    """What has landed: one entry for each dataset, and so for each table to be written."""
     headers = files.select(
         "dataset", F.octet_length("content").alias("n_bytes"), header_fields(F.col("content")).alias("header")
     )
     summary = headers.groupBy("dataset").agg(
         F.count("*"), F.sum("n_bytes"), F.max_by("header", F.struct(F.size("header"), "header"))
     )
-    return {row.dataset: Delivery(*row) for row in collect_summary(summary)}
+    return {row.dataset: Delivery(*row) for row in summary.toLocalIterator()}
 
 
 def ingest_delivery(lake: Lake, files: DataFrame, delivery: Delivery) -> dict:
@@ -75,28 +75,38 @@ def ingest_files(lake: Lake, files: DataFrame) -> DataFrame:
     return summary_table(lake.spark, reports, REPORT_SCHEMA)
 
 
-def ingest_export(lake: Lake, path: str, dataset: str, *, multiline: bool = True) -> DataFrame:
-    """Store a CSV file, or a folder of files with one header, as the raw table of a dataset, and return that table.
+def ingest_export(
+    lake: Lake, path: str, dataset: str, *, multiline: bool = True, expected_rows: int | None = None
+) -> DataFrame:
+    """Store a CSV file, or a folder of files with the same columns, as a dataset's raw table, and return that table.
 
-    The columns of a known dataset are found by name, so the export may have more of them and in any order.
+    The columns of a known dataset are found by name, so the export may have more of them and in any order. The
+    job fails unless the table holds as many rows as there were records before parsing, and as `expected_rows`
+    says, if the source states its count.
     """
-    rows = slugify_columns(read_csv(lake.spark, path, multiline=multiline))
-    files = measure_files(lake.spark, path)
+    export = open_csv(lake.spark, path, multiline=multiline)
+    if expected_rows not in (None, export.n_records):
+        raise VerificationError(f"{path} holds {export.n_records} records, but {expected_rows} were expected")
+    rows, files = slugify_columns(export.rows), measure_files(lake.spark, path)
     delivery = Delivery(dataset, files.n_files, files.n_bytes, rows.columns)
-    _ingest(lake, lead_with(rows, DATASET_COLUMNS.get(dataset, ())), delivery)
+    _ingest(lake, lead_with(rows, DATASET_COLUMNS.get(dataset, ())), delivery, export.n_records)
     return lake.read(bronze_table(dataset))
 
 
-def _ingest(lake: Lake, rows: DataFrame, delivery: Delivery) -> dict:
+def _ingest(lake: Lake, rows: DataFrame, delivery: Delivery, n_records: int | None = None) -> dict:
     started = time.monotonic()
     table = bronze_table(delivery.dataset)
-    publish(lake, table, rows)
+    if n_records is None:
+        publish(lake, table, rows)
+    else:
+        lake.write(table, rows)
+        verify(lake, table, n_records)
     parquet_bytes = lake.data_bytes(table)
     report = {
         "dataset": delivery.dataset,
         "n_files": delivery.n_files,
         "n_columns": len(delivery.header),
-        "n_rows": verified_rows(lake, table),
+        "n_rows": lake.read(table).count(),
         "csv_bytes": delivery.csv_bytes,
         "parquet_bytes": parquet_bytes,
         "ratio": delivery.csv_bytes / parquet_bytes,

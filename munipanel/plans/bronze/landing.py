@@ -1,7 +1,5 @@
 """Checks on landed CSV files, made before anything is ingested."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,10 +8,9 @@ from munipanel.operators.joins import lookup_join
 from munipanel.scratch import checkpointed
 from munipanel.session import map_concurrently
 from munipanel.sources.csv_text import count_fields, header_fields, split_fields, split_records
+from munipanel.sources.lake import Lake
 from munipanel.sources.raw import DATASET_COLUMNS, read_raw
 
-logger = logging.getLogger(__name__)
-
 
 def check_files(files: DataFrame) -> DataFrame:
     """Per file: its size, header width and records, and how many records are narrower or wider than the header."""
@@ -75,14 +72,19 @@ def find_copies(files: DataFrame) -> DataFrame:
     )
 
 
-def landing_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the shape of every landed file, and log how each dataset begins."""
-    files = read_raw(spark, data_dir, "csv_files")
-    for dataset, records in preview_datasets(files).items():
-        logger.info("%s begins:\n%s", dataset, "\n".join(map(str, records)))
+def inspect_landing(lake: Lake, files: DataFrame) -> DataFrame:
+    """Report how each dataset begins, and return the shape of every file."""
+    previews = preview_datasets(files).items()
+    openings = ({"dataset": name, "header": lines[0], "records": lines[1:]} for name, lines in previews if lines)
+    lake.report("landing_preview", openings)
     return check_files(files)
 
 
+def landing_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the shape of every landed file, and report how each dataset begins."""
+    return inspect_landing(Lake.scratch(spark), read_raw(spark, data_dir, "csv_files"))
+
+
 def header_slugs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plain column names for the headers of all landed files."""
     return slug_headers(read_raw(spark, data_dir, "csv_files"))

@@ -1,123 +1,121 @@
-"""CSV files on storage, read as text in parallel even when fields hold line breaks.
-
-Spark reads a CSV file with multi-line fields in a single task, because a task that starts in the middle
-cannot know whether it is inside quotes. That is fine for small files. Larger ones are read as splittable
-lines instead, and the number of quotes before a line tells whether it starts a record or continues one.
-"""
+"""CSV files on storage: a look at how they begin, and all their records as text columns."""
 
+import io
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from functools import partial
+from typing import NamedTuple
+from urllib.parse import unquote
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from munipanel.executors import open_file, ship_library
+from munipanel.functions.expressions import quoted
+from munipanel.functions.slugs import slugify
 from munipanel.operators.joins import lookup_join
 from munipanel.scratch import checkpointed
-from munipanel.sources.csv_text import DIALECT, parse_records
-from munipanel.sources.raw import text_schema
+from munipanel.sources.csv_records import ENDS_INSIDE, CsvRecords
+from munipanel.sources.csv_text import DIALECT, parse_records, split_fields, split_records
+from munipanel.summaries import summary_table
 
-SINGLE_TASK_BYTES = 512 * 1024 * 1024
+# A preview stops here even if a broken quote has left its records unfinished.
+PREVIEW_BYTES = 64 * 1024 * 1024
 
 _FILE_OPTIONS = {**DIALECT, "header": "true", "encoding": "UTF-8"}
 
 
+class CsvExport(NamedTuple):
+    """The parsed records of some files, and how many were counted before parsing."""
+
+    rows: DataFrame
+    n_records: int
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
     """Export rows to a new folder in the dialect that `read_csv` reads."""
     rows.write.options(**_FILE_OPTIONS).csv(path)
 
 
-def read_csv(
-    spark: SparkSession,
-    path: str,
-    columns: Sequence[str] | None = None,
-    *,
-    multiline: bool = True,
-    single_task_bytes: int = SINGLE_TASK_BYTES,
-) -> DataFrame:
-    """All records of the UTF-8 CSV files at `path`, as text columns by position. Empty fields are null.
+def open_csv(
+    spark: SparkSession, path: str, columns: Sequence[str] | None = None, *, multiline: bool = True
+) -> CsvExport:
+    """All records of the UTF-8 CSV files at `path`, as text columns. Empty fields are null.
 
-    Every file starts with a header, which names the columns unless `columns` does. Pass `multiline=False`
-    when no field holds a line break; Spark then splits the files itself. Otherwise files above
-    `single_task_bytes` are split here, which needs every quote in them to be part of a quoted field.
+    Every file starts with a header, and the first names the columns unless `columns` does. A file that has the
+    same names in another order is read by name. One with other names is refused, or read by position if
+    `columns` was given. Pass `multiline=False` to end a record at every line break, whatever the quotes say.
     """
-    reader = spark.read.options(**_FILE_OPTIONS, multiLine=multiline)
-    columns = columns or reader.csv(path).columns
-    rows = reader.schema(text_schema(columns)).csv(path)
-    if not multiline or measure_files(spark, path).largest <= single_task_bytes:
-        return rows
-    is_large = F.col("_metadata.file_size") > single_task_bytes
-    records = _stitch_records(_numbered_lines(spark.read.text(path, lineSep="\n").where(is_large)))
-    return rows.where(~is_large).unionByName(parse_records(records, columns))
+    records = CsvRecords(spark, path, multiline=multiline)
+    names = list(columns or spark.read.options(**_FILE_OPTIONS, multiLine=multiline).csv(path).columns)
+    rows = parse_records(records.body().toDF("_file", "record"), names)
+
+    # There are no more distinct headers than files, all of which Spark lists here anyway.
+    headers = records.headers().select(F.col("file").alias("_file"), split_fields(F.col("record")).alias("header"))
+    spellings = [row.header for row in headers.select("header").distinct().collect()]
+    orders = [{"header": header, "_order": _order_of(names, header)} for header in spellings]
+    strangers = [order["header"] for order in orders if order["_order"] is None]
+    if strangers and len(spellings) > 1 and not columns:
+        raise ValueError(f"the files have different headers: {names} and {strangers[0]}")
+    moved = [order for order in orders if order["_order"] not in (None, list(range(len(names))))]
+    if moved:
+        by_file = headers.join(summary_table(spark, moved, "header array<string>, _order array<int>"), "header")
+        rows = lookup_join(rows, checkpointed(by_file.drop("header")), ["_file"])
+        fields = rows.select("_order", F.array(*map(quoted, names)).alias("fields"))
+        rows = fields.selectExpr(*(f"fields[coalesce(_order[{n}], {n})]" for n in range(len(names)))).toDF(*names)
+    return CsvExport(rows.drop("_file"), records.n_records)
 
 
-def measure_files(spark: SparkSession, path: str) -> Row:
-    """`n_files`, `n_bytes` and the size of the `largest` of the data files at a path, without opening them."""
-    sizes = spark.read.format("binaryFile").load(path)
-    return sizes.selectExpr(
-        "count(*) AS n_files", "coalesce(sum(length), 0) AS n_bytes", "coalesce(max(length), 0) AS largest"
-    ).first()
-
-
-def _numbered_lines(text: DataFrame) -> DataFrame:
-    """Lines with their position, whether they open or close a quote (`toggle`), and the toggles before them."""
-    lines = text.selectExpr(
-        "_metadata.file_path AS path",
-        "xxhash64(_metadata.file_path) AS file",
-        "_metadata.file_block_start AS block",
-        "value AS line",
-        """(octet_length(value) - octet_length(replace(value, '"', ''))) % 2 AS toggle""",
-    )
-    numbered = lookup_join(_number_within_blocks(lines.drop("path")), _toggles_before_blocks(lines), ["file", "block"])
-    return numbered.withColumn(
-        "toggles_before",
-        F.expr("before_line + coalesce(before_block, raise_error('a file was split differently on its second read'))"),
-    )
+def read_csv(
+    spark: SparkSession, path: str, columns: Sequence[str] | None = None, *, multiline: bool = True
+) -> DataFrame:
+    """The rows of `open_csv`."""
+    return open_csv(spark, path, columns, multiline=multiline).rows
 
 
-def _toggles_before_blocks(lines: DataFrame) -> DataFrame:
-    """One row per block of a file, with the toggles in the blocks before it."""
-    blocks = checkpointed(lines.groupBy("path", "file", "block").agg(F.sum("toggle").alias("toggles")))
-    broken = blocks.groupBy("path").agg(F.sum("toggles").alias("toggles")).where("toggles % 2 = 1").first()
-    if broken:
-        raise ValueError(f"cannot split a file whose quotes do not pair up: {broken.path}")
-    so_far = F.sum("toggles").over(Window.partitionBy("file").orderBy("block"))
-    return blocks.select("file", "block", (so_far - F.col("toggles")).alias("before_block"))
+def measure_files(spark: SparkSession, path: str) -> Row:
+    """`n_files` and `n_bytes` of the data files at a path, without opening them."""
+    sizes = spark.read.format("binaryFile").load(path)
+    return sizes.selectExpr("count(*) AS n_files", "coalesce(sum(length), 0) AS n_bytes").first()
 
 
-def _number_within_blocks(lines: DataFrame) -> DataFrame:
-    """Add `line_no` and the toggles `before_line`, both counted from the start of the line's block.
+def preview_files(spark: SparkSession, path: str, n_records: int = 5) -> DataFrame:
+    """For every uncompressed `file` at a path: its size, its header as `record_no` 0, and its first records.
 
-    A task meets the lines of a block in order, so this needs no window and the text is never shuffled.
+    Tasks read each file only as far as those records go. `fields` are as written but for their quotes, null if
+    empty, and cut or filled to the header's width. A file without a header has one row with no fields.
     """
-
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = {}
-        for batch in batches:
-            files, blocks, toggles = (batch[name].to_numpy() for name in ("file", "block", "toggle"))
-            changes = np.flatnonzero((files[1:] != files[:-1]) | (blocks[1:] != blocks[:-1])) + 1
-            for start, end in pairwise([0, *changes, batch.num_rows]):
-                block, own = (files[start], blocks[start]), toggles[start:end].astype(np.int64)
-                n_lines, n_toggles = seen.get(block, (0, 0))
-                seen[block] = n_lines + own.size, n_toggles + own.sum()
-                rows = batch[start:end].append_column("line_no", pa.array(n_lines + np.arange(own.size)))
-                yield rows.append_column("before_line", pa.array(n_toggles + own.cumsum() - own))
-
-    return lines.mapInArrow(number, f"{lines.schema.toDDL()}, line_no bigint, before_line bigint")
-
-
-def _stitch_records(lines: DataFrame) -> DataFrame:
-    """The text of every record but the headers. Only the lines of multi-line records are grouped."""
-    is_whole = F.expr("toggle = 0 AND toggles_before % 2 = 0")
-    opens_file = F.expr("block = 0 AND line_no = 0")
-    pieces = F.array_sort(F.collect_list(F.struct("block", "line_no", "line")))
-    stitched = (
-        lines.where(~is_whole)
-        .groupBy("file", F.expr("toggles_before DIV 2"))
-        .agg(F.array_join(pieces["line"], "\n").alias("line"), F.max(opens_file).alias("is_header"))
-        .where("NOT is_header")
+    ship_library(spark)
+    listed = spark.read.format("binaryFile").load(path).inputFiles()
+    files = summary_table(spark, ({"file": unquote(file)} for file in listed), "file string")
+    openings = files.repartition(spark.sparkContext.defaultParallelism).mapInArrow(
+        partial(_read_openings, n_records=n_records + 1), "file string, n_bytes long, opening string"
+    )
+    records = F.transform(F.slice(split_records(F.col("opening")), 1, n_records + 1), split_fields)
+    numbered = openings.select("file", "n_bytes", records.alias("records")).selectExpr(
+        "file", "n_bytes", "get(records, 0) AS header", "posexplode_outer(records) AS (record_no, record)"
     )
-    records = lines.where(is_whole & ~opens_file).select("line").unionByName(stitched.select("line"))
-    without_return = r"if(endswith(line, '\r'), left(line, length(line) - 1), line) AS record"
-    return records.selectExpr(without_return).where("record <> ''")
+    fields = "coalesce(transform(header, (name, place) -> nullif(get(record, place), '')), array())"
+    return numbered.selectExpr("file", "coalesce(record_no, 0) AS record_no", "n_bytes", f"{fields} AS fields")
+
+
+def _order_of(names: Sequence[str], header: Sequence[str]) -> list[int] | None:
+    """Where each of the names stands in a header that has just these names, however it spells them."""
+    wanted, offered = ([slugify(name) for name in side] for side in (names, header))
+    if wanted == offered:
+        return list(range(len(names)))
+    is_reordering = sorted(wanted) == sorted(offered) and len(set(wanted)) == len(wanted)
+    return [offered.index(name) for name in wanted] if is_reordering else None
+
+
+def _read_openings(batches: Iterator[pa.RecordBatch], n_records: int) -> Iterator[pa.RecordBatch]:
+    for file in (file for batch in batches for file in batch["file"].to_pylist()):
+        with io.BufferedReader(open_file(file)) as stream:
+            lines, wanted, inside = [], n_records, False
+            while wanted and (raw := stream.readline(PREVIEW_BYTES - stream.tell())):
+                lines.append(raw.decode("utf-8" if lines else "utf-8-sig", "replace"))
+                if b'"' in raw:
+                    inside = pc.match_substring_regex(lines[-1], ENDS_INSIDE[inside]).as_py()
+                wanted -= not inside and lines[-1] not in ("\n", "\r\n")
+            yield pa.record_batch({"file": [file], "n_bytes": [stream.raw.size()], "opening": ["".join(lines)]})

@@ -9,13 +9,23 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from munipanel.cli import main
 from munipanel.definitions import definition
 from munipanel.plans.bronze.ingest import bronze_table, ingest_export, ingest_files
-from munipanel.plans.bronze.landing import check_files, preview_datasets
-from munipanel.sources.csv_files import read_csv, write_csv
-from munipanel.sources.csv_text import explode_records, header_fields, parse_records, split_fields, split_records
+from munipanel.plans.bronze.landing import check_files, inspect_landing, preview_datasets
+from munipanel.sources import csv_files
+from munipanel.sources.csv_files import preview_files, read_csv, write_csv
+from munipanel.sources.csv_text import (
+    DIALECT,
+    explode_records,
+    header_fields,
+    parse_records,
+    split_fields,
+    split_records,
+)
 from munipanel.sources.raw import ACCESS_COLUMNS, read_raw
-from tests.support import assert_rows, raw_table, run_sql, table
+from munipanel.sources.verification import VerificationError
+from tests.support import assert_rows, physical_plan, raw_table, run_sql, table
 
 CHARACTERS = 'ab ,"\n\t\0\\#ñ😀'
 COLUMNS = ["a", "b", "c"]
@@ -67,12 +77,15 @@ def test_long_fields_and_broken_quoting_do_not_stop_the_check(spark):
     assert len(parse_records(explode_records(files), COLUMNS).collect()) == 5
 
 
-def test_preview_skips_files_without_records(spark):
+def test_preview_skips_files_without_records(spark, lake):
     contents = ["", "a,b\n", "a,b\n1,2\n3,4\n5,6\n"]
     files = raw_table(spark, "csv_files", [{"dataset": "exams", "content": text} for text in contents])
     previews = preview_datasets(files, n_records=2)
     assert previews["exams"] == [["a", "b"], ["1", "2"], ["3", "4"]]
     assert previews["accesses"] == []
+    inspect_landing(lake, files)
+    (shown,) = lake.read_report("landing_preview")
+    assert shown == {"dataset": "exams", "header": ["a", "b"], "records": [["1", "2"], ["3", "4"], ["5", "6"]]}
 
 
 def test_an_export_reads_back_unchanged(spark, tmp_path):
@@ -90,14 +103,63 @@ def test_large_files_are_split_without_splitting_records(spark, tmp_path, settin
     setting("spark.sql.files.maxPartitionBytes", "1000")
     setting("spark.sql.files.openCostInBytes", "0")
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", "25")
-    found = read_csv(spark, str(tmp_path), COLUMNS, single_task_bytes=1000)
+    found = read_csv(spark, str(tmp_path), COLUMNS)
     assert_rows(found, as_stored(record for records in files.values() for record in records))
 
 
-def test_a_large_file_with_an_unpaired_quote_is_refused(spark, tmp_path):
-    (tmp_path / "broken.csv").write_text('a,b,c\n5" pipe,2,3\n' + "1,2,3\n" * 100)
-    with pytest.raises(ValueError, match="quotes do not pair up.*broken.csv"):
-        read_csv(spark, str(tmp_path), COLUMNS, single_task_bytes=10)
+@pytest.mark.parametrize("split_bytes", [30, 10**8])
+def test_stray_quotes_and_empty_lines_read_as_in_one_task(spark, tmp_path, setting, split_bytes):
+    files = {
+        "two inch marks": 'a,b,c\n5" pipe,2,3\n' + "1,2,3\n" * 20 + '6" pipe,"x\n\ny",3\n',
+        "one inch mark": 'a,b,c\n5" pipe,2,3\n1,2,3',
+        "late header": "\n" * 40 + "a,b,c\n\n1,2,3\n",
+        "quotes at line starts": "a,b,c\n" + '"\n","\n""\n",",\n"\n' * 7,
+    }
+    for name, content in files.items():
+        (tmp_path / f"{name}.csv").write_text(content)
+    expected = spark.read.options(**DIALECT, header=True, multiLine=True).csv(str(tmp_path)).collect()
+    setting("spark.sql.files.maxPartitionBytes", str(split_bytes))
+    export = csv_files.open_csv(spark, str(tmp_path))
+    assert export.n_records == len(expected) == 32
+    plan = physical_plan(export.rows)
+    assert (plan.count("FileScan"), plan.count("MapInArrow"), plan.count(" Exchange")) == (1, 1, 0)
+    assert_rows(export.rows, expected)
+
+
+@pytest.mark.parametrize(("content", "fault"), [('a,b\n"open,2\n3,4\n', "never closed"), ("a,b\r1,2\r", "end in CR")])
+def test_a_file_that_would_lose_records_is_refused(spark, tmp_path, content, fault):
+    (tmp_path / "broken.csv").write_bytes(content.encode())
+    with pytest.raises(ValueError, match=f"broken.csv.*{fault}"):
+        read_csv(spark, str(tmp_path))
+
+
+def test_mixed_headers_are_never_crossed(spark, tmp_path):
+    (tmp_path / "first.csv").write_text("a,b\na1,b1\n")
+    (tmp_path / "second.csv").write_text("B,A\nb2,a2\n")
+    assert_rows(read_csv(spark, str(tmp_path)).select("a", "b"), [("a1", "b1"), ("a2", "b2")])
+    (tmp_path / "third.csv").write_text("a,c\na3,c3\n")
+    with pytest.raises(ValueError, match="different headers"):
+        read_csv(spark, str(tmp_path))
+
+
+def test_a_lost_record_fails_the_ingest(lake, tmp_path, monkeypatch):
+    (tmp_path / "towns.csv").write_text("a,b\n1,2\n3,4\n")
+    with pytest.raises(VerificationError, match="2 records, but 3 were expected"):
+        ingest_export(lake, str(tmp_path / "towns.csv"), "towns", expected_rows=3)
+    monkeypatch.setattr(csv_files, "parse_records", lambda *arguments: parse_records(*arguments).limit(1))
+    with pytest.raises(VerificationError, match="holds 1 rows, but 2"):
+        ingest_export(lake, str(tmp_path / "towns.csv"), "towns")
+
+
+def test_stored_files_are_previewed(spark, tmp_path, capsys):
+    content = '\ufeff\r\na,a\r\n"x\n""y",\n\n5" pipe\n1,2,3\n'.encode() + b"never,read\n" * 10_000
+    (tmp_path / "a b.csv").write_bytes(content)
+    (tmp_path / "empty.csv").write_bytes(b"")
+    records = [["a", "a"], ['x\n"y', None], ['5" pipe', None], ["1", "2"]]
+    expected = [(0, 0, []), *((number, len(content), fields) for number, fields in enumerate(records))]
+    assert_rows(preview_files(spark, str(tmp_path), n_records=3).drop("file"), expected)
+    main(["--lake", str(tmp_path / "lake"), "preview", str(tmp_path)])
+    assert "a b.csv" in capsys.readouterr().out
 
 
 def test_single_line_files_need_no_stitching(spark, tmp_path, setting):
