@@ -60,13 +60,14 @@ def analysis_stages(lake: Lake) -> list[Stage]:
 def run_csv_to_gold(lake: Lake, data_dir: str, *, resume: bool = False) -> DataFrame:
     """Take the landed CSV files of an input folder through the raw, cleaned and panel layers."""
     stages = bronze_stages(lake, read_raw(lake.spark, data_dir, "csv_files")) + layer_stages(lake)
-    return run_stages(lake, "csv_to_gold", stages, resume=resume)
+    return run_stages(lake, "csv_to_gold", stages, data_dir, resume=resume)
 
 
 def run_silver_to_models(lake: Lake, data_dir: str | None = None, *, resume: bool = False) -> DataFrame:
     """Clean the raw tables of an input folder, or else the lake's own, and go on to the panel, answers and models."""
     raw = None if data_dir is None else read_sources(lake.spark, data_dir)
-    return run_stages(lake, "silver_to_models", layer_stages(lake, raw) + analysis_stages(lake), resume=resume)
+    stages = layer_stages(lake, raw) + analysis_stages(lake)
+    return run_stages(lake, "silver_to_models", stages, data_dir, resume=resume)
 
 
 def csv_to_gold_chain(spark: SparkSession, data_dir: str) -> DataFrame:

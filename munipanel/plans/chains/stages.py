@@ -28,14 +28,18 @@ class StageFailedError(RuntimeError):
         self.stage = stage
 
 
-def run_stages(lake: Lake, chain: str, stages: Sequence[Stage], *, resume: bool = False) -> DataFrame:
+def run_stages(
+    lake: Lake, chain: str, stages: Sequence[Stage], source: str | None = None, *, resume: bool = False
+) -> DataFrame:
     """Run the stages in order and return their outcomes. The first failure stops the chain.
 
     Outcomes are recorded in the lake as the chain goes. With `resume`, leading stages are skipped as long as
-    the record shows them finished and their table is still the very version they wrote. Everything from
-    the first other stage on runs again, since it may depend on what changed.
+    the record shows them finished from the same `source` folder and their table is still the very version they
+    wrote. Everything from the first other stage on runs again, since it may depend on what changed.
     """
-    finished = {outcome["stage"]: outcome.get("version") for outcome in lake.read_report(_record(chain))}
+    source = source and lake.storage.uri(source)
+    earlier = (outcome for outcome in lake.read_report(_record(chain)) if outcome.get("source") == source)
+    finished = {outcome["stage"]: outcome.get("version") for outcome in earlier}
     outcomes = [{"stage_no": no, "stage": stage.name, "status": "not_run"} for no, stage in enumerate(stages, start=1)]
     for stage, outcome in zip(stages, outcomes):
         started = time.monotonic()
@@ -51,6 +55,7 @@ def run_stages(lake: Lake, chain: str, stages: Sequence[Stage], *, resume: bool
                 n_rows=lake.read(stage.table).count(),
                 status="skipped" if resume else "done",
                 version=lake.manifest(stage.table).version,
+                source=source,
                 seconds=time.monotonic() - started,
             )
         except Exception as error:

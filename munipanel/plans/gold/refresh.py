@@ -1,9 +1,10 @@
-"""Bringing stored layers up to date when an exam sitting arrives."""
+"""Bringing stored layers up to date when a new sitting or late exams arrive."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from munipanel.operators.filters import require
+from munipanel.functions.hashing import fingerprint
+from munipanel.operators.joins import lookup_join
 from munipanel.plans.catalog import GOLD_PANEL, SILVER_EXAMS, YEAR
 from munipanel.plans.gold.panel import build_panel, read_silver
 from munipanel.plans.silver.exams import clean_exams
@@ -11,29 +12,40 @@ from munipanel.sources.lake import Lake
 from munipanel.sources.raw import Sources
 
 
-def deliver_sittings(lake: Lake, raw_exams: DataFrame) -> list[int]:
-    """Take in the raw exams of whole sittings, rebuild the panel for their years only, and return those years.
+def deliver_sittings(
+    lake: Lake, raw_exams: DataFrame, delivery_id: str | None = None, *, replace: bool = False
+) -> list[int]:
+    """Take in raw exams, rebuild the panel for their years only, and return those years.
 
-    A new sitting is appended to the cleaned exams. One that is already there, in full or from an interrupted
-    run, is replaced, so repeating a delivery changes nothing. Exams whose period names no year belong to no
-    sitting: they appear in the `delivered_sittings` report and are not stored.
+    The exams are added to the stored ones, with or without a year. A delivery is added once: its id, by default
+    a digest of its rows, is remembered, so repeating it or resuming it after a crash adds nothing. With `replace`
+    the exams are corrected sittings, and take the place of all stored exams of their periods.
     """
     exams = clean_exams(raw_exams)
-    sittings = lake.report("delivered_sittings", exams.groupBy(YEAR, "periodo").count())
-    dated = [sitting for sitting in sittings if sitting[YEAR] is not None]
-    if not dated:
-        return []
-    years = sorted({sitting[YEAR] for sitting in dated})
-    in_years = F.col(YEAR).isin(years)
-    in_sittings = F.col("periodo").isin([sitting["periodo"] for sitting in dated])
-    delivered = require(exams, [YEAR])
-
-    lake.finish_replacement(SILVER_EXAMS)
-    if lake.read(SILVER_EXAMS).where(in_years & in_sittings).isEmpty():
-        lake.append(SILVER_EXAMS, delivered)
-    else:
-        lake.replace_partitions(SILVER_EXAMS, lambda kept: kept.where(in_years & ~in_sittings).unionByName(delivered))
+    sittings = lake.report_table("delivered_sittings", exams.groupBy(YEAR, "periodo").count())
+    # A year has four digits, so there are few of them whatever the periods say.
+    touched = [row[YEAR] for row in sittings.select(YEAR).distinct().collect()]
+    years = sorted(year for year in touched if year is not None)
+    in_years = F.col(YEAR).isin(years) | (F.col(YEAR).isNull() & F.lit(None in touched))
+
+    def with_sittings_replaced(stored: DataFrame) -> DataFrame:
+        sitting = fingerprint(["periodo"]).alias("sitting")
+        delivered = sittings.select(sitting, "count")
+        marked = lookup_join(stored.where(in_years).select("*", sitting), delivered, ["sitting"])
+        return marked.where("count IS NULL").select(*stored.columns).unionByName(exams)
 
-    silver = Sources(*(table.where(in_years) if YEAR in table.columns else table for table in read_silver(lake)))
-    lake.replace_partitions(GOLD_PANEL, lambda _: build_panel(silver).hint("rebalance", YEAR))
+    if replace:
+        lake.replace_partitions(SILVER_EXAMS, with_sittings_replaced)
+    else:
+        lake.append(SILVER_EXAMS, exams, delivery_id or _digest_of(raw_exams))
+    if years:
+        silver = Sources(*(table.where(in_years) if YEAR in table.columns else table for table in read_silver(lake)))
+        lake.replace_partitions(GOLD_PANEL, lambda _: build_panel(silver).hint("rebalance", YEAR))
     return years
+
+
+def _digest_of(rows: DataFrame) -> str:
+    """The same for the same rows in any order and in any files."""
+    halves = rows.select(F.inline(F.array(fingerprint(rows.columns))))
+    sums = (F.sum(F.col(half).cast("decimal(38)")) for half in halves.columns)
+    return halves.agg(F.md5(F.concat_ws("|", F.count("*"), *sums))).first()[0]

@@ -3,7 +3,7 @@
 import json
 import logging
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.ml import PipelineModel
@@ -17,6 +17,8 @@ from munipanel.summaries import collect_summary
 
 logger = logging.getLogger(__name__)
 
+LOGGED_ROWS = 50
+
 
 @dataclass(frozen=True)
 class Table:
@@ -41,12 +43,15 @@ class Manifest:
     """The file written last into a table's folder. A table without one is unfinished.
 
     It holds the schema because folder names alone lose the type and position of partition columns, and an
-    empty table has no data file to take a schema from.
+    empty table has no data file to take a schema from. It also lists the deliveries appended so far. The manifest
+    of a pending change names the version that it `replaces`, and says whether it only `adds` files.
     """
 
     schema: dict
     version: str = field(default_factory=_new_version)
     replaces: str | None = None
+    deliveries: Sequence[str] = ()
+    adds: bool = False
 
     def as_json(self) -> str:
         return json.dumps(asdict(self))
@@ -95,11 +100,16 @@ class Lake:
         self.storage.write_text(self._manifest_file(table), Manifest(rows.schema.jsonValue()).as_json())
         return self.read(table)
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to a finished table."""
-        schema = self._finished(table).schema
-        self._writer(table, rows).mode("append").save()
-        self.storage.replace_text(self._manifest_file(table), Manifest(schema).as_json())
+    def append(self, table: Table, rows: DataFrame, delivery: str) -> None:
+        """Add rows to a finished table without rewriting any, unless a delivery of that name was added before.
+
+        The rows are stored aside in full and then moved in, so a run that dies meanwhile is completed by the next.
+        """
+        self.finish_replacement(table)
+        current = self._finished(table)
+        if delivery not in current.deliveries:
+            deliveries = [*current.deliveries, delivery]
+            self._apply(table, rows, Manifest(current.schema, _new_version(), current.version, deliveries, adds=True))
 
     def replace_partitions(
         self, table: Table, rebuild: Callable[[DataFrame], DataFrame], version: str | None = None
@@ -114,18 +124,18 @@ class Lake:
         current = self._finished(table)
         if current.version == version:
             return
-        pending = self._pending(table)
-        self._overwrite(pending, rebuild(self.read(table)))
-        change = Manifest(current.schema, version or _new_version(), replaces=current.version)
-        self.storage.write_text(self._manifest_file(pending), change.as_json())
-        self.finish_replacement(table)
+        change = Manifest(current.schema, version or _new_version(), current.version, current.deliveries)
+        self._apply(table, rebuild(self.read(table)), change)
 
     def finish_replacement(self, table: Table) -> None:
-        """Swap in partitions that were stored aside for the table's present version, if there are any."""
+        """Bring in the rows that were stored aside for the table's present version, if there are any."""
         pending = self._pending(table)
         change = self.manifest(pending)
         if change is not None and change.replaces == self._finished(table).version:
-            self._overwrite(table, self.read(pending), partitions="dynamic")
+            if change.adds:
+                self.storage.move_files(self.folder(pending), self.folder(table), ".parquet")
+            else:
+                self._overwrite(table, self.read(pending), partitions="dynamic")
             self.storage.replace_text(self._manifest_file(table), change.as_json())
 
     def report(self, name: str, summary: DataFrame | Iterable[Mapping]) -> list[dict]:
@@ -138,6 +148,13 @@ class Lake:
         self.storage.write_text(f"{self.root}/reports/{name}.json", lines)
         return records
 
+    def report_table(self, name: str, summary: DataFrame) -> DataFrame:
+        """Keep a summary whose rows may grow with the data as a table under `reports/`, and log how it begins."""
+        stored = self.write(Table("reports", name), summary)
+        if logger.isEnabledFor(logging.INFO):
+            logger.info("%s\n%s", name, "\n".join(str(row.asDict()) for row in stored.take(LOGGED_ROWS)))
+        return stored
+
     def read_report(self, name: str) -> list[dict]:
         """The records of a report; none if it was never made. A line that was cut off does not count."""
         *lines, _unfinished = self.storage.read_text(f"{self.root}/reports/{name}.json").split("\n")
@@ -151,6 +168,12 @@ class Lake:
         """A saved model, ready to score unprepared rows."""
         return PipelineModel.load(f"{self.root}/models/{name}")
 
+    def _apply(self, table: Table, rows: DataFrame, change: Manifest) -> None:
+        pending = self._pending(table)
+        self._overwrite(pending, rows)
+        self.storage.write_text(self._manifest_file(pending), change.as_json())
+        self.finish_replacement(table)
+
     def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
         writer = rows.write.format("parquet").options(path=self.folder(table), compression="snappy")
         return writer.partitionBy(*table.partition_by)

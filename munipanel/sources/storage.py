@@ -65,6 +65,17 @@ class Storage:
         context = hadoop.FileContext.getFileContext(file_system.getUri(), self._settings)
         context.rename(path.suffix(".new"), path, options)
 
+    def move_files(self, source: str, target: str, suffix: str) -> None:
+        """Move the files with a suffix from under one folder to the same places under another."""
+        file_system, folder = self._resolve(source)
+        listing, files = file_system.listFiles(folder, True), []
+        while listing.hasNext():
+            files.append(listing.next().getPath())
+        for file in (file for file in files if file.getName().endswith(suffix)):
+            moved = self._path_class(target + file.toString().removeprefix(self.uri(source)))
+            if not (file_system.mkdirs(moved.getParent()) and file_system.rename(file, moved)):
+                raise OSError(f"cannot move {file} to {moved}")
+
     def _resolve(self, location: str):
         path = self._path_class(location)
         return path.getFileSystem(self._settings), path

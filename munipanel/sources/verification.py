@@ -37,19 +37,14 @@ def verify(lake: Lake, table: Table, expected_rows: int, measures: Mapping[str,
     if table.key:
         figures["n_keys"] = distinct_keys(table.key)
     summary = lake.read(table).groupBy(*table.partition_by).agg(*named(figures))
-    partitions = lake.report(table.full_name, summary.orderBy(*table.partition_by) if table.partition_by else summary)
-    found = sum(partition["n_rows"] for partition in partitions)
+    partitions = lake.report_table(table.full_name, summary)
+    found, n_keys = partitions.agg(F.sum("n_rows"), F.sum("n_keys" if table.key else "n_rows")).fillna(0).first()
     if found != expected_rows:
         raise VerificationError(f"{table.full_name} holds {found} rows, but {expected_rows} were written")
-    if table.key and any(partition["n_keys"] != partition["n_rows"] for partition in partitions):
+    if n_keys != found:
         raise VerificationError(f"{table.full_name} has more than one row for some {', '.join(table.key)}")
 
 
-def verified_rows(lake: Lake, table: Table) -> int:
-    """The rows that the last verification of the table read back."""
-    return sum(partition["n_rows"] for partition in lake.read_report(table.full_name))
-
-
 def file_inventory(stored: DataFrame, by: Mapping[str, Column]) -> DataFrame:
     """Rows, data files and bytes of a file-backed table, per group of its partitions."""
     files = stored.groupBy(*named(by), "_metadata.file_path", "_metadata.file_size").count()

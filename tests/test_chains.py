@@ -86,9 +86,10 @@ def test_resuming_skips_only_what_is_finished_and_unchanged(spark, lake):
 
     lake.write(tables["b"], spark.range(1))
     assert statuses(run_stages(lake, "test", stages(), resume=True)) == ["skipped", "done", "done"]
+    assert statuses(run_stages(lake, "test", stages(), "another/folder", resume=True)) == ["done"] * 3
 
 
-def test_a_delivery_rebuilds_only_its_year_and_can_be_repeated(spark, lake):
+def test_a_delivery_rebuilds_only_its_year_and_can_be_repeated(spark, lake, tmp_path):
     folder = sample_dir("sf0.001")
     raw = read_sources(spark, folder)
     sitting = raw.exams.where("periodo LIKE '2019%'").agg(F.max("periodo")).first()[0]
@@ -105,4 +106,18 @@ def test_a_delivery_rebuilds_only_its_year_and_can_be_repeated(spark, lake):
         assert_matches_sql(lake.read(GOLD_PANEL), definition("gold_panel"), folder)
         assert_matches_sql(lake.read(SILVER_EXAMS), definition("silver_exams"), folder)
     assert other_years() == before
-    assert deliver_sittings(lake, raw_table(spark, "exam_results", [{"periodo": "S/D", "punt_global": "250"}])) == []
+
+    late = [{"periodo": period, "cole_cod_mcpio_ubicacion": "7", "punt_global": "250"} for period in (sitting, "S/D")]
+    tables = {name: rows.toArrow().to_pylist() for name, rows in zip(EXPORTS, raw)}
+    with_late = write_inputs(tmp_path, **tables | {"exam_results": tables["exam_results"] + late})
+    stored = set(data_files(lake.folder(SILVER_EXAMS)))
+    for delivery in (late, late[::-1]):
+        assert deliver_sittings(lake, raw_table(spark, "exam_results", delivery)) == [2019]
+        assert_matches_sql(lake.read(SILVER_EXAMS), definition("silver_exams"), with_late)
+    assert_matches_sql(lake.read(GOLD_PANEL), definition("gold_panel"), with_late)
+    assert stored < set(data_files(lake.folder(SILVER_EXAMS)))
+
+    assert deliver_sittings(lake, raw.exams.where(is_late), replace=True) == [2019]
+    assert_matches_sql(lake.read(GOLD_PANEL), definition("gold_panel"), folder)
+    assert deliver_sittings(lake, raw_table(spark, "exam_results", late[1:]), "another student") == []
+    assert lake.read(SILVER_EXAMS).where("cod_mpio = '00007' AND ano IS NULL").count() == 2

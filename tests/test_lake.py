@@ -98,3 +98,24 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(cluster_session({"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster_session({}))
+
+
+def test_an_append_that_died_halfway_is_completed_once(spark, lake, monkeypatch):
+    def crash(*_):
+        raise OSError("made-up crash")
+
+    lake.write(BY_CODE, table(spark, SCHEMA, [("05", 1)]))
+    more = table(spark, SCHEMA, [("05", 2), (None, 3)])
+    monkeypatch.setattr(lake.storage, "replace_text", crash)
+    with pytest.raises(OSError, match="made-up crash"):
+        lake.append(BY_CODE, more, "first")
+
+    reopened = Lake(spark, lake.root)
+    reopened.replace_partitions(BY_CODE, add_one)
+    reopened.append(BY_CODE, more, "first")
+    assert_rows(reopened.read(BY_CODE), [("05", 2), ("05", 3), (None, 3)])
+
+
+def test_verification_stores_its_figures_per_partition_as_a_table(spark, lake):
+    publish(lake, BY_CODE, table(spark, SCHEMA, [("05", 1), ("05", 2), (None, 3)]))
+    assert_rows(lake.read(Table("reports", BY_CODE.full_name)), [("05", 2, 2), (None, 1, 1)])
