@@ -1,5 +1,6 @@
 """Starting streams, and merging their batches into stored tables exactly once."""
 
+import json
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -8,8 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from munipanel.sources.lake import Lake, Table
-from munipanel.summaries import collect_summary, summary_table
+from munipanel.summaries import summary_table
 
+# Up to this many touched partitions are named in a filter, so that the others are not read.
+_NAMED_PARTITIONS = 1000
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -21,7 +24,7 @@ _STATE_ON_DISK = {
 def start(writer: DataStreamWriter, lake: Lake, table: Table, interval: str | None) -> StreamingQuery:
     """Start a stream that feeds a table every `interval`, or, without one, until it has caught up."""
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
-    return writer.option("checkpointLocation", f"{lake.root}/progress/{table.full_name}").trigger(**trigger).start()
+    return writer.option("checkpointLocation", _progress_folder(lake, table)).trigger(**trigger).start()
 
 
 @contextmanager
@@ -56,14 +59,28 @@ def merge_batch(
     """Rewrite the partitions that `changes` touch as `combine(their stored rows and the changes)`.
 
     The changes are stored first, so the batch is computed once. The table remembers the last batch it took in,
-    so one that is replayed after a stop is not applied twice.
+    so one that is replayed after a stop is not applied twice. It also remembers the stream, and refuses another:
+    one that lost its checkpoint would send everything again.
     """
+    stream = json.loads(lake.storage.read_text(f"{_progress_folder(lake, table)}/metadata"))["id"]
+    fed_by, was_fed, _ = lake.manifest(table).version.partition("/batch-")
+    if was_fed and fed_by != stream:
+        raise RuntimeError(f"{table.full_name} was fed by another stream; restore its checkpoint or use a new lake")
     (partition,) = table.partition_by
     changes = lake.write(Table("pending", f"{table.full_name}_batch"), changes)
-    touched = [row[partition] for row in collect_summary(changes.select(partition).distinct())]
+    touched = changes.select(partition).distinct()
+    named = [value for (value,) in touched.take(_NAMED_PARTITIONS + 1)]
 
     def rebuild(stored: DataFrame) -> DataFrame:
-        return combine(stored.where(F.col(partition).isin(touched)).unionByName(changes)).hint("rebalance", partition)
+        if len(named) <= _NAMED_PARTITIONS:
+            affected = stored.where(F.col(partition).isin(named))
+        else:
+            affected = stored.join(touched, partition, "left_semi")
+        return combine(affected.unionByName(changes)).hint("rebalance", partition)
 
-    if touched:
-        lake.replace_partitions(table, rebuild, version=f"batch-{batch_id}")
+    if named:
+        lake.replace_partitions(table, rebuild, version=f"{stream}/batch-{batch_id}")
+
+
+def _progress_folder(lake: Lake, table: Table) -> str:
+    return f"{lake.root}/progress/{table.full_name}"

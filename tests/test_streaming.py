@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from munipanel import Lake
 from munipanel.definitions import definition
 from munipanel.sources.raw import stream_raw
+from munipanel.streaming import sinks
 from munipanel.streaming.accesses import ACCESS_TOTALS, start_access_totals
 from munipanel.streaming.exams import read_live_exams, start_exam_cleaning
 from munipanel.streaming.forecasts import read_latest_forecasts, start_latest_forecasts
@@ -71,3 +72,11 @@ def test_access_state_is_kept_on_disk_without_changing_the_session(spark, lake,
     assert state["numShufflePartitions"] == 3
     assert any(metric.startswith("rocksdb") for metric in state["customMetrics"])
     assert spark.conf.getAll == settings
+
+
+def test_a_stream_that_lost_its_checkpoint_is_refused(lake, landing, messy_dir, monkeypatch):
+    first = shuffled_thirds(messy_dir, "forecast_responses")[0]
+    land_and_drain(start_latest_forecasts, lake, landing, "forecast_responses", first)
+    monkeypatch.setattr(sinks, "_progress_folder", lambda *_: f"{lake.root}/new_progress")
+    with pytest.raises(StreamingQueryException, match="fed by another stream"):
+        land_and_drain(start_latest_forecasts, lake, landing, "forecast_responses")
