@@ -18,11 +18,6 @@ def double_literal(value: float) -> str:
     return f"double('{float(value)!r}')"
 
 
-def text_literal(value: str) -> str:
-    """SQL for exactly this text. Anything but plain words goes in as bytes, so no value can be taken for SQL."""
-    return f"'{value}'" if value.replace(" ", "").isalnum() else f"string(X'{value.encode().hex()}')"
-
-
 def named(columns: Mapping[str, Column]) -> list[Column]:
     """The columns of a mapping, each under its key."""
     return [column.alias(name) for name, column in columns.items()]

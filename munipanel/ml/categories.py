@@ -3,24 +3,23 @@
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import accumulate
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import ElementwiseProduct, OneHotEncoder, SQLTransformer, VectorAssembler
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.feature import ElementwiseProduct, OneHotEncoder, VectorAssembler
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from munipanel.functions.expressions import double_literal, quoted, text_literal
+from munipanel.functions.expressions import double_literal, quoted
 from munipanel.ml import FEATURES
 from munipanel.operators.joins import lookup_join, row_bytes
 from munipanel.operators.profiling import count_categories
 from munipanel.operators.ranking import with_place
 from munipanel.scratch import checkpointed
+from munipanel.sources.lake import Lake, Table
 from munipanel.summaries import collect_summary
 
-# A model has weights for every slot, so one with more categories than this is refused.
-MAX_MODEL_CATEGORIES = 100_000
-
 _NO_VALUES = Row(size=0, n_rows=0, n_null=0, n_bytes=0)
 
 
@@ -39,6 +38,11 @@ class CategoryIndex:
         """Count all columns in one scan. A row may stand for `weight` rows."""
         order = [F.isnull("category"), F.desc("n"), "category"]
         entries = checkpointed(with_place(count_categories(rows, columns, weight), order, by=["column_name"]))
+        return cls.of(entries, columns)
+
+    @classmethod
+    def of(cls, entries: DataFrame, columns: Sequence[str]) -> "CategoryIndex":
+        """The index with these stored entries. Null has an entry too, but only for its count."""
         summary = entries.groupBy("column_name").agg(
             F.count("category").alias("size"),
             F.sum("n").alias("n_rows"),
@@ -46,11 +50,11 @@ class CategoryIndex:
             F.sum(row_bytes(entries)).alias("n_bytes"),
         )
         found = {total.column_name: total for total in collect_summary(summary)}
-        return cls(entries.where("category IS NOT NULL"), {name: found.get(name, _NO_VALUES) for name in columns})
+        return cls(entries, {name: found.get(name, _NO_VALUES) for name in columns})
 
     def look_up(self, rows: DataFrame, column: str, figures: Mapping[str, str]) -> DataFrame:
         """Add named figures, given as SQL of a value's `place` and count `n`; null for null and unseen values."""
-        lookup = self.entries.where(F.col("column_name") == column).selectExpr(
+        lookup = self.entries.where((F.col("column_name") == column) & F.col("category").isNotNull()).selectExpr(
             f"category AS {quoted(column)}", *(f"{sql} AS {quoted(name)}" for name, sql in figures.items())
         )
         return lookup_join(rows, lookup, [column], self.totals[column].n_bytes)
@@ -61,6 +65,39 @@ class CategoryIndex:
         return self.look_up(rows, column, {index: "place - 1"}).fillna({index: self.totals[column].size})
 
 
+@dataclass(frozen=True)
+class IndexedPipeline:
+    """Stock pipeline stages behind the join that numbers their categories."""
+
+    index: CategoryIndex
+    categories: Sequence[str]
+    stages: Sequence[Transformer]
+
+    @classmethod
+    def load(cls, lake: Lake, name: str) -> "IndexedPipeline":
+        """A saved pipeline with its index."""
+        stages = lake.load_model(name).stages
+        categories = [column.removesuffix("_idx") for column in stages[0].getInputCols()]
+        return cls(CategoryIndex.of(lake.read(_index_table(name)), categories), categories, stages)
+
+    def save(self, lake: Lake, name: str) -> None:
+        """Save the stages, and the index as a table in their folder, so that a new model never meets an old index."""
+        lake.save_model(name, PipelineModel(list(self.stages)))
+        lake.write(_index_table(name), self.index.entries)
+
+    def then(self, model: Transformer) -> "IndexedPipeline":
+        """This preparation followed by a model that was fitted on its output."""
+        return IndexedPipeline(self.index, self.categories, [*self.stages, model])
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Number the categories of the rows, and pass them through the stages."""
+        return PipelineModel(list(self.stages)).transform(reduce(self.index.attach, self.categories, rows))
+
+
+def _index_table(model: str) -> Table:
+    return Table("models", f"{model}/categories")
+
+
 @dataclass(frozen=True)
 class SlotEncoder:
     """A sparse encoding: per category one slot for each value and one for null or unseen, then one per 0/1 flag.
@@ -103,31 +140,29 @@ class SlotEncoder:
             f"concat({', '.join(scales)}) AS slot_values",
         )
 
-    def preparation(self) -> PipelineModel:
-        """The same encoding as stock pipeline stages that yield `features`, to be saved with a model."""
-        entries = sorted(collect_summary(self.index.entries, MAX_MODEL_CATEGORIES), key=lambda entry: entry.place)
-        numbering, last_index, counts = [], {}, []
+    def preparation(self) -> IndexedPipeline:
+        """The same encoding as a `features` vector, to be saved with a model.
+
+        The values stay in their table, however many there are. Like the model's weights, the scales are one
+        number per slot.
+        """
+        known = self.index.entries.where("category IS NOT NULL").select("column_name", "place", "n").toArrow()
+        uses = known.sort_by("place").to_pandas()
+        counts = []
         for column in self.categories:
-            own = [entry for entry in entries if entry.column_name == column]
-            position = f"array_position(array({', '.join(text_literal(e.category) for e in own)}), {quoted(column)})"
-            numbering.append(f"coalesce(nullif({position}, 0) - 1, {len(own)}) AS {quoted(column + '_idx')}")
-            last_index[f"{column}_idx"] = F.lit(len(own))
-            counts += [*(entry.n for entry in own), self.index.totals[column].n_null]
-        counts += map(self._times_set, self.flags)
+            counts += [*uses.n[uses.column_name == column].tolist(), self.index.totals[column].n_null]
+        scales = [self._scale(count) for count in (*counts, *map(self._times_set, self.flags))]
 
-        vectors = [f"{column}_hot" for column in self.categories]
         # The encoder only has to learn the last index of each column, which one row tells it.
+        last_index = {f"{column}_idx": F.lit(self.index.totals[column].size) for column in self.categories}
+        vectors = [f"{column}_hot" for column in self.categories]
         one_hot = OneHotEncoder(inputCols=list(last_index), outputCols=vectors, dropLast=False)
-        widest_row = self.index.entries.sparkSession.range(0, 1, 1, 1).withColumns(last_index)
-        scales = [self._scale(count) for count in counts]
-        return PipelineModel(
-            [
-                SQLTransformer(statement=f"SELECT *, {', '.join(numbering)} FROM __THIS__"),
-                one_hot.fit(widest_row),
-                VectorAssembler(inputCols=[*vectors, *self.flags], outputCol="unscaled"),
-                ElementwiseProduct(scalingVec=scales, inputCol="unscaled", outputCol=FEATURES),
-            ]
-        )
+        stages = [
+            one_hot.fit(self.index.entries.sparkSession.range(0, 1, 1, 1).withColumns(last_index)),
+            VectorAssembler(inputCols=[*vectors, *self.flags], outputCol="unscaled"),
+            ElementwiseProduct(scalingVec=scales, inputCol="unscaled", outputCol=FEATURES),
+        ]
+        return IndexedPipeline(self.index, self.categories, stages)
 
     @property
     def _n_rows(self) -> int:

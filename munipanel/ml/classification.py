@@ -1,5 +1,6 @@
 """Binary classifiers on `features` and a 0/1 `label`."""
 
+from pyspark.ml import Model
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
     DecisionTreeClassifier,
@@ -7,9 +8,10 @@ from pyspark.ml.classification import (
     LogisticRegressionModel,
 )
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from munipanel.ml import LABEL, SEED
+from munipanel.scratch import scratch_folder
 
 
 def fit_tree_classifier(train: DataFrame, max_depth: int) -> DecisionTreeClassificationModel:
@@ -24,10 +26,17 @@ def fit_logistic(
 ) -> LogisticRegressionModel:
     """A logistic regression with an intercept."""
     estimator = LogisticRegression(maxIter=max_iterations, regParam=reg_param, family="binomial")
-    model = (estimator.setWeightCol(weight) if weight else estimator).fit(train)
-    # The training summary holds the session, which Spark 4.1 cannot send to tasks once it has observed metrics.
-    model._java_obj.setSummary(train.sparkSession._jvm.scala.Option.empty())
-    return model
+    return without_summary(train.sparkSession, (estimator.setWeightCol(weight) if weight else estimator).fit(train))
+
+
+def without_summary(spark: SparkSession, model: Model) -> Model:
+    """The model as saved and loaded again, which leaves its training summary behind.
+
+    The summary holds the session, which Spark 4.1 cannot send to tasks once it has observed metrics.
+    """
+    folder = scratch_folder(spark)
+    model.save(folder)
+    return type(model).load(folder)
 
 
 def class_probability(label: int) -> Column:

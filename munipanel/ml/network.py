@@ -1,42 +1,22 @@
-"""Training a multilayer perceptron on counted examples.
+"""Spark ML's multilayer perceptron, trained on examples that come counted."""
 
-With categorical inputs, billions of rows share a few million distinct feature vectors. The cross-entropy of
-all rows equals that of the distinct vectors weighted by their class counts, so after one aggregation the cost
-of an iteration no longer depends on the number of rows. Spark ML's perceptron takes no weights. The weighted
-gradient is therefore summed here, in Spark tasks over cached blocks of examples, and the result is handed to
-Spark ML as an ordinary model that saves, loads and scores like any other.
-"""
+from collections.abc import Sequence
+from itertools import pairwise
 
-import sys
-from collections import deque
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import chain, islice, pairwise
-
-import numpy as np
-from pyspark import StorageLevel, cloudpickle
-from pyspark.ml.classification import MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.classification import MultilayerPerceptronClassifier
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from munipanel.ml import FEATURES, LABEL, SEED
+from munipanel.ml.classification import without_summary
+from munipanel.ml.numeric_features import stable_layout
 
 CLASS_COUNTS = "class_counts"
+BLOCK_SIZE = 128
 
-_BLOCK_CELLS = 100_000
-_CURVATURE_MEMORY = 10
-_SUFFICIENT_DECREASE = 1e-4
-_TOLERANCE = 1e-8
-# Merging gradients in a tree costs a shuffle, which only pays above this many partitions.
-_FLAT_MERGE_PARTITIONS = 64
-
-# Tasks carry this module's code with them, so executors do not need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# The non-zero cells of a feature matrix as flat positions and values, and the class counts of its rows.
-Block = tuple[np.ndarray, np.ndarray, np.ndarray]
-Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
+_ROWS_PER_BUNDLE = 1000
 
 
 def parameter_count(layers: Sequence[int]) -> int:
@@ -44,115 +24,22 @@ def parameter_count(layers: Sequence[int]) -> int:
     return sum((inputs + 1) * outputs for inputs, outputs in pairwise(layers))
 
 
-def fit_network(
-    examples: DataFrame, layers: Sequence[int], max_iterations: int
-) -> MultilayerPerceptronClassificationModel:
-    """Fit sigmoid hidden layers and a softmax output to rows of `features` and `class_counts`, by L-BFGS."""
-    vector = F.unwrap_udt(FEATURES)
-    slots = F.coalesce(vector["indices"], F.sequence(F.lit(0), F.lit(layers[0] - 1)))
-    arrays = examples.select(slots, vector["values"], CLASS_COUNTS)
-    blocks = arrays.rdd.mapPartitions(lambda rows: _to_blocks(rows, layers[0])).persist(StorageLevel.MEMORY_AND_DISK)
-    depth = 1 if blocks.getNumPartitions() <= _FLAT_MERGE_PARTITIONS else 2
-
-    def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        total = blocks.treeAggregate(
-            np.zeros(2 + weights.size), lambda sums, block: sums + block_sums(block, weights, layers), np.add, depth
-        )
-        n_rows = max(total[0], 1.0)
-        return total[1] / n_rows, total[2:] / n_rows
-
-    try:
-        weights = minimise(objective, initial_weights(layers), max_iterations)
-    finally:
-        blocks.unpersist()
-    return as_spark_model(examples.sparkSession, layers, weights)
-
-
-def initial_weights(layers: Sequence[int]) -> np.ndarray:
-    """Seeded uniform weights, scaled to each layer's size as Glorot and Bengio (2010) propose."""
-    random = np.random.default_rng(SEED)
-    return np.concatenate(
-        [random.uniform(-1, 1, parameter_count(pair)) * np.sqrt(6 / sum(pair)) for pair in pairwise(layers)]
-    )
-
-
-def as_spark_model(
-    spark: SparkSession, layers: Sequence[int], weights: np.ndarray
-) -> MultilayerPerceptronClassificationModel:
-    """A Spark ML perceptron with these weights: a fit of no iterations keeps the weights it starts from."""
-    zeros = array_to_vector(F.array_repeat(F.lit(0.0), layers[0]))
-    placeholder = spark.range(0, 1, 1, 1).select(zeros.alias(FEATURES), F.lit(0.0).alias(LABEL))
-    estimator = MultilayerPerceptronClassifier(layers=list(layers), maxIter=0, initialWeights=Vectors.dense(weights))
-    return estimator.fit(placeholder)
-
+def single_examples(counted: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
+    """All `n_rows` rows of `features` and `label` that the `class_counts` stand for, in an order fixed by the keys.
 
-def minimise(objective: Objective, point: np.ndarray, max_iterations: int) -> np.ndarray:
-    """L-BFGS with a backtracking line search (Nocedal and Wright, Numerical Optimization, chapter 7)."""
-    value, gradient = objective(point)
-    history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_CURVATURE_MEMORY)
-    for _ in range(max_iterations):
-        step = -_newton_step(gradient, history)
-        while (promised := gradient @ step) < -_TOLERANCE:
-            next_value, next_gradient = objective(point + step)
-            if next_value <= value + _SUFFICIENT_DECREASE * promised:
-                break
-            step /= 2
-        else:
-            return point
-        change = next_gradient - gradient
-        if step @ change > 0:
-            history.append((step, change))
-        point, value, gradient = point + step, next_value, next_gradient
-    return point
-
-
-def _newton_step(gradient: np.ndarray, history: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-    """The gradient times the inverse curvature that the recent steps and gradient changes imply."""
-    if not history:
-        return gradient / max(1.0, np.linalg.norm(gradient))
-    direction, shares = gradient.copy(), []
-    for step, change in reversed(history):
-        shares.append(step @ direction / (step @ change))
-        direction -= shares[-1] * change
-    step, change = history[-1]
-    direction *= step @ change / (change @ change)
-    for (step, change), share in zip(history, reversed(shares)):
-        direction += (share - change @ direction / (step @ change)) * step
-    return direction
-
-
-def _to_blocks(rows: Iterable[Row], n_inputs: int) -> Iterator[Block]:
-    rows = iter(rows)
-    while batch := list(islice(rows, max(1, _BLOCK_CELLS // n_inputs))):
-        slots, values, counts = zip(*batch)
-        row_starts = np.repeat(np.arange(len(batch)) * n_inputs, list(map(len, slots)))
-        positions = (row_starts + np.fromiter(chain(*slots), int)).astype(np.int32)
-        yield positions, np.fromiter(chain(*values), np.float32), np.array(counts, dtype=float)
-
-
-def block_sums(block: Block, weights: np.ndarray, layers: Sequence[int]) -> np.ndarray:
-    """The rows a block stands for, their summed cross-entropy, and its gradient, as one vector.
-
-    The wide layers run in the precision of the block's values; the loss and all sums across blocks are doubles.
+    The perceptron takes no weights. Rows travel in bundles and are spelled out after the shuffle, so even a
+    feature vector that most rows share is spread evenly.
     """
-    positions, values, counts = block
-    weights = weights.astype(values.dtype)
-    # Spark ML keeps each layer as one row of weights per input, followed by a row of biases.
-    ends = np.cumsum([parameter_count(pair) for pair in pairwise(layers)])
-    matrices = [part.reshape(-1, outputs) for part, outputs in zip(np.split(weights, ends), layers[1:])]
-
-    activations = [np.zeros((len(counts), layers[0]), values.dtype)]
-    activations[0].put(positions, values)
-    for matrix in matrices[:-1]:
-        activations.append(0.5 + 0.5 * np.tanh(0.5 * (activations[-1] @ matrix[:-1] + matrix[-1])))
-    logits = (activations[-1] @ matrices[-1][:-1] + matrices[-1][-1]).astype(float)
-    log_probabilities = logits - np.logaddexp.reduce(logits, axis=1, keepdims=True)
-
-    error = (np.exp(log_probabilities) * counts.sum(axis=1, keepdims=True) - counts).astype(values.dtype)
-    gradient = []
-    for layer in reversed(range(len(matrices))):
-        inputs = activations[layer]
-        gradient[:0] = [(inputs.T @ error).ravel(), error.sum(axis=0)]
-        if layer:
-            error = error @ matrices[layer][:-1].T * inputs * (1 - inputs)
-    return np.concatenate([[counts.sum(), -np.sum(counts * log_probabilities)], *gradient])
+    by_label = counted.select(*keys, FEATURES, F.posexplode(CLASS_COUNTS).alias(LABEL, "n")).where("n > 0")
+    bundles = by_label.withColumn("left", F.expr(f"explode(sequence(n, 1, -{_ROWS_PER_BUNDLE}))"))
+    copies = F.expr(f"explode(array_repeat({LABEL}, int(least(left, {_ROWS_PER_BUNDLE}))))")
+    return stable_layout(bundles, [*keys, LABEL, "left"], n_rows).select(FEATURES, copies.alias(LABEL))
+
+
+def fit_network(train: DataFrame, layers: Sequence[int], max_iterations: int) -> Transformer:
+    """Sigmoid hidden layers and a softmax output. Without training rows, all classes are equally likely."""
+    if train.isEmpty():
+        even = SQLTransformer(statement=f"SELECT *, 1D / {layers[-1]} AS even_share, 0D AS prediction FROM __THIS__")
+        return PipelineModel([even, VectorAssembler(inputCols=["even_share"] * layers[-1], outputCol="probability")])
+    network = MultilayerPerceptronClassifier(layers=layers, maxIter=max_iterations, blockSize=BLOCK_SIZE, seed=SEED)
+    return without_summary(train.sparkSession, network.fit(train))

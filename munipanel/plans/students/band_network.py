@@ -1,16 +1,15 @@
 """A neural network that predicts a student's score band from school and household traits."""
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from munipanel.functions.aggregates import sum_if
 from munipanel.functions.hashing import TEST, TRAIN
 from munipanel.ml import FEATURES, SPLIT
+from munipanel.ml.categories import IndexedPipeline
 from munipanel.ml.classification import class_probability
 from munipanel.ml.metrics import classification_report
-from munipanel.ml.network import CLASS_COUNTS, fit_network, parameter_count
-from munipanel.ml.numeric_features import stable_layout
+from munipanel.ml.network import CLASS_COUNTS, fit_network, parameter_count, single_examples
 from munipanel.ml.selection import find_trial, mark_best
 from munipanel.operators.comparisons import OVERALL
 from munipanel.operators.filters import keep_rejected
@@ -18,8 +17,8 @@ from munipanel.plans.silver.exams import clean_exams, exam_rules, load_exams, ty
 from munipanel.plans.students.features import (
     BAND,
     CATEGORIES,
-    INPUTS,
     LABELS,
+    PROFILE_KEY,
     STUDENT,
     count_profiles,
     fit_encoder,
@@ -28,6 +27,7 @@ from munipanel.plans.students.features import (
     student_split,
     with_profile_scores,
 )
+from munipanel.scratch import checkpointed
 from munipanel.session import map_concurrently, run_concurrently
 from munipanel.sources.lake import Lake
 from munipanel.sources.raw import read_raw
@@ -48,23 +48,23 @@ def band_report(predicted_profiles: DataFrame) -> DataFrame:
     """Per split, the confusion matrix and class measures of the students behind profiles with a `predicted` band."""
     bands = F.explode(F.map_from_arrays(F.lit(LABELS), CLASS_COUNTS)).alias(BAND, "students")
     outcomes = predicted_profiles.select(SPLIT, "predicted", bands)
-    return classification_report(outcomes, BAND, "predicted", LABELS, by=[SPLIT], weight="students")
+    nobody = summary_table(outcomes.sparkSession, [{SPLIT: TRAIN}, {SPLIT: TEST}], f"{SPLIT} string")
+    both_splits = outcomes.unionByName(nobody, allowMissingColumns=True)
+    return classification_report(both_splits, BAND, "predicted", LABELS, by=[SPLIT], weight="students")
 
 
 def sweep_architectures(sample: DataFrame) -> list[dict]:
     """Fit each network shape on the profiles of the tuning sample, and choose the best held-out F1."""
     encoder = fit_encoder(sample)
-    n_profiles, n_train, n_test = sample.agg(
-        F.count("*"), *(sum_if(F.col(SPLIT) == split, "n") for split in (TRAIN, TEST))
-    ).first()
-    encoded = encoder.preparation().transform(sample).select(*INPUTS, SPLIT, FEATURES, CLASS_COUNTS)
-    examples = stable_layout(encoded, [*INPUTS, SPLIT], n_profiles)
+    n_train, n_test = sample.agg(*(sum_if(F.col(SPLIT) == split, "n") for split in (TRAIN, TEST))).first()
+    examples = checkpointed(encoder.preparation().transform(sample).select(*PROFILE_KEY, FEATURES, CLASS_COUNTS))
+    train = single_examples(examples.where(F.col(SPLIT) == TRAIN), PROFILE_KEY, n_train)
 
     def trial(hidden: tuple[int, ...]) -> dict:
         layers = [encoder.n_slots, *hidden, len(LABELS)]
-        network = fit_network(examples.where(F.col(SPLIT) == TRAIN), layers, SWEEP_ITERATIONS)
+        network = fit_network(train, layers, SWEEP_ITERATIONS)
         held_out = network.transform(examples.where(F.col(SPLIT) == TEST)).withColumn("predicted", predicted_band())
-        overall = band_report(held_out).where(F.col("class") == OVERALL).first()
+        overall = band_report(held_out).where((F.col("class") == OVERALL) & (F.col("n") > 0)).first()
         return {
             "hidden": hidden,
             "hidden_layers": "-".join(map(str, hidden)),
@@ -79,7 +79,7 @@ def sweep_architectures(sample: DataFrame) -> list[dict]:
     return mark_best(map_concurrently(sample.sparkSession, trial, HIDDEN_LAYERS), "f1", "chosen", decimals=4)
 
 
-def train_band_network(lake: Lake, profiles: DataFrame) -> PipelineModel:
+def train_band_network(lake: Lake, profiles: DataFrame) -> IndexedPipeline:
     """Choose the layers on the tuning sample, refit on all training students, and save encoding and network."""
     trials, encoder = run_concurrently(
         lake.spark, lambda: sweep_architectures(profiles.where("in_sample")), lambda: fit_encoder(profiles)
@@ -91,17 +91,25 @@ def train_band_network(lake: Lake, profiles: DataFrame) -> PipelineModel:
 
     preparation = encoder.preparation()
     layers = [encoder.n_slots, *find_trial(trials, chosen=True)["hidden"], len(LABELS)]
-    network = fit_network(preparation.transform(profiles.where(F.col(SPLIT) == TRAIN)), layers, FINAL_ITERATIONS)
-    pipeline = PipelineModel([*preparation.stages, network])
-    lake.save_model(NETWORK_MODEL, pipeline)
+    counted = profiles.where(F.col(SPLIT) == TRAIN)
+    train = single_examples(preparation.transform(counted), PROFILE_KEY, counted.agg(F.sum("n")).first()[0] or 0)
+    pipeline = preparation.then(fit_network(train, layers, FINAL_ITERATIONS))
+    pipeline.save(lake, NETWORK_MODEL)
     return pipeline
 
 
-def predict_bands(lake: Lake, exams: DataFrame) -> DataFrame:
-    """Train and save the network, report how it does on both splits, and return its band for every exam."""
+def evaluate_band_network(lake: Lake, exams: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Train and save the network. Return its band for each profile, and the report on both splits, which is stored."""
     profiles = count_profiles(exams)
     scores = score_profiles(train_band_network(lake, profiles), profiles, {"predicted": predicted_band()})
-    lake.report("student_band_report", band_report(with_profile_scores(profiles, scores)))
+    report = band_report(with_profile_scores(profiles, scores))
+    lake.report("student_band_report", report)
+    return scores, report
+
+
+def predict_bands(lake: Lake, exams: DataFrame) -> DataFrame:
+    """Train, save and evaluate the network, and return its band for every exam."""
+    scores, _ = evaluate_band_network(lake, exams)
     return with_profile_scores(exams, scores).select(STUDENT, student_split(), BAND, "predicted")
 
 
@@ -110,7 +118,7 @@ def predict_pending(lake: Lake, raw_exams: DataFrame) -> DataFrame:
     pending = keep_rejected(type_exams(raw_exams), exam_rules())
     outputs = {"predicted": predicted_band()}
     outputs |= {f"p_{band.lower()}": class_probability(label) for label, band in enumerate(LABELS)}
-    scores = score_profiles(lake.load_model(NETWORK_MODEL), pending, outputs)
+    scores = score_profiles(IndexedPipeline.load(lake, NETWORK_MODEL), pending, outputs)
     return with_profile_scores(pending, scores).select(STUDENT, *outputs)
 
 
@@ -129,6 +137,12 @@ def student_band_network(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict_bands(Lake.scratch(spark), load_exams(spark, data_dir))
 
 
+def student_band_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The network's confusion matrix on both splits, with precision, recall and F1 per band and overall."""
+    _, report = evaluate_band_network(Lake.scratch(spark), load_exams(spark, data_dir))
+    return report.withColumnRenamed("class", "band")
+
+
 def score_pending_students(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the network, then score the registered students who have no result yet from the saved copy."""
     lake, raw = Lake.scratch(spark), read_raw(spark, data_dir, "exam_results")

@@ -1,11 +1,11 @@
 """Flagging students at risk of the low band before they sit the exam."""
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from munipanel.functions.hashing import TRAIN
 from munipanel.ml import FEATURES, LABEL, SPLIT
+from munipanel.ml.categories import IndexedPipeline
 from munipanel.ml.classification import class_probability, fit_logistic
 from munipanel.ml.network import CLASS_COUNTS
 from munipanel.plans.silver.exams import LOW, load_exams
@@ -27,7 +27,7 @@ ITERATIONS = 30
 PENALTY = 0.001
 
 
-def fit_risk_model(profiles: DataFrame) -> PipelineModel | None:
+def fit_risk_model(profiles: DataFrame) -> IndexedPipeline | None:
     """A logistic model in which low scorers weigh as much as all others together; None without training students.
 
     The low band is rare, so a model fitted on plain counts would hardly ever predict it.
@@ -42,7 +42,7 @@ def fit_risk_model(profiles: DataFrame) -> PipelineModel | None:
     preparation = fit_encoder(profiles).preparation()
     examples = preparation.transform(train).select(FEATURES, F.posexplode(F.array(*weights)).alias(LABEL, "weight"))
     model = fit_logistic(checkpointed(examples.where("weight > 0")), ITERATIONS, PENALTY, weight="weight")
-    return PipelineModel([*preparation.stages, model])
+    return preparation.then(model)
 
 
 def flag_students(exams: DataFrame) -> DataFrame:

@@ -1,19 +1,18 @@
 """What is known about a student before the exam.
 
-All inputs are categories, so students fall into far fewer profiles than there are students. The models are
-fitted on counted profiles and score each profile once; both give what the single rows would.
+All inputs are categories, so students fall into far fewer profiles than there are students. Each profile is
+encoded and scored once, which gives what the single rows would.
 """
 
 from collections.abc import Mapping
 
-from pyspark.ml import Transformer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from munipanel.functions.expressions import named
 from munipanel.functions.hashing import fingerprint, hash_split, in_sample
 from munipanel.ml import LABEL, SEED, SPLIT
-from munipanel.ml.categories import SlotEncoder
+from munipanel.ml.categories import IndexedPipeline, SlotEncoder
 from munipanel.ml.network import CLASS_COUNTS
 from munipanel.ml.numeric_features import stable_layout
 from munipanel.operators.joins import lookup_join
@@ -38,6 +37,7 @@ CATEGORIES = (
     "cod_depto",
 )
 INPUTS = (*CATEGORIES, *HOME_FLAGS)
+PROFILE_KEY = (*INPUTS, SPLIT, "in_sample")
 TRAIN_PERCENT = 80
 SAMPLE_PERCENT = 10
 
@@ -57,7 +57,7 @@ def count_profiles(exams: DataFrame) -> DataFrame:
     class_counts = F.array(*(F.count_if(F.col(BAND) == band) for band in LABELS))
     profiles = exams.groupBy(*INPUTS, student_split(), in_tuning_sample().alias("in_sample"))
     counted = checkpointed(profiles.agg(F.count("*").alias("n"), class_counts.alias(CLASS_COUNTS)))
-    return stable_layout(counted, [*INPUTS, SPLIT, "in_sample"], counted.count())
+    return stable_layout(counted, PROFILE_KEY, counted.count())
 
 
 def fit_encoder(profiles: DataFrame) -> SlotEncoder:
@@ -65,7 +65,7 @@ def fit_encoder(profiles: DataFrame) -> SlotEncoder:
     return SlotEncoder.fit(profiles, CATEGORIES, HOME_FLAGS, weight="n")
 
 
-def score_profiles(model: Transformer, rows: DataFrame, outputs: Mapping[str, Column]) -> DataFrame:
+def score_profiles(model: IndexedPipeline, rows: DataFrame, outputs: Mapping[str, Column]) -> DataFrame:
     """The `outputs` of a pipeline for each distinct profile among the rows."""
     scored = model.transform(rows.select(*INPUTS).distinct())
     return checkpointed(scored.select(fingerprint(INPUTS).alias("profile"), *named(outputs)))

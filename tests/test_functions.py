@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from munipanel.functions.aggregates import distinct_keys, pearson, share, steady_mean, steady_variance, sum_if
-from munipanel.functions.expressions import double_literal, text_literal
+from munipanel.functions.expressions import double_literal
 from munipanel.functions.hashing import fingerprint, hash_split, in_sample
 from munipanel.functions.numeric import band, finite_or_null, round_half_up, safe_ratio, sum_index
 from munipanel.functions.parsing import (
@@ -113,9 +113,5 @@ def test_fingerprints_tell_shifted_values_and_nulls_apart(spark):
 
 
 def test_literals_survive_the_sql_parser(spark):
-    texts = ["", "Ñandú 2", "it's", "back\\slash", "${spark.master}", "__THIS__", "line\nbreak"]
     numbers = [0.1, -1e-300, 1e22, math.inf]
-    assert list(spark.range(1).selectExpr(*map(text_literal, texts), *map(double_literal, numbers)).first()) == [
-        *texts,
-        *numbers,
-    ]
+    assert list(spark.range(1).selectExpr(*map(double_literal, numbers)).first()) == numbers

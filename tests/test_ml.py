@@ -1,21 +1,20 @@
-"""Metrics, encodings and the network trainer, against brute force and against Spark ML itself."""
+"""Metrics, encodings and the network, against brute force and against Spark ML itself."""
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from munipanel.ml import network
-from munipanel.ml.categories import SlotEncoder
+from munipanel.ml.categories import IndexedPipeline, SlotEncoder
+from munipanel.ml.classification import fit_logistic
 from munipanel.ml.clustering import cluster_scores, overall_scores
 from munipanel.ml.metrics import classification_report, ranking_areas, regression_scores
 from munipanel.ml.selection import mark_best
 from munipanel.operators import joins
 from tests import brute_force
-from tests.support import assert_rows, table
+from tests.support import assert_rows, physical_plan, table
 
 
 def test_regression_scores_equal_the_evaluator(spark):
@@ -101,35 +100,32 @@ def test_slots_by_join_and_by_pipeline_agree(spark, monkeypatch, fits_in_memory)
         assert row.features.toArray() == pytest.approx(scales * np.isin(range(6), row.slots))
 
 
-def test_minimiser_finds_the_bottom_of_a_curved_valley():
-    def rosenbrock(point):
-        x, y = point
-        return (1 - x) ** 2 + 100 * (y - x * x) ** 2, np.array([2 * (x - 1) - 400 * x * (y - x * x), 200 * (y - x * x)])
+def test_any_number_of_categories_is_scored_through_a_saved_preparation(spark, lake):
+    rows = spark.range(100_001).selectExpr("format_string('kind%06d', id) AS kind", "int(id % 2) flag", "id % 2 label")
+    preparation = SlotEncoder.fit(rows, ["kind"], ["flag"]).preparation()
+    model = fit_logistic(preparation.transform(rows.where("kind < 'kind000100'").coalesce(1)), 2, 0.1)
+    preparation.then(model).save(lake, "wide")
+    asked = table(spark, "kind string, flag int", [("kind100000", 1), ("unseen", 0)])
+    scored = IndexedPipeline.load(lake, "wide").transform(asked).select("features", "prediction")
+    assert "kind099999" not in physical_plan(scored)
+    found = sorted((np.flatnonzero(row.features.toArray()).tolist(), row.prediction) for row in scored.collect())
+    assert found == [([], 0.0), ([100_000, 100_002], 1.0)]
 
-    assert network.minimise(rosenbrock, np.array([-1.2, 1.0]), 200) == pytest.approx([1, 1], abs=1e-3)
 
-
-def test_counted_examples_have_the_loss_and_gradient_of_their_rows(spark):
-    layers = [3, 4, 3, 2]
-    features = np.array([[1.0, 0, 2], [0, 3, 0], [0.5, 0.5, 0]])
-    counts = np.array([[3.0, 1], [0, 2], [5, 4]])
-    block = (np.flatnonzero(features), features[features != 0], counts)
-    weights = network.initial_weights(layers)
-    n_rows, loss, *gradient = network.block_sums(block, weights, layers)
-
-    single = [(features[row].tolist(), label) for (row, label), n in np.ndenumerate(counts) for _ in range(int(n))]
-    rows = table(spark, "x array<double>, label double", single).withColumn("features", array_to_vector("x"))
-    stock = MultilayerPerceptronClassifier(layers=layers, maxIter=0, initialWeights=Vectors.dense(weights))
-    assert loss / n_rows == pytest.approx(stock.fit(rows.coalesce(1)).summary().objectiveHistory[0])
-
-    nudged = [network.block_sums(block, weights + step, layers)[1] for step in 1e-6 * np.eye(len(weights))]
-    assert gradient == pytest.approx((np.array(nudged) - loss) / 1e-6, abs=1e-4)
+def test_counted_examples_are_spelled_out_in_full(spark):
+    counted = table(spark, "x array<double>, class_counts array<bigint>", [([1.0], [2500, 0]), ([2.0], [1000, 1])])
+    rows = network.single_examples(counted.withColumn("features", array_to_vector("x")), ["x"], 3501)
+    found = rows.groupBy(vector_to_array("features")[0], "label").count()
+    assert_rows(found, [(1.0, 0, 2500), (2.0, 0, 1000), (2.0, 1, 1)])
 
 
 def test_the_network_learns_class_shares_that_no_line_separates(spark):
     examples = [([0.0, 0.0], [90, 10]), ([0.0, 3.0], [2, 8]), ([3.0, 0.0], [10, 40]), ([3.0, 3.0], [14, 6])]
     rows = table(spark, "x array<double>, class_counts array<bigint>", examples).repartition(2)
-    rows = rows.withColumn("features", array_to_vector("x"))
-    scored = network.fit_network(rows, [2, 8, 2], 80).transform(rows)
+    # Spark ML weighs every block of rows alike, so the shares are exact only for whole blocks.
+    in_blocks = F.transform("class_counts", lambda n: n * 32)
+    rows = rows.withColumns({"features": array_to_vector("x"), "class_counts": in_blocks})
+    train = network.single_examples(rows, ["x"], 45 * network.BLOCK_SIZE)
+    scored = network.fit_network(train, [2, 8, 2], 80).transform(rows)
     for row in scored.select("class_counts", vector_to_array("probability").alias("found")).collect():
         assert row.found == pytest.approx(np.divide(row.class_counts, sum(row.class_counts)), abs=0.01)

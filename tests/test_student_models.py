@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from munipanel import Lake
 from munipanel.plans.silver.exams import clean_exams, load_exams
 from munipanel.plans.students import band_network, early_warning, separation
-from munipanel.plans.students.features import count_profiles, student_split
+from munipanel.plans.students.features import count_profiles, in_tuning_sample, student_split
 from munipanel.sources.raw import SUBJECTS, read_raw
 from tests import brute_force
 from tests.support import assert_rows, raw_table, rows_of, sample_dir
@@ -69,7 +69,37 @@ def test_the_saved_network_gives_the_same_band_once_scores_are_withheld(raw, tra
     assert (np.array(["ALTO", "BAJO", "MEDIO"])[chances.argmax(axis=1)] == pending.predicted).all()
     before, after = (Counter(zip(rows.estu_consecutivo, rows.predicted)) for rows in (predictions, pending))
     assert before <= after
-    assert band_network.predict_pending(lake, raw).count() == raw.count() - len(predictions)
+
+
+def test_pending_students_get_the_bands_in_about_their_true_shares(raw, trained):
+    lake, predictions = trained
+    pending = band_network.predict_pending(lake, raw).toPandas()
+    shares = predictions.rango_punt_global.value_counts(normalize=True).sort_index().values
+    assert len(pending) == raw.count() - len(predictions)
+    assert pending[["p_alto", "p_bajo", "p_medio"]].mean().values == pytest.approx(shares, abs=0.1)
+
+
+def test_the_chosen_shape_beats_the_commonest_band_on_a_large_sample(spark):
+    chosen = band_network.network_architecture_sweep(spark, sample_dir("sf0.1")).where("chosen").first()
+    held_out = load_exams(spark, sample_dir("sf0.1")).where(in_tuning_sample() & (student_split() == "test"))
+    actual = held_out.select("rango_punt_global").toPandas().rango_punt_global
+    assert chosen.n_train >= 10_000 and chosen.n_test == len(actual)
+    assert chosen.f1 >= brute_force.weighted_f1(actual, np.full(len(actual), actual.mode()[0])) + 0.03
+
+
+def test_the_report_counts_the_predictions_of_both_splits(trained):
+    lake, predictions = trained
+    cells = Counter(zip(predictions.split, predictions.rango_punt_global, predictions.predicted))
+    lines = [line for line in lake.read_report("student_band_report") if line["class"] != "ALL"]
+    assert len(lines) == 6
+    for line in lines:
+        for guess in ("ALTO", "BAJO", "MEDIO"):
+            assert line[f"pred_{guess.lower()}"] == cells[line["split"], line["class"], guess]
+
+
+def test_the_report_has_all_its_lines_without_any_exam(spark, empty_dir):
+    lines = [(split, band, *[0] * 7) for split in ("train", "test") for band in ("ALTO", "BAJO", "MEDIO", "ALL")]
+    assert_rows(band_network.student_band_report(spark, empty_dir), lines)
 
 
 def test_early_warning_finds_most_low_scorers_without_seeing_test_labels(raw):
