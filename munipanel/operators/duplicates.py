@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from munipanel.functions.aggregates import sum_if
 from munipanel.functions.expressions import quoted
+from munipanel.operators.joins import lookup_join
+from munipanel.scratch import checkpointed
 
 
 def count_copies(rows: DataFrame) -> DataFrame:
@@ -31,6 +33,20 @@ def summarise_copies(copies: DataFrame) -> DataFrame:
     )
 
 
+def summarise_repeats(rows: DataFrame) -> DataFrame:
+    """What `summarise_copies` gives, for a stored table in which most rows occur once.
+
+    Rows are first counted by a hash. Only those whose hash repeats are shuffled whole and compared in every
+    column, so the counts stay exact.
+    """
+    marked = rows.withColumn("_mark", F.xxhash64(*map(quoted, rows.columns)))
+    repeated = checkpointed(marked.groupBy("_mark").agg(F.count("*").alias("_uses")).where("_uses > 1"))
+    suspects = lookup_join(marked, repeated, ["_mark"]).where("_uses > 1").drop("_mark", "_uses")
+    n_rows = F.lit(rows.count()).cast("bigint")
+    totals = {"n_rows": n_rows, "n_distinct": n_rows - F.col("n_surplus")}
+    return summarise_copies(count_copies(suspects)).withColumns(totals)
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], recency: Sequence[str]) -> DataFrame:
     """For each key the whole row that is greatest in the `recency` columns, taken in order."""
     values = [name for name in rows.columns if name not in keys]

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DataType, StringType, StructType
 
@@ -59,8 +59,8 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], lookup
     """Add the columns of a stored or checkpointed lookup, unique in `keys`, to facts whose keys may be skewed.
 
     A lookup of at most `BROADCAST_BYTES` is broadcast. Of a larger one only the rows of the `HOT_KEYS`
-    commonest keys are, so their facts stay where they are, and the remaining facts are shuffled evenly.
-    Pass `lookup_bytes` if an upper bound is already known.
+    commonest keys are, as far as they fit in those bytes, so their facts stay where they are, and the remaining
+    facts are shuffled evenly. Pass `lookup_bytes` if an upper bound is already known.
     """
     keys = list(keys)
     if lookup_bytes is None:
@@ -70,8 +70,11 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], lookup
 
     # Rows are routed by a hash, which is also defined for null keys; the joins still compare the keys.
     facts, lookup = (side.withColumn("_route", F.xxhash64(*keys)) for side in (facts, lookup))
-    commonest = facts.groupBy("_route").count().orderBy(F.desc("count"), "_route").limit(HOT_KEYS)
-    hot = F.broadcast(checkpointed(commonest.select("_route")))
+    commonest = checkpointed(facts.groupBy("_route").count().orderBy(F.desc("count"), "_route").limit(HOT_KEYS))
+    sized = lookup.select("_route", row_bytes(lookup).alias("n_bytes")).join(F.broadcast(commonest), "_route")
+    so_far = F.sum("n_bytes").over(Window.orderBy(F.desc("count"), "_route"))
+    too_large = sized.withColumn("n_bytes", so_far).where(F.col("n_bytes") > BROADCAST_BYTES)
+    hot = F.broadcast(checkpointed(commonest.select("_route").join(too_large, "_route", "left_anti")))
     hot_facts, hot_lookup = (side.join(hot, "_route", "left_semi").drop("_route") for side in (facts, lookup))
     other_facts = facts.join(hot, "_route", "left_anti").drop("_route")
     return hot_facts.join(F.broadcast(hot_lookup), keys, "left").unionByName(

@@ -120,7 +120,7 @@ def group_median(rows: DataFrame, keys: Sequence[str], column: str, name: str) -
     return upper_half.groupBy(*keys).agg(F.min(column).alias(name))
 
 
-def group_mode(rows: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
-    """The commonest non-null value per group; the smallest of them on a tie."""
-    counts = require(rows, [column]).groupBy(*keys, column).count()
+def group_mode(rows: DataFrame, keys: Sequence[str], column: str, name: str, weight: str | None = None) -> DataFrame:
+    """The commonest non-null value per group; the smallest of them on a tie. A row may stand for `weight` rows."""
+    counts = require(rows, [column]).groupBy(*keys, column).agg(F.sum(weight or F.lit(1)).alias("count"))
     return counts.groupBy(*keys).agg(F.min_by(column, F.struct(-F.col("count"), column)).alias(name))

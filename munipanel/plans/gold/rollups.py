@@ -6,8 +6,6 @@ from pyspark.sql import functions as F
 from munipanel.functions.aggregates import share, sum_if
 from munipanel.functions.numeric import round_half_up
 from munipanel.operators.filters import require
-from munipanel.operators.joins import assemble_panel
-from munipanel.operators.quantiles import group_median, group_mode
 from munipanel.plans.catalog import PANEL_KEY
 from munipanel.plans.silver.accesses import CORPORATE, RESIDENTIAL, load_accesses
 from munipanel.plans.silver.exams import load_exams
@@ -33,29 +31,20 @@ STUDENT_SHARES = {
 def roll_up_exams(exams: DataFrame) -> DataFrame:
     """Size, score statistics, and household and school shares of each municipality and year.
 
-    The department is the commonest spelling and not part of the key, so variants never split a row. It
-    and the median come from narrow counts of their own, which Spark skips when nobody reads them.
+    The department is the commonest spelling and not part of the key, so variants never split a row. It and the
+    exact median come from counts per spelling and per score, which merge on the map side like the sums. So the
+    exams are read once and shuffled as one row per task, municipality and year.
     """
-    keyed = require(exams, PANEL_KEY)
-    measures = keyed.groupBy(*PANEL_KEY).agg(
+    groups = require(exams, PANEL_KEY).groupBy(*PANEL_KEY)
+    return groups.agg(
+        F.mode("cole_depto_ubicacion", deterministic=True).alias("departamento"),
         F.count("*").alias("n_estudiantes"),
         round_half_up(F.avg("punt_global"), MEAN_DECIMALS).alias("avg_punt_global"),
         round_half_up(F.stddev_samp("punt_global"), MEAN_DECIMALS).alias("sd_punt_global"),
+        F.expr("int(percentile_disc(0.5) WITHIN GROUP (ORDER BY punt_global)) AS med_punt_global"),
         *(round_half_up(F.avg(subject), MEAN_DECIMALS).alias(name) for name, subject in SUBJECT_MEANS.items()),
         *(F.round(share(F.expr(condition)), SHARE_DECIMALS).alias(name) for name, condition in STUDENT_SHARES.items()),
     )
-    department = group_mode(keyed, PANEL_KEY, "cole_depto_ubicacion", "departamento")
-    median = group_median(keyed, PANEL_KEY, "punt_global", "med_punt_global")
-    return assemble_panel(measures, [(department, PANEL_KEY), (median, PANEL_KEY)]).select(
-        *PANEL_KEY,
-        "departamento",
-        "n_estudiantes",
-        "avg_punt_global",
-        "sd_punt_global",
-        "med_punt_global",
-        *SUBJECT_MEANS,
-        *STUDENT_SHARES,
-    )
 
 
 def roll_up_accesses(accesses: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from munipanel.functions.parsing import decimal_number, municipality_code, percent_fraction, whole_number
-from munipanel.operators.duplicates import count_copies, summarise_copies
+from munipanel.operators.duplicates import summarise_repeats
 from munipanel.operators.filters import audit_filters
 from munipanel.operators.joins import stack_tables
 from munipanel.operators.profiling import audit_parsing, profile_nulls
@@ -13,6 +13,7 @@ from munipanel.plans.silver.accesses import access_rules, type_accesses
 from munipanel.plans.silver.education import education_rules, type_education
 from munipanel.plans.silver.exams import exam_rules, type_exams
 from munipanel.plans.silver.survey import person_rules, type_persons
+from munipanel.session import map_concurrently
 from munipanel.sources.raw import EXPORTS, read_raw, read_sources
 
 _large_whole_number = partial(whole_number, dtype="bigint")
@@ -67,5 +68,6 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each raw table are exact repeats."""
-    copies = {table: count_copies(read_raw(spark, data_dir, table)) for table in (*EXPORTS, "employees")}
-    return stack_tables({table: summarise_copies(counted) for table, counted in copies.items()}, "table_name")
+    tables = (*EXPORTS, "employees")
+    summaries = map_concurrently(spark, lambda table: summarise_repeats(read_raw(spark, data_dir, table)), tables)
+    return stack_tables(dict(zip(tables, summaries)), "table_name")

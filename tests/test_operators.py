@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from munipanel.operators import joins
+from munipanel.operators import duplicates, joins
 from munipanel.operators.columns import by_position, slugify_columns
 from munipanel.operators.comparisons import compare_subset, extreme_contrast, flag_quadrant, quantile_profile
 from munipanel.operators.correlation import collinear_pairs, correlate
@@ -160,3 +160,18 @@ def test_naming_columns(spark):
     assert_rows(by_position(rows, ["a"]), [("1",)])
     assert_rows(by_position(rows, ["a", "b", "c"]), [("1", None, None)])
     assert_rows(preview(rows), [("Año", "string", ["1"]), ("Tasa neta", "string", [None])])
+
+
+def test_a_hot_key_with_a_huge_lookup_row_is_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 100)
+    sent = []
+    monkeypatch.setattr(joins.F, "broadcast", lambda rows: sent.append(rows) or rows)
+    names = [("hot", "x" * 500), ("warm", "y")]
+    facts = table(spark, "key string", [("hot",), ("warm",), ("warm",)])
+    assert_rows(joins.lookup_join(facts, table(spark, "key string, name string", names), ["key"]), [*names, names[1]])
+    assert_rows(sent[-1], names[1:])
+
+
+def test_rows_with_one_hash_are_still_told_apart(spark):
+    rows = table(spark, "a string, b string", [("x", None), (None, "x"), (None, "x"), ("y", ""), ("z", None)])
+    assert_rows(duplicates.summarise_repeats(rows), [(5, 4, 1, 1, 2)])

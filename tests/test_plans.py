@@ -59,3 +59,8 @@ def test_filters_on_the_stored_panel_reach_the_files(lake, panel):
     plan = physical_plan(latest_snapshot(lake.write(GOLD_PANEL, panel), "ano").where(has_enough_students()))
     assert re.search(r"PartitionFilters: \[.*= 2022", plan)
     assert "GreaterThanOrEqual(n_estudiantes,30)" in plan
+
+
+def test_the_panel_reads_the_exams_once(spark):
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", physical_plan(load_panel(spark, sample_dir("sf0.001"))))
+    assert sum("periodo" in columns for columns in scans) == 1
