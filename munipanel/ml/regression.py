@@ -36,9 +36,9 @@ def fit_tree(train: DataFrame, max_depth: int, min_leaf: int) -> DecisionTreeReg
     return tree.fit(train)
 
 
-def fit_forest(train: DataFrame, num_trees: int, max_depth: int, seed: int = SEED) -> RandomForestRegressionModel:
+def fit_forest(train: DataFrame, num_trees: int, max_depth: int) -> RandomForestRegressionModel:
     """A random forest of regression trees."""
-    return RandomForestRegressor(numTrees=num_trees, maxDepth=max_depth, seed=seed).fit(train)
+    return RandomForestRegressor(numTrees=num_trees, maxDepth=max_depth, seed=SEED).fit(train)
 
 
 def predict(rows: DataFrame, model: Transformer | None) -> DataFrame:

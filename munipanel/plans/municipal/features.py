@@ -4,7 +4,6 @@ Medians and the choice of features come from all modelling rows, which keeps the
 Means and deviations come from the training rows alone.
 """
 
-import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
@@ -23,11 +22,10 @@ from munipanel.plans.catalog import PANEL_KEY
 from munipanel.plans.gold.panel import DEPRIVATION, INTERNET, SCORE, has_enough_students, load_panel
 from munipanel.scratch import checkpointed
 from munipanel.session import run_concurrently
+from munipanel.sources.lake import Lake
 from munipanel.sources.verification import VerificationError
 from munipanel.summaries import summary_table
 
-logger = logging.getLogger(__name__)
-
 # The candidate predictors: connectivity, poverty, schooling and size.
 PREDICTORS = (
     INTERNET,
@@ -81,9 +79,7 @@ def impute(rows: DataFrame, features: Sequence[str]) -> Imputed:
     )
     if any(nulls_left):
         raise VerificationError(f"nulls remain after filling: {dict(zip(medians, nulls_left))}")
-    imputed = Imputed(rows, medians, dict(zip(features, nulls)), n_rows)
-    logger.info("nulls and medians: %s", imputed.summary())
-    return imputed
+    return Imputed(rows, medians, dict(zip(features, nulls)), n_rows)
 
 
 def modelling_rows(panel: DataFrame) -> Imputed:
@@ -142,13 +138,19 @@ def load_frame(spark: SparkSession, data_dir: str) -> ModelFrame:
     return prepare_panel(load_panel(spark, data_dir))
 
 
-def panel_imputed_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The modelling rows with their gaps filled, and how many values each row had filled."""
-    imputed = modelling_rows(load_panel(spark, data_dir))
+def fill_panel(lake: Lake, panel: DataFrame) -> DataFrame:
+    """The modelling rows with their gaps filled and counted, and a report of each feature's nulls and median."""
+    imputed = modelling_rows(panel)
+    lake.report("panel_medians", imputed.summary())
     n_filled = " + ".join(["0", *(f"int({name} IS NULL)" for name in imputed.medians)])
     return imputed.unfilled.withColumn("n_filled", F.expr(n_filled)).fillna(dict(imputed.medians))
 
 
+def panel_imputed_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The modelling rows of an input folder with their gaps filled, and how many values each row had filled."""
+    return fill_panel(Lake.scratch(spark), load_panel(spark, data_dir))
+
+
 def feature_collinearity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of each pair of predictors and label, and which of a collinear pair is dropped."""
     correlations, weaker = find_collinear(modelling_rows(load_panel(spark, data_dir)))

@@ -1,12 +1,11 @@
 """Random forests for a municipality's mean score."""
 
-from itertools import accumulate
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from munipanel.ml import SEED
-from munipanel.ml.regression import fit_forest, predict_each, score_predictions
+from munipanel.ml.regression import fit_forest, score_predictions
 from munipanel.ml.selection import mark_best
 from munipanel.plans.gold.panel import load_panel
 from munipanel.plans.municipal.features import ModelFrame, load_frame, prepare_panel
@@ -16,39 +15,26 @@ from munipanel.sources.lake import Lake, Table
 from munipanel.summaries import summary_table
 
 FOREST_DEFAULT = {"num_trees": 80, "max_depth": 10}
-# Tuning tries forests of one, two and three groves at each depth.
-GROVE_TREES = 50
-GROVES = 3
+FOREST_SIZES = (50, 100, 150)
 DEPTHS = (5, 10, 15)
-# Each partition bootstraps from the seed plus its own number, so the seeds of groves lie far apart.
-GROVE_SEEDS = [SEED + grove * 10**8 for grove in range(GROVES)]
+# A deep forest takes much memory while it grows.
+FORESTS_AT_ONCE = 3
 
 FOREST_MODEL = "score_forest"
 FOREST_PREDICTIONS = Table("predictions", "forest_fit")
 
 
 def sweep_forests(frame: ModelFrame) -> list[dict]:
-    """Try every size and depth of forest.
+    """Fit and score a forest of every size and depth."""
 
-    A forest is the mean of independent trees, so a larger one is a smaller one plus another grove. Growing
-    each grove once takes half the trees that separate forests would.
-    """
-    spark = frame.rows.sparkSession
-
-    def scores_by_size(depth: int) -> list[dict]:
+    def trial(setting: dict) -> dict:
         if not frame.n_train:
-            return [{}] * GROVES
-        groves = map_concurrently(spark, lambda seed: fit_forest(frame.train, GROVE_TREES, depth, seed), GROVE_SEEDS)
-        rows, predictions = predict_each(frame.rows, groves)
-        return score_predictions(rows, [total / size for size, total in enumerate(accumulate(predictions), start=1)])
+            return setting | frame.sizes
+        predictions = fit_forest(frame.train, **setting).transform(frame.rows)
+        return setting | frame.sizes | score_predictions(predictions, [F.col("prediction")])[0]
 
-    scores = dict(zip(DEPTHS, map_concurrently(spark, scores_by_size, DEPTHS)))
-    trials = [
-        {"num_trees": (grove + 1) * GROVE_TREES, "max_depth": depth, **frame.sizes, **scores[depth][grove]}
-        for grove in range(GROVES)
-        for depth in DEPTHS
-    ]
-    return mark_best(trials, "test_r2", "is_best")
+    settings = [{"num_trees": size, "max_depth": depth} for size, depth in product(FOREST_SIZES, DEPTHS)]
+    return mark_best(map_concurrently(frame.rows.sparkSession, trial, settings, FORESTS_AT_ONCE), "test_r2", "is_best")
 
 
 def grow_score_forest(lake: Lake, panel: DataFrame) -> DataFrame:

@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from munipanel.ml.regression import fit_forest
 from munipanel.plans.municipal import forests, regression, typologies
-from munipanel.plans.municipal.features import panel_split, prepare_panel
+from munipanel.plans.municipal.features import fill_panel, panel_split, prepare_panel
 from tests import brute_force
 from tests.support import assert_rows, data_files, rows_of
 
@@ -127,6 +128,22 @@ def test_forests_do_not_depend_on_the_layout_of_the_rows(panel):
     assert len({trial["test_r2"] for trial in first if trial["max_depth"] == 5}) == 3
 
 
+def test_every_forest_of_the_grid_is_real_and_keeps_up_with_a_line(frame, splits):
+    scores = {(trial["num_trees"], trial["max_depth"]): trial["test_r2"] for trial in forests.sweep_forests(frame)}
+    line = exact_r2(splits)[1]
+    assert min(scores.values()) >= line - 0.1
+    assert max(scores.values()) >= line - 0.02
+    refitted = regression.prediction_errors(frame, fit_forest(frame.train, 100, 5))
+    assert scores[100, 5] == pytest.approx(r2_by_split(refitted.toPandas())[1])
+
+
+def test_filling_reports_nulls_and_medians(lake, panel):
+    fill_panel(lake, panel)
+    values = panel.where("n_estudiantes >= 30").select("desercion").toPandas().desercion
+    line = {"feature": "desercion", "n_null": values.isna().sum(), "median": values.quantile(0.5, "lower")}
+    assert line in lake.read_report("panel_medians")
+
+
 def test_constant_unusable_and_collinear_predictors(panel):
     odd = {"desercion": F.lit(0.1), "aprobacion": F.expr("double(NULL)"), "poblacion_5_16": F.expr("3 * n_estudiantes")}
     terms = ridge_terms(prepare_panel(panel.withColumns(odd)))
