@@ -35,7 +35,7 @@ def clean_staff(lake: Lake, employees: DataFrame) -> DataFrame:
         lambda: fit_medians(usual, ["edad", "salario"]),
         lambda: fit_mode(usual, "dept"),
         lambda: lake.report("staff_repeats", summarise_copies(copies)),
-        lambda: lake.report("staff_nulls_before", copies.agg(*null_counts(columns))),
+        lambda: lake.report("staff_nulls_before", employees.agg(*null_counts(columns))),
     )
     cleaned = require(usual.fillna(medians | mode), columns).where("abandono IN (0, 1)")
     lake.report("staff_nulls_after", cleaned.agg(*null_counts(columns)))

@@ -13,13 +13,13 @@ def parse_bodies(responses: DataFrame, schema: str) -> DataFrame:
 
     On its own, `from_json` salvages the start of a cut-off body, ignores trailing text and takes an error
     object for an array of one. So the body is parsed inside an envelope, whose closing field is reached
-    only when the body is whole.
+    only when the body is whole, and which has just its own two keys only when nothing follows the body.
     """
     envelope = F.concat(F.lit('{"body":'), "body", F.lit(',"is_whole":true}'))
     parsed = F.from_json(envelope, f"body {schema}, is_whole boolean, unreadable string", _STRICT)
     others = [name for name in responses.columns if name != "body"]
     # Filters cannot be pushed below a generator, so each body is parsed once and not again per filter.
-    opened = responses.select(*others, F.inline(F.array(parsed)))
+    opened = responses.where(F.size(F.json_object_keys(envelope)) == 2).select(*others, F.inline(F.array(parsed)))
     return opened.where("is_whole AND unreadable IS NULL").select(*others, "body")
 
 

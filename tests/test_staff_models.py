@@ -5,11 +5,11 @@ import pytest
 
 from munipanel import Lake
 from munipanel.functions.hashing import hash_split
-from munipanel.plans.staff import comparison, models
+from munipanel.plans.staff import cleaning, comparison, models
 from munipanel.plans.staff.features import SCALED_TRAITS, load_staff
 from munipanel.sources.raw import read_raw
 from tests import brute_force
-from tests.support import raw_table
+from tests.support import assert_rows, raw_table
 
 
 @pytest.fixture(scope="module")
@@ -34,7 +34,7 @@ def scores_of(lake, employees):
     return {(line.model, line.metric): line.score for line in lines}
 
 
-def test_attrition_models(staff, traits, compared):
+def test_attrition_models(spark, messy_dir, staff, traits, compared):
     rows = models.predict_attrition(staff).toPandas()
     part = {key: group for key, group in rows.groupby(["model", "split"])}
     leaves = part["tree", "train"].groupby("probability").label.mean()
@@ -51,6 +51,11 @@ def test_attrition_models(staff, traits, compared):
         assert compared[model, "f1"] == pytest.approx(brute_force.weighted_f1(test.label, test.prediction))
         assert compared[model, "auc_roc"] == pytest.approx(brute_force.roc_area(test.label, test.probability))
 
+    confusion = comparison.attrition_confusion(spark, messy_dir).where("class != 'ALL'")
+    classes = rows[rows.split == "test"].groupby(["model", "label"]).prediction
+    expected = [(model, str(int(label)), sum(said == 0), sum(said == 1)) for (model, label), said in classes]
+    assert_rows(confusion.select("model", "class", "pred_0", "pred_1"), expected)
+
 
 def test_salaries_come_from_the_exact_ridge_fit(lake, staff, traits, compared):
     rows = models.predict_salaries(lake, staff).toPandas()
@@ -77,6 +82,24 @@ def test_segments_are_close_to_the_best_clustering(lake, staff, traits, compared
         assert segment["centre"] == pytest.approx(points[rows.cluster == segment["cluster"]].mean(axis=0))
 
 
+def test_segment_figures_equal_those_of_the_assigned_rows(staff, traits):
+    trials = models.sweep_segment_counts(staff)
+    for trial in (trials[0], trials[-1]):
+        assigned = trial["model"].transform(staff.with_features())
+        rows = assigned.drop("features").toPandas()
+        points = traits.loc[rows.id].values
+        assert trial["wcss"] == pytest.approx(brute_force.distances_to_means(points, rows.cluster)[0].sum())
+        assert trial["silhouette"] == pytest.approx(brute_force.silhouettes(points, rows.cluster).mean())
+    profiles = models.describe_segments(assigned).select("cluster", "n", "avg_edad", "avg_salario", "attrition_rate")
+    segments = rows.groupby("cluster")[["edad", "salario", "label"]]
+    assert_rows(profiles, [(cluster, len(members), *members.mean()) for cluster, members in segments])
+
+
+def test_nulls_before_cleaning_are_counted_on_the_raw_rows(spark, lake):
+    cleaning.clean_staff(lake, raw_table(spark, "employees", [{"id": 1}, {"id": 1}, {"id": 2, "edad": 30}]))
+    assert lake.read_report("staff_nulls_before")[0]["edad"] == 2
+
+
 def test_untrained_models_have_no_scores(spark, lake, messy_dir):
     only_test = read_raw(spark, messy_dir, "employees").where(hash_split(["id"], 75) == "test")
     scores = scores_of(lake, only_test)
