@@ -10,17 +10,24 @@ from munipanel.operators.profiling import preview
 from munipanel.plans.bronze.ingest import ingest_export
 from munipanel.plans.catalog import GOLD_PANEL, SILVER_EXAMS
 from munipanel.plans.chains.layers import run_csv_to_gold, run_silver_to_models
+from munipanel.plans.gold.directory import DIRECTORY, build_directory
+from munipanel.plans.gold.panel import read_silver
 from munipanel.plans.gold.refresh import deliver_sittings
 from munipanel.plans.gold.students import store_student_panel
 from munipanel.plans.municipal.forests import FOREST_MODEL, grow_score_forest
+from munipanel.plans.municipal.priorities import list_priorities
+from munipanel.plans.municipal.projection import project_scores
 from munipanel.plans.municipal.regression import LINEAR_MODEL, TREE_MODEL, score_panel
+from munipanel.plans.municipal.typologies import trace_types
 from munipanel.plans.quality.layers import take_inventory
 from munipanel.plans.staff.comparison import compare_staff_models
 from munipanel.plans.students.band_network import predict_bands, predict_pending
 from munipanel.plans.students.early_warning import flag_students
 from munipanel.session import build_session
+from munipanel.sources.csv_files import preview_files
 from munipanel.sources.lake import Lake, Table
 from munipanel.sources.raw import SCHEMAS, read_raw, stream_raw
+from munipanel.sources.verification import publish
 from munipanel.streaming.accesses import start_access_totals
 from munipanel.streaming.exams import start_exam_cleaning
 from munipanel.streaming.forecasts import start_latest_forecasts
@@ -34,9 +41,15 @@ STREAMS = {
 Job = Callable[[Lake, argparse.Namespace], DataFrame | None]
 
 
+def _preview(lake: Lake, options: argparse.Namespace) -> DataFrame:
+    """Show the size, header and first records of CSV files, without ingesting them."""
+    return preview_files(lake.spark, options.path, options.records).orderBy("file", "record_no")
+
+
 def _ingest(lake: Lake, options: argparse.Namespace) -> DataFrame:
     """Store a CSV file or folder as the raw table of a dataset."""
-    return preview(ingest_export(lake, options.path, options.dataset, multiline=not options.single_line))
+    checks = {"multiline": not options.single_line, "expected_rows": options.expect_rows}
+    return preview(ingest_export(lake, options.path, options.dataset, **checks))
 
 
 def _csv_to_gold(lake: Lake, options: argparse.Namespace) -> DataFrame:
@@ -50,8 +63,9 @@ def _silver_to_models(lake: Lake, options: argparse.Namespace) -> DataFrame:
 
 
 def _refresh(lake: Lake, options: argparse.Namespace) -> DataFrame:
-    """Take in new exam sittings and rebuild the panel for their years."""
-    deliver_sittings(lake, lake.spark.read.schema(SCHEMAS["exam_results"]).parquet(options.path))
+    """Take in new or late exams and rebuild the panel for their years."""
+    exams = lake.spark.read.schema(SCHEMAS["exam_results"]).parquet(options.path)
+    deliver_sittings(lake, exams, options.delivery_id, replace=options.replace)
     return take_inventory(lake, [GOLD_PANEL]).orderBy("year_label")
 
 
@@ -60,6 +74,26 @@ def _inventory(lake: Lake, options: argparse.Namespace) -> DataFrame:
     return take_inventory(lake).orderBy("table_name", "year_label")
 
 
+def _directory(lake: Lake, options: argparse.Namespace) -> DataFrame:
+    """Store one name for each municipality code."""
+    return publish(lake, DIRECTORY, build_directory(read_silver(lake)))
+
+
+def _priorities(lake: Lake, options: argparse.Namespace) -> DataFrame:
+    """List the municipalities of the lowest-scoring type, and what they lack."""
+    return list_priorities(lake, lake.read(GOLD_PANEL), read_silver(lake))
+
+
+def _project(lake: Lake, options: argparse.Namespace) -> DataFrame:
+    """Project next year's mean scores from the stored panel."""
+    return project_scores(lake, lake.read(GOLD_PANEL))
+
+
+def _type_history(lake: Lake, options: argparse.Namespace) -> DataFrame:
+    """Follow every municipality through the saved types over the years."""
+    return lake.write(Table("gold", "type_history"), trace_types(lake, lake.read(GOLD_PANEL)))
+
+
 def _forest(lake: Lake, options: argparse.Namespace) -> DataFrame:
     """Fit and save the random forest on the stored panel."""
     return grow_score_forest(lake, lake.read(GOLD_PANEL))
@@ -116,10 +150,15 @@ def build_parser() -> argparse.ArgumentParser:
         sub.set_defaults(job=job)
         return sub
 
+    look = command(_preview)
+    look.add_argument("path", help="CSV file or folder")
+    look.add_argument("--records", type=int, default=5, help="records to show after each header")
+
     ingest = command(_ingest)
     ingest.add_argument("dataset", help="exams, accesses, survey, education or a name of your own")
     ingest.add_argument("path", help="CSV file or folder")
     ingest.add_argument("--single-line", action="store_true", help="no field holds a line break")
+    ingest.add_argument("--expect-rows", type=int, help="fail unless the files hold this many records")
 
     csv_to_gold, silver_to_models = command(_csv_to_gold), command(_silver_to_models)
     silver_to_models.add_argument("input", nargs="?", help="folder of raw tables; by default the ingested ones")
@@ -128,10 +167,16 @@ def build_parser() -> argparse.ArgumentParser:
     for reader in (csv_to_gold, command(_pending_students), command(_staff)):
         reader.add_argument("input", help="folder of raw tables")
 
-    command(_refresh).add_argument("path", help="Parquet file or folder with the raw exams of whole sittings")
+    refresh = command(_refresh)
+    refresh.add_argument("path", help="Parquet file or folder with raw exams")
+    refresh.add_argument("--delivery-id", help="a delivery is added once; by default its rows identify it")
+    refresh.add_argument("--replace", action="store_true", help="replace the stored exams of the delivered periods")
+
     command(_score).add_argument("model", choices=[LINEAR_MODEL, TREE_MODEL, FOREST_MODEL])
     for job in (_inventory, _forest, _student_panel, _student_bands, _early_warning):
         command(job)
+    for job in (_directory, _priorities, _project, _type_history):
+        command(job)
 
     stream = command(_stream)
     stream.add_argument("table", choices=list(STREAMS))

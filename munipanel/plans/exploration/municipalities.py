@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from munipanel.functions.aggregates import mean_if, means
 from munipanel.functions.numeric import STABLE_DECIMALS
-from munipanel.operators.comparisons import quantile_profile
+from munipanel.operators.comparisons import OVERALL, quantile_profile
 from munipanel.operators.filters import require
 from munipanel.operators.profiling import describe
 from munipanel.operators.ranking import extremes, top_k, with_shared_place
@@ -87,6 +87,14 @@ def zone_gaps_by_year(panel: DataFrame) -> DataFrame:
     )
 
 
+def zone_levels(panel: DataFrame) -> DataFrame:
+    """Mean score and internet at home of rural and of urban municipalities, per year and over all years."""
+    labels = F.array(F.col(YEAR).cast("string"), F.lit(OVERALL))
+    labelled = panel.select(zone().alias("zona"), F.explode(labels).alias("year_label"), SCORE, INTERNET)
+    levels = means({"avg_punt": SCORE, "avg_pct_internet": INTERNET})
+    return labelled.groupBy("zona", "year_label").agg(F.count("*").alias("n"), *levels)
+
+
 def panel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Descriptive statistics of the key panel variables."""
     return describe(load_panel(spark, data_dir), KEY_VARIABLES)
@@ -122,6 +130,11 @@ def yearly_connectivity_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return zone_gaps_by_year(load_panel(spark, data_dir))
 
 
+def rural_urban_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The levels behind the urban-rural gaps."""
+    return zone_levels(load_panel(spark, data_dir))
+
+
 def deprivation_score_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points of a chart of score against deprivation, each with its size and its rural share."""
     columns = [DEPRIVATION, SCORE, "n_estudiantes", "pct_rural_survey"]

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from munipanel.functions.aggregates import means
@@ -14,6 +14,7 @@ from munipanel.operators.ranking import top_k_per_group
 from munipanel.plans.catalog import MUNICIPALITY, PANEL_KEY, YEAR
 from munipanel.plans.gold.panel import DEPRIVATION, INTERNET, SCORE, has_enough_students, latest_year, load_panel
 from munipanel.plans.municipal.features import impute
+from munipanel.scratch import checkpointed
 from munipanel.sources.lake import Lake, Table
 from munipanel.summaries import summary_table
 
@@ -111,6 +112,27 @@ def store_typologies(lake: Lake, panel: DataFrame) -> DataFrame:
     return stored
 
 
+def trace_types(lake: Lake, panel: DataFrame) -> DataFrame:
+    """With the saved model alone, the type of every municipality in every year, and whether it has changed."""
+    rows = panel.where(has_enough_students())
+    if any(trial["chosen"] for trial in lake.read_report("typology_k_sweep")):
+        placed = lake.load_model(TYPOLOGY_MODEL).transform(rows)
+    else:
+        placed = rows.withColumn(CLUSTER, F.lit(0))
+    years = Window.partitionBy(MUNICIPALITY).orderBy(YEAR)
+    previous = (F.lag(column).over(years).alias(f"previous_{column}") for column in (YEAR, CLUSTER))
+    moved = F.col(CLUSTER) != F.col(f"previous_{CLUSTER}")
+    return placed.select(*PANEL_KEY, CLUSTER, *previous).withColumn("moved", moved)
+
+
+def typology_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and save the types of the latest year, then follow every municipality through them over the years."""
+    lake = Lake.scratch(spark)
+    panel = checkpointed(load_panel(spark, data_dir).select(*PANEL_KEY, "departamento", "n_estudiantes", *TRAITS))
+    store_typologies(lake, panel)
+    return trace_types(lake, panel)
+
+
 def municipal_typologies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign the municipalities of an input folder to types, and store the assignment and the model."""
     return store_typologies(Lake.scratch(spark), load_panel(spark, data_dir))

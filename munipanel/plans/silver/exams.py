@@ -1,5 +1,7 @@
 """Exam results: one row per student and sitting."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,7 +52,7 @@ def exam_rules() -> Rules:
     }
 
 
-def type_exams(raw: DataFrame) -> DataFrame:
+def type_exams(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Every raw row typed and banded, with padded codes, folded names and 0/1 flags for technology at home."""
     typed = raw.withColumns(
         {
@@ -67,13 +69,13 @@ def type_exams(raw: DataFrame) -> DataFrame:
             **parse_each(SUBJECTS, decimal_number),
         }
     )
-    return typed.withColumn("rango_punt_global", band("punt_global", BAND_EDGES, BANDS)).select(*COLUMNS)
+    return typed.withColumn("rango_punt_global", band("punt_global", BAND_EDGES, BANDS)).select(*COLUMNS, *keep)
 
 
-def clean_exams(raw: DataFrame) -> DataFrame:
-    """The typed rows of valid exams. Works row by row, so it applies to a stream too."""
+def clean_exams(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The typed rows of valid exams, with the raw columns in `keep`. Works row by row, so also on a stream."""
     # A test on the raw column reaches the Parquet reader, which then skips the early years that have no scores.
-    return keep_valid(type_exams(require(raw, ["punt_global"])), exam_rules())
+    return keep_valid(type_exams(require(raw, ["punt_global"]), keep), exam_rules())
 
 
 def store_exams(lake: Lake, raw: DataFrame) -> DataFrame:

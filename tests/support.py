@@ -34,6 +34,8 @@ def start_session() -> SparkSession:
 
 def sample_dir(name: str) -> str:
     """One of the sample input folders."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
