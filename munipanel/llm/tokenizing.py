@@ -15,8 +15,8 @@ from munipanel.llm.arrays import offsets_of
 from munipanel.llm.tasks import pooled, slices
 from munipanel.llm.words import SPACE, as_texts, is_ascii_letter, is_white_space, text_bytes
 
-ENCODE_BYTES = 8 << 20
-REMEMBERED_WORDS = 1_500_000
+ENCODE_BYTES = 4 << 20
+REMEMBERED_WORDS = 1_200_000
 
 _IDS = pa.list_(pa.uint32())
 _LIBRARY_BYTES = 1 << 16
@@ -117,6 +117,7 @@ def encoded_pools(batches: Iterable[pa.RecordBatch], tokenizer: str, end_id: int
         for rows in slices(batch["text"], min(ENCODE_BYTES, 4 * n_tokens))
     )
     for pool in pooled(parts, lambda part: len(part.ids), n_tokens):
+        pa.default_memory_pool().release_unused()
         doc_ids, ids, offsets = zip(*pool)
         lengths = np.concatenate([np.diff(part) for part in offsets])
         yield Encoded(pa.concat_arrays(doc_ids), np.concatenate(ids), offsets_of(lengths))
