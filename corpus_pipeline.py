@@ -5,9 +5,12 @@ the benchmark. All but the last return the columns that they were given, extra o
 passes through all of them.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from munipanel import build_session
 from munipanel.llm.decontamination import as_questions, drop_contaminated
 from munipanel.llm.near_duplicates import drop_near_duplicates
 from munipanel.llm.packing import describe_packing
@@ -67,3 +70,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Filter, de-duplicate, decontaminate and pack a corpus.")
+    parser.add_argument("input", help="folder with the documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the table of packed pieces")
+    options = parser.parse_args()
+    run(build_session("corpus-pipeline"), options.input).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
