@@ -61,8 +61,8 @@ def write_inputs(folder: Path, **tables: Iterable[Mapping]) -> str:
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB statement over the raw tables of a folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
         return connection.sql(statement).to_arrow_table()
 
 

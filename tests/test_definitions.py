@@ -4,10 +4,10 @@ import pytest
 
 from munipanel.definitions import definition
 from munipanel.plans.bronze import ingest, landing
-from munipanel.plans.exploration import context, municipalities
+from munipanel.plans.exploration import context, inequality, municipalities
 from munipanel.plans.exploration import exams as exam_views
 from munipanel.plans.feeds import exam_feed, weather
-from munipanel.plans.gold import panel, rollups, students
+from munipanel.plans.gold import directory, panel, rollups, students
 from munipanel.plans.municipal import features as panel_features
 from munipanel.plans.quality import audits, layers
 from munipanel.plans.questions import anomalies, connectivity, report
@@ -51,6 +51,7 @@ OTHERS = [
     rollups.access_rollup,
     panel.gold_panel,
     students.student_panel,
+    directory.municipality_directory,
     layers.panel_match_rates,
     exam_views.category_frequencies,
     exam_views.exam_score_summary,
@@ -65,7 +66,9 @@ OTHERS = [
     municipalities.deprivation_quintiles,
     municipalities.speed_quartile_scores,
     municipalities.yearly_connectivity_gap,
+    municipalities.rural_urban_levels,
     municipalities.deprivation_score_points,
+    inequality.within_municipality_gaps,
     connectivity.internet_quartile_scores,
     connectivity.zone_internet_pivot,
     connectivity.high_low_internet_contrast,
