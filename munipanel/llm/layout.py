@@ -41,7 +41,7 @@ class Layout:
         self.article = self._find_article()
 
     def _find_furniture(self) -> list[bool]:
-        """Marked elements, and runs of blocks that are nothing but links.
+        """Marked elements, and blocks that are nothing but links, unless one is a lone paragraph or heading.
 
         A header within an article belongs to it. An element that holds the headline or `<main>` and most of
         the words is a wrapper, whatever it is called.
@@ -49,7 +49,10 @@ class Layout:
         words = _totals(block.n_words for block in self._blocks)
         cores = _totals(place in self._headlines or place in self._mains for place in range(len(self._blocks)))
         links = [False, *(block.n_link_words == block.n_words for block in self._blocks), False]
-        furniture = [here and (before or after) for before, here, after in zip(links, links[1:], links[2:])]
+        furniture = [
+            here and (before or after or block.tags_before[-1:] == ["div"])
+            for block, before, here, after in zip(self._blocks, links, links[1:], links[2:])
+        ]
         covered = article_end = 0
         for element, role in self._marked:
             if element.first < covered:

@@ -24,7 +24,8 @@ LAYOUTS = {
     f"<footer>Share</footer></article><section id=comments><article>{text(5, 400)}</article></section></main>",
     "named": f'<div class="page has-sidebar"><div class=cookieNotice>{text(6, 40)}</div><div class="post-body">'
     f'{START}<div class="ad-slot">{text(7, 12)}</div>{END}</div><div class=sidebar>{text(8, 300)}</div></div>',
-    "opaque": f"<div class=x1>{MENU}</div><div class=x2>{text(9, 4)}</div><div><div class=x3>{START}{END}</div></div>"
+    "opaque": f"<div class=x1>{MENU}</div><div class=x2>{text(9, 4)}</div><div><div class=x3>{START}"
+    f"<div><a href=/buy>{text(12, 5)}</a></div>{END}</div></div>"
     f"<div class=x4>{MENU}</div><div class=x5>{text(10, 6)}</div>",
     "table": f"<TABLE><TR><TD>{MENU}<TD>{START}<script>x='</p>'</script><!-- <p>no -->{END}<TD>{MENU}</TABLE>",
     "wrapped in a form": f"<form><nav>Home</nav>{START}<p hidden>{text(11, 9)}</p>{END}<button>Send</button></form>",

@@ -4,7 +4,6 @@ import math
 import random
 import re
 
-import duckdb
 import numpy as np
 import pytest
 
@@ -13,7 +12,7 @@ from munipanel.llm import joins, repeats
 from munipanel.llm.arrays import mix, run_bounds
 from munipanel.llm.recompression import window_anchors
 from tests.llm.corpus import documents, odd_rows, text
-from tests.support import assert_rows, sample_dir
+from tests.support import assert_matches_sql, sample_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -90,8 +89,4 @@ def test_an_empty_table(spark):
 
 def test_the_sample_equals_its_definition(spark):
     folder = sample_dir("sf0.001")
-    with duckdb.connect() as connection:
-        connection.execute(f"CREATE VIEW documents AS FROM '{folder}/documents.parquet'")
-        expected = connection.sql(definition("repeated_passages")).fetchall()
-    assert any(n_removed for _, _, n_removed, _ in expected)
-    assert_rows(repeats.repeated_passages(spark, folder), expected)
+    assert_matches_sql(repeats.repeated_passages(spark, folder), definition("repeated_passages"), folder)
