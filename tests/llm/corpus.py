@@ -21,8 +21,8 @@ ODD_TEXTS = [
     "",
     " \t\n",
     "x",
-    "Ünïcode 😀 é ΟΔΟΣ. 中文，句子。",
-    "it's  two  \nspaces,　 and.<|endoftext|>, </s>\r\n\0 1,234.5 ",
+    "Ünïcode 😀 e\u0301 ΟΔΟΣ. 中文，句子。",
+    "it's  two\u00a0 \nspaces,\u3000 and.<|endoftext|>, </s>\r\n\0 1,234.5 ",
     "y" * 3000,
 ]
 

@@ -26,7 +26,7 @@ def spelled(words):
 
 
 @settings(deadline=None, derandomize=True, database=None)
-@given(st.lists(st.text("ab\0ñ😀 \t\n\x1f ", max_size=40), min_size=1))
+@given(st.lists(st.text("ab\0ñ😀 \t\n\x1f\u00a0", max_size=40), min_size=1))
 def test_words_are_found_and_hashed_by_their_bytes(texts):
     words = split_words(pa.array(["skipped", *texts])[1:])
     expected = [re.findall(r"[^\x20\x09-\x0D]+", text) for text in texts]
@@ -47,7 +47,8 @@ def test_slices_are_bounded_but_never_cut_a_text():
 @pytest.mark.parametrize("vocabulary", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoding_word_by_word_gives_the_ids_of_whole_texts(vocabulary):
     chance = random.Random(0)
-    parts = [*"aZé1Σ😀.,'!   \n\t\r\x1c\x85 ́    　", "'s", "the", "<|endoftext|>"]
+    characters = "aZé1Σ😀.,'!   \n\t\r\x1c\x85\u00a0\u0301\u1680\u2003\u2028\u205f\u3000"
+    parts = [*characters, "'s", "the", "<|endoftext|>"]
     encoder = Encoder(tokenizer_file(vocabulary), remembered_words=500)
     assert encoder.by_word
     for _ in range(3):

@@ -76,7 +76,7 @@ def test_hostile_markup_is_read_in_linear_time(piece):
 
 def test_references_and_line_breaks():
     page = parse_page(f"<title>a &lt; b</title>1 < 2&nbsp;&#x1F600;&am<br> <br>&#{'9' * 5000};")
-    assert (page.title, [block.text for block in page.blocks]) == ("a < b", ["1 < 2 😀&am", "�"])
+    assert (page.title, [block.text for block in page.blocks]) == ("a < b", ["1 < 2 😀&am", "\ufffd"])
 
 
 def test_odd_rows_and_empty_tables(spark):

@@ -56,7 +56,7 @@ def test_derivatives_keep_the_link_headers_and_digests_of_their_source():
     ("http", "text", "has_problem"),
     [
         (["Content-Type: image/png"], None, False),
-        (["Content-Type: text/plain; charset=nonsense"], "<p>�", False),
+        (["Content-Type: text/plain; charset=nonsense"], "<p>\ufffd", False),
         (["Content-Type: text/html", "Content-Encoding: gzip"], None, True),
     ],
 )
