@@ -69,11 +69,11 @@ def clean_accesses(raw: DataFrame) -> DataFrame:
     return keep_valid(type_accesses(require(raw, ["no_de_accesos", "velocidad_bajada"])), access_rules())
 
 
-def store_accesses(lake: Lake, raw: DataFrame) -> DataFrame:
-    """Store the cleaned lines by year. Nulls and removed rows are counted as the rows pass, in the same scan."""
+def store_accesses(lake: Lake, raw: DataFrame, *, compact: bool = False) -> DataFrame:
+    """Store the cleaned lines by year, in few files if `compact`. The same scan counts nulls and removed rows."""
     rules, nulls, removed = access_rules(), Observation(), Observation()
     typed = type_accesses(raw).observe(nulls, *null_counts(COLUMNS)).observe(removed, *removed_counts(rules))
-    stored = publish(lake, SILVER_ACCESSES, keep_valid(typed, rules), yearly_measures())
+    stored = publish(lake, SILVER_ACCESSES, keep_valid(typed, rules), yearly_measures(), compact=compact)
     lake.report("silver_accesses_nulls", [nulls.get])
     lake.report("silver_accesses_removed", [removed.get])
     return stored

@@ -78,9 +78,12 @@ def clean_exams(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return keep_valid(type_exams(require(raw, ["punt_global"]), keep), exam_rules())
 
 
-def store_exams(lake: Lake, raw: DataFrame) -> DataFrame:
-    """Store the cleaned exams by year, and report the rows and mean score of each year."""
-    return publish(lake, SILVER_EXAMS, clean_exams(raw), {"avg_punt_global": F.avg("punt_global")})
+def store_exams(lake: Lake, raw: DataFrame, *, compact: bool = False) -> DataFrame:
+    """Store the cleaned exams by year, and report the rows and mean score of each year.
+
+    Late rows make each task write small files into many years. `compact` pays for a shuffle to avoid them.
+    """
+    return publish(lake, SILVER_EXAMS, clean_exams(raw), {"avg_punt_global": F.avg("punt_global")}, compact=compact)
 
 
 def load_exams(spark: SparkSession, data_dir: str) -> DataFrame:

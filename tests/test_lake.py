@@ -6,11 +6,14 @@ from types import SimpleNamespace
 import pytest
 
 from munipanel import Lake, Table
+from munipanel.plans.silver.accesses import store_accesses
+from munipanel.plans.silver.exams import store_exams
 from munipanel.scratch import shared_folder
 from munipanel.sources.lake import UnfinishedTableError
+from munipanel.sources.raw import read_raw
 from munipanel.sources.verification import VerificationError, publish, verify
 from munipanel.summaries import TooManyRowsError, collect_summary
-from tests.support import assert_rows, data_files, table
+from tests.support import assert_rows, data_files, sample_dir, table
 
 BY_CODE = Table("test", "by_code", partition_by=("code",), key=("code", "x"))
 SCHEMA = "code string, x int"
@@ -119,3 +122,9 @@ def test_an_append_that_died_halfway_is_completed_once(spark, lake, monkeypatch)
 def test_verification_stores_its_figures_per_partition_as_a_table(spark, lake):
     publish(lake, BY_CODE, table(spark, SCHEMA, [("05", 1), ("05", 2), (None, 3)]))
     assert_rows(lake.read(Table("reports", BY_CODE.full_name)), [("05", 2, 2), (None, 1, 1)])
+
+
+@pytest.mark.parametrize(("name", "store"), [("exam_results", store_exams), ("internet_accesses", store_accesses)])
+def test_a_compact_table_has_one_file_for_each_small_year(spark, lake, name, store):
+    stored = store(lake, read_raw(spark, sample_dir("sf0.001"), name).repartition(4), compact=True)
+    assert len(stored.inputFiles()) == stored.select("ano").distinct().count()
