@@ -26,6 +26,21 @@ _LOW_HALF = (1 << 32) - 1
 _BLOCKS_AT_ONCE = 1 << 16
 
 
+@dataclass(frozen=True)
+class Collection:
+    """Figures of all entries, of which an index may hold a part: how many hold each of the ascending `terms`."""
+
+    n_entries: int
+    mean_length: float
+    terms: np.ndarray
+    holders: np.ndarray
+
+    def rarity(self, terms: np.ndarray) -> np.ndarray:
+        """The inverse document frequency of terms that are listed."""
+        holders = self.holders[np.searchsorted(self.terms, terms)]
+        return np.log1p((self.n_entries - holders + 0.5) / (holders + 0.5))
+
+
 @dataclass(frozen=True)
 class Postings:
     """The BM25 weight of each distinct term in each entry, by term and then by entry."""
@@ -37,16 +52,14 @@ class Postings:
     first_place: np.ndarray
 
     @classmethod
-    def of(cls, term_hashes: np.ndarray, lengths: np.ndarray) -> "Postings":
+    def of(cls, term_hashes: np.ndarray, lengths: np.ndarray, collection: Collection) -> "Postings":
         """From the terms of consecutive entries of the given lengths, none of them empty."""
         vocabulary, terms = np.unique(term_hashes, return_inverse=True)
         entries, places = expand(lengths)
         keys, first, frequency = np.unique(terms << 32 | entries, return_index=True, return_counts=True)
         term, entry = keys >> 32, keys & _LOW_HALF
-        holders = np.bincount(term)[term]
-        rarity = np.log1p((len(lengths) - holders + 0.5) / (holders + 0.5))
-        damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * lengths[entry] / lengths.mean())
-        weight = rarity * frequency * (SATURATION + 1) / (frequency + damping)
+        damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * lengths[entry] / collection.mean_length)
+        weight = collection.rarity(vocabulary)[term] * frequency * (SATURATION + 1) / (frequency + damping)
         return cls(vocabulary, term, entry, weight, places[first])
 
 

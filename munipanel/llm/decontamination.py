@@ -1,35 +1,37 @@
 """Finding the training documents that contain benchmark items.
 
-Tasks index the items in shards of bounded size and store the shards in the shared folder. Every passage of every
-document is then a BM25 query against each shard, and what it retrieves is verified by the word sequences that
-the document shares with the item's question and answer. The corpus is read once and is not shuffled.
+Spark counts the terms of the whole benchmark. With those counts, tasks index the items in shards of bounded size
+and store the shards in the shared folder. Every passage of every document is then a BM25 query against each
+shard, and what it retrieves is verified by the word sequences that the document shares with the item's question
+and answer. The corpus is read once and is not shuffled.
 """
 
 import pickle
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from munipanel.executors import create_file, open_file, ship_library
-from munipanel.llm.arrays import expand, offsets_of
-from munipanel.llm.bm25 import BlockMaxIndex, Postings
-from munipanel.llm.tables import read_table, text_of
+from munipanel.executors import create_file, open_file
+from munipanel.llm.arrays import expand, lists, offsets_of, structs
+from munipanel.llm.bm25 import BlockMaxIndex, Collection, Postings
+from munipanel.llm.tables import LAST_ID, read_table, text_of
 from munipanel.llm.tasks import slices, text_function
 from munipanel.llm.words import Words, gram_hashes, split_terms
-from munipanel.scratch import scratch_folder
+from munipanel.scratch import scratch_folder, staged
 from munipanel.sources.storage import Storage
 
 SHARD_BYTES = 1 << 20
 
 _SHARDS_IN_MEMORY = 16
+_ENTRIES = "array<struct<length long, terms array<long>>>"
 _LEAKS = pa.list_(
     pa.struct(
         {"item_id": pa.int64(), "score": pa.float64(), "question_overlap": pa.float64(), "answer_overlap": pa.float64()}
@@ -56,18 +58,24 @@ class LeakRule:
     min_overlap: float = 0.6
     min_terms: int = 8
 
+    def entries(self, item_terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Cut items of these lengths evenly: each entry's item, its number within the item, and its length."""
+        n_entries = -(-item_terms // self.entry_terms)
+        item, number = expand(n_entries)
+        return item, number, (item_terms[item] + number) // n_entries[item]
+
 
 class ItemShard:
     """Some benchmark items: their terms, and the index of their entries."""
 
-    def __init__(self, item_ids: list[int | None], terms: Words, question_terms: np.ndarray, rule: LeakRule):
-        self._item_ids, self._question_terms, self._rule = item_ids, question_terms, rule
-        self._hashes, self._offsets = terms.hashes(), terms.offsets
-        n_entries = -(-terms.counts // rule.entry_terms)
-        self._item, number = expand(n_entries)
-        postings = Postings.of(self._hashes, (terms.counts[self._item] + number) // n_entries[self._item])
+    def __init__(self, items: pa.RecordBatch, collection: Collection, rule: LeakRule):
+        terms = split_terms(items["text"])
+        self._item_ids, self._question_terms = items["item_id"].to_pylist(), split_terms(items["question"]).counts
+        self._hashes, self._offsets, self._rule = terms.hashes(), terms.offsets, rule
+        self._item, number, lengths = rule.entries(terms.counts)
+        postings = Postings.of(self._hashes, lengths, collection)
 
-        asked = question_terms[self._item]
+        asked = self._question_terms[self._item]
         question_score = np.bincount(postings.entry, postings.weight * (postings.first_place < asked[postings.entry]))
         question_score[(number > 0) | (asked < rule.min_terms)] = np.inf
         copy_score = np.bincount(postings.entry, postings.weight)
@@ -131,22 +139,19 @@ def as_questions(items: DataFrame) -> DataFrame:
 def leaked_items(items: DataFrame, rule: LeakRule = LeakRule(), shard_bytes: int = SHARD_BYTES) -> Column:
     """Index items (`item_id`, `question`, `answer`), and return a column that lists those in a row's `text`.
 
-    The list holds each leak's item, BM25 score and overlaps, best score first. Null texts, questions and answers
-    are empty, and an empty part overlaps by 0. Items of fewer than `rule.gram` terms prove nothing and are
-    ignored. A repeated item counts once, and a null `item_id` is reported as such. Term rarity is that within a
-    shard, which holds about `shard_bytes` of items at most.
+    The list holds each leak's item, BM25 score and overlaps, by falling score and then by id. Null texts,
+    questions and answers are empty, and an empty part overlaps by 0. Items of fewer than `rule.gram` terms prove
+    nothing and are ignored. A repeated item counts once, and a null `item_id` is reported as such. A shard holds
+    about `shard_bytes` of items at most; term rarity is that among all items, so the result does not depend on it.
     """
-    spark = items.sparkSession
-    ship_library(spark)
-    distinct = items.select(
-        F.col("item_id").cast("long"), text_of("question").alias("question"), text_of("answer").alias("answer")
-    ).distinct()
-    n_bytes = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "question", "answer")))).first()[0] or 0
-    dealt = distinct.repartition(n_bytes // shard_bytes + 1).sortWithinPartitions(*distinct.columns)
-    write = partial(_write_shards, folder=Storage(spark).uri(scratch_folder(spark)), rule=rule, max_bytes=shard_bytes)
-    files = [row.file for row in dealt.mapInArrow(write, "file string").collect()]
-    find = text_function(spark, partial(_find_leaks, files=files), from_arrow_type(_LEAKS).simpleString())
-    return find(text_of())
+    files = _index_items(items, rule, shard_bytes)
+
+    @F.arrow_udf(from_arrow_type(_LEAKS))
+    def find_leaks(texts: pa.Array) -> pa.Array:
+        return _find_leaks(texts, files)
+
+    # The flag only keeps Spark from searching a second time for a filter on the result.
+    return find_leaks.asNondeterministic()(text_of())
 
 
 def flag_contamination(documents: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
@@ -171,20 +176,62 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag_contamination(read_table(spark, data_dir, "documents"), items)
 
 
+def _index_items(items: DataFrame, rule: LeakRule, shard_bytes: int) -> list[str]:
+    """Deal the items into groups of about a shard, give each the counts of its terms, and list the stored shards."""
+    spark = items.sparkSession
+    known = items.select(
+        F.col("item_id").cast("long"),
+        text_of("question").alias("question"),
+        F.concat_ws(" ", text_of("question"), text_of("answer")).alias("text"),
+    )
+    cut = text_function(spark, partial(_list_entries, rule=rule), _ENTRIES)
+    length = F.expr("aggregate(entries.length, 0L, (total, length) -> total + length)")
+    stored = staged(known.distinct().withColumn("entries", cut("text")).where(length >= rule.gram))
+    n_bytes, n_entries, n_terms = stored.agg(*map(F.sum, (F.octet_length("text"), F.size("entries"), length))).first()
+    if not n_entries:
+        return []
+
+    group = F.pmod(F.xxhash64("item_id", "question", "text"), F.lit(n_bytes // shard_bytes + 1))
+    entries = stored.select(group.alias("group"), F.explode("entries.terms").alias("terms"))
+    postings = entries.select("group", F.explode(F.array_distinct("terms")).alias("term"))
+    counts = postings.groupBy("group", "term").count()
+    # Even the commonest term has only one row for each group here.
+    holders = counts.select("group", "term", F.sum("count").over(Window.partitionBy("term")).alias("holders"))
+    write = partial(
+        _write_shards,
+        collection_of=partial(Collection, n_entries, n_terms / n_entries),
+        folder=Storage(spark).uri(scratch_folder(spark)),
+        rule=rule,
+        max_bytes=shard_bytes,
+    )
+    groups = stored.select(group.alias("group"), *known.columns).groupBy("group").cogroup(holders.groupBy("group"))
+    return [row.file for row in groups.applyInArrow(write, "file string").collect()]
+
+
+def _list_entries(texts: pa.Array, rule: LeakRule) -> pa.Array:
+    terms = split_terms(texts)
+    item, _, lengths = rule.entries(terms.counts)
+    hashes = lists(expand(lengths)[0], len(lengths), terms.hashes().view(np.int64))
+    return lists(item, len(texts), structs(length=lengths, terms=hashes))
+
+
 def _write_shards(
-    batches: Iterator[pa.RecordBatch], folder: str, rule: LeakRule, max_bytes: int
-) -> Iterator[pa.RecordBatch]:
-    for items in batches:
-        items = items.append_column("text", pc.binary_join_element_wise(items["question"], items["answer"], " "))
-        items = items.filter(split_terms(items["text"]).counts >= rule.gram)
-        for rows in slices(items["text"], max_bytes):
-            some = items[rows]
-            asked = split_terms(some["question"]).counts
-            shard = ItemShard(some["item_id"].to_pylist(), split_terms(some["text"]), asked, rule)
-            file = f"{folder}/{uuid.uuid4().hex}.index"
-            with create_file(file) as stream:
-                stream.write(pickle.dumps(shard))
-            yield pa.record_batch({"file": [file]})
+    items: pa.Table,
+    counts: pa.Table,
+    collection_of: Callable[[np.ndarray, np.ndarray], Collection],
+    folder: str,
+    rule: LeakRule,
+    max_bytes: int,
+) -> pa.Table:
+    terms = counts["term"].to_numpy().view(np.uint64)
+    ascending = np.argsort(terms)
+    collection = collection_of(terms[ascending], counts["holders"].to_numpy()[ascending])
+    (batch,), files = items.combine_chunks().to_batches(), []
+    for rows in slices(batch["text"], max_bytes):
+        files.append(f"{folder}/{uuid.uuid4().hex}.index")
+        with create_file(files[-1]) as stream:
+            stream.write(pickle.dumps(ItemShard(batch[rows], collection, rule)))
+    return pa.table({"file": files})
 
 
 @lru_cache(maxsize=_SHARDS_IN_MEMORY)
@@ -194,13 +241,21 @@ def _read_shard(file: str) -> ItemShard:
 
 
 def _find_leaks(texts: pa.Array, files: Sequence[str]) -> pa.Array:
-    terms = split_terms(texts)
-    hashes = terms.hashes()
+    """The shards in memory serve a whole batch before they make room, so none is read twice for one batch."""
     found = [[] for _ in range(len(texts))]
-    for file in files:
-        for text, leak in _read_shard(file).leaks(terms, hashes):
-            found[text].append(leak)
-    return pa.array([sorted(leaks, key=lambda leak: -leak["score"]) for leaks in found], _LEAKS)
+    for first in range(0, len(files), _SHARDS_IN_MEMORY):
+        for rows in slices(texts):
+            terms = split_terms(texts[rows])
+            hashes = terms.hashes()
+            for file in files[first : first + _SHARDS_IN_MEMORY]:
+                for text, leak in _read_shard(file).leaks(terms, hashes):
+                    found[rows.start + text].append(leak)
+    return pa.array([sorted(leaks, key=_precedence) for leaks in found], _LEAKS)
+
+
+def _precedence(leak: dict) -> tuple:
+    item_id = LAST_ID if leak["item_id"] is None else leak["item_id"]
+    return -leak["score"], item_id, -leak["question_overlap"], -leak["answer_overlap"]
 
 
 def _shared_terms(part: np.ndarray, document: np.ndarray, gram: int) -> int:

@@ -1,9 +1,11 @@
 """Retrieval against exhaustive BM25, and planted leaks. The questions and answers are made up for the tests."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
-from munipanel.llm.bm25 import BlockMaxIndex, Postings
+from munipanel.llm.bm25 import BlockMaxIndex, Collection, Postings
 from munipanel.llm.decontamination import (
     as_questions,
     benchmark_contamination,
@@ -29,7 +31,9 @@ def test_the_search_retrieves_exactly_what_scoring_everything_would(block_entrie
     scores = np.array([weights[:, np.unique(query)].sum(axis=1) for query in queries])
     bars = 0.55 * weights.sum(axis=1)
 
-    index = BlockMaxIndex(Postings.of(np.concatenate(entries).astype(np.uint64), lengths), bars, block_entries)
+    collection = Collection(90, lengths.mean(), np.arange(400, dtype=np.uint64), holders)
+    postings = Postings.of(np.concatenate(entries).astype(np.uint64), lengths, collection)
+    index = BlockMaxIndex(postings, bars, block_entries)
     terms = index.term_numbers(np.concatenate(queries).astype(np.uint64))
     query, entry, score = index.search(np.repeat(np.arange(150), 100)[terms >= 0], terms[terms >= 0])
     assert 100 < len(query) < scores.size / 2
@@ -64,6 +68,27 @@ def test_every_shard_of_a_large_benchmark_is_searched(spark):
     assert sorted(leak.item_id for leak in leaks) == list(range(12))
 
 
+@pytest.mark.parametrize("shard_bytes", [300, 1 << 20])
+def test_scores_are_those_of_the_whole_benchmark_however_it_is_sharded(spark, shard_bytes):
+    items = [prose(0, n % 7) + prose(100 + n, 10 + n) for n in range(40)]
+    items.append(items[5])
+    holders = Counter(term for terms in items for term in set(terms))
+    mean_length = sum(map(len, items)) / len(items)
+
+    def score(terms):
+        damping = 1.2 * (0.25 + 0.75 * len(terms) / mean_length)
+        rarity = {term: np.log(1 + (len(items) - holders[term] + 0.5) / (holders[term] + 0.5)) for term in terms}
+        return sum(rarity[term] * n * 2.2 / (n + damping) for term, n in Counter(terms).items())
+
+    benchmark = table(spark, ITEMS, [(n, " ".join(terms), None) for n, terms in enumerate(items)])
+    rows = documents(spark, [(-1, "z" * (1 << 20)), *((n, " ".join(items[n])) for n in range(40))])
+    found = dict(rows.select("doc_id", leaked_items(benchmark, shard_bytes=shard_bytes)).collect())
+    assert found.pop(-1) == [] and len(found) == 40
+    for n, leaks in found.items():
+        assert [leak.item_id for leak in leaks] == ([5, 40] if n == 5 else [n])
+        assert leaks[0].score == pytest.approx(score(items[n]), rel=1e-4)
+
+
 def test_empty_tables(spark):
     assert flag_contamination(documents(spark, []), table(spark, ITEMS, [(1, text(1, 9), "")])).isEmpty()
     assert drop_contaminated(documents(spark, [(1, None)]), table(spark, ITEMS, [])).count() == 1
