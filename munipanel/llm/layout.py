@@ -4,20 +4,22 @@ import re
 from functools import lru_cache
 from itertools import accumulate
 
+from munipanel.llm.boxes import unnamed_furniture
 from munipanel.llm.markup import Element, Page, parse_attributes
 
 # Tags, ARIA roles and words in class names and ids that mark what surrounds an article.
 FURNITURE_TAGS = frozenset("aside button dialog footer form menu nav".split())
 FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies "
-    "copyright disqus footer masthead menu modal nav navbar navigation newsletter notice pager pagination popup "
-    "promo related replies reply share sharing sidebar signup social sponsor sponsored subscribe widget".split()
+    "ad ads advert advertisement advertising adverts banner bar breadcrumb breadcrumbs comment comments consent "
+    "cookie cookies copyright disqus foot footer gdpr masthead menu modal nav navbar navigation newsletter notice "
+    "pager pagination popup promo recommended related replies reply share sharing side sidebar signup social "
+    "sponsor sponsored subscribe toolbar topbar trending widget".split()
 )
 # Words in tag names, roles, class names and ids that mark an article or its container.
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
 # Words with which a class name describes a state, as in "has-sidebar", and not the element.
-STATE_WORDS = frozenset("category has no tag with without".split())
+STATE_WORDS = frozenset("by category has no tag with without".split())
 
 FURNITURE, HEADER, HIDDEN, ARTICLE = "furniture", "header", "hidden", "article"
 
@@ -37,18 +39,30 @@ class Layout:
         self._marked = [(element, role) for element in filled if (role := _role(element.name, element.attributes))]
         self._headlines = {element.first for element in filled if element.name == "h1"}
         self._mains = {element.first for element in filled if element.name == "main"}
+        self._articles = [element for element in filled if element.name == "article"]
         self.furniture = self._find_furniture()
+        covered = 0
+        for run in sorted(unnamed_furniture(page, self.furniture), key=lambda run: run.start):
+            for place in range(max(run.start, covered), run.stop):
+                self.furniture[place] = True
+            covered = max(covered, run.stop)
         self.article = self._find_article()
 
     def _find_furniture(self) -> list[bool]:
         """Marked elements, and blocks that are nothing but links, unless one is a lone paragraph or heading.
 
         A header within an article belongs to it. An element that holds the headline or `<main>` and most of
-        the words is a wrapper, whatever it is called.
+        the words is a wrapper, whatever it is called, and so is one around the longest `<article>` with either.
         """
         words = _totals(block.n_words for block in self._blocks)
         cores = _totals(place in self._headlines or place in self._mains for place in range(len(self._blocks)))
-        links = [False, *(block.n_link_words == block.n_words for block in self._blocks), False]
+        headed = [element for element in self._articles if _within(cores, element)]
+        story = max(headed, key=lambda element: _within(words, element), default=None)
+        wrappers = set()
+        while story:
+            wrappers.add(story)
+            story = story.parent
+        links = [False, *(block.is_link for block in self._blocks), False]
         furniture = [
             here and (before or after or block.tags_before[-1:] == ["div"])
             for block, before, here, after in zip(self._blocks, links, links[1:], links[2:])
@@ -61,6 +75,7 @@ class Layout:
                 article_end = max(article_end, element.end)
                 continue
             wraps = _within(cores, element) and 2 * _within(words, element) > words[-1]
+            wraps = wraps or (element in wrappers and element.name not in FURNITURE_TAGS)
             if role == HIDDEN or not (wraps or (role == HEADER and element.first < article_end)):
                 furniture[element.first : element.end] = [True] * (element.end - element.first)
                 covered = element.end
@@ -86,7 +101,9 @@ class Layout:
             nested = best.first <= element.first and element.end <= best.end
             if nested and evidence == best_evidence and 2 * n_words > most_words:
                 best = element
-        under_headline = best.first > 0 and headlines[best.first] > headlines[best.first - 1]
+        # A headline above the article that is a link is the name of the site.
+        above = best.first - 1
+        under_headline = above >= 0 and headlines[best.first] > headlines[above] and not self._blocks[above].is_link
         return range(best.first - (under_headline and not _within(headlines, best)), best.end)
 
 

@@ -47,13 +47,19 @@ class Block:
     n_words: int
     n_link_words: int
 
+    @property
+    def is_link(self) -> bool:
+        """Whether all its words lie in links."""
+        return self.n_link_words == self.n_words
 
-@dataclass(slots=True)
+
+@dataclass(slots=True, eq=False)
 class Element:
     """A block element, which holds the blocks `first:end`."""
 
     name: str
     attributes: str
+    parent: "Element | None" = field(repr=False)
     first: int
     end: int = 0
 
@@ -138,7 +144,7 @@ class _Reader:
         elif name not in VOID:
             while self._open and self._open[-1].name in ENDED_BY.get(name, ("p",)):
                 self._close()
-            element = Element(name, attributes, len(self.page.blocks))
+            element = Element(name, attributes, self._open[-1] if self._open else None, len(self.page.blocks))
             self.page.elements.append(element)
             self._open.append(element)
             self._n_open[name] += 1

@@ -19,6 +19,8 @@ END = (
     f"<p>{text(2, 20)} <a href='>'>a\n l<b>in</b>k</a> &amp;<br>more</p>"
     f"<ul><li>one<li>two</ul><p>{BLOCKS[6]}</p><p>End.</p>"
 )
+POSTS = "".join(f"<div class=y1><div>{text(n, 2)}</div><p>{text(-n, 80)}</p></div>" for n in range(20, 23))
+TEASERS = "".join(f"<article><h2><a href=/{n}>{text(n, 4)}</a></h2><p>{text(-n, 90)}</article>" for n in range(30, 33))
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1>{MENU}</header><main><article>{START}<aside>{text(4, 30)}</aside>{END}"
     f"<footer>Share</footer></article><section id=comments><article>{text(5, 400)}</article></section></main>",
@@ -29,6 +31,25 @@ LAYOUTS = {
     f"<div class=x4>{MENU}</div><div class=x5>{text(10, 6)}</div>",
     "table": f"<TABLE><TR><TD>{MENU}<TD>{START}<script>x='</p>'</script><!-- <p>no -->{END}<TD>{MENU}</TABLE>",
     "wrapped in a form": f"<form><nav>Home</nav>{START}<p hidden>{text(11, 9)}</p>{END}<button>Send</button></form>",
+    "titled comments": f"<div>{MENU}</div><div><div>{START}{END}</div><div><h3>3 Kommentare</h3>"
+    f"<p>{text(13, 90)}<p>{text(14, 200)}</div></div>",
+    "titled comments without a box": f"<article>{START}{END}<h2>Comments (2)</h2><h3>Ann</h3><p>{text(13, 90)}"
+    f"<p>{text(14, 200)}</article>",
+    "unnamed comments": f"<div>{MENU}</div><main><div class=x1>{START}{END}</div><div class=x2>{POSTS}</div></main>",
+    "unnamed comments in the article": f"<article><div>{START}{END}</div><div class=x2>{POSTS}</div></article>",
+    "unnamed notices": f"<div class=x1><p>{text(15, 40)}</p><button>OK</button></div><div class=x2>{START}"
+    f"<div class=x3><p>{text(16, 25)}</p><form><input></form></div>{END}</div>"
+    f"<div class=x4><p>{text(17, 30)}</p><p>&copy; 2024 Site</p></div>",
+    "unnamed sidebar": f"<div class=x1>{START}{END}</div><div class=x2><h3>{text(18, 2)}</h3><p>{text(19, 45)}</p>"
+    f"{MENU}</div>",
+    "short names": f"<div id=top-bar>{text(6, 30)}</div><div>{START}{END}</div><div class=side>{text(8, 300)}</div>"
+    f"<div id=foot>{text(9, 40)}</div>",
+    "teasers": f"<main><article>{START}{END}</article>{TEASERS}</main>",
+    "teasers in boxes": f"<div>{START}{END}</div>{TEASERS.replace('article', 'div')}",
+    "site name as headline": f"<h1><a href=/>Site</a></h1><article>{START.replace('h1', 'h2')}{END}</article>",
+    "misleading names": f'<div class=content-sidebar-wrap><article class="post comments-open">{START}{END}</article>'
+    f"</div><aside>{text(8, 900)}</aside>",
+    "sections": f"<div>{MENU}</div><div><div class=x1>{START}</div><div class=x1>{END}</div></div>",
 }
 
 
@@ -57,6 +78,27 @@ def test_the_article_is_found_in_layouts_that_were_never_learnt(weights, layout)
         assert extraction.main_text(LAYOUTS[layout], used).split("\n\n") == BLOCKS
 
 
+@pytest.mark.parametrize(
+    "part",
+    [
+        f"<h2>Comments on the new law</h2><p>{text(40, 30)}",
+        "".join(f"<section><h2>{text(n, 2)}</h2><p>{text(-n, 30)}</p></section>" for n in range(41, 44)),
+        "".join(f"<div><div>{text(n, 3)}?</div><p>{text(-n, 30)}</p></div>" for n in range(44, 47)),
+        f"<div><pre>{text(47, 30)}</pre><button></button></div>",
+        f"<div><p>{text(48, 30)}</p></div><div class=side-by-side>{text(49, 30)}</div>",
+    ],
+    ids=["title", "sections", "interview", "listing", "columns"],
+)
+def test_parts_of_an_article_that_resemble_furniture_stay(part):
+    page = f"<article><div>{START}</div><div>{part}</div></article>"
+    assert extraction.main_text(page).split("\n\n") == [block.text for block in parse_page(page).blocks]
+
+
+def test_a_titled_section_ends_at_the_next_heading_of_its_rank():
+    page = f"<article>{START}<h2>Advertisement</h2><p>{text(50, 20)}<h2>Part two</h2>{END}</article>"
+    assert extraction.main_text(page).split("\n\n") == [*BLOCKS[:3], "Part two", *BLOCKS[3:]]
+
+
 def test_labelled_pages_teach_a_layout_that_the_priors_get_wrong(spark):
     def page(seed):
         lines = [text(10 * seed + n, 3) for n in range(6)]
@@ -74,6 +116,11 @@ def test_hostile_markup_is_read_in_linear_time(piece):
     assert len(extraction.main_text(piece * 50_000)) <= 3 * 50_000
 
 
+@pytest.mark.parametrize("piece", ["<div><h2>Comments</h2>", "<div><div>Ann</div><p>Yes.</p></div>"])
+def test_endless_furniture_is_found_in_linear_time(piece):
+    assert extraction.main_text(f"<div>{START}{END}</div>{piece * 30_000}").split("\n\n") == BLOCKS
+
+
 def test_references_and_line_breaks():
     page = parse_page(f"<title>a &lt; b</title>1 < 2&nbsp;&#x1F600;&am<br> <br>&#{'9' * 5000};")
     assert (page.title, [block.text for block in page.blocks]) == ("a < b", ["1 < 2 😀&am", "\ufffd"])
