@@ -34,10 +34,38 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> Da
     keys = list(keys)
     if summary.count() <= HOT_KEYS:
         return rows.join(F.broadcast(summary), keys)
-    hot = F.broadcast(summary.where(F.col("n_rows") > HOT_KEY_ROWS).orderBy(F.desc("n_rows"), *keys).limit(HOT_KEYS))
+    hot = F.broadcast(_hottest(summary, keys))
     return rows.join(hot, keys).unionByName(rows.join(hot, keys, "left_anti").join(summary, keys))
 
 
+class SaltedKeys:
+    """Joins to lookups whose rows, such as whole texts, are too wide to broadcast even for the hot keys alone.
+
+    The rows of a hot key are dealt into shares of about `HOT_KEY_ROWS`, at most one per shuffle partition, and its
+    lookup row is sent to every share. Only the numbers of shares are broadcast, for `HOT_KEYS` keys at most.
+    """
+
+    def __init__(self, counted: DataFrame, keys: Sequence[str]):
+        """`counted` has each key as often as the rows that will be joined."""
+        self._keys = list(keys)
+        n_partitions = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n_shares = F.least(F.ceil(F.col("n_rows") / HOT_KEY_ROWS), F.lit(n_partitions))
+        hot = _hottest(counted.groupBy(*keys).agg(F.count("*").alias("n_rows")), keys)
+        self._shares = staged(hot.select(*keys, n_shares.alias("n_shares")))
+        self._any_hot = not self._shares.isEmpty()
+
+    def join(self, rows: DataFrame, lookup: DataFrame, salt: Column, how: str = "inner") -> DataFrame:
+        """An inner or left join. `salt` picks a row's share, and must come out the same in a repeated task."""
+        if not self._any_hot:
+            return rows.join(lookup, self._keys, how)
+        shares, n_shares = F.broadcast(self._shares), F.coalesce("n_shares", F.lit(1))
+        dealt = rows.withColumn("share", salt).join(shares, self._keys, "left")
+        dealt = dealt.withColumn("share", F.pmod("share", n_shares)).drop("n_shares")
+        copied = lookup.join(shares, self._keys, "left")
+        copied = copied.withColumn("share", F.explode(F.sequence(F.lit(0), n_shares - 1))).drop("n_shares")
+        return dealt.join(copied, [*self._keys, "share"], how).drop("share")
+
+
 def distinct_texts(documents: DataFrame, text: Column, wanted: DataFrame) -> DataFrame:
     """Add the `text` to each row of a stored table that is unique in `digest`.
 
@@ -49,3 +77,7 @@ def distinct_texts(documents: DataFrame, text: Column, wanted: DataFrame) -> Dat
         marks = F.broadcast(wanted.select(F.xxhash64("digest").alias("mark")))
         texts = texts.join(marks, F.xxhash64("digest") == F.col("mark"), "left_semi")
     return texts.dropDuplicates(["digest"]).join(wanted, "digest")
+
+
+def _hottest(summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return summary.where(F.col("n_rows") > HOT_KEY_ROWS).orderBy(F.desc("n_rows"), *keys).limit(HOT_KEYS)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from munipanel.llm.arrays import lists
 from munipanel.llm.bagminhash import Bags, band_keys, signatures
 from munipanel.llm.components import component_roots, with_root
-from munipanel.llm.joins import distinct_texts, join_summary, with_group_figures
+from munipanel.llm.joins import SaltedKeys, distinct_texts, join_summary, with_group_figures
 from munipanel.llm.tables import read_table, seniority, text_digest, text_of
 from munipanel.llm.tasks import slices, text_function
 from munipanel.operators.joins import lookup_join
@@ -122,9 +122,13 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, rule: Resemblance) -> DataFrame:
-    """The pairs (`node`, `other`) that reach the threshold. Adaptive execution splits the join of a busy leader."""
+    """The pairs (`node`, `other`) that reach the threshold. Those of a busy leader are dealt over many tasks."""
+    pairs = staged(pairs.distinct())
+    if pairs.isEmpty():
+        return pairs
     compare = text_function(pairs.sparkSession, partial(_compare_bags, shingle_words=rule.shingle_words), "double")
-    both = pairs.distinct().join(texts, "node").join(texts.toDF("other", "other_text"), "other")
+    first = SaltedKeys(pairs, ["node"]).join(pairs, texts, F.xxhash64("other"))
+    both = SaltedKeys(pairs, ["other"]).join(first, texts.toDF("other", "other_text"), F.xxhash64("node"))
     return staged(both.where(compare("text", "other_text") >= rule.threshold - _ROUNDING).select("node", "other"))
 
 

@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 from itertools import pairwise
 
 import pyarrow as pa
@@ -75,6 +76,19 @@ def test_hot_groups_bypass_the_shuffle_and_lose_no_row(spark, monkeypatch):
     assert_rows(found.select("id", "first"), [(n, n % 3 if n < 2400 else n - n % 2) for n in range(3000)])
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_deals_a_hot_key_over_tasks_and_keeps_its_rows(spark, setting, monkeypatch, how):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 20)
+    setting("spark.sql.adaptive.enabled", "false")
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = spark.range(900).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key", "id")
+    lookup = spark.range(500).selectExpr("id AS key", "string(id) AS value")
+    found = joins.SaltedKeys(rows, ["key"]).join(rows, lookup, F.xxhash64("id"), how)
+    assert_rows(found, rows.join(lookup, "key", how).collect())
+    tasks = Counter(row.task for row in found.withColumn("task", F.spark_partition_id()).collect() if row.key == 0)
+    assert max(tasks.values()) < tasks.total() / 2
+
+
 def test_components_are_joined_across_tasks(spark):
     chain = random.Random(1).sample(range(12), 12)
     links = [*pairwise(chain), *((100, leaf) for leaf in range(90, 100)), (200, 201), (201, 200), (7, 7)]

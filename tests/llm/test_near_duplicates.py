@@ -63,6 +63,7 @@ def test_a_signature_does_not_depend_on_the_texts_beside_it():
 
 def test_classes_equal_those_from_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_DIGESTS", 0)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 3)
     chance = random.Random(0)
     chain = [prose(10, 200)]
     for _ in range(12):
