@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from munipanel.llm.arrays import expand, lists, offsets_of, run_bounds, structs
-from munipanel.llm.joins import with_group_figures
+from munipanel.llm.joins import SaltedKeys, with_group_figures
 from munipanel.llm.recompression import window_anchors
 from munipanel.llm.tables import read_table, seniority, text_of
 from munipanel.llm.tasks import text_function
@@ -44,11 +44,19 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFram
     columns, plus `n_words`, `n_removed` and the `removed` spans of words, which replace columns of those names.
 
     A null text has no words and stays null. Repeats within one document stay, and rows that share an id do not
-    remove from each other. A row without an id comes after all others.
+    remove from each other. A row without an id comes after all others. A row that is repeated, however often, is
+    cut alike each time, and in many tasks.
     """
+    spark = documents.sparkSession
+    texts = documents.select(*_document_key(), text_of().alias("text"))
+    find = text_function(spark, partial(_find_stretches, window=window), _STRETCHES)
+    parsed = staged(texts.select(*_DOCUMENT, find("text").alias("stretches")))
+    keys = SaltedKeys(parsed, _DOCUMENT)
+    spans = _spans_by_document(_repeated_spans(texts, parsed, keys, window))
+
     rows = documents.select(F.struct("*").alias("row"), *_document_key())
-    marked = rows.join(_spans_by_document(_repeated_spans(documents, window)), _DOCUMENT, "left")
-    cut = text_function(documents.sparkSession, _cut_spans, _CUT)(text_of("row.text"), "spans")
+    marked = keys.join(rows, spans, F.spark_partition_id(), "left")
+    cut = text_function(spark, _cut_spans, _CUT)(text_of("row.text"), "spans")
     row = F.col("row").withField("text", F.when(F.col("row.text").isNotNull(), F.col("cut.text")))
     for figure in ("n_words", "n_removed", "removed"):
         row = row.withField(figure, F.col(f"cut.{figure}"))
@@ -66,22 +74,18 @@ def _document_key() -> list[Column]:
     return [seniority().alias("seniority"), F.xxhash64("doc_id", text_of()).alias("text_hash")]
 
 
-def _repeated_spans(documents: DataFrame, window: int) -> DataFrame:
+def _repeated_spans(texts: DataFrame, parsed: DataFrame, keys: SaltedKeys, window: int) -> DataFrame:
     """Spans of words, maybe overlapping, that together are exactly the repeated windows."""
-    spark = documents.sparkSession
-    texts = documents.select(*_document_key(), text_of().alias("text"))
-    find = text_function(spark, partial(_find_stretches, window=window), _STRETCHES)
-    stored = staged(texts.select(*_DOCUMENT, find("text").alias("stretches")))
-
     figures = {"shared": F.min("seniority") < F.max("seniority"), "varied": F.min("digest_low") < F.max("digest_low")}
-    shared = with_group_figures(stored.select(*_DOCUMENT, F.inline("stretches")), ["anchor"], figures, "shared")
+    shared = with_group_figures(parsed.select(*_DOCUMENT, F.inline("stretches")), ["anchor"], figures, "shared")
     stretches = staged(_with_first_holder(staged(shared.drop("anchor", "n_rows", "shared")), "true"))
 
     unsettled = staged(_spans_by_document(stretches.where("varied AND seniority = first_holder")))
     if unsettled.count() <= BROADCAST_DOCUMENTS:
         texts = texts.join(F.broadcast(unsettled.select("text_hash")), "text_hash", "left_semi")
-    spell = text_function(spark, partial(_spell_windows, window=window), _WINDOWS)
-    stored = staged(texts.join(unsettled, _DOCUMENT).select(*_DOCUMENT, spell("text", "spans").alias("windows")))
+    spell = text_function(texts.sparkSession, partial(_spell_windows, window=window), _WINDOWS)
+    doubtful = keys.join(texts, unsettled, F.spark_partition_id())
+    stored = staged(doubtful.select(*_DOCUMENT, spell("text", "spans").alias("windows")))
     windows = stored.select(*_DOCUMENT, F.inline("windows"), F.lit(window).alias("n_words"))
 
     settled = stretches.drop("varied").unionByName(_with_first_holder(windows, "n_rows > 1"))

@@ -80,6 +80,7 @@ def test_tangled_repeats_with_the_plan_for_large_tables(spark, monkeypatch):
     monkeypatch.setattr(repeats, "BROADCAST_DOCUMENTS", 0)
     chance = random.Random(3)
     rows = [(chance.randrange(60), " ".join(chance.choices("ab", k=chance.randrange(90)))) for _ in range(80)]
+    rows += [rows[0], (None, rows[1][1]), (-1, rows[2][1] + " b a")] * 15
     assert_equals_brute_force(repeats.remove_repeats(documents(spark, rows), window=14).collect(), rows, 14)
 
 
