@@ -49,7 +49,8 @@ def fingerprint_texts(documents: DataFrame, lexicon: DataFrame, keys: Sequence[s
     text too and matches exact copies only.
 
     Terms are gathered again by `keys` and text, which needs no shuffle if the rows are partitioned by one of the
-    keys. Keys may be null. Rows that agree in keys and text are one document and give one row.
+    keys. Keys may be null. Rows that agree in keys and text are one document and give one row; their terms are
+    merged before the shuffle, so a group is never larger than one text.
     """
     others = [quoted(column) for column in documents.columns if column.lower() not in ("text", "fingerprint")]
     group = [f"key{number}" for number in range(len(keys))]
@@ -66,9 +67,9 @@ def fingerprint_texts(documents: DataFrame, lexicon: DataFrame, keys: Sequence[s
     gathered = (
         found.where("listed IS NOT NULL OR row IS NOT NULL")
         .groupBy(*group, "text_hash")
-        .agg(F.first("row", ignorenulls=True).alias("row"), F.collect_list("listed").alias("terms"))
+        .agg(F.first("row", ignorenulls=True).alias("row"), F.collect_set("listed").alias("terms"))
     )
-    ordered = gathered.withColumn("terms", F.sort_array(F.array_distinct("terms")))
+    ordered = gathered.withColumn("terms", F.sort_array("terms"))
     hashes = F.concat(_broad_hashes(F.col("terms"), F.col("text_hash")), _narrow_hashes(F.col("terms")))
     return ordered.withColumn("fingerprint", F.lower(F.array_join(hashes, ""))).select("row.*", "fingerprint")
 
