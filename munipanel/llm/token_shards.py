@@ -107,8 +107,10 @@ class TokenCorpus:
         if storage.exists(f"{folder}/manifest"):
             raise FileExistsError(f"{folder} already holds a corpus")
         texts = documents.select(F.col("doc_id").cast("long"), text_of().alias("text"))
-        order = [F.asc_nulls_last("doc_id"), "text_hash"]
-        ordered = texts.withColumn("text_hash", F.xxhash64("text")).repartitionByRange(*order)
+        # Copies of a row may lie in any order, so the partition they come from can divide them over several ranges.
+        ties = {"text_hash": F.xxhash64("text"), "origin": F.spark_partition_id()}
+        order = [F.asc_nulls_last("doc_id"), *ties]
+        ordered = texts.withColumns(ties).repartitionByRange(*order)
         folder = storage.uri(folder)
         write = partial(_write_shards, folder=folder, tokenizer=tokenizer, end_id=end_id, size=shard_tokens)
         written = staged(ordered.sortWithinPartitions(*order).mapInArrow(write, _WRITTEN))
