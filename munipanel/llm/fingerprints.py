@@ -10,6 +10,9 @@ hashed once for each of several random subsets of the lexicon:
   duplicates, and an equi-join on `match_keys` finds them.
 - The narrow subsets divide the lexicon into parts of halving size. However long a text is, some of them hold only
   a term or two of it, so they still agree when much has changed. They give the graded `likeness`.
+
+A text keeps its terms in the lexicon however many rows are copies of it. A text that the lexicon hardly covers
+falls back on a secondary lexicon: all of its terms.
 """
 
 import math
@@ -25,6 +28,8 @@ from munipanel.scratch import staged
 
 IDF_BAND = (math.log(10), math.log(10_000))
 MIN_TERMS = 5
+# A text with a greater share of common terms is taken for one of the copies that made them common.
+MAX_COMMON_SHARE = 0.75
 BROAD_SUBSETS, BROAD_DIGITS = 5, 16
 NARROW_COLUMNS, NARROW_LEVELS, NARROW_DIGITS = 8, 8, 4
 
@@ -32,21 +37,29 @@ _LEXICON_ROW_BYTES = 32
 
 
 def build_lexicon(documents: DataFrame, idf_band: tuple[float, float] = IDF_BAND) -> DataFrame:
-    """The hashed `term`s for which ln(rows / rows with the term) lies in the band, counted over all rows.
+    """The hashed `term`s for which ln(rows / rows with the term) lies in the band, or only copies push it below.
+
+    A large group of exact or near copies makes every term of its text common. So a term is left out as too common
+    only if it is also too common among the rows that do not consist mostly of such terms.
 
     The band bounds the lexicon at any corpus size: it has at most e ** idf_band[1] times as many terms as the
     average document.
     """
+    least_idf, greatest_idf = idf_band
     holders = documents.select(F.explode(_distinct_terms(text_of())).alias("term")).groupBy("term").count()
-    return staged(holders.where(F.log(documents.count() / F.col("count")).between(*idf_band)).select("term"))
+    idf = F.log(documents.count() / F.col("count"))
+    known = staged(holders.where(idf <= greatest_idf))
+    stop_terms = _stop_terms(documents, known.where(idf < least_idf), least_idf)
+    return staged(known.select("term").join(stop_terms, "term", "left_anti"))
 
 
 def fingerprint_texts(documents: DataFrame, lexicon: DataFrame, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Every row with a hexadecimal `fingerprint` in place of its `text` and of any column of that name.
 
     Terms are runs of letters and digits in lower case. A null text is empty, and equal texts have equal
-    fingerprints. A broad hash of fewer than `MIN_TERMS` terms would match unrelated texts, so it covers the whole
-    text too and matches exact copies only.
+    fingerprints. A text with fewer than `MIN_TERMS` lexicon terms is hashed by all its terms instead. A broad hash
+    of fewer than `MIN_TERMS` terms would match unrelated texts, so it covers all the text's terms too, or the text
+    itself if it has none.
 
     Terms are gathered again by `keys` and text, which needs no shuffle if the rows are partitioned by one of the
     keys. Keys may be null. Rows that agree in keys and text are one document and give one row; their terms are
@@ -60,17 +73,23 @@ def fingerprint_texts(documents: DataFrame, lexicon: DataFrame, keys: Sequence[s
         F.struct(*others).alias("row"),
         _distinct_terms(text_of()).alias("terms"),
     ).select("*", F.posexplode_outer("terms").alias("place", "term"))
-    # Only a text's first term carries the rest of its row.
-    spelled = spelled.select(*group, "text_hash", "term", F.expr("if(place > 0, NULL, row) AS row"))
+    # Only a text's first term carries the rest of its row and the list of all its terms.
+    spelled = spelled.select(*group, "text_hash", "term", F.expr("if(place > 0, NULL, struct(row, terms)) AS whole"))
     listed = lexicon.select("term", F.col("term").alias("listed"))
     found = lookup_join(spelled, listed, ["term"], lexicon.count() * _LEXICON_ROW_BYTES)
     gathered = (
-        found.where("listed IS NOT NULL OR row IS NOT NULL")
+        found.where("listed IS NOT NULL OR whole IS NOT NULL")
         .groupBy(*group, "text_hash")
-        .agg(F.first("row", ignorenulls=True).alias("row"), F.collect_set("listed").alias("terms"))
+        .agg(F.first("whole", ignorenulls=True).alias("whole"), F.collect_set("listed").alias("listed"))
     )
-    ordered = gathered.withColumn("terms", F.sort_array("terms"))
-    hashes = F.concat(_broad_hashes(F.col("terms"), F.col("text_hash")), _narrow_hashes(F.col("terms")))
+    ordered = gathered.selectExpr(
+        "whole.row",
+        f"sort_array(if(size(listed) < {MIN_TERMS}, whole.terms, listed)) AS terms",
+        "whole.terms AS all_terms",
+        "text_hash",
+    )
+    whole_hash = F.expr("if(size(all_terms) > 0, xxhash64(sort_array(all_terms)), text_hash)")
+    hashes = F.concat(_broad_hashes(F.col("terms"), whole_hash), _narrow_hashes(F.col("terms")))
     return ordered.withColumn("fingerprint", F.lower(F.array_join(hashes, ""))).select("row.*", "fingerprint")
 
 
@@ -104,14 +123,29 @@ def _distinct_terms(text: Column) -> Column:
     return F.array_distinct(F.transform(terms, lambda term: F.xxhash64(term)))
 
 
-def _broad_hashes(terms: Column, text_hash: Column) -> Column:
+def _stop_terms(documents: DataFrame, common: DataFrame, least_idf: float) -> DataFrame:
+    """The `common` terms that stay below `least_idf` in the rows with at most `MAX_COMMON_SHARE` of such terms.
+
+    The common terms fit in one list: they are at most e ** least_idf times as many as those of the average document.
+    """
+    held = F.array_intersect(common.agg(F.collect_list("term")).scalar(), "terms")
+    rows = documents.select(_distinct_terms(text_of()).alias("terms"))
+    rows = rows.select(F.size("terms").alias("n_terms"), held.alias("held"))
+    # Every counted row also holds a null term, whose count is that of the rows.
+    counted = F.expr(f"if(size(held) <= {MAX_COMMON_SHARE} * n_terms, concat(held, array(bigint(NULL))), NULL)")
+    holders = staged(rows.select(F.explode(counted).alias("term")).groupBy("term").count())
+    n_rows = holders.agg(F.max("count")).scalar()
+    return holders.where(F.col("term").isNotNull() & (F.log(n_rows / F.col("count")) < least_idf)).select("term")
+
+
+def _broad_hashes(terms: Column, whole_hash: Column) -> Column:
     """Pairs of bits of a term's hash decide whether it is left out of each subset."""
 
     def without_quarter(number: int) -> Column:
         return F.filter(terms, lambda term: term.bitwiseAND(3 << 2 * number) != 0)
 
     def as_hash(subset: Column, number: Column) -> Column:
-        digest = F.xxhash64(number, subset, F.when(F.size(subset) < MIN_TERMS, text_hash))
+        digest = F.xxhash64(number, subset, F.when(F.size(subset) < MIN_TERMS, whole_hash))
         return F.lpad(F.hex(digest), BROAD_DIGITS, "0")
 
     return F.transform(F.array(terms, *map(without_quarter, range(BROAD_SUBSETS - 1))), as_hash)

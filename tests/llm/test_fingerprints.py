@@ -1,6 +1,7 @@
 """The lexicon against plain counting, and what edits do to a fingerprint."""
 
 import math
+import random
 import re
 from collections import Counter
 
@@ -23,10 +24,10 @@ def lexicon(spark):
     return build_lexicon(documents(spark, enumerate(map(" ".join, CORPUS))), BAND)
 
 
-def compare(spark, lexicon, others):
+def compare(spark, lexicon, others, corpus=CORPUS):
     """Per text of the corpus and its counterpart: their shared match keys and their likeness."""
     first, second = (
-        fingerprint_texts(documents(spark, enumerate(map(" ".join, texts))), lexicon) for texts in (CORPUS, others)
+        fingerprint_texts(documents(spark, enumerate(map(" ".join, texts))), lexicon) for texts in (corpus, others)
     )
     a, b = first.fingerprint, second.fingerprint
     pairs = first.join(second, "doc_id").orderBy("doc_id")
@@ -61,6 +62,31 @@ def test_likeness_follows_the_share_of_common_terms(spark, lexicon):
     assert alike[100:].mean() < 0.05
 
 
+@pytest.mark.parametrize("n_edits", [0, 8])
+def test_near_copies_of_a_text_that_holds_a_third_of_the_rows_are_recognised(spark, n_edits):
+    popular = ["the", *prose(500, 150)]
+    copies = [popular[: n + 1] + prose(600 + n, n_edits) + popular[n + 1 + n_edits :] for n in range(100)]
+    crowded = build_lexicon(documents(spark, enumerate(map(" ".join, CORPUS + copies))))
+    shouted = [word.upper() for word in popular[1:]]
+    reworded = [[*popular[:n], "unheard", *popular[n + 1 :]] for n in range(1, 101)]
+    halves = [random.Random(n).sample(popular, 76) + CORPUS[n][77:] for n in range(50)]
+    n_keys, alike = compare(spark, crowded, [shouted, *reworded, *halves, *CORPUS[:50]], [popular] * 201)
+    assert (n_keys[0], alike[0]) == (5, 1)
+    assert np.mean(n_keys[1:101] > 0) == pytest.approx(1 - 0.75**4, abs=0.1)
+    assert alike[1:101].mean() > 0.95
+    assert alike[101:151].mean() == pytest.approx(1 / 3, abs=0.1)
+    assert set(n_keys[101:]) == {0} and alike[151:].mean() < 0.05
+
+
+def test_texts_outside_the_lexicon_are_compared_by_all_their_terms(spark, lexicon):
+    foreign = [[f"rare{n}x{place}" for place in range(60)] for n in range(50)]
+    others = [[word.upper() for word in words] for words in foreign] + [words[1:] for words in foreign] + foreign[::-1]
+    n_keys, alike = compare(spark, lexicon, others, foreign * 3)
+    assert set(n_keys[:50]) == {5} and set(alike[:50]) == {1}
+    assert np.mean(n_keys[50:100] > 0) > 0.5 and alike[50:100].mean() > 0.9
+    assert set(n_keys[100:]) == {0} and alike[100:].mean() < 0.05
+
+
 def test_odd_rows_in_built_in_functions_only(spark, lexicon):
     rows = odd_rows() + [(60, text(1, 30_000)), (61, "unheard"), (62, "unseen"), (63, "the " * 50_000 + text(6, 300))]
     result = fingerprint_texts(documents(spark, rows).withColumn("fingerprint", F.lit(0)), lexicon)
