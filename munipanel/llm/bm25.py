@@ -43,24 +43,27 @@ class Collection:
 
 @dataclass(frozen=True)
 class Postings:
-    """The BM25 weight of each distinct term in each entry, by term and then by entry."""
+    """The BM25 weight of each distinct term in each entry, by term and then by entry.
+
+    `at_place` is the number of the posting for each term of the entries as they were given.
+    """
 
     vocabulary: np.ndarray
     term: np.ndarray
     entry: np.ndarray
     weight: np.ndarray
-    first_place: np.ndarray
+    at_place: np.ndarray
 
     @classmethod
     def of(cls, term_hashes: np.ndarray, lengths: np.ndarray, collection: Collection) -> "Postings":
         """From the terms of consecutive entries of the given lengths, none of them empty."""
         vocabulary, terms = np.unique(term_hashes, return_inverse=True)
-        entries, places = expand(lengths)
-        keys, first, frequency = np.unique(terms << 32 | entries, return_index=True, return_counts=True)
+        entries, _ = expand(lengths)
+        keys, at_place, frequency = np.unique(terms << 32 | entries, return_inverse=True, return_counts=True)
         term, entry = keys >> 32, keys & _LOW_HALF
         damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * lengths[entry] / collection.mean_length)
         weight = collection.rarity(vocabulary)[term] * frequency * (SATURATION + 1) / (frequency + damping)
-        return cls(vocabulary, term, entry, weight, places[first])
+        return cls(vocabulary, term, entry, weight, at_place)
 
 
 class BlockMaxIndex:

@@ -1,9 +1,9 @@
 """Finding the training documents that contain benchmark items.
 
 Spark counts the terms of the whole benchmark. With those counts, tasks index the items in shards of bounded size
-and store the shards in the shared folder. Every passage of every document is then a BM25 query against each
-shard, and what it retrieves is verified by the word sequences that the document shares with the item's question
-and answer. The corpus is read once and is not shuffled.
+and store the shards in the shared folder. Every document is then a BM25 query against each shard, made of all its
+passages that occur in the shard word for word. What it retrieves is verified by the word sequences that the document
+shares with the item's question and answer. The corpus is read once and is not shuffled.
 """
 
 import pickle
@@ -43,9 +43,9 @@ _LEAKS = pa.list_(
 class LeakRule:
     """What counts as a leak. Terms are runs of letters and digits, whatever their case.
 
-    Items are indexed in entries of at most `entry_terms` terms. Passages are twice as long and overlap by half,
-    so a copy of an entry always lies whole in one. A passage retrieves an entry with `min_score_share` of the
-    BM25 score that a copy would get, or with the score of the question alone if that is less.
+    Items are indexed in entries of at most `entry_terms` terms. An entry is retrieved at the least BM25 score that
+    a leak can give it, so retrieval loses no leak. The score reported is the best of any of the item's entries in
+    a window of the document. Windows are twice as long and overlap by half, so a copy of an entry lies whole in one.
 
     The overlap of a question or answer is the share of its terms that lie in a run of `gram` terms which the
     document has too; a shorter one must occur whole. A retrieved item has leaked if its question, or the item
@@ -53,7 +53,6 @@ class LeakRule:
     """
 
     entry_terms: int = 64
-    min_score_share: float = 0.5
     gram: int = 5
     min_overlap: float = 0.6
     min_terms: int = 8
@@ -72,18 +71,16 @@ class ItemShard:
         terms = split_terms(items["text"])
         self._item_ids, self._question_terms = items["item_id"].to_pylist(), split_terms(items["question"]).counts
         self._hashes, self._offsets, self._rule = terms.hashes(), terms.offsets, rule
-        self._item, number, lengths = rule.entries(terms.counts)
+        self._item, _, lengths = rule.entries(terms.counts)
+        self._entry_offsets = offsets_of(lengths)
         postings = Postings.of(self._hashes, lengths, collection)
-
-        asked = self._question_terms[self._item]
-        question_score = np.bincount(postings.entry, postings.weight * (postings.first_place < asked[postings.entry]))
-        question_score[(number > 0) | (asked < rule.min_terms)] = np.inf
-        copy_score = np.bincount(postings.entry, postings.weight)
-        self._index = BlockMaxIndex(postings, np.minimum(rule.min_score_share * copy_score, question_score))
+        self._weights = postings.weight[postings.at_place]
+        self._runs = self._list_runs()
+        self._index = BlockMaxIndex(postings, self._bars(postings))
 
     def leaks(self, terms: Words, hashes: np.ndarray) -> Iterator[tuple[int, dict]]:
         """The number of a text and the figures of a leak, for every item that has leaked into one of the texts."""
-        for (text, item), score in sorted(self._retrieve(terms, hashes).items()):
+        for text, item in self._retrieve(terms, hashes):
             document = hashes[terms.offsets[text] : terms.offsets[text + 1]]
             whole, asked = self._hashes[self._offsets[item] : self._offsets[item + 1]], self._question_terms[item]
             in_question = _shared_terms(whole[:asked], document, self._rule.gram)
@@ -93,27 +90,64 @@ class ItemShard:
             if overlap >= self._rule.min_overlap and shared >= min(self._rule.min_terms, len(whole)):
                 yield text, {
                     "item_id": self._item_ids[item],
-                    "score": score,
+                    "score": self._score(item, document),
                     "question_overlap": question_overlap,
                     "answer_overlap": in_answer / max(len(whole) - asked, 1),
                 }
 
-    def _retrieve(self, terms: Words, hashes: np.ndarray) -> dict[tuple[int, int], float]:
-        """The best score of each pair of a text and an item that one of the text's passages retrieves."""
-        number = self._index.term_numbers(hashes)
-        known = np.flatnonzero(number >= 0)
-        text = terms.owners[known]
-        half = (known - terms.offsets[text]) // self._rule.entry_terms
-        n_passages = np.maximum((terms.counts - 1) // self._rule.entry_terms, 1)
-        first_passage = offsets_of(n_passages)
-        begins, ends = half < n_passages[text], half > 0
-        passage, number = first_passage[text] + half, number[known]
-        passage, entry, score = self._index.search(
-            np.concatenate([passage[begins], passage[ends] - 1]), np.concatenate([number[begins], number[ends]])
-        )
-        rising = np.argsort(score)
-        text = np.searchsorted(first_passage, passage[rising], "right") - 1
-        return dict(zip(zip(text.tolist(), self._item[entry[rising]].tolist()), score[rising].tolist()))
+    def _list_runs(self) -> dict[int, np.ndarray]:
+        """The hashes of every run that verification can count, by its number of terms."""
+        gram = self._rule.gram
+        starts = np.concatenate([self._offsets[:-1], self._offsets[:-1] + self._question_terms])
+        sizes = np.concatenate([self._question_terms, np.diff(self._offsets) - self._question_terms])
+        runs = {size: gram_hashes(self._hashes, size)[starts[sizes == size]] for size in range(1, gram)}
+        runs[gram] = gram_hashes(self._hashes, gram)
+        return {size: np.unique(hashes) for size, hashes in runs.items() if len(hashes)}
+
+    def _bars(self, postings: Postings) -> np.ndarray:
+        """A score for each entry, such that any leak of an item reaches it in one of the item's entries.
+
+        What covers `min_overlap` of a question or item covers as much of its part in some entry, at worst the
+        lightest terms. A term that an entry repeats has its weight divided over its places.
+        """
+        entry = postings.entry[postings.at_place]
+        weights = self._weights / np.bincount(postings.at_place)[postings.at_place]
+        item, place = expand(np.diff(self._offsets))
+        rising = np.lexsort((weights, entry))
+        bars = np.full(len(self._item), np.inf)
+        for part in (rising, rising[(place < self._question_terms[item])[rising]]):
+            sizes = np.bincount(entry[part], minlength=len(bars))
+            owner, rank = expand(sizes)
+            needed = (rank == 0) | (rank / sizes[owner] < self._rule.min_overlap)
+            np.minimum(bars, np.bincount(owner, weights[part] * needed, len(bars)), out=bars, where=sizes > 0)
+        return bars
+
+    def _retrieve(self, terms: Words, hashes: np.ndarray) -> list[tuple[int, int]]:
+        """Each text with the items that it retrieves.
+
+        Verification counts only terms in shared runs, however far apart they lie, so those are a text's query.
+        """
+        in_run = np.zeros(len(hashes), bool)
+        for size, runs in self._runs.items():
+            shared = pc.is_in(pa.array(gram_hashes(hashes, size)), pa.array(runs)).to_numpy(zero_copy_only=False)
+            for shift in range(size):
+                in_run[shift : shift + len(shared)] |= shared
+        number = self._index.term_numbers(hashes[in_run])
+        text, entry, _ = self._index.search(terms.owners[in_run][number >= 0], number[number >= 0])
+        return sorted(set(zip(text.tolist(), self._item[entry].tolist())))
+
+    def _score(self, item: int, document: np.ndarray) -> float:
+        """The best BM25 score of one of the item's entries in one of the document's windows."""
+        best = 0.0
+        for entry in range(*np.searchsorted(self._item, [item, item + 1])):
+            places = slice(*self._entry_offsets[entry : entry + 2])
+            terms, first = np.unique(self._hashes[places], return_index=True)
+            number = np.searchsorted(terms, document)
+            known = np.flatnonzero(terms.take(number, mode="clip") == document)
+            held = np.zeros((len(document) // self._rule.entry_terms + 2, len(terms)), bool)
+            held[known // self._rule.entry_terms, number[known]] = True
+            best = max(best, float(((held[:-1] | held[1:]) * self._weights[places][first]).sum(axis=1).max()))
+        return best
 
 
 def as_questions(items: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Retrieval against exhaustive BM25, and planted leaks. The questions and answers are made up for the tests."""
 
+import random
 from collections import Counter
 
 import numpy as np
@@ -61,6 +62,49 @@ def test_leaks_are_found_wherever_they_lie_and_look_alikes_are_not(spark):
     assert_rows(drop_contaminated(rows, table(spark, ITEMS, items)), documents(spark, clean).collect())
 
 
+def runs(terms, size):
+    return [tuple(terms[start : start + size]) for start in range(len(terms) - size + 1)]
+
+
+def has_leaked(question, answer, document):
+    """The rule in plain Python, without retrieval."""
+
+    def n_shared(part):
+        size = min(5, len(part))
+        offered = set(runs(document, size))
+        return len({start + n for start, run in enumerate(runs(part, size)) if run in offered for n in range(size)})
+
+    whole, asked = question + answer, n_shared(question)
+    shared = asked + n_shared(answer)
+    return max(asked / max(len(question), 1), shared / len(whole)) >= 0.6 and shared >= min(8, len(whole))
+
+
+@pytest.mark.parametrize("shard_bytes", [4000, 1 << 20])
+def test_retrieval_loses_no_cut_off_or_scattered_leak(spark, shard_bytes):
+    chance = random.Random(0)
+
+    def words(count):
+        return [f"w{int(3000 ** chance.random())}" for _ in range(count)]
+
+    shapes = [(20, 10), (20, 40), (9, 30), (3, 3), (4, 12), (12, 1), (0, 15), (70, 20), (150, 75)] * 4
+    items = [(words(n_asked), words(n_answered)) for n_asked, n_answered in shapes]
+    texts = []
+    for question, answer in items:
+        whole = question + answer
+        scattered = [term for start in range(0, len(question), 5) for term in question[start : start + 5] + ["x"] * 130]
+        cut_off = [whole[: len(whole) // 2], question[: -(len(question) // 3)], whole[len(whole) // 3 :]]
+        for part in (*cut_off, scattered, question + words(140) + answer):
+            texts.append(words(chance.randrange(70)) + part + words(20))
+    expected = {(n, m) for n, terms in enumerate(texts) for m, item in enumerate(items) if has_leaked(*item, terms)}
+
+    benchmark = table(spark, ITEMS, [(n, *map(" ".join, item)) for n, item in enumerate(items)])
+    rows = documents(spark, enumerate(map(" ".join, texts)))
+    listed = rows.select("doc_id", leaked_items(benchmark, shard_bytes=shard_bytes)).collect()
+    found = {(doc_id, leak.item_id) for doc_id, leaks in listed for leak in leaks}
+    assert len(found) == len(expected) > 100
+    assert found == expected
+
+
 def test_every_shard_of_a_large_benchmark_is_searched(spark):
     items = table(spark, ITEMS, [(n, text(n, 20), text(-n - 100, 5)) for n in range(12)])
     rows = documents(spark, [(0, " ".join(text(n, 20) for n in range(12)))])
