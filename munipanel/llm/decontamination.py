@@ -49,13 +49,15 @@ class LeakRule:
 
     The overlap of a question or answer is the share of its terms that lie in a run of `gram` terms which the
     document has too; a shorter one must occur whole. A retrieved item has leaked if its question, or the item
-    as a whole, overlaps by `min_overlap`, and `min_terms` of its terms (or all) are shared.
+    as a whole, overlaps by `min_overlap`, and `min_terms` of its terms (or all) are shared. It has also
+    leaked if the document has `long_run` consecutive terms of it, whatever their share.
     """
 
     entry_terms: int = 64
     gram: int = 5
     min_overlap: float = 0.6
     min_terms: int = 8
+    long_run: int = 13
 
     def entries(self, item_terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Cut items of these lengths evenly: each entry's item, its number within the item, and its length."""
@@ -87,7 +89,8 @@ class ItemShard:
             in_answer = _shared_terms(whole[asked:], document, self._rule.gram)
             question_overlap, shared = in_question / max(asked, 1), in_question + in_answer
             overlap = max(question_overlap, shared / len(whole))
-            if overlap >= self._rule.min_overlap and shared >= min(self._rule.min_terms, len(whole)):
+            covered = overlap >= self._rule.min_overlap and shared >= min(self._rule.min_terms, len(whole))
+            if covered or (len(whole) >= self._rule.long_run and _shared_terms(whole, document, self._rule.long_run)):
                 yield text, {
                     "item_id": self._item_ids[item],
                     "score": self._score(item, document),
@@ -97,7 +100,7 @@ class ItemShard:
 
     def _list_runs(self) -> dict[int, np.ndarray]:
         """The hashes of every run that verification can count, by its number of terms."""
-        gram = self._rule.gram
+        gram = min(self._rule.gram, self._rule.long_run)
         starts = np.concatenate([self._offsets[:-1], self._offsets[:-1] + self._question_terms])
         sizes = np.concatenate([self._question_terms, np.diff(self._offsets) - self._question_terms])
         runs = {size: gram_hashes(self._hashes, size)[starts[sizes == size]] for size in range(1, gram)}
@@ -108,7 +111,8 @@ class ItemShard:
         """A score for each entry, such that any leak of an item reaches it in one of the item's entries.
 
         What covers `min_overlap` of a question or item covers as much of its part in some entry, at worst the
-        lightest terms. A term that an entry repeats has its weight divided over its places.
+        lightest terms. A long run counts in the entry that holds its middle. A term that an entry repeats has its
+        weight divided over its places.
         """
         entry = postings.entry[postings.at_place]
         weights = self._weights / np.bincount(postings.at_place)[postings.at_place]
@@ -120,6 +124,12 @@ class ItemShard:
             owner, rank = expand(sizes)
             needed = (rank == 0) | (rank / sizes[owner] < self._rule.min_overlap)
             np.minimum(bars, np.bincount(owner, weights[part] * needed, len(bars)), out=bars, where=sizes > 0)
+
+        starts = np.flatnonzero(place + self._rule.long_run <= np.diff(self._offsets)[item])
+        middle, score = entry[starts + self._rule.long_run // 2], np.zeros(len(starts))
+        for shift in range(self._rule.long_run):
+            score += weights[starts + shift] * (entry[starts + shift] == middle)
+        np.minimum.at(bars, middle, score)
         return bars
 
     def _retrieve(self, terms: Words, hashes: np.ndarray) -> list[tuple[int, int]]:

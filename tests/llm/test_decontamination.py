@@ -76,7 +76,8 @@ def has_leaked(question, answer, document):
 
     whole, asked = question + answer, n_shared(question)
     shared = asked + n_shared(answer)
-    return max(asked / max(len(question), 1), shared / len(whole)) >= 0.6 and shared >= min(8, len(whole))
+    covered = max(asked / max(len(question), 1), shared / len(whole)) >= 0.6 and shared >= min(8, len(whole))
+    return covered or not set(runs(whole, 13)).isdisjoint(runs(document, 13))
 
 
 @pytest.mark.parametrize("shard_bytes", [4000, 1 << 20])
@@ -105,6 +106,14 @@ def test_retrieval_loses_no_cut_off_or_scattered_leak(spark, shard_bytes):
     assert found == expected
 
 
+def test_one_long_run_is_a_leak_wherever_it_lies_in_the_item(spark):
+    whole = [f"term{n}" for n in range(400)]
+    items = table(spark, ITEMS, [(1, " ".join(whole[:267]), " ".join(whole[267:]))])
+    rows = [(size, f"{text(1, 60)} {' '.join(run)} {text(2, 9)}") for size in (12, 13) for run in runs(whole, size)]
+    found = flag_contamination(documents(spark, rows), items).where("contaminated")
+    assert Counter(row.doc_id for row in found.collect()) == {13: 388}
+
+
 def test_every_shard_of_a_large_benchmark_is_searched(spark):
     items = table(spark, ITEMS, [(n, text(n, 20), text(-n - 100, 5)) for n in range(12)])
     rows = documents(spark, [(0, " ".join(text(n, 20) for n in range(12)))])
