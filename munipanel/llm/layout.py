@@ -31,6 +31,7 @@ class Layout:
     """`furniture` flags the blocks that never belong to the main text.
 
     `article` is the range of blocks that the markup declares to be the article, or None if it declares none.
+    `teasers` flags the blocks of every `<article>` that opens with a link, as one that stands for another page does.
     """
 
     def __init__(self, page: Page):
@@ -47,6 +48,7 @@ class Layout:
                 self.furniture[place] = True
             covered = max(covered, run.stop)
         self.article = self._find_article()
+        self.teasers = self._find_teasers()
 
     def _find_furniture(self) -> list[bool]:
         """Marked elements, and blocks that are nothing but links, unless one is a lone paragraph or heading.
@@ -106,6 +108,14 @@ class Layout:
         under_headline = above >= 0 and headlines[best.first] > headlines[above] and not self._blocks[above].is_link
         return range(best.first - (under_headline and not _within(headlines, best)), best.end)
 
+    def _find_teasers(self) -> list[bool]:
+        teasers, covered = [False] * len(self._blocks), 0
+        for element in self._articles:
+            if element.first >= covered and self._blocks[element.first].is_link:
+                teasers[element.first : element.end] = [True] * (element.end - element.first)
+                covered = element.end
+        return teasers
+
 
 @lru_cache(maxsize=1 << 12)
 def _role(name: str, attributes: str) -> str | None:

@@ -2,8 +2,9 @@
 
 The method follows Pasternack and Roth, "Extracting article text from the web with maximum subsequence
 segmentation" (2009). A page is a sequence of words, which score above zero, and tags, which score below. How much
-is learnt from labelled pages, for each kind of token and for each zone: inside or outside the article that the
-markup declares, or on a page that declares none. One linear scan finds the region with the greatest sum.
+is learnt from labelled pages, for each kind of token and for each zone: inside the article that the markup declares,
+in the furniture and teasers outside it, or undeclared. Other text beside a declared article is undeclared too, so
+it can outweigh the tags between them. One linear scan finds the region with the greatest sum.
 """
 
 import math
@@ -93,7 +94,7 @@ def main_text(html: str, weights: Weights = PRIOR_WEIGHTS) -> str:
     layout = Layout(page)
     region = best_region(
         (sum(map(weights.get, approach)), sum([weights[token] * n for token, n in own]))
-        for approach, own in _tokens(page, layout.furniture, layout.article)
+        for approach, own in _tokens(page, layout, layout.article)
     )
     return _joined(page, layout, region)
 
@@ -149,14 +150,13 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
-def _tokens(
-    page: Page, furniture: list[bool], article: range | None
-) -> Iterator[tuple[list[Token], list[tuple[Token, int]]]]:
+def _tokens(page: Page, layout: Layout, article: range | None) -> Iterator[tuple[list[Token], list[tuple[Token, int]]]]:
     """For each block: the tags that lead to it, and its own tokens with their numbers."""
-    previous = UNDECLARED if article is None else OUTSIDE
+    furniture, previous = layout.furniture, UNDECLARED if article is None else OUTSIDE
     for place, (block, is_furniture) in enumerate(zip(page.blocks, furniture)):
-        zone = UNDECLARED if article is None else INSIDE if place in article else OUTSIDE
-        between = zone if zone == previous else OUTSIDE
+        beside = OUTSIDE if is_furniture or layout.teasers[place] else UNDECLARED
+        zone = UNDECLARED if article is None else INSIDE if place in article else beside
+        between = zone if zone == previous else OUTSIDE if OUTSIDE in (zone, previous) else UNDECLARED
         kinds = [TAG_KINDS.get(tag, "container") for tag in block.tags_before]
         if is_furniture or (place and furniture[place - 1]):
             # The lists and tables that hold a menu say nothing about those of an article.
@@ -202,9 +202,12 @@ def _tally_page(html: str, text: str | None) -> Counter:
     found = [place for place, block in enumerate(page.blocks) if block.text in wanted and not layout.furniture[place]]
     region = range(found[0], found[-1] + 1) if found else range(0)
     for article in {layout.article, None}:
-        for place, (approach, own) in enumerate(_tokens(page, layout.furniture, article)):
+        seen = Counter()
+        for place, (approach, own) in enumerate(_tokens(page, layout, article)):
             for token in approach:
-                tally[token, place in region and place - 1 in region] += 1
+                seen[token, place in region and place - 1 in region] += 1
             for token, n in own:
-                tally[token, place in region] += n
+                seen[token, place in region] += n
+        # A token that is undeclared in both readings counts once.
+        tally |= seen
     return tally

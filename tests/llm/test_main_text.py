@@ -94,6 +94,15 @@ def test_parts_of_an_article_that_resemble_furniture_stay(part):
     assert extraction.main_text(page).split("\n\n") == [block.text for block in parse_page(page).blocks]
 
 
+@pytest.mark.parametrize("second_class", ["article-body", "x1"])
+def test_prose_beside_the_declared_article_is_kept(weights, second_class):
+    parts = [text(60, 600), text(61, 400)]
+    body = f"<div class=article-body><p>{parts[0]}</p></div><div class={second_class}><p>{parts[1]}</p></div>"
+    page = f"<nav>{MENU}</nav><h1>A headline</h1><div class=content>{body}</div><footer>{text(62, 30)}</footer>"
+    for used in (weights, extraction.PRIOR_WEIGHTS):
+        assert extraction.main_text(page, used).split("\n\n") == ["A headline", *parts]
+
+
 def test_a_titled_section_ends_at_the_next_heading_of_its_rank():
     page = f"<article>{START}<h2>Advertisement</h2><p>{text(50, 20)}<h2>Part two</h2>{END}</article>"
     assert extraction.main_text(page).split("\n\n") == [*BLOCKS[:3], "Part two", *BLOCKS[3:]]
