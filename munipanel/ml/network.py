@@ -1,5 +1,6 @@
 """Spark ML's multilayer perceptron, trained on examples that come counted."""
 
+import math
 from collections.abc import Sequence
 from itertools import pairwise
 
@@ -12,11 +13,19 @@ from pyspark.sql import functions as F
 from munipanel.ml import FEATURES, LABEL, SEED
 from munipanel.ml.classification import without_summary
 from munipanel.ml.numeric_features import stable_layout
+from munipanel.operators.ranking import with_running_totals
+from munipanel.scratch import checkpointed
 
 CLASS_COUNTS = "class_counts"
 BLOCK_SIZE = 128
 
 _ROWS_PER_BUNDLE = 1000
+# A weighted block is one task, which holds a number per example and unit of the network.
+_MIN_BLOCKS = 48
+_MAX_BLOCK_NUMBERS = 2**24
+# An example stands for at most this share of a block's rows, which bounds the rounding of its weight.
+_MAX_WEIGHT_SHARE = 0.001
+_LEAST_USEFUL_WEIGHT = 4
 
 
 def parameter_count(layers: Sequence[int]) -> int:
@@ -24,6 +33,53 @@ def parameter_count(layers: Sequence[int]) -> int:
     return sum((inputs + 1) * outputs for inputs, outputs in pairwise(layers))
 
 
+def training_examples(counted: DataFrame, keys: Sequence[str], n_rows: int, n_units: int) -> tuple[DataFrame, int]:
+    """Examples for all `n_rows` rows behind the `class_counts`, and the block size with which to fit them.
+
+    `n_units` is the sum of the layer sizes. Rows that are too few to fill weighted blocks are given one by one.
+    """
+    n_blocks = max(_MIN_BLOCKS, math.ceil(n_rows * n_units / _MAX_BLOCK_NUMBERS))
+    weight_limit = _MAX_WEIGHT_SHARE * n_rows / n_blocks
+    if weight_limit < _LEAST_USEFUL_WEIGHT:
+        return single_examples(counted, keys, n_rows), BLOCK_SIZE
+    weights = [2**power for power in range(int(weight_limit).bit_length())]
+    return _weighted_blocks(counted, n_rows, n_blocks, weights), math.ceil(n_rows / n_blocks) + 2 * weights[-1]
+
+
+def _weighted_blocks(counted: DataFrame, n_rows: int, n_blocks: int, weights: Sequence[int]) -> DataFrame:
+    """Rows of `features` and `label` in `n_blocks` partitions, each standing for an equal share of the counted rows.
+
+    The perceptron's loss is the mean over blocks of each block's mean. A block whose rows all come 64 times thus
+    counts the same with every 64th row alone, provided that it has a partition to itself. So each count is split
+    into `weights`, the powers of two from 1 up; the parts are lined up by falling weight and cut into equal
+    blocks; and each block is thinned by its least weight. Cuts fall on multiples of the greatest weight, so
+    every division is exact and no row is left out.
+    """
+    *lighter, top = weights
+    n_steps = math.ceil(n_rows / top)
+
+    def block_of(position: str) -> str:
+        return f"({position}) DIV {top} * {n_blocks} DIV {n_steps}"
+
+    def start_of(block: str) -> str:
+        return f"(({block}) * {n_steps} + {n_blocks - 1}) DIV {n_blocks} * {top}"
+
+    by_label = counted.select(FEATURES, F.posexplode(CLASS_COUNTS).alias(LABEL, "n")).where("n > 0")
+    totals = by_label.groupBy(FEATURES, LABEL).agg(F.sum("n").alias("n"))
+    split = ", ".join([*(f"{weight}, n & {weight}" for weight in lighter), f"{top}, n - n % {top}"])
+    parts = totals.selectExpr(FEATURES, LABEL, f"explode(map({split})) AS (weight, n)").where("n > 0")
+    lined_up = with_running_totals(
+        parts.withColumn("mixed", F.xxhash64(FEATURES)), [F.desc("weight"), "mixed", FEATURES, LABEL], {"upto": "n"}
+    )
+    cut = lined_up.withColumn("block", F.expr(f"explode(sequence({block_of('upto - n')}, {block_of('upto - 1')}))"))
+    inside = f"least(upto, {start_of('block + 1')}) - greatest(upto - n, {start_of('block')})"
+    thinned = cut.withColumn("copies", F.expr(f"({inside}) DIV min(weight) OVER (PARTITION BY block)"))
+    # The last blocks keep the most examples, so their tasks should start first.
+    blocks = thinned.repartitionById(n_blocks, F.expr(f"int({n_blocks - 1} - block)")).sortWithinPartitions("upto")
+    stored = checkpointed(blocks.select(FEATURES, LABEL, "copies"))
+    return stored.select(FEATURES, F.expr(f"explode(array_repeat({LABEL}, int(copies)))").alias(LABEL))
+
+
 def single_examples(counted: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
     """All `n_rows` rows of `features` and `label` that the `class_counts` stand for, in an order fixed by the keys.
 
@@ -36,10 +92,12 @@ def single_examples(counted: DataFrame, keys: Sequence[str], n_rows: int) -> Dat
     return stable_layout(bundles, [*keys, LABEL, "left"], n_rows).select(FEATURES, copies.alias(LABEL))
 
 
-def fit_network(train: DataFrame, layers: Sequence[int], max_iterations: int) -> Transformer:
+def fit_network(
+    train: DataFrame, layers: Sequence[int], max_iterations: int, block_size: int = BLOCK_SIZE
+) -> Transformer:
     """Sigmoid hidden layers and a softmax output. Without training rows, all classes are equally likely."""
     if train.isEmpty():
         even = SQLTransformer(statement=f"SELECT *, 1D / {layers[-1]} AS even_share, 0D AS prediction FROM __THIS__")
         return PipelineModel([even, VectorAssembler(inputCols=["even_share"] * layers[-1], outputCol="probability")])
-    network = MultilayerPerceptronClassifier(layers=layers, maxIter=max_iterations, blockSize=BLOCK_SIZE, seed=SEED)
+    network = MultilayerPerceptronClassifier(layers=layers, maxIter=max_iterations, blockSize=block_size, seed=SEED)
     return without_summary(train.sparkSession, network.fit(train))

@@ -9,7 +9,7 @@ from munipanel.ml import FEATURES, SPLIT
 from munipanel.ml.categories import IndexedPipeline
 from munipanel.ml.classification import class_probability
 from munipanel.ml.metrics import classification_report
-from munipanel.ml.network import CLASS_COUNTS, fit_network, parameter_count, single_examples
+from munipanel.ml.network import CLASS_COUNTS, fit_network, parameter_count, training_examples
 from munipanel.ml.selection import find_trial, mark_best
 from munipanel.operators.comparisons import OVERALL
 from munipanel.operators.filters import keep_rejected
@@ -58,11 +58,12 @@ def sweep_architectures(sample: DataFrame) -> list[dict]:
     encoder = fit_encoder(sample)
     n_train, n_test = sample.agg(*(sum_if(F.col(SPLIT) == split, "n") for split in (TRAIN, TEST))).first()
     examples = checkpointed(encoder.preparation().transform(sample).select(*PROFILE_KEY, FEATURES, CLASS_COUNTS))
-    train = single_examples(examples.where(F.col(SPLIT) == TRAIN), PROFILE_KEY, n_train)
+    most_units = encoder.n_slots + max(map(sum, HIDDEN_LAYERS)) + len(LABELS)
+    train, block_size = training_examples(examples.where(F.col(SPLIT) == TRAIN), PROFILE_KEY, n_train, most_units)
 
     def trial(hidden: tuple[int, ...]) -> dict:
         layers = [encoder.n_slots, *hidden, len(LABELS)]
-        network = fit_network(train, layers, SWEEP_ITERATIONS)
+        network = fit_network(train, layers, SWEEP_ITERATIONS, block_size)
         held_out = network.transform(examples.where(F.col(SPLIT) == TEST)).withColumn("predicted", predicted_band())
         overall = band_report(held_out).where((F.col("class") == OVERALL) & (F.col("n") > 0)).first()
         return {
@@ -92,8 +93,9 @@ def train_band_network(lake: Lake, profiles: DataFrame) -> IndexedPipeline:
     preparation = encoder.preparation()
     layers = [encoder.n_slots, *find_trial(trials, chosen=True)["hidden"], len(LABELS)]
     counted = profiles.where(F.col(SPLIT) == TRAIN)
-    train = single_examples(preparation.transform(counted), PROFILE_KEY, counted.agg(F.sum("n")).first()[0] or 0)
-    pipeline = preparation.then(fit_network(train, layers, FINAL_ITERATIONS))
+    n_train = counted.agg(F.sum("n")).first()[0] or 0
+    train, block_size = training_examples(preparation.transform(counted), PROFILE_KEY, n_train, sum(layers))
+    pipeline = preparation.then(fit_network(train, layers, FINAL_ITERATIONS, block_size))
     pipeline.save(lake, NETWORK_MODEL)
     return pipeline
 

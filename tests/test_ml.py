@@ -129,3 +129,35 @@ def test_the_network_learns_class_shares_that_no_line_separates(spark):
     scored = network.fit_network(train, [2, 8, 2], 80).transform(rows)
     for row in scored.select("class_counts", vector_to_array("probability").alias("found")).collect():
         assert row.found == pytest.approx(np.divide(row.class_counts, sum(row.class_counts)), abs=0.01)
+
+
+@pytest.mark.parametrize("commonest", [200_003, 9_000_011])
+def test_many_rows_keep_their_weight_in_few_examples(spark, commonest):
+    counts = [[commonest // (x + 1) ** 3, x % 7, 1] for x in range(300)]
+    n_rows = int(np.sum(counts))
+    counted = table(spark, "x array<double>, class_counts array<bigint>", [([x], n) for x, n in enumerate(counts)])
+    counted = counted.withColumn("features", array_to_vector("x"))
+    rows, block_size = network.training_examples(counted, ["x"], n_rows, 99)
+    found = rows.groupBy(F.spark_partition_id().alias("block"), vector_to_array("features")[0].alias("x"), "label")
+    found = found.count().toPandas()
+    sizes = found.groupby("block")["count"].transform("sum")
+    weights = (found["count"] / sizes * n_rows / found.block.nunique()).groupby([found.x, found.label]).sum()
+    expected = {(x, label): n for x, by_label in enumerate(counts) for label, n in enumerate(by_label) if n}
+    assert weights.to_dict() == pytest.approx(expected, rel=0.002)
+    assert sizes.max() <= block_size
+    assert found["count"].sum() < min(n_rows / 3, 300_000)
+
+
+def test_weighted_examples_teach_the_class_shares_of_all_rows(spark):
+    examples = [
+        ([0.0, 0.0], [900_001, 100_003]),
+        ([0.0, 3.0], [20_011, 80_000]),
+        ([3.0, 0.0], [99_999, 400_031]),
+        ([3.0, 3.0], [14_007, 6_001]),
+    ]
+    rows = table(spark, "x array<double>, class_counts array<bigint>", examples)
+    rows = rows.withColumn("features", array_to_vector("x"))
+    train, block_size = network.training_examples(rows, ["x"], sum(sum(counts) for _, counts in examples), 12)
+    scored = network.fit_network(train, [2, 8, 2], 80, block_size).transform(rows)
+    for row in scored.select("class_counts", vector_to_array("probability").alias("found")).collect():
+        assert row.found == pytest.approx(np.divide(row.class_counts, sum(row.class_counts)), abs=0.01)
