@@ -60,6 +60,27 @@ def test_training_again_from_another_layout_gives_the_same_network(lake, raw, tr
     assert again.stages[-1].weights == saved.stages[-1].weights
 
 
+def test_a_fit_works_on_far_fewer_examples_than_alike_students(spark, lake, monkeypatch):
+    records = [
+        {"estu_consecutivo": str(number), "estu_genero": "FM"[number % 2], "punt_global": str(150 + number % 2 * 200)}
+        for number in range(200)
+    ]
+    few = count_profiles(clean_exams(raw_table(spark, "exam_results", records)))
+    many = few.withColumns({"n": few.n * 50_000, "class_counts": F.transform("class_counts", lambda n: n * 50_000)})
+    fit_network, n_examples = band_network.fit_network, []
+
+    def counting_fit(train, *settings):
+        n_examples.append(train.count())
+        assert n_examples[-1] < 300_000
+        return fit_network(train, *settings)
+
+    monkeypatch.setattr(band_network, "fit_network", counting_fit)
+    scored = band_network.train_band_network(lake, many).transform(few)
+    assert len(n_examples) == 4
+    assert lake.read_report("student_network_sweep")[0]["n_train"] > 300_000
+    assert_rows(scored.select("estu_genero", band_network.predicted_band()).distinct(), [("F", "BAJO"), ("M", "ALTO")])
+
+
 def test_the_saved_network_gives_the_same_band_once_scores_are_withheld(raw, trained):
     lake, predictions = trained
     pending = band_network.predict_pending(lake, raw.withColumn("punt_global", F.lit("N/A"))).toPandas()
