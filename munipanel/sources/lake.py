@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from munipanel.functions.expressions import quoted
 from munipanel.scratch import scratch_folder
+from munipanel.sources.partitioned import unsorted_writes
 from munipanel.sources.storage import Storage
 from munipanel.summaries import collect_summary
 
@@ -179,7 +180,8 @@ class Lake:
         return writer.partitionBy(*table.partition_by)
 
     def _overwrite(self, table: Table, rows: DataFrame, partitions: str = "static") -> None:
-        self._writer(table, rows).mode("overwrite").option("partitionOverwriteMode", partitions).save()
+        with unsorted_writes(rows.sparkSession):
+            self._writer(table, rows).mode("overwrite").option("partitionOverwriteMode", partitions).save()
 
     def _finished(self, table: Table) -> Manifest:
         manifest = self.manifest(table)
