@@ -46,3 +46,11 @@ def test_the_setting_lasts_until_the_last_of_overlapping_writes_ends(spark):
 def test_more_partitions_than_open_files_lose_no_row(spark, lake):
     rows = mixed_years(spark, OPEN_FILES + 5)
     assert_rows(lake.write(BY_YEAR, rows), rows_of(rows))
+
+
+def test_a_session_keeps_its_own_number_of_open_files(spark):
+    session = spark.newSession()
+    session.conf.set(OPEN_FILES_SETTING, "0")
+    with unsorted_writes(session):
+        assert session.conf.get(OPEN_FILES_SETTING) == "0"
+    assert session.conf.get(OPEN_FILES_SETTING, None) == "0"
