@@ -3,6 +3,8 @@
 import time
 from pathlib import Path
 
+import pytest
+
 from munipanel import Table
 from munipanel.sources.partitioned import OPEN_FILES, OPEN_FILES_SETTING, unsorted_writes
 from tests.support import assert_rows, rows_of
@@ -43,6 +45,13 @@ def test_the_setting_lasts_until_the_last_of_overlapping_writes_ends(spark):
     assert spark.conf.get(OPEN_FILES_SETTING, None) is None
 
 
+def test_a_failed_write_leaves_the_session_as_it_was(spark, lake):
+    with pytest.raises(Exception, match="made-up crash"):
+        lake.write(BY_YEAR, mixed_years(spark).where("assert_true(id < 10, 'made-up crash') IS NULL"))
+    assert spark.conf.get(OPEN_FILES_SETTING, None) is None
+    assert lake.manifest(BY_YEAR) is None
+
+
 def test_more_partitions_than_open_files_lose_no_row(spark, lake):
     rows = mixed_years(spark, OPEN_FILES + 5)
     assert_rows(lake.write(BY_YEAR, rows), rows_of(rows))
