@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from munipanel.plans.catalog import YEAR
 from munipanel.plans.silver.exams import clean_exams
 from munipanel.sources.lake import Lake, Table
+from munipanel.sources.partitioned import unsorted_writes
 from munipanel.sources.raw import SCHEMAS
 from munipanel.streaming.sinks import start
 from munipanel.summaries import summary_table
@@ -16,7 +17,8 @@ LIVE_EXAMS = Table("live", "exams", partition_by=(YEAR,))
 def start_exam_cleaning(lake: Lake, raw: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Append cleaned exams by year. The stream has no state, so a row finds its year however late it comes."""
     writer = clean_exams(raw).writeStream.format("parquet").partitionBy(YEAR)
-    return start(writer.options(path=lake.folder(LIVE_EXAMS), compression="snappy"), lake, LIVE_EXAMS, interval)
+    with unsorted_writes(raw.sparkSession):
+        return start(writer.options(path=lake.folder(LIVE_EXAMS), compression="snappy"), lake, LIVE_EXAMS, interval)
 
 
 def read_live_exams(lake: Lake) -> DataFrame:

@@ -6,8 +6,10 @@ from pathlib import Path
 import pytest
 
 from munipanel import Table
+from munipanel.plans.catalog import SILVER_EXAMS
+from munipanel.plans.silver.exams import store_exams
 from munipanel.sources.partitioned import OPEN_FILES, OPEN_FILES_SETTING, unsorted_writes
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, raw_table, rows_of
 
 BY_YEAR = Table("test", "by_year", partition_by=("year",))
 N_ROWS = 90_000
@@ -57,6 +59,13 @@ def test_more_partitions_than_open_files_lose_no_row(spark, lake):
     assert_rows(lake.write(BY_YEAR, rows), rows_of(rows))
 
 
+def test_exams_are_written_as_they_are_read(spark, lake):
+    filled = mixed_years(spark).selectExpr("concat(year, '1') AS periodo", "'250' AS punt_global")
+    raw = filled.unionByName(raw_table(spark, "exam_results", []), allowMissingColumns=True).coalesce(1)
+    stored = store_exams(lake, ending_once_written(raw, lake.folder(SILVER_EXAMS)))
+    assert_rows(stored.groupBy("ano").count(), [(year, N_ROWS // 3) for year in (2000, 2001, 2002)])
+
+
 def test_a_session_keeps_its_own_number_of_open_files(spark):
     session = spark.newSession()
     session.conf.set(OPEN_FILES_SETTING, "0")
