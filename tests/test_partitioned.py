@@ -59,6 +59,13 @@ def test_more_partitions_than_open_files_lose_no_row(spark, lake):
     assert_rows(lake.write(BY_YEAR, rows), rows_of(rows))
 
 
+def test_a_delivery_is_written_as_it_is_read(spark, lake):
+    rows = mixed_years(spark)
+    lake.write(BY_YEAR, rows)
+    lake.append(BY_YEAR, ending_once_written(rows, f"{lake.root}/pending"), "first")
+    assert_rows(lake.read(BY_YEAR), rows_of(rows) * 2)
+
+
 def test_exams_are_written_as_they_are_read(spark, lake):
     filled = mixed_years(spark).selectExpr("concat(year, '1') AS periodo", "'250' AS punt_global")
     raw = filled.unionByName(raw_table(spark, "exam_results", []), allowMissingColumns=True).coalesce(1)
