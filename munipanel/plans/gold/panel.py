@@ -8,7 +8,7 @@ from munipanel.operators.duplicates import agreed_per_key
 from munipanel.operators.filters import latest_snapshot
 from munipanel.operators.joins import assemble_panel
 from munipanel.plans.catalog import GOLD_PANEL, MUNICIPALITY, PANEL_KEY, SILVER_TABLES, YEAR
-from munipanel.plans.gold.rollups import roll_up_accesses, roll_up_exams
+from munipanel.plans.gold.rollups import roll_up_accesses, roll_up_exams, unsorted_roll_ups
 from munipanel.plans.silver.accesses import clean_accesses, store_accesses
 from munipanel.plans.silver.education import clean_education, store_education
 from munipanel.plans.silver.exams import clean_exams, store_exams
@@ -80,9 +80,15 @@ def zone() -> Column:
     return band("pct_rural_colegio", [0.5], [URBAN, RURAL])
 
 
+def all_years(panel: DataFrame, *columns: str) -> DataFrame:
+    """The key and the given columns of the whole panel, computed once."""
+    with unsorted_roll_ups(panel.sparkSession):
+        return checkpointed(panel.select(*PANEL_KEY, *columns))
+
+
 def latest_year(panel: DataFrame, *columns: str) -> DataFrame:
     """The key and the given columns of the panel's latest year, computed once."""
-    return latest_snapshot(checkpointed(panel.select(*PANEL_KEY, *columns)), YEAR)
+    return latest_snapshot(all_years(panel, *columns), YEAR)
 
 
 def clean_sources(raw: Sources) -> Sources:
@@ -102,7 +108,8 @@ def read_silver(lake: Lake) -> Sources:
 
 def store_panel(lake: Lake) -> DataFrame:
     """Build the panel from the stored cleaned tables, store it by year, and check its grain."""
-    return publish(lake, GOLD_PANEL, build_panel(read_silver(lake)), compact=True)
+    with unsorted_roll_ups(lake.spark):
+        return publish(lake, GOLD_PANEL, build_panel(read_silver(lake)), compact=True)
 
 
 def store_layers(lake: Lake, raw: Sources) -> DataFrame:
@@ -124,4 +131,5 @@ def load_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the four sources, and store their panel by year."""
-    return publish(Lake.scratch(spark), GOLD_PANEL, load_panel(spark, data_dir), compact=True)
+    with unsorted_roll_ups(spark):
+        return publish(Lake.scratch(spark), GOLD_PANEL, load_panel(spark, data_dir), compact=True)

@@ -1,5 +1,7 @@
 """Exams and provider reports brought to the panel's grain: one row per municipality and year."""
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,10 +11,16 @@ from munipanel.operators.filters import require
 from munipanel.plans.catalog import PANEL_KEY
 from munipanel.plans.silver.accesses import CORPORATE, RESIDENTIAL, load_accesses
 from munipanel.plans.silver.exams import load_exams
+from munipanel.scratch import checkpointed
+from munipanel.session import default_setting
 
 MEAN_DECIMALS = 2
 SHARE_DECIMALS = 4
 
+OPEN_GROUPS_SETTING = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
+# A group holds a count for each of at most 499 scores, about 20 kB, so this many take at most about 400 MB.
+OPEN_GROUPS = 20_000
+
 SUBJECT_MEANS = {
     "avg_punt_lectura": "punt_lectura_critica",
     "avg_punt_matematicas": "punt_matematicas",
@@ -28,12 +36,22 @@ STUDENT_SHARES = {
 }
 
 
+def unsorted_roll_ups(spark: SparkSession) -> AbstractContextManager[None]:
+    """A roll-up computed inside adds each exam straight to the counts of its municipality and year.
+
+    For a mode or a median, a task by default keeps 128 groups and then gathers and sorts all its other rows. Now
+    it sorts only what is left once it has `OPEN_GROUPS` groups. A session that sets its own number keeps it.
+    """
+    return default_setting(spark, OPEN_GROUPS_SETTING, OPEN_GROUPS)
+
+
 def roll_up_exams(exams: DataFrame) -> DataFrame:
     """Size, score statistics, and household and school shares of each municipality and year.
 
     The department is the commonest spelling and not part of the key, so variants never split a row. It and the
     exact median come from counts per spelling and per score, which merge on the map side like the sums. So the
-    exams are read once and shuffled as one row per task, municipality and year.
+    exams are read once and shuffled as one row per task, municipality and year. Compute these two columns inside
+    `unsorted_roll_ups`.
     """
     groups = require(exams, PANEL_KEY).groupBy(*PANEL_KEY)
     return groups.agg(
@@ -66,7 +84,8 @@ def roll_up_accesses(accesses: DataFrame) -> DataFrame:
 
 def exam_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exams of an input folder per municipality and year."""
-    return roll_up_exams(load_exams(spark, data_dir))
+    with unsorted_roll_ups(spark):
+        return checkpointed(roll_up_exams(load_exams(spark, data_dir)))
 
 
 def access_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

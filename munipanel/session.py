@@ -1,7 +1,10 @@
 """Spark sessions, and running several small jobs in one session at the same time."""
 
-from collections.abc import Callable, Iterable, Mapping
+import threading
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -22,6 +25,9 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_lock = threading.Lock()
+_setting_users: Counter[tuple[SparkSession, str]] = Counter()
+
 
 def build_session(
     app_name: str = "munipanel",
@@ -38,6 +44,29 @@ def build_session(
     return builder.getOrCreate()
 
 
+@contextmanager
+def default_setting(spark: SparkSession, key: str, value: int) -> Iterator[None]:
+    """Jobs started inside run with this value, unless the session sets its own.
+
+    Jobs may overlap in threads, so the setting is taken back when the last one ends.
+    """
+    use = spark, key
+    with _lock:
+        is_ours = use in _setting_users or spark.conf.get(key, None) is None
+        if is_ours:
+            spark.conf.set(key, value)
+            _setting_users[use] += 1
+    try:
+        yield
+    finally:
+        if is_ours:
+            with _lock:
+                _setting_users[use] -= 1
+                if not _setting_users[use]:
+                    del _setting_users[use]
+                    spark.conf.unset(key)
+
+
 def map_concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], parallelism: int = 8
 ) -> list[Result]:

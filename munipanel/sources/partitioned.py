@@ -1,38 +1,19 @@
 """Writing partitioned tables without holding a task's rows in memory."""
 
-import threading
-from collections import Counter
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 from pyspark.sql import SparkSession
 
+from munipanel.session import default_setting
+
 OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 OPEN_FILES = 32
 
-_lock = threading.Lock()
-_running_writes: Counter[SparkSession] = Counter()
-
 
-@contextmanager
-def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
     """A write started inside sends each row straight to an open file of its partition.
 
     By default a task first sorts all its rows by partition, which takes many times their stored size. Now it sorts
-    only what is left once `OPEN_FILES` files are open. A session that sets its own number keeps it. Writes may
-    overlap in threads, so the setting is taken back when the last one ends.
+    only what is left once `OPEN_FILES` files are open. A session that sets its own number keeps it.
     """
-    with _lock:
-        is_ours = spark in _running_writes or spark.conf.get(OPEN_FILES_SETTING, None) is None
-        if is_ours:
-            spark.conf.set(OPEN_FILES_SETTING, OPEN_FILES)
-            _running_writes[spark] += 1
-    try:
-        yield
-    finally:
-        if is_ours:
-            with _lock:
-                _running_writes[spark] -= 1
-                if not _running_writes[spark]:
-                    del _running_writes[spark]
-                    spark.conf.unset(OPEN_FILES_SETTING)
+    return default_setting(spark, OPEN_FILES_SETTING, OPEN_FILES)
