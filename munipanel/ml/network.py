@@ -1,9 +1,13 @@
 """Spark ML's multilayer perceptron, trained on examples that come counted."""
 
 import math
-from collections.abc import Sequence
+from bisect import insort
+from collections.abc import Mapping, Sequence
 from itertools import pairwise
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -13,7 +17,7 @@ from pyspark.sql import functions as F
 from munipanel.ml import FEATURES, LABEL, SEED
 from munipanel.ml.classification import without_summary
 from munipanel.ml.numeric_features import stable_layout
-from munipanel.operators.ranking import with_running_totals
+from munipanel.operators.ranking import with_place
 from munipanel.scratch import checkpointed
 
 CLASS_COUNTS = "class_counts"
@@ -22,10 +26,19 @@ BLOCK_SIZE = 128
 _ROWS_PER_BUNDLE = 1000
 # A weighted block is one task, which holds a number per example and unit of the network.
 _MIN_BLOCKS = 48
-_MAX_BLOCK_NUMBERS = 2**24
-# An example stands for at most this share of a block's rows, which bounds the rounding of its weight.
-_MAX_WEIGHT_SHARE = 0.001
-_LEAST_USEFUL_WEIGHT = 4
+_MAX_BLOCK_NUMBERS = 2**23
+_MIN_BLOCK_ROWS = 4000
+# A block stands for its due number of rows to within this share, which bounds the rounding of every weight.
+_WEIGHT_ERROR = 0.001
+
+
+class _Run(NamedTuple):
+    """Among the examples with count `n`, the next `size` after `skipped` others. Each has `left` rows in no block."""
+
+    left: int
+    n: int
+    skipped: int
+    size: int
 
 
 def parameter_count(layers: Sequence[int]) -> int:
@@ -39,45 +52,65 @@ def training_examples(counted: DataFrame, keys: Sequence[str], n_rows: int, n_un
     `n_units` is the sum of the layer sizes. Rows that are too few to fill weighted blocks are given one by one.
     """
     n_blocks = max(_MIN_BLOCKS, math.ceil(n_rows * n_units / _MAX_BLOCK_NUMBERS))
-    weight_limit = _MAX_WEIGHT_SHARE * n_rows / n_blocks
-    if weight_limit < _LEAST_USEFUL_WEIGHT:
+    if n_rows < n_blocks * _MIN_BLOCK_ROWS:
         return single_examples(counted, keys, n_rows), BLOCK_SIZE
-    weights = [2**power for power in range(int(weight_limit).bit_length())]
-    return _weighted_blocks(counted, n_rows, n_blocks, weights), math.ceil(n_rows / n_blocks) + 2 * weights[-1]
+    return _weighted_blocks(counted, n_blocks)
 
 
-def _weighted_blocks(counted: DataFrame, n_rows: int, n_blocks: int, weights: Sequence[int]) -> DataFrame:
-    """Rows of `features` and `label` in `n_blocks` partitions, each standing for an equal share of the counted rows.
+def _weighted_blocks(counted: DataFrame, n_blocks: int) -> tuple[DataFrame, int]:
+    """Rows of `features` and `label` in `n_blocks` partitions of equal weight, and the size of the largest.
 
-    The perceptron's loss is the mean over blocks of each block's mean. A block whose rows all come 64 times thus
-    counts the same with every 64th row alone, provided that it has a partition to itself. So each count is split
-    into `weights`, the powers of two from 1 up; the parts are lined up by falling weight and cut into equal
-    blocks; and each block is thinned by its least weight. Cuts fall on multiples of the greatest weight, so
-    every division is exact and no row is left out.
+    The perceptron's loss is the mean over blocks of each block's mean. A block whose rows all come 7 times thus
+    counts the same with every 7th row alone, provided that it has a partition to itself. Only the number of
+    examples per count reaches the driver, and `n` rows have fewer than `sqrt(2 * n)` different counts.
     """
-    *lighter, top = weights
-    n_steps = math.ceil(n_rows / top)
-
-    def block_of(position: str) -> str:
-        return f"({position}) DIV {top} * {n_blocks} DIV {n_steps}"
-
-    def start_of(block: str) -> str:
-        return f"(({block}) * {n_steps} + {n_blocks - 1}) DIV {n_blocks} * {top}"
-
     by_label = counted.select(FEATURES, F.posexplode(CLASS_COUNTS).alias(LABEL, "n")).where("n > 0")
     totals = by_label.groupBy(FEATURES, LABEL).agg(F.sum("n").alias("n"))
-    split = ", ".join([*(f"{weight}, n & {weight}" for weight in lighter), f"{top}, n - n % {top}"])
-    parts = totals.selectExpr(FEATURES, LABEL, f"explode(map({split})) AS (weight, n)").where("n > 0")
-    lined_up = with_running_totals(
-        parts.withColumn("mixed", F.xxhash64(FEATURES)), [F.desc("weight"), "mixed", FEATURES, LABEL], {"upto": "n"}
-    )
-    cut = lined_up.withColumn("block", F.expr(f"explode(sequence({block_of('upto - n')}, {block_of('upto - 1')}))"))
-    inside = f"least(upto, {start_of('block + 1')}) - greatest(upto - n, {start_of('block')})"
-    thinned = cut.withColumn("copies", F.expr(f"({inside}) DIV min(weight) OVER (PARTITION BY block)"))
+    numbered = with_place(totals.withColumn("mixed", F.xxhash64(FEATURES)), ["mixed", LABEL, FEATURES], by=["n"])
+    shares = _fill_blocks(dict(numbered.groupBy("n").count().collect()), n_blocks)
+    dealt = numbered.join(F.broadcast(counted.sparkSession.createDataFrame(shares)), "n")
+    dealt = dealt.where("place > skipped AND place <= skipped + taken")
     # The last blocks keep the most examples, so their tasks should start first.
-    blocks = thinned.repartitionById(n_blocks, F.expr(f"int({n_blocks - 1} - block)")).sortWithinPartitions("upto")
+    blocks = dealt.repartitionById(n_blocks, F.expr(f"int({n_blocks - 1} - block)")).sortWithinPartitions("n", "place")
     stored = checkpointed(blocks.select(FEATURES, LABEL, "copies"))
-    return stored.select(FEATURES, F.expr(f"explode(array_repeat({LABEL}, int(copies)))").alias(LABEL))
+    sizes = np.bincount(shares["block"], np.multiply(shares["taken"], shares["copies"]))
+    copies = F.expr(f"explode(array_repeat({LABEL}, int(copies)))")
+    return stored.select(FEATURES, copies.alias(LABEL)), int(sizes.max())
+
+
+def _fill_blocks(examples_by_count: Mapping[int, int], n_blocks: int) -> pa.Table:
+    """Which `block` gets how many `copies` of the examples with count `n`: the next `taken` after `skipped` others.
+
+    Each block has the greatest weight with which it can be filled, and takes the examples that have the most rows
+    left. The weights thus follow the counts, and most examples are needed only once or twice. What rounding adds
+    to one block is taken from the next, and the last gets exactly the rest, so no row is left out.
+    """
+    n_rows = sum(n * size for n, size in examples_by_count.items())
+    waiting = sorted(_Run(n, n, 0, size) for n, size in examples_by_count.items())
+    shares, rows_dealt = [], 0
+    for block in range(n_blocks):
+        slack = _WEIGHT_ERROR / 2 * n_rows / n_blocks if block < n_blocks - 1 else 0
+        weight, room = _greatest_weight(waiting, n_rows * (block + 1) // n_blocks - rows_dealt, slack)
+        rows_dealt += weight * room
+        while room:
+            left, n, skipped, size = waiting.pop()
+            copies = min(left // weight, room)
+            taken = min(size, room // copies)
+            room -= copies * taken
+            shares.append({"block": block, "n": n, "skipped": skipped, "taken": taken, "copies": copies})
+            for run in _Run(left - copies * weight, n, skipped, taken), _Run(left, n, skipped + taken, size - taken):
+                if run.left and run.size:
+                    insort(waiting, run)
+    return pa.Table.from_pylist(shares)
+
+
+def _greatest_weight(waiting: Sequence[_Run], n_rows: int, slack: float) -> tuple[int, int]:
+    """The greatest weight at which waiting examples make up `n_rows` to within `slack`, and how many it takes."""
+    left, sizes = np.array([run.left for run in waiting]), np.array([run.size for run in waiting])
+    weights = np.arange(min(left.max(), n_rows), 0, -1)
+    needed = np.rint(n_rows / weights).astype(int)
+    fits = np.abs(weights * needed - n_rows) <= slack
+    return next((int(weight), int(n)) for weight, n in zip(weights[fits], needed[fits]) if left // weight @ sizes >= n)
 
 
 def single_examples(counted: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:

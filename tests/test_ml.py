@@ -161,3 +161,11 @@ def test_weighted_examples_teach_the_class_shares_of_all_rows(spark):
     scored = network.fit_network(train, [2, 8, 2], 80, block_size).transform(rows)
     for row in scored.select("class_counts", vector_to_array("probability").alias("found")).collect():
         assert row.found == pytest.approx(np.divide(row.class_counts, sum(row.class_counts)), abs=0.01)
+
+
+def test_an_example_is_seldom_repeated_whatever_its_count(spark):
+    counts = [[7, 15, 31]] * 5000
+    counted = table(spark, "x array<double>, class_counts array<bigint>", [([x], n) for x, n in enumerate(counts)])
+    rows, _ = network.training_examples(counted.withColumn("features", array_to_vector("x")), ["x"], 53 * 5000, 99)
+    assert rows.distinct().count() == 15_000
+    assert rows.count() < 30_000
