@@ -169,3 +169,11 @@ def test_an_example_is_seldom_repeated_whatever_its_count(spark):
     rows, _ = network.training_examples(counted.withColumn("features", array_to_vector("x")), ["x"], 53 * 5000, 99)
     assert rows.distinct().count() == 15_000
     assert rows.count() < 30_000
+
+
+def test_very_common_examples_fill_their_blocks_with_a_handful_of_rows(spark):
+    counted = table(spark, "x array<double>, class_counts array<bigint>", [([1.0], [900_007, 100_003])])
+    rows, _ = network.training_examples(counted.withColumn("features", array_to_vector("x")), ["x"], 1_000_010, 99)
+    blocks = rows.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.avg("label").alias("share")).toPandas()
+    assert blocks.n.median() <= 10
+    assert blocks.share.mean() == pytest.approx(100_003 / 1_000_010, rel=0.001)
