@@ -16,7 +16,7 @@ from munipanel.ml.regression import by_feature, fit_linear, fit_tree, predict, p
 from munipanel.ml.selection import find_trial, grid, mark_best, without_models
 from munipanel.operators.ranking import top_k
 from munipanel.plans.catalog import PANEL_KEY
-from munipanel.plans.gold.panel import SCORE, has_enough_students, load_panel
+from munipanel.plans.gold.panel import SCORE, all_years, has_enough_students, load_panel
 from munipanel.plans.municipal.features import PREDICTORS, ModelFrame, load_frame, panel_split, prepare_panel
 from munipanel.scratch import checkpointed
 from munipanel.session import map_concurrently, run_concurrently
@@ -164,7 +164,7 @@ def validate_score_models(panel: DataFrame) -> DataFrame:
 
 def sample_predictions(panel: DataFrame, n_rows: int = 15) -> DataFrame:
     """A repeatable random handful of the best tree's held-out predictions, to check by eye."""
-    rows = checkpointed(panel.select(*PANEL_KEY, "departamento", SCORE, *PREDICTORS))
+    rows = all_years(panel, "departamento", SCORE, *PREDICTORS)
     frame = prepare_panel(rows)
     errors = prediction_errors(frame, find_trial(sweep_trees(frame), is_best=True)["model"])
     named = rows.select(*PANEL_KEY, "departamento").join(errors.where(F.col(SPLIT) == TEST), list(PANEL_KEY))

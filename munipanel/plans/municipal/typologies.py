@@ -12,9 +12,8 @@ from munipanel.ml.numeric_features import Standardiser, scaled_name, stable_layo
 from munipanel.ml.selection import find_trial, mark_best, without_models
 from munipanel.operators.ranking import top_k_per_group
 from munipanel.plans.catalog import MUNICIPALITY, PANEL_KEY, YEAR
-from munipanel.plans.gold.panel import DEPRIVATION, INTERNET, SCORE, has_enough_students, latest_year, load_panel
+from munipanel.plans.gold.panel import DEPRIVATION, INTERNET, SCORE, all_years, has_enough_students, latest_year, load_panel
 from munipanel.plans.municipal.features import impute
-from munipanel.scratch import checkpointed
 from munipanel.sources.lake import Lake, Table
 from munipanel.summaries import summary_table
 
@@ -128,7 +127,7 @@ def trace_types(lake: Lake, panel: DataFrame) -> DataFrame:
 def typology_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the types of the latest year, then follow every municipality through them over the years."""
     lake = Lake.scratch(spark)
-    panel = checkpointed(load_panel(spark, data_dir).select(*PANEL_KEY, "departamento", "n_estudiantes", *TRAITS))
+    panel = all_years(load_panel(spark, data_dir), "departamento", "n_estudiantes", *TRAITS)
     store_typologies(lake, panel)
     return trace_types(lake, panel)
 

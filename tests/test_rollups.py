@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from munipanel.plans.catalog import GOLD_PANEL, SILVER_TABLES
-from munipanel.plans.gold.panel import clean_sources, store_layers, store_panel
+from munipanel.plans.gold.panel import build_panel, clean_sources, latest_year, read_silver, store_layers, store_panel
 from munipanel.plans.gold.rollups import OPEN_GROUPS_SETTING
 from munipanel.session import map_concurrently
 from munipanel.sources.raw import read_sources
@@ -71,3 +71,8 @@ def test_the_panel_is_stored_without_sorting_the_exams(spark, cleaned):
 def test_all_layers_are_stored_without_sorting_the_exams(spark, lake, raw):
     assert sorting_tasks(spark, lambda: store_layers(lake, raw)) == 0
     assert_rolled_up(lake.read(GOLD_PANEL))
+
+
+def test_an_unstored_panel_gives_its_latest_year_without_sorting_the_exams(spark, cleaned):
+    panel, columns = build_panel(read_silver(cleaned)), ("departamento", "n_estudiantes", "med_punt_global")
+    assert sorting_tasks(spark, lambda: assert_rolled_up(latest_year(panel, *columns))) == 0
