@@ -7,6 +7,7 @@ from munipanel.functions.hashing import fingerprint
 from munipanel.operators.joins import lookup_join
 from munipanel.plans.catalog import GOLD_PANEL, SILVER_EXAMS, YEAR
 from munipanel.plans.gold.panel import build_panel, read_silver
+from munipanel.plans.gold.rollups import unsorted_roll_ups
 from munipanel.plans.silver.exams import clean_exams
 from munipanel.sources.lake import Lake
 from munipanel.sources.raw import Sources
@@ -40,7 +41,8 @@ def deliver_sittings(
         lake.append(SILVER_EXAMS, exams, delivery_id or _digest_of(raw_exams))
     if years:
         silver = Sources(*(table.where(in_years) if YEAR in table.columns else table for table in read_silver(lake)))
-        lake.replace_partitions(GOLD_PANEL, lambda _: build_panel(silver).hint("rebalance", YEAR))
+        with unsorted_roll_ups(lake.spark):
+            lake.replace_partitions(GOLD_PANEL, lambda _: build_panel(silver).hint("rebalance", YEAR))
     return years
 
 

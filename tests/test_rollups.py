@@ -9,6 +9,7 @@ from munipanel.plans.catalog import GOLD_PANEL, SILVER_TABLES
 from munipanel.plans.chains.layers import layer_stages
 from munipanel.plans.chains.stages import run_stages
 from munipanel.plans.gold.panel import build_panel, clean_sources, latest_year, read_silver, store_layers, store_panel
+from munipanel.plans.gold.refresh import deliver_sittings
 from munipanel.plans.gold.rollups import OPEN_GROUPS_SETTING
 from munipanel.session import map_concurrently
 from munipanel.sources.raw import read_sources
@@ -80,6 +81,12 @@ def test_the_panel_stage_of_a_chain_does_not_sort_the_exams(spark, cleaned):
     assert_rolled_up(cleaned.read(GOLD_PANEL))
 
 
+def test_a_year_is_refreshed_without_sorting_its_exams(spark, lake, raw):
+    store_layers(lake, raw._replace(exams=raw.exams.where("punt_global < '220'")))
+    assert sorting_tasks(spark, lambda: deliver_sittings(lake, raw.exams.where("punt_global >= '220'"))) == 0
+    assert_rolled_up(lake.read(GOLD_PANEL))
+
+
 def test_an_unstored_panel_gives_its_latest_year_without_sorting_the_exams(spark, cleaned):
     panel, columns = build_panel(read_silver(cleaned)), ("departamento", "n_estudiantes", "med_punt_global")
     assert sorting_tasks(spark, lambda: assert_rolled_up(latest_year(panel, *columns))) == 0
