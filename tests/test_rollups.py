@@ -76,6 +76,16 @@ def test_all_layers_are_stored_without_sorting_the_exams(spark, lake, raw):
     assert_rolled_up(lake.read(GOLD_PANEL))
 
 
+def test_groups_beyond_the_limit_of_a_session_are_sorted_and_kept(spark, cleaned):
+    spark.conf.set(OPEN_GROUPS_SETTING, 128)
+    try:
+        assert sorting_tasks(spark, lambda: store_panel(cleaned)) > 0
+        assert spark.conf.get(OPEN_GROUPS_SETTING) == "128"
+    finally:
+        spark.conf.unset(OPEN_GROUPS_SETTING)
+    assert_rolled_up(cleaned.read(GOLD_PANEL))
+
+
 def test_the_panel_stage_of_a_chain_does_not_sort_the_exams(spark, cleaned):
     assert sorting_tasks(spark, lambda: run_stages(cleaned, "layers", layer_stages(cleaned)[-1:], resume=True)) == 0
     assert_rolled_up(cleaned.read(GOLD_PANEL))
