@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +29,9 @@ _ROWS_PER_BUNDLE = 1000
 _MIN_BLOCKS = 48
 _MAX_BLOCK_NUMBERS = 2**23
 _MIN_BLOCK_ROWS = 4000
+# Stacked blocks share tasks, so there can be enough of them for each to stay in the processor's cache.
+_SMALL_BLOCK_ROWS = 6000
+_MAX_SMALL_BLOCKS = 2048
 # A block stands for its due number of rows to within this share, which bounds the rounding of every weight.
 _WEIGHT_ERROR = 0.001
 
@@ -57,27 +61,64 @@ def training_examples(counted: DataFrame, keys: Sequence[str], n_rows: int, n_un
     return _weighted_blocks(counted, n_blocks)
 
 
+def stacked_examples(
+    counted: DataFrame, keys: Sequence[str], n_rows: int, layers: Sequence[int]
+) -> tuple[DataFrame, int]:
+    """Like `training_examples`, for networks up to the size of `layers`, but with a whole weighted block in each row.
+
+    At a block size of 1, the perceptron reads a longer vector as a ready block: the inputs of its examples, then
+    their targets. Blocks then need no partition of their own, and a feature vector has its class shares as one
+    target instead of coming once per label. Spark does not document this layout; a test holds it against single rows.
+    """
+    n_small_blocks = min(n_rows // _SMALL_BLOCK_ROWS, _MAX_SMALL_BLOCKS)
+    n_blocks = max(n_small_blocks, math.ceil(n_rows * sum(layers) / _MAX_BLOCK_NUMBERS))
+    if n_blocks <= _MIN_BLOCKS or n_rows < n_blocks * _MIN_BLOCK_ROWS:
+        return training_examples(counted, keys, n_rows, sum(layers))
+
+    by_label = [F.coalesce(F.sum(F.get(CLASS_COUNTS, label)), F.lit(0)) for label in range(layers[-1])]
+    target = F.array(*(F.try_divide(n, sum(by_label)) for n in by_label))
+    totals = counted.groupBy(FEATURES).agg(sum(by_label).alias("n"), target.alias("target")).where("n > 0")
+    dealt, sizes = _deal(totals, [FEATURES], n_blocks)
+    n_cores = counted.sparkSession.sparkContext.defaultParallelism
+    n_tasks = min(n_blocks, n_cores * math.ceil(sizes.sum() * layers[0] / _MAX_BLOCK_NUMBERS / n_cores))
+    spread = dealt.selectExpr("int(block) AS block", FEATURES, "target", "copies").repartitionById(n_tasks, "block")
+    example = F.struct(vector_to_array(FEATURES).alias("inputs"), "target")
+    examples = spread.select("block", F.explode(F.array_repeat(example, F.expr("int(copies)"))).alias("example"))
+    blocks = examples.groupBy("block").agg(F.collect_list("example").alias("examples"))
+    stacked = array_to_vector(F.expr("concat(flatten(examples.inputs), flatten(examples.target))"))
+    # The perceptron demands a label, but reads no further than the block's last target.
+    return checkpointed(blocks.select(stacked.alias(FEATURES), F.lit(0).alias(LABEL))), 1
+
+
 def _weighted_blocks(counted: DataFrame, n_blocks: int) -> tuple[DataFrame, int]:
     """Rows of `features` and `label` in `n_blocks` partitions of equal weight, and the size of the largest.
 
     The perceptron's loss is the mean over blocks of each block's mean. A block whose rows all come 7 times thus
-    counts the same with every 7th row alone, provided that it has a partition to itself. Only the number of
-    examples per count reaches the driver, and `n` rows have fewer than `sqrt(2 * n)` different counts.
+    counts the same with every 7th row alone, provided that it has a partition to itself.
     """
     by_label = counted.select(FEATURES, F.posexplode(CLASS_COUNTS).alias(LABEL, "n")).where("n > 0")
     totals = by_label.groupBy(FEATURES, LABEL).agg(F.sum("n").alias("n"))
-    numbered = with_place(totals.withColumn("mixed", F.xxhash64(FEATURES)), ["mixed", LABEL, FEATURES], by=["n"])
-    shares = _fill_blocks(dict(numbered.groupBy("n").count().collect()), n_blocks)
-    dealt = numbered.join(F.broadcast(counted.sparkSession.createDataFrame(shares)), "n")
-    dealt = dealt.where("place > skipped AND place <= skipped + taken")
+    dealt, sizes = _deal(totals, [LABEL, FEATURES], n_blocks)
     # The last blocks keep the most examples, so their tasks should start first.
     blocks = dealt.repartitionById(n_blocks, F.expr(f"int({n_blocks - 1} - block)")).sortWithinPartitions("n", "place")
     stored = checkpointed(blocks.select(FEATURES, LABEL, "copies"))
-    sizes = np.bincount(shares["block"], np.multiply(shares["taken"], shares["copies"]))
     copies = F.expr(f"explode(array_repeat({LABEL}, int(copies)))")
     return stored.select(FEATURES, copies.alias(LABEL)), int(sizes.max())
 
 
+def _deal(totals: DataFrame, keys: Sequence[str], n_blocks: int) -> tuple[DataFrame, np.ndarray]:
+    """Examples, unique in `keys` and counted as `n`, with their `copies` in each `block`; and the sizes of the blocks.
+
+    Only the number of examples per count reaches the driver, and `n` rows have fewer than `sqrt(2 * n)` different
+    counts.
+    """
+    numbered = with_place(totals.withColumn("mixed", F.xxhash64(FEATURES)), ["mixed", *keys], by=["n"])
+    shares = _fill_blocks(dict(numbered.groupBy("n").count().collect()), n_blocks)
+    dealt = numbered.join(F.broadcast(totals.sparkSession.createDataFrame(shares)), "n")
+    sizes = np.bincount(shares["block"], np.multiply(shares["taken"], shares["copies"]))
+    return dealt.where("place > skipped AND place <= skipped + taken"), sizes
+
+
 def _fill_blocks(examples_by_count: Mapping[int, int], n_blocks: int) -> pa.Table:
     """Which `block` gets how many `copies` of the examples with count `n`: the next `taken` after `skipped` others.
 

@@ -177,3 +177,35 @@ def test_very_common_examples_fill_their_blocks_with_a_handful_of_rows(spark):
     blocks = rows.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.avg("label").alias("share")).toPandas()
     assert blocks.n.median() <= 10
     assert blocks.share.mean() == pytest.approx(100_003 / 1_000_010, rel=0.001)
+
+
+def test_stacked_blocks_keep_the_weight_of_every_row(spark):
+    counts = [[2_000_003 // (x + 1) ** 3, x % 7, 1] for x in range(300)]
+    examples = [([x], n) for x, n in enumerate(counts)] * 2 + [([300], [0, 0, 0])]
+    n_rows = 2 * int(np.sum(counts))
+    counted = table(spark, "x array<double>, class_counts array<bigint>", examples)
+    counted = counted.withColumn("features", array_to_vector("x"))
+    rows, block_size = network.stacked_examples(counted, ["x"], n_rows, [1, 8, 3])
+    blocks, weights = [row.features.toArray() for row in rows.collect()], np.zeros((300, 3))
+    for block in blocks:
+        size = len(block) // 4
+        np.add.at(weights, block[:size].astype(int), block[size:].reshape(size, 3) / size * n_rows / len(blocks))
+    assert weights == pytest.approx(2 * np.array(counts), rel=0.002)
+    assert block_size == 1
+
+
+def test_stacked_blocks_give_the_network_that_single_rows_give(spark):
+    examples = [
+        ([0.0, 0.0], [190_001, 20_003, 7]),
+        ([0.0, 3.0], [5_011, 20_000, 0]),
+        ([3.0, 0.0], [19_999, 40_031, 80_000]),
+        ([3.0, 1.0], [4_007, 1, 6_001]),
+    ]
+    rows = table(spark, "x array<double>, class_counts array<bigint>", examples)
+    rows = rows.withColumn("features", array_to_vector("x"))
+    n_rows, layers = sum(sum(counts) for _, counts in examples), [2, 8, 3]
+    blocks, block_size = network.stacked_examples(rows, ["x"], n_rows, layers)
+    stacked = network.fit_network(blocks, layers, 3, block_size)
+    single = network.fit_network(network.single_examples(rows, ["x"], n_rows).coalesce(1), layers, 3, n_rows)
+    assert blocks.count() < 100
+    assert stacked.weights.toArray() == pytest.approx(single.weights.toArray(), abs=0.001)

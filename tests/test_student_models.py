@@ -81,6 +81,22 @@ def test_a_fit_works_on_far_fewer_examples_than_alike_students(spark, lake, monk
     assert_rows(scored.select("estu_genero", band_network.predicted_band()).distinct(), [("F", "BAJO"), ("M", "ALTO")])
 
 
+def test_a_pass_over_many_alike_students_takes_one_task_per_core(spark, lake, monkeypatch):
+    records = [{"estu_consecutivo": str(number), "punt_global": str(150 + number)} for number in range(200)]
+    few = count_profiles(clean_exams(raw_table(spark, "exam_results", records)))
+    many = few.withColumns({"n": few.n * 500_000, "class_counts": F.transform("class_counts", lambda n: n * 500_000)})
+    fit_network, n_tasks = band_network.fit_network, []
+
+    def counting_fit(train, *settings):
+        n_tasks.append(train.rdd.getNumPartitions())
+        assert n_tasks[-1] <= spark.sparkContext.defaultParallelism
+        return fit_network(train, *settings)
+
+    monkeypatch.setattr(band_network, "fit_network", counting_fit)
+    band_network.train_band_network(lake, many)
+    assert len(n_tasks) == 4
+
+
 def test_the_saved_network_gives_the_same_band_once_scores_are_withheld(raw, trained):
     lake, predictions = trained
     pending = band_network.predict_pending(lake, raw.withColumn("punt_global", F.lit("N/A"))).toPandas()
