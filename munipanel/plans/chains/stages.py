@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from munipanel.session import small_tasks
 from munipanel.sources.lake import Lake, Table
 from munipanel.summaries import summary_table
 
@@ -50,7 +51,8 @@ def run_stages(
                 # On record as failed until it ends, in case this process does not live to say so.
                 outcome["status"] = "failed"
                 lake.report(_record(chain), outcomes)
-                stage.run()
+                with small_tasks(lake.spark):
+                    stage.run()
             outcome.update(
                 n_rows=lake.read(stage.table).count(),
                 status="skipped" if resume else "done",

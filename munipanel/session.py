@@ -25,6 +25,11 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+SCAN_BYTES_SETTING = "spark.sql.files.maxPartitionBytes"
+SCAN_BYTES = 16 * 1024 * 1024
+SHUFFLE_BYTES_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+SHUFFLE_BYTES = 8 * 1024 * 1024
+
 _lock = threading.Lock()
 _setting_users: Counter[tuple[SparkSession, str]] = Counter()
 
@@ -67,6 +72,20 @@ def default_setting(spark: SparkSession, key: str, value: int) -> Iterator[None]
                     spark.conf.unset(key)
 
 
+@contextmanager
+def small_tasks(spark: SparkSession) -> Iterator[None]:
+    """For jobs started inside, more input means more tasks instead of larger ones.
+
+    Spark sizes a task by compressed bytes, up to 128 MB of a scan. Rows of short codes take dozens of times their
+    stored size in a hash table or a sort. A session that sets its own sizes keeps them.
+    """
+    with (
+        default_setting(spark, SCAN_BYTES_SETTING, SCAN_BYTES),
+        default_setting(spark, SHUFFLE_BYTES_SETTING, SHUFFLE_BYTES),
+    ):
+        yield
+
+
 def map_concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], parallelism: int = 8
 ) -> list[Result]:
