@@ -14,7 +14,7 @@ from munipanel.plans.silver.education import clean_education, store_education
 from munipanel.plans.silver.exams import clean_exams, store_exams
 from munipanel.plans.silver.survey import GROUP_SHARES, clean_persons, roll_up_persons, store_survey
 from munipanel.scratch import checkpointed
-from munipanel.session import run_concurrently
+from munipanel.session import run_concurrently, small_tasks
 from munipanel.sources.lake import Lake
 from munipanel.sources.raw import Sources, read_sources
 from munipanel.sources.verification import publish
@@ -131,5 +131,5 @@ def load_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the four sources, and store their panel by year."""
-    with unsorted_roll_ups(spark):
+    with unsorted_roll_ups(spark), small_tasks(spark):
         return publish(Lake.scratch(spark), GOLD_PANEL, load_panel(spark, data_dir), compact=True)

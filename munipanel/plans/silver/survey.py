@@ -8,6 +8,7 @@ from munipanel.functions.numeric import sum_index
 from munipanel.functions.parsing import decimal_number, municipality_code, parse_each, whole_number
 from munipanel.operators.filters import Rules, keep_valid, removed_counts, require
 from munipanel.plans.catalog import MUNICIPALITY, SILVER_SURVEY
+from munipanel.session import small_tasks
 from munipanel.sources.lake import Lake
 from munipanel.sources.raw import INDICATORS, read_raw
 from munipanel.sources.verification import publish
@@ -46,7 +47,8 @@ def roll_up_persons(persons: DataFrame) -> DataFrame:
     """One row per municipality. `idx_privacion` is the mean number of the fifteen deprivations a person has.
 
     Households are counted on their own: beside the other measures, a distinct count would shuffle all of
-    their partial sums once per household.
+    their partial sums once per household. A task holds every household that it meets, so compute `n_hogares`
+    inside `small_tasks`.
     """
     indicator_means = {f"avg_{name}": name for name in INDICATORS}
     measures = persons.groupBy(MUNICIPALITY).agg(
@@ -71,8 +73,9 @@ def roll_up_persons(persons: DataFrame) -> DataFrame:
 
 def store_survey(lake: Lake, raw: DataFrame) -> DataFrame:
     """Store the municipal poverty figures, and report the persons that each rule removed."""
-    lake.report("silver_survey_removed", type_persons(raw).agg(*removed_counts(person_rules())))
-    return publish(lake, SILVER_SURVEY, roll_up_persons(clean_persons(raw)), compact=True)
+    with small_tasks(lake.spark):
+        lake.report("silver_survey_removed", type_persons(raw).agg(*removed_counts(person_rules())))
+        return publish(lake, SILVER_SURVEY, roll_up_persons(clean_persons(raw)), compact=True)
 
 
 def load_persons(spark: SparkSession, data_dir: str) -> DataFrame:

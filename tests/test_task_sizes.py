@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from munipanel import Lake, Table
 from munipanel.plans.chains.stages import Stage, run_stages
+from munipanel.plans.silver.survey import store_survey
 from munipanel.session import SCAN_BYTES_SETTING, SHUFFLE_BYTES_SETTING, small_tasks
 from munipanel.sources.raw import read_raw
 from tests.support import assert_rows
@@ -46,3 +47,8 @@ def test_a_session_keeps_its_own_task_size(spark):
     with small_tasks(session):
         assert session.conf.get(SCAN_BYTES_SETTING) == "1g"
     assert session.conf.get(SCAN_BYTES_SETTING) == "1g"
+
+
+def test_no_task_counts_most_of_the_households(persons, tmp_path):
+    stored = store_survey(Lake(persons.sparkSession, str(tmp_path)), failing_in_large_tasks(persons))
+    assert_rows(stored.select("cod_mpio", "n_personas", "n_hogares"), [("00001", N_PERSONS, N_PERSONS)])
