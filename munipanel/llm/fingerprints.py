@@ -36,11 +36,14 @@ NARROW_COLUMNS, NARROW_LEVELS, NARROW_DIGITS = 8, 8, 4
 _LEXICON_ROW_BYTES = 32
 
 
-def build_lexicon(documents: DataFrame, idf_band: tuple[float, float] = IDF_BAND) -> DataFrame:
+def build_lexicon(
+    documents: DataFrame, idf_band: tuple[float, float] = IDF_BAND, *, mark_stop_terms: bool = False
+) -> DataFrame:
     """The hashed `term`s for which ln(rows / rows with the term) lies in the band, or only copies push it below.
 
     A large group of exact or near copies makes every term of its text common. So a term is left out as too common
-    only if it is also too common among the rows that do not consist mostly of such terms.
+    only if it is also too common among the rows that do not consist mostly of such terms. With `mark_stop_terms`
+    it keeps a row instead, marked `is_stop`, and `fingerprint_texts` gives the same fingerprints in less memory.
 
     The band bounds the lexicon at any corpus size: it has at most e ** idf_band[1] times as many terms as the
     average document.
@@ -50,6 +53,9 @@ def build_lexicon(documents: DataFrame, idf_band: tuple[float, float] = IDF_BAND
     idf = F.log(documents.count() / F.col("count"))
     known = staged(holders.where(idf <= greatest_idf))
     stop_terms = _stop_terms(documents, known.where(idf < least_idf), least_idf)
+    if mark_stop_terms:
+        marked = known.select("term").join(stop_terms.withColumn("is_stop", F.lit(True)), "term", "left")
+        return staged(marked.fillna(False))
     return staged(known.select("term").join(stop_terms, "term", "left_anti"))
 
 
@@ -61,9 +67,10 @@ def fingerprint_texts(documents: DataFrame, lexicon: DataFrame, keys: Sequence[s
     of fewer than `MIN_TERMS` terms would match unrelated texts, so it covers all the text's terms too, or the text
     itself if it has none.
 
-    Terms are gathered again by `keys` and text, which needs no shuffle if the rows are partitioned by one of the
-    keys. Keys may be null. Rows that agree in keys and text are one document and give one row; their terms are
-    merged before the shuffle, so a group is never larger than one text.
+    A task sorts every term that it gathers, so it gathers only those that have no row in the lexicon, and takes
+    them and any marked stop terms out of the text's terms. They are gathered by `keys` and text, which needs no
+    shuffle if the rows are partitioned by one of the keys. Keys may be null. Rows that agree in keys and text are one
+    document and give one row; their terms are merged before the shuffle, so a group is never larger than one text.
     """
     others = [quoted(column) for column in documents.columns if column.lower() not in ("text", "fingerprint")]
     group = [f"key{number}" for number in range(len(keys))]
@@ -75,14 +82,18 @@ def fingerprint_texts(documents: DataFrame, lexicon: DataFrame, keys: Sequence[s
     ).select("*", F.posexplode_outer("terms").alias("place", "term"))
     # Only a text's first term carries the rest of its row and the list of all its terms.
     spelled = spelled.select(*group, "text_hash", "term", F.expr("if(place > 0, NULL, struct(row, terms)) AS whole"))
-    listed = lexicon.select("term", F.col("term").alias("listed"))
-    found = lookup_join(spelled, listed, ["term"], lexicon.count() * _LEXICON_ROW_BYTES)
+    known = lexicon.select("term", F.lit(True).alias("is_known"))
+    found = lookup_join(spelled, known, ["term"], lexicon.count() * _LEXICON_ROW_BYTES)
     gathered = (
-        found.where("listed IS NOT NULL OR whole IS NOT NULL")
+        found.withColumn("rare", F.expr("if(is_known, NULL, term)"))
+        .where("rare IS NOT NULL OR whole IS NOT NULL")
         .groupBy(*group, "text_hash")
-        .agg(F.first("whole", ignorenulls=True).alias("whole"), F.collect_set("listed").alias("listed"))
+        .agg(F.first("whole", ignorenulls=True).alias("whole"), F.collect_set("rare").alias("rare"))
     )
-    ordered = gathered.selectExpr(
+    left_out = F.col("rare")
+    if "is_stop" in lexicon.columns:
+        left_out = F.concat(left_out, lexicon.where("is_stop").agg(F.collect_list("term")).scalar())
+    ordered = gathered.withColumn("listed", F.array_except("whole.terms", left_out)).selectExpr(
         "whole.row",
         f"sort_array(if(size(listed) < {MIN_TERMS}, whole.terms, listed)) AS terms",
         "whole.terms AS all_terms",

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from munipanel.llm.fingerprints import build_lexicon, fingerprint_texts, likeness, match_keys
+from munipanel.operators import joins
 from tests.llm.corpus import CLASHING, documents, odd_rows, prose, text
 from tests.support import assert_rows, physical_plan, table
 
@@ -24,6 +25,20 @@ def lexicon(spark):
     return build_lexicon(documents(spark, enumerate(map(" ".join, CORPUS))), BAND)
 
 
+@pytest.fixture(scope="module")
+def marked_lexicon(spark):
+    return build_lexicon(documents(spark, enumerate(map(" ".join, CORPUS))), BAND, mark_stop_terms=True)
+
+
+def n_rows_gathered(result):
+    """How many rows go into the first aggregation when a plan without adaptive execution is run."""
+    result.collect()
+    node = result._jdf.queryExecution().executedPlan()
+    while node.nodeName() != "Filter":
+        node = node.children().head()
+    return node.metrics().apply("numOutputRows").value()
+
+
 def compare(spark, lexicon, others, corpus=CORPUS):
     """Per text of the corpus and its counterpart: their shared match keys and their likeness."""
     first, second = (
@@ -100,3 +115,26 @@ def test_odd_rows_in_built_in_functions_only(spark, lexicon):
 
     nothing = documents(spark, [])
     assert fingerprint_texts(nothing, build_lexicon(nothing)).collect() == []
+
+
+def test_terms_of_the_lexicon_are_not_gathered(spark, lexicon, setting):
+    setting("spark.sql.adaptive.enabled", "false")
+    texts = [" ".join(word for word in words if word in LEXICON) for words in CORPUS]
+    assert n_rows_gathered(fingerprint_texts(documents(spark, enumerate(texts)), lexicon)) == len(texts)
+
+
+def test_marked_stop_terms_are_not_gathered(spark, marked_lexicon, setting):
+    setting("spark.sql.adaptive.enabled", "false")
+    result = fingerprint_texts(documents(spark, [(1, f"{min(LEXICON)} the unheard unseen")]), marked_lexicon)
+    assert n_rows_gathered(result) == 3
+
+
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 1000])
+def test_marking_stop_terms_changes_no_fingerprint(spark, lexicon, marked_lexicon, monkeypatch, broadcast_bytes):
+    assert_rows(marked_lexicon.where("NOT is_stop").select("term"), lexicon.collect())
+    few = [(70 + n, " ".join(["unheard", *sorted(LEXICON)[:n], "the"])) for n in range(8)]
+    repeated = [(None, None), (None, None), (None, "the"), (80, ""), (80, text(2, 40)), (80, text(2, 40))]
+    rows = documents(spark, odd_rows() + few + repeated)
+    expected = fingerprint_texts(rows, lexicon).select("doc_id", "fingerprint").collect()
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    assert_rows(fingerprint_texts(rows, marked_lexicon).select("doc_id", "fingerprint"), expected)
