@@ -97,7 +97,7 @@ def _ingest(lake: Lake, rows: DataFrame, delivery: Delivery, n_records: int | No
     started = time.monotonic()
     table = bronze_table(delivery.dataset)
     if n_records is None:
-        publish(lake, table, rows)
+        n_records = publish(lake, table, rows).count()
     else:
         lake.write(table, rows)
         verify(lake, table, n_records)
@@ -106,7 +106,7 @@ def _ingest(lake: Lake, rows: DataFrame, delivery: Delivery, n_records: int | No
         "dataset": delivery.dataset,
         "n_files": delivery.n_files,
         "n_columns": len(delivery.header),
-        "n_rows": lake.read(table).count(),
+        "n_rows": n_records,
         "csv_bytes": delivery.csv_bytes,
         "parquet_bytes": parquet_bytes,
         "ratio": delivery.csv_bytes / parquet_bytes,

@@ -33,6 +33,7 @@ _UP_TO_OPEN_FIELD = rf'(?:(?:"{_CLOSED}|[^",][^,]*)?,)*"{_QUOTED}'
 ENDS_INSIDE = (rf"^{_UP_TO_OPEN_FIELD}$", rf"^(?:{_QUOTED}|{_CLOSED},{_UP_TO_OPEN_FIELD})$")
 
 _BLOCK = ["file", "block"]
+_PLAN = [*_BLOCK, "first_line", "starts_inside", "has_header"]
 _READING = pa.struct({"ends_inside": pa.bool_(), "n_records": pa.int64(), "first": pa.string(), "rest": pa.string()})
 _SURVEY = pa.schema(
     dict.fromkeys([*_BLOCK, "first_line", "n_bytes"], pa.int64())
@@ -58,12 +59,15 @@ class CsvRecords:
             "_metadata.file_name AS path",
         )
         self._blocks = checkpointed(_settle(self._survey(self._lines, keep_continued=False)))
+        # A plan also carries the text of unfinished records: the rest of a block, or all of a covered one.
+        plan_bytes = row_bytes(self._blocks.select(*_PLAN, "rest")) + F.expr("if(is_covered, n_bytes, 0)")
         self._totals = self._blocks.agg(
             F.expr("coalesce(sum(n_records), 0) - count_if(has_header) AS n_records"),
             F.expr("count_if(starts_inside) AS n_continuing"),
             F.expr("count_if(is_covered) AS n_covered"),
             F.expr("count_if(has_header AND starts_inside) AS n_cut_headers"),
             F.expr("min(concat(path, ': ', fault)) AS fault"),
+            F.sum(plan_bytes).alias("plan_bytes"),
         ).first()
         if self._totals.fault:
             raise ValueError(f"cannot read {self._totals.fault}")
@@ -84,12 +88,12 @@ class CsvRecords:
         return lines.mapInArrow(survey, from_arrow_schema(_SURVEY))
 
     def _all(self) -> DataFrame:
-        plan = self._blocks.select(*_BLOCK, "first_line", "starts_inside", "has_header")
+        plan = self._blocks.select(*_PLAN)
         if self._totals.n_continuing:
             plan = checkpointed(plan.join(self._beginnings(), _BLOCK, "left"))
         else:
             plan = plan.withColumn("begun", F.lit(None).cast("string"))
-        planned = _with_plan(self._lines, plan).selectExpr(
+        planned = self._with_plan(plan).selectExpr(
             *_BLOCK,
             "line",
             "coalesce(starts_inside, raise_error('a file was split differently on its second read')) AS starts_inside",
@@ -104,7 +108,7 @@ class CsvRecords:
         blocks = self._blocks
         if self._totals.n_covered:
             # Only a record longer than a whole block makes it necessary to fetch that block's text.
-            covered = _with_plan(self._lines, blocks.select(*_BLOCK, "is_covered")).where("is_covered")
+            covered = self._with_plan(blocks.select(*_BLOCK, "is_covered")).where("is_covered")
             whole = self._survey(covered.drop("is_covered"), keep_continued=True).select(*_BLOCK, "inside")
             blocks = blocks.join(whole, _BLOCK, "left").withColumn("rest", F.coalesce("inside.rest", "rest"))
         pieces = F.array_sort(F.collect_list(F.struct("block", "rest")))
@@ -112,12 +116,11 @@ class CsvRecords:
         joined = records.agg(F.max("next_block").alias("block"), F.array_join(pieces["rest"], "\n").alias("begun"))
         return joined.drop("open_record")
 
-
-def _with_plan(lines: DataFrame, plan: DataFrame) -> DataFrame:
-    """Lines must stay in their order, so a measured plan is broadcast and never joined by a shuffle."""
-    if (plan.agg(F.sum(row_bytes(plan))).first()[0] or 0) > MAX_PLAN_BYTES:
-        raise ValueError("too many blocks for one read; raise spark.sql.files.maxPartitionBytes")
-    return lines.join(F.broadcast(plan), _BLOCK, "left")
+    def _with_plan(self, plan: DataFrame) -> DataFrame:
+        """Lines must stay in their order, so a measured plan is broadcast and never joined by a shuffle."""
+        if (self._totals.plan_bytes or 0) > MAX_PLAN_BYTES:
+            raise ValueError("too many blocks for one read; raise spark.sql.files.maxPartitionBytes")
+        return self._lines.join(F.broadcast(plan), _BLOCK, "left")
 
 
 def _settle(survey: DataFrame) -> DataFrame:

@@ -9,11 +9,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from munipanel import Lake
 from munipanel.cli import main
 from munipanel.definitions import definition
 from munipanel.plans.bronze.ingest import bronze_table, ingest_export, ingest_files
 from munipanel.plans.bronze.landing import check_files, inspect_landing, preview_datasets
-from munipanel.sources import csv_files
+from munipanel.sources import csv_files, csv_records
 from munipanel.sources.csv_files import preview_files, read_csv, write_csv
 from munipanel.sources.csv_text import (
     DIALECT,
@@ -151,6 +152,43 @@ def test_a_lost_record_fails_the_ingest(lake, tmp_path, monkeypatch):
         ingest_export(lake, str(tmp_path / "towns.csv"), "towns")
 
 
+@pytest.mark.parametrize("records", [[], [["1", "x\ny", ""], ["1", "x\ny", ""], ["", "", ""], ["", "NULL", " 0 "]]])
+def test_an_ingested_table_is_read_back_only_once(spark, tmp_path, records):
+    n_read = spark.sparkContext.accumulator(0)
+    tally = F.udf(lambda: n_read.add(1), "int").asNondeterministic()
+
+    class CountingLake(Lake):
+        def read(self, stored):
+            rows = super().read(stored)
+            return rows.where(tally().isNull()) if stored.layer == "bronze" else rows
+
+    lake = CountingLake(spark, str(tmp_path / "lake"))
+    (tmp_path / "towns.csv").write_text(as_csv([COLUMNS, *records]))
+    found = ingest_export(lake, str(tmp_path / "towns.csv"), "towns")
+    (report,) = lake.read_report(f"{bronze_table('towns').full_name}_ingest")
+    assert n_read.value == report["n_rows"] == len(records)
+    assert_rows(found, as_stored(records))
+
+
+def test_no_job_measures_the_blocks_a_second_time(spark, tmp_path):
+    (tmp_path / "towns.csv").write_text("a,b\n1,2\n")
+    records = csv_records.CsvRecords(spark, str(tmp_path))
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+    n_jobs = scheduler.numTotalJobs()
+    body = records.body()
+    assert scheduler.numTotalJobs() == n_jobs
+    assert_rows(body.select("record"), [("1,2",)])
+
+
+@pytest.mark.parametrize("split_bytes", [500, 2500])
+def test_text_carried_between_blocks_counts_towards_the_limit(spark, tmp_path, setting, monkeypatch, split_bytes):
+    (tmp_path / "long.csv").write_text(as_csv([["a"], ["a line of a field\n" * 200]]))
+    setting("spark.sql.files.maxPartitionBytes", str(split_bytes))
+    monkeypatch.setattr(csv_records, "MAX_PLAN_BYTES", 2000)
+    with pytest.raises(ValueError, match="too many blocks"):
+        read_csv(spark, str(tmp_path))
+
+
 def test_stored_files_are_previewed(spark, tmp_path, capsys):
     content = '\ufeff\r\na,a\r\n"x\n""y",\n\n5" pipe\n1,2,3\n'.encode() + b"never,read\n" * 10_000
     (tmp_path / "a b.csv").write_bytes(content)
