stream_access_totals: shuffle report lines without derived amounts

Symptom: Streaming 1 million report lines (9 MB) wrote and read 169.1 MB of shuffle.
Evidence: Staging the deliveries takes 119.7 MB of that. Of the rest, 36.3 MB are lines on their way to the state, each with a constant count and a second copy of its accesses.
Fix: Send a residential flag instead, and derive both amounts after repeats are dropped. A stream that is already running keeps its state's key and resumes as before. Totals are the same.
Effect: at 1 GB of input CPU 1302 -> 878 s, shuffle 1.61 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 160 -> 160 MB; at 6 GB of input CPU 4344 -> 3302 s, shuffle 9.36 -> 9.06 GB, spill 0.00 -> 0.00 GB, read 2.13 -> 2.13 GB, longest task 32 -> 29 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1108 -> 644 s, shuffle 1.59 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 160 -> 160 MB.

@@ -10,12 +10,15 @@ from munipanel.plans.catalog import PANEL_KEY, YEAR
 from munipanel.plans.silver.accesses import RESIDENTIAL, clean_accesses
 from munipanel.sources.lake import Lake, Table
 from munipanel.sources.raw import ACCESS_COLUMNS
-from munipanel.streaming.sinks import ensure_table, merge_batch, start, state_stores
+from munipanel.streaming.sinks import ensure_table, merge_batch, start, state_key, state_stores
 
 QUARTER = (*PANEL_KEY, "trimestre")
 AMOUNTS = ("n_lines", "total_accesos", "accesos_residenciales")
 ACCESS_TOTALS = Table("live", "access_totals", partition_by=(YEAR,), key=QUARTER)
 _SCHEMA = "cod_mpio string, ano int, trimestre int, n_lines bigint, total_accesos bigint, accesos_residenciales bigint"
+# Every distinct line is shuffled with its key, so the key leaves out the amounts that can be derived afterwards.
+_STATE_KEY = ("line", *QUARTER, "total_accesos", "is_residential")
+_DERIVED = {"n_lines": "1L", "accesos_residenciales": "if(is_residential, total_accesos, 0)"}
 
 
 def start_access_totals(
@@ -25,22 +28,23 @@ def start_access_totals(
 
     A line may be re-sent at any time, so there is no watermark: the state keeps a fingerprint of every line,
     with the first and last batch that held it. Unlike `dropDuplicates`, that aggregation merges copies before
-    the shuffle, so a line re-sent millions of times does not pile up in one task. The first start fixes the
-    number of state stores for good; by default it is the session's number of shuffle partitions.
+    the shuffle, so a line re-sent millions of times does not pile up in one task. The first start fixes the state's
+    key and its number of stores for good; by default that is the session's number of shuffle partitions.
     """
     lines = require(clean_accesses(raw.withColumn("line", fingerprint(ACCESS_COLUMNS))), QUARTER).selectExpr(
         "line",
         *QUARTER,
-        "1L AS n_lines",
         "num_accesos AS total_accesos",
-        f"if(segmento = '{RESIDENTIAL}', num_accesos, 0) AS accesos_residenciales",
+        f"segmento <=> '{RESIDENTIAL}' AS is_residential",
         # In a stream this is the time of the batch, which is logged and so is the same on a replay.
         "current_timestamp() AS batch_time",
     )
-    sightings = lines.groupBy("line", *QUARTER, *AMOUNTS).agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
+    key = state_key(lake, ACCESS_TOTALS) or _STATE_KEY
+    sightings = _with_amounts(lines).groupBy(*key).agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
 
     def add_new_lines(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(lake, ACCESS_TOTALS, _sum_by_quarter(batch.where("is_new")), batch_id, _sum_by_quarter)
+        changes = _sum_by_quarter(_with_amounts(batch.where("is_new")))
+        merge_batch(lake, ACCESS_TOTALS, changes, batch_id, _sum_by_quarter)
 
     ensure_table(lake, ACCESS_TOTALS, _SCHEMA)
     with state_stores(lake.spark, n_state_stores):
@@ -48,5 +52,9 @@ def start_access_totals(
         return start(writer, lake, ACCESS_TOTALS, interval)
 
 
+def _with_amounts(lines: DataFrame) -> DataFrame:
+    return lines.withColumns({name: F.expr(value) for name, value in _DERIVED.items() if name not in lines.columns})
+
+
 def _sum_by_quarter(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*QUARTER).agg(*(F.sum(amount).alias(amount) for amount in AMOUNTS))

@@ -4,6 +4,7 @@ import json
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -46,6 +47,19 @@ def state_stores(spark: SparkSession, count: int | None) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def state_key(lake: Lake, table: Table) -> list[str]:
+    """The columns by which the stream that feeds a table keeps its state; none before its first finished batch."""
+    progress = _progress_folder(lake, table)
+    if not lake.storage.exists(progress):
+        return []
+    try:
+        return lake.spark.read.format("statestore").load(progress).select("key.*").columns
+    except PySparkException as error:
+        if error.getCondition() != "STDS_COMMITTED_BATCH_UNAVAILABLE":
+            raise
+        return []
+
+
 def ensure_table(lake: Lake, table: Table, schema: str) -> None:
     """Complete a merge that a stop interrupted, or create the table empty on the very first start."""
     lake.finish_replacement(table)

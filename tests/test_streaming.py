@@ -3,6 +3,7 @@
 import random
 import uuid
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,11 +11,11 @@ from pyspark.errors import StreamingQueryException
 from munipanel import Lake
 from munipanel.definitions import definition
 from munipanel.sources.raw import stream_raw
-from munipanel.streaming import sinks
-from munipanel.streaming.accesses import ACCESS_TOTALS, start_access_totals
+from munipanel.streaming import accesses, sinks
+from munipanel.streaming.accesses import ACCESS_TOTALS, AMOUNTS, QUARTER, start_access_totals
 from munipanel.streaming.exams import read_live_exams, start_exam_cleaning
 from munipanel.streaming.forecasts import read_latest_forecasts, start_latest_forecasts
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_rows, raw_table
 
 
 def shuffled_thirds(folder, name):
@@ -74,6 +75,46 @@ def test_access_state_is_kept_on_disk_without_changing_the_session(spark, lake,
     assert spark.conf.getAll == settings
 
 
+def test_access_lines_are_shuffled_without_derived_amounts(lake, landing, messy_dir):
+    first = shuffled_thirds(messy_dir, "internet_accesses")[0]
+    land_and_drain(start_access_totals, lake, landing, "internet_accesses", first)
+    state = lake.spark.read.format("statestore").load(sinks._progress_folder(lake, ACCESS_TOTALS))
+    assert set(state.select("key.*").columns) & set(AMOUNTS) == {"total_accesos"}
+
+
+def test_a_state_with_all_amounts_in_its_key_is_resumed(lake, landing, messy_dir, monkeypatch):
+    first, *others = shuffled_thirds(messy_dir, "internet_accesses")
+    with monkeypatch.context() as patch:
+        patch.setattr(accesses, "_STATE_KEY", ("line", *QUARTER, *AMOUNTS))
+        land_and_drain(start_access_totals, lake, landing, "internet_accesses", first)
+    land_and_drain(start_access_totals, lake, landing, "internet_accesses", pa.concat_tables([first, *others]))
+    assert_matches_sql(lake.read(ACCESS_TOTALS), definition("quarterly_access_totals"), messy_dir)
+
+
+def test_a_stream_that_died_in_its_first_batch_is_resumed(lake, landing, messy_dir):
+    class DyingLake(Lake):
+        def replace_partitions(self, *arguments, **options):
+            raise OSError("made-up crash before the first merge")
+
+    rows = pq.read_table(f"{messy_dir}/internet_accesses.parquet")
+    with pytest.raises(StreamingQueryException, match="made-up crash"):
+        land_and_drain(start_access_totals, DyingLake(lake.spark, lake.root), landing, "internet_accesses", rows)
+    land_and_drain(start_access_totals, lake, landing, "internet_accesses")
+    assert_matches_sql(lake.read(ACCESS_TOTALS), definition("quarterly_access_totals"), messy_dir)
+
+
+def test_odd_access_lines_count_once_across_a_restart(spark, lake, landing):
+    line = {"ano": "2020", "trimestre": "1", "cod_municipio": "5001", "velocidad_bajada": "1", "no_de_accesos": "10"}
+    segments = [{"segmento": name} for name in ("RESIDENCIAL", "residencial", "RESIDENCIAL ", "", None, None)]
+    unusable = [{name: None} for name in line]
+    records = [line | change for change in (*segments, *unusable, {"trimestre": "2", "no_de_accesos": "0"})]
+    for delivery in (records[::2], records):
+        rows = raw_table(spark, "internet_accesses", delivery).toArrow()
+        land_and_drain(start_access_totals, lake, landing, "internet_accesses", rows)
+    land_and_drain(start_access_totals, lake, landing, "internet_accesses", rows[:0])
+    assert_rows(lake.read(ACCESS_TOTALS), [("05001", 2020, 1, 5, 50, 20), ("05001", 2020, 2, 1, 0, 0)])
+
+
 def test_a_stream_that_lost_its_checkpoint_is_refused(lake, landing, messy_dir, monkeypatch):
     first = shuffled_thirds(messy_dir, "forecast_responses")[0]
     land_and_drain(start_latest_forecasts, lake, landing, "forecast_responses", first)
